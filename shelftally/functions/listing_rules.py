@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelftally.functions.json_values import as_text, bind, is_missing, text_or
+from shelftally.functions.json_values import as_text, bind, is_integer, is_missing, text_or
 from shelftally.functions.labels import ABSENT_NAME, BLANK_NAME, NO_PROMOTION, UNNAMED_PROMOTION
 from shelftally.functions.measures import or_zero
 
@@ -83,15 +83,16 @@ def _read_variants(product: Column, rules: Callable[[Column], Column]) -> Column
 def _lenient_variant(variant: Column) -> Column:
     """Numbers may be fractions or text; negative, null and absent ones are 0."""
 
-    def whole(value: Column) -> Column:
+    def is_number(value: Column) -> Column:
         # The cast alone would also take booleans and padded text.
-        return F.when(as_text(value).rlike(r"\A[-+.0-9E]+\z"), value.try_cast("bigint"))
+        other_number = as_text(value).rlike(r"\A[-+.0-9E]+\z") & value.try_cast("bigint").isNotNull()
+        return is_integer(value) | other_number
 
     def amount(value: Column) -> Column:
         return F.greatest(value.try_cast("bigint"), F.lit(0))
 
     def unusable(value: Column) -> Column:
-        return ~is_missing(value) & whole(value).isNull()
+        return ~(is_missing(value) | is_number(value))
 
     price, list_price, counter = variant["discountPrice"], variant["originalPrice"], variant["orderedCounter"]
     stock = variant["stockItem"].try_cast(_STOCK_ITEM)
@@ -101,7 +102,7 @@ def _lenient_variant(variant: Column) -> Column:
         F.when(variant.isNull(), "not_object")
         .when(product_id.isNull(), "bad_id")
         .when(variant["stockItem"].isNotNull() & stock.isNull(), "bad_stock")
-        .when(quantity.isNotNull() & whole(quantity).isNull(), "bad_stock")
+        .when(quantity.isNotNull() & ~is_number(quantity), "bad_stock")
         .when(F.exists(F.array(price, list_price, counter), unusable), "bad_number")
     )
     return F.struct(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 GRAINS = ("day", "week", "month", "year")
 
-_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}
+# How many parts of ``yyyy-MM-dd`` a label starts with.
+_DATE_PARTS = {"day": 3, "week": 1, "month": 2, "year": 1}
 
 
 def day_of(moment: Column | str) -> Column:
@@ -23,10 +24,12 @@ def period_label(moment: Column | str, grain: str) -> Column:
     if grain not in GRAINS:
         raise ValueError(f"unknown grain {grain!r}; choose one of {', '.join(GRAINS)}")
     day = day_of(moment)
+    # Formatting a date is slow. Cut from one text, several labels of a row share that work.
+    label = F.substring_index(day.cast("string"), "-", _DATE_PARTS[grain])
     if grain != "week":
-        return F.date_format(day, _FORMATS[grain])
+        return label
     week = F.floor((F.dayofyear(day) + 7 - F.dayofweek(day)) / 7)
-    return F.concat(F.date_format(day, "yyyy-'W'"), F.lpad(week.cast("string"), 2, "0"))
+    return F.concat(label, F.lit("-W"), F.lpad(week.cast("string"), 2, "0"))
 
 
 def periods_of(moment: Column | str, grains: Sequence[str]) -> Column:

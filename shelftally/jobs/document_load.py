@@ -1,5 +1,7 @@
 """Loads into the store of product documents."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,11 @@ from shelftally.jobs.quarantine import listing_quarantine
 from shelftally.operators import listings
 from shelftally.operators.documents import apply_observations
 from shelftally.operators.filters import FULL_CRAWL, PageRange
-from shelftally.operators.frames import cached
-from shelftally.operators.upserts import dated
+from shelftally.session import concurrently
 from shelftally.sources.feeds import read_feed
+from shelftally.sources.files import staged
 from shelftally.sources.schemas import SCHEMAS
-from shelftally.sources.tables import TableFolder, days_in
+from shelftally.sources.tables import TableFolder
 
 DOCUMENTS = "product_documents"
 
@@ -28,18 +30,25 @@ def load_documents(
     landed = read_feed(spark, landing, "listing_pages")
     if slug is not None:
         landed = landed.filter(F.col("slug") == slug)
-    extend_archive(TableFolder(spark, f"{store}/archive"), landed)
-    return fold_responses(TableFolder(spark, store), landed, pages)
+    steps = {
+        "archive": partial(extend_archive, TableFolder(spark, f"{store}/archive"), landed),
+        "load": partial(fold_responses, TableFolder(spark, store), landed, pages),
+    }
+    return concurrently(spark, steps)["load"]
 
 
 def fold_responses(folder: TableFolder, landed: DataFrame, pages: PageRange) -> DataFrame:
     """Publish the documents, the quarantine and the load report for some responses, and return the report."""
     folder.ensure(DOCUMENTS)
-    with cached(listings.gate_responses(landed, read_strictly, pages)) as responses:
-        quarantine = listing_quarantine(folder, responses, days_in(dated(responses)))
+    with staged(listings.gate_responses(landed, read_strictly, pages)) as responses:
         variants = listings.loaded_variants(listings.accepted(responses))
-        documents = apply_observations(folder.read(DOCUMENTS), variants, listings.LISTING_ORDER)
-        folder.publish({DOCUMENTS: documents, "load_report": listings.volume_by_category(responses), **quarantine})
+        folder.publish(
+            {
+                DOCUMENTS: partial(apply_observations, folder.read(DOCUMENTS), variants, listings.LISTING_ORDER),
+                "load_report": partial(listings.volume_by_category, responses),
+                **listing_quarantine(folder, responses),
+            }
+        )
     return folder.read("load_report")
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.operators import migration
-from shelftally.operators.frames import cached
 from shelftally.operators.migration import HISTORIES
 from shelftally.sources.feeds import read_feed
+from shelftally.sources.files import staged
 from shelftally.sources.tables import Append, TableFolder
 
 LOG = "migration_log"
@@ -21,7 +21,7 @@ def migrate_documents(spark: SparkSession, landing: str, tables: str) -> DataFra
     """
     folder = TableFolder(spark, tables)
     run_no = folder.progress.get(LOG, 0) + 1
-    with cached(migration.parse_export(read_feed(spark, landing, "document_export"))) as parsed:
+    with staged(migration.parse_export(read_feed(spark, landing, "document_export"))) as parsed:
         lines, documents = parsed.agg(F.count("*"), F.count_if("is_document")).first()
         outputs = {"products": migration.flat_products(parsed), **history_outputs(parsed)}
         if not lines:

@@ -1,26 +1,25 @@
 """Tables of what a load could not use."""
 
-from collections.abc import Collection
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelftally.operators import listings
+from shelftally.operators.listings import VARIANT_KEY, accepted, rejected_variants, skipped_pages
 from shelftally.operators.upserts import dated, replace_rows
-from shelftally.sources.tables import Change, ReplaceDays, TableFolder
+from shelftally.sources.tables import Change, ReplaceDays, TableFolder, days_in
 
 
-def listing_quarantine(tables: TableFolder, responses: DataFrame, days: Collection[date]) -> dict[str, Change]:
-    """The changes that add the skipped pages and rejected variants of gated responses from the given days.
+def listing_quarantine(folder: TableFolder, responses: DataFrame) -> dict[str, Change]:
+    """The changes that add the skipped pages and rejected variants of gated responses, filed by day.
 
     Both tables are keyed, so a response that is loaded again isn't quarantined again.
     """
-    found = {
-        "skipped_pages": (listings.skipped_pages(responses), ["response_id"]),
-        "rejected_variants": (listings.rejected_variants(listings.accepted(responses)), listings.VARIANT_KEY),
+
+    def add(name: str, found: DataFrame, key: Sequence[str]) -> ReplaceDays:
+        rows = dated(found)
+        return ReplaceDays(replace_rows(folder.read(name, days_in(rows)), rows, key) if folder.has(name) else rows)
+
+    return {
+        "skipped_pages": lambda: add("skipped_pages", skipped_pages(responses), ["response_id"]),
+        "rejected_variants": lambda: add("rejected_variants", rejected_variants(accepted(responses)), VARIANT_KEY),
     }
-    changes = {}
-    for name, (rows, key) in found.items():
-        rows = dated(rows)
-        changes[name] = ReplaceDays(replace_rows(tables.read(name, days), rows, key) if tables.has(name) else rows)
-    return changes

@@ -6,6 +6,7 @@ snapshot days that a load has observations for are read and rewritten.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from shelftally.jobs.quarantine import listing_quarantine
 from shelftally.operators import categories, listings, upserts
 from shelftally.operators.daily import FEED_ORDER, PRODUCT_DAY, usable
 from shelftally.operators.filters import FULL_CRAWL, QUICK_CRAWL, DateRange, PageRange
-from shelftally.operators.frames import cached, stack
+from shelftally.operators.frames import stack
 from shelftally.operators.listings import CRAWL, LISTING_ORDER
-from shelftally.operators.upserts import PRODUCT_VALUES, SNAPSHOT_VALUES
 from shelftally.sources.feeds import read_feed
+from shelftally.sources.files import staged
 from shelftally.sources.tables import Change, ReplaceDays, TableFolder, days_in
 
-TABLES = ("products", *SNAPSHOT_VALUES)
+SNAPSHOTS = ("price_snapshots", "stock_snapshots")
+TABLES = ("products", *SNAPSHOTS)
 
 
 def load_listed_categories(spark: SparkSession, landing: str, tables: str, pages: PageRange = FULL_CRAWL) -> DataFrame:
@@ -64,38 +66,38 @@ def load_counted_categories(
     folder = TableFolder(spark, tables)
     folder.ensure("products")
     gated = listings.gate_responses(read_feed(spark, landing, "listing_pages"), read_leniently, pages)
-    with (
-        cached(categories.advertised_per_crawl(read_feed(spark, landing, "category_pages"))) as advertised,
-        cached(gated.join(advertised, list(CRAWL), "left_semi")) as responses,
-    ):
+    captures = read_feed(spark, landing, "category_pages")
+    with staged(gated.join(categories.captured_crawls(captures), list(CRAWL), "left_semi")) as responses:
         earlier = folder.read("crawl_report") if folder.has("crawl_report") else None
-        report = listings.crawl_report(advertised, responses, folder.read("products"), earlier)
-        write_responses(folder, responses, crawl_report=report)
-    folder.publish()
+        advertised, known = categories.advertised_per_crawl(captures), folder.read("products")
+        report = partial(listings.crawl_report, advertised, responses, known, earlier)
+        folder.publish({"crawl_report": report, **snapshot_changes(folder, responses)})
     return folder.read("crawl_report")
 
 
-def _load_and_report(folder: TableFolder, responses: DataFrame, target_date: date | None = None) -> DataFrame:
-    with cached(responses):
-        write_responses(folder, responses, target_date, load_report=listings.volume_by_category(responses))
-    folder.publish()
+def _load_and_report(folder: TableFolder, gated: DataFrame, target_date: date | None = None) -> DataFrame:
+    with staged(gated) as responses:
+        report = partial(listings.volume_by_category, responses)
+        folder.publish({"load_report": report, **snapshot_changes(folder, responses, target_date)})
     return folder.read("load_report")
 
 
-def write_responses(
-    folder: TableFolder, responses: DataFrame, target_date: date | None = None, **reports: DataFrame
-) -> None:
-    """Write the three tables, the quarantine and any reports for cached, gated responses. The caller publishes."""
+def snapshot_changes(folder: TableFolder, responses: DataFrame, target_date: date | None = None) -> dict[str, Change]:
+    """What gated responses change in the three tables, which are created if missing, and in the quarantine."""
     for name in TABLES:
         folder.ensure(name)
-    variants = upserts.dated(listings.loaded_variants(listings.accepted(responses)), target_date)
-    changes: dict[str, Change] = reports | listing_quarantine(folder, responses, days_in(upserts.dated(responses)))
-    with cached(upserts.closing_observations(variants, LISTING_ORDER, PRODUCT_VALUES)) as closing:
-        days = days_in(closing)
-        for name in SNAPSHOT_VALUES:
-            changes[name] = ReplaceDays(upserts.upsert_snapshots(folder.read(name, days), closing, LISTING_ORDER))
-        changes["products"] = upserts.upsert_products(folder.read("products"), closing, LISTING_ORDER)
-        folder.write(changes)
+    accepted = listings.accepted(responses)
+    days = days_in(upserts.dated(accepted, target_date))
+    variants = upserts.dated(listings.loaded_variants(accepted), target_date)
+
+    def merged_days(name: str) -> ReplaceDays:
+        return ReplaceDays(upserts.upsert_snapshots(folder.read(name, days), variants, LISTING_ORDER))
+
+    return {
+        **{name: partial(merged_days, name) for name in SNAPSHOTS},
+        "products": lambda: upserts.upsert_products(folder.read("products"), variants, LISTING_ORDER),
+        **listing_quarantine(folder, responses),
+    }
 
 
 def merge_products(spark: SparkSession, landing: str, tables: str) -> DataFrame:
@@ -129,6 +131,5 @@ def _merge_feed(folder: TableFolder, landing: str, name: str, needed: Sequence[s
     observations = upserts.dated(usable(read_feed(folder.spark, landing, "observations"), needed))
     days = days_in(observations)
     before = folder.read(name, days)
-    closing = upserts.closing_observations(observations, FEED_ORDER, SNAPSHOT_VALUES[name])
-    folder.publish({name: ReplaceDays(upserts.upsert_snapshots(before, closing, FEED_ORDER))})
+    folder.publish({name: ReplaceDays(upserts.upsert_snapshots(before, observations, FEED_ORDER))})
     return days, before

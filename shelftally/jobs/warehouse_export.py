@@ -6,7 +6,7 @@ from shelftally.jobs.document_load import DOCUMENTS, fold_responses
 from shelftally.operators import categories
 from shelftally.operators.filters import PageRange
 from shelftally.operators.warehouse import merge_documents, project_documents, rejected_documents
-from shelftally.sources.feeds import read_feed
+from shelftally.sources.feeds import read_feed, spread
 from shelftally.sources.tables import TableFolder
 
 WAREHOUSE = "warehouse_products"
@@ -20,7 +20,7 @@ def export_documents(spark: SparkSession, store: str, warehouse: str) -> DataFra
     """
     folder = TableFolder(spark, warehouse)
     folder.ensure(WAREHOUSE, exact=True)
-    projected = project_documents(TableFolder(spark, store).read(DOCUMENTS))
+    projected = project_documents(spread(TableFolder(spark, store).read(DOCUMENTS)))
     merged = merge_documents(folder.read(WAREHOUSE), projected)
     folder.publish({WAREHOUSE: merged, "rejected_documents": rejected_documents(projected)})
     return folder.read(WAREHOUSE)

@@ -41,6 +41,11 @@ def advertised_counts(category_pages: DataFrame) -> DataFrame:
     )
 
 
+def captured_crawls(category_pages: DataFrame) -> DataFrame:
+    """Each run and slug that has a captured page. No HTML is read."""
+    return category_pages.select("run_id", path_slug(F.col("url")).alias("slug")).distinct()
+
+
 def advertised_per_crawl(category_pages: DataFrame) -> DataFrame:
     """The count of the last capture of each category in each run, as ``advertised``."""
     captures = latest(advertised_counts(category_pages), ["run_id", "slug"], ["captured_at", "capture_id"])

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftally.functions.measures import fall, rise, total
+from shelftally.functions.measures import total
 from shelftally.functions.periods import day_of
 from shelftally.operators.frames import latest, stack
 from shelftally.operators.timelines import PIECE, Timelines, cut_timelines
@@ -60,24 +60,19 @@ def daily_history(polls: Timelines, resume_from: DataFrame | None = None) -> Dat
         pieces = stack(pieces, resume_from.withColumn("piece", F.lit(_RESUMED_PIECE)))
 
     timeline = Window.partitionBy("product_id").orderBy("date", "piece")
-    counter_before, level_before = (F.lag(reading).over(timeline) for reading in READINGS)
-    steps = pieces.withColumns(
-        {
-            "same_day": F.lag("date").over(timeline) == F.col("date"),
-            "counter_rise": rise(counter_before, F.col("opening_total_sold")),
-            "level_rise": rise(level_before, F.col("opening_stock_quantity")),
-            "level_fall": fall(level_before, F.col("opening_stock_quantity")),
-        }
-    )
-    days = steps.groupBy(*PRODUCT_DAY).agg(
-        *(F.max_by(column, "piece").alias(column) for column in (*_CLOSING, *polls.order)),
-        *(F.min_by(f"opening_{reading}", "piece").alias(f"opening_{reading}") for reading in READINGS),
-        F.expr("sum(sold_in_date + counter_rise) AS sold_in_date"),
-        F.expr("sum(stock_increased + if(same_day, level_rise, 0)) AS stock_increased"),
-        F.expr("sum(stock_decreased + if(same_day, level_fall, 0)) AS stock_decreased"),
-        F.expr("sum(overnight_decrease + if(same_day, 0, level_fall)) AS overnight_decrease"),
-        F.sum("polls").alias("polls"),
-        F.max("piece").alias("piece"),
+    joints = pieces.withColumns({f"previous_{name}": F.lag(name).over(timeline) for name in ("date", *READINGS)})
+    steps = joints.selectExpr("*", "date = previous_date AS same_day", *_steps_to("opening_"))
+    days = _group(
+        steps,
+        PRODUCT_DAY,
+        *(f"max_by({name}, piece) AS {name}" for name in (*_CLOSING, *polls.order)),
+        *(f"min_by(opening_{name}, piece) AS opening_{name}" for name in READINGS),
+        "sum(sold_in_date + counter_rise) AS sold_in_date",
+        "sum(stock_increased + if(same_day, level_rise, 0)) AS stock_increased",
+        "sum(stock_decreased + if(same_day, level_fall, 0)) AS stock_decreased",
+        "sum(overnight_decrease + if(same_day, 0, level_fall)) AS overnight_decrease",
+        "sum(polls) AS polls",
+        "max(piece) AS piece",
     )
     return days.filter(F.col("piece") != _RESUMED_PIECE).drop("piece")
 
@@ -85,24 +80,35 @@ def daily_history(polls: Timelines, resume_from: DataFrame | None = None) -> Dat
 def _summarize_pieces(polls: Timelines) -> DataFrame:
     """The columns of ``daily_history`` for each piece of a day, as if there were no other polls."""
     piece = Window.partitionBy(*PIECE, "date").orderBy(*polls.order)
-    steps = polls.rows.withColumn("date", day_of("observed_at")).withColumns(
-        {
-            "poll": F.dense_rank().over(piece),
-            "counter_before": F.lag("total_sold").over(piece),
-            "level_before": F.lag("stock_quantity").over(piece),
-        }
-    )
-    return steps.groupBy(*PIECE, "date").agg(
-        *(F.max_by(column, "poll").alias(column) for column in (*_CLOSING, *polls.order)),
-        *(F.min_by(reading, "poll").alias(f"opening_{reading}") for reading in READINGS),
-        F.sum(rise(F.col("counter_before"), F.col("total_sold"))).alias("sold_in_date"),
-        F.sum(rise(F.col("level_before"), F.col("stock_quantity"))).alias("stock_increased"),
-        F.sum(fall(F.col("level_before"), F.col("stock_quantity"))).alias("stock_decreased"),
-        F.lit(0).alias("overnight_decrease"),
-        F.max("poll").alias("polls"),
+    previous = {f"previous_{name}": F.lag(name).over(piece) for name in READINGS}
+    dated = polls.rows.withColumn("date", day_of("observed_at"))
+    steps = dated.withColumns({"poll": F.dense_rank().over(piece), **previous}).selectExpr("*", *_steps_to(""))
+    return _group(
+        steps,
+        [*PIECE, "date"],
+        *(f"max_by({name}, poll) AS {name}" for name in (*_CLOSING, *polls.order)),
+        *(f"min_by({name}, poll) AS opening_{name}" for name in READINGS),
+        "sum(counter_rise) AS sold_in_date",
+        "sum(level_rise) AS stock_increased",
+        "sum(level_fall) AS stock_decreased",
+        "0 AS overnight_decrease",
+        "max(poll) AS polls",
     )
 
 
+def _steps_to(prefix: str) -> list[str]:
+    """The moves from the previous readings to those with the prefix; all 0 where there are no previous ones."""
+    return [
+        f"greatest({prefix}total_sold - previous_total_sold, 0) AS counter_rise",
+        f"greatest({prefix}stock_quantity - previous_stock_quantity, 0) AS level_rise",
+        f"greatest(previous_stock_quantity - {prefix}stock_quantity, 0) AS level_fall",
+    ]
+
+
+def _group(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
+
+
 def daily_sales(observations: DataFrame) -> DataFrame:
     """Units ordered per product and day. A counter that falls sells nothing and is the new baseline."""
     days = daily_history(feed_timelines(observations, ["total_sold"]))

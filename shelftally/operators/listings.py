@@ -5,6 +5,7 @@ the few typed values that the loaders need are shuffled.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from shelftally.functions.listing_rules import LISTED_PRODUCT, read_overview
 from shelftally.functions.measures import or_zero, total
 from shelftally.functions.periods import day_of
 from shelftally.operators.filters import FULL_CRAWL, DateRange, PageRange
-from shelftally.operators.frames import with_blank_row, with_costly_column
+from shelftally.operators.frames import stack, with_blank_row, with_costly_column
 
 # One run's pass over one category.
 CRAWL = ("run_id", "slug")
@@ -33,27 +34,37 @@ def parse_responses(
     With a reader from ``listing_rules``, ``products`` holds what it makes of each listed product, and null
     for an element that isn't an object. Pages outside ``page_range`` aren't parsed.
     """
+    answer, response = _response_columns(reader, page_range)
+    # As one struct, a response looks the same to every later use, so they all share this shuffle and its parse.
+    return (
+        with_costly_column(pages, "answer", answer)
+        .withColumn("response", response)
+        .groupBy("response_id")
+        .agg(F.first("response").alias("response"))
+        .select("response_id", "response.*")
+    )
+
+
+@cache
+def _response_columns(reader: ProductReader | None, page_range: PageRange | None) -> tuple[Column, Column]:
+    """A body's parsed ``answer``, and what is kept of it. Built once, as a stream needs them for every batch."""
     in_range = page_range.holds() if page_range else F.lit(True)
     answered = F.col("status_code").eqNullSafe(200)
     product = LISTED_PRODUCT if reader else "struct<>"
     shape = f"struct<errors: variant, data: struct<listingProductsBySlug: struct<data: array<{product}>>>>"
-    parsed = with_costly_column(pages, "answer", F.when(in_range & answered, parse_as(F.col("body"), shape)))
-
     listed = F.col("answer.data.listingProductsBySlug.data")
     verdict = (
         F.when(~in_range, "out_of_range")
         .when(~answered, "http_error")
-        .when(F.col("answer").isNull(), "unparsable")
-        .when(F.col("answer.errors").isNotNull(), "api_error")
+        .when(F.isnull("answer"), "unparsable")
+        .when(F.isnotnull("answer.errors"), "api_error")
         .when(F.array_size(listed) > 0, "accepted")
         .otherwise("empty")
     )
-    columns = [*CRAWL, "page", "observed_at", verdict.alias("verdict")]
+    kept = [*CRAWL, "page", "observed_at", verdict.alias("verdict")]
     if reader:
-        columns.append(F.transform(listed, lambda item: F.when(item.isNotNull(), reader(item))).alias("products"))
-    # As one struct, a response looks the same to every later use, so they all share this shuffle and its parse.
-    responses = parsed.select("response_id", F.struct(*columns).alias("response"))
-    return responses.groupBy("response_id").agg(F.first("response").alias("response")).select("response_id", "response.*")
+        kept.append(F.transform(listed, lambda item: F.when(item.isNotNull(), reader(item))).alias("products"))
+    return F.when(in_range & answered, parse_as(F.col("body"), shape)), F.struct(*kept)
 
 
 def gate_responses(
@@ -158,8 +169,9 @@ def volumes(responses: DataFrame) -> DataFrame:
 
 
 def volume_by_category(responses: DataFrame) -> DataFrame:
-    """How much was read from each category."""
-    return volumes(responses).groupBy("slug").agg(*(total(column).alias(column) for column in VOLUME_COLUMNS))
+    """How much was read from each category, and how many of its responses were ``skipped``."""
+    rows = stack(volumes(responses), skipped_pages(responses).selectExpr("slug", "1 AS skipped"))
+    return rows.groupBy("slug").agg(*(total(column).alias(column) for column in (*VOLUME_COLUMNS, "skipped")))
 
 
 def ingest_counts(responses: DataFrame) -> DataFrame:

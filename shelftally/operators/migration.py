@@ -4,6 +4,7 @@ Cleaning and unnesting need no shuffle. Only the product rows are grouped, to me
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,34 +59,44 @@ def parse_export(lines: DataFrame, histories: tuple[str, ...] = HISTORIES) -> Da
     null for an element that isn't an object. Spark computes only the columns that the caller selects.
     """
     shape = f"struct<{', '.join(f'{key}: variant' for key in (*_SCALAR_KEYS, *histories))}>"
-    document, line = F.col("document"), F.col("doc")
+    parsed = with_costly_column(lines, "document", parse_as(F.col("doc"), shape))
+    return parsed.withColumns(_whole_values()).select("line_no", *_product_columns(), *map(_clean_history, histories))
+
+
+# These expressions are large and a stream needs them for every batch, so each is built once.
+@cache
+def _whole_values() -> dict[str, Column]:
+    """The values that several columns are made of, before anything is cut."""
+    document = F.col("document")
+
+    def text(key: str, absent: str = "") -> Column:
+        return F.when(document[key].isNull(), absent).otherwise(text_as_written(F.col("doc"), key, document[key]))
+
+    return {
+        "mongo_id": _mongo_id(document["_id"]),
+        "source_id": F.coalesce(*(F.when(~is_empty(document[key]), text(key)) for key in ("id", "product_id"))),
+        "category": text("category"),
+        "name": text("name"),
+        "promotion": text("promotion"),
+        "raw_price": text("price", absent="0"),
+        "date": clean_timestamp(document["date"]),
+    }
 
-    def text(key: str, absent: str | None = "") -> Column:
-        return F.when(document[key].isNull(), absent).otherwise(text_as_written(line, key, document[key]))
 
-    texts = with_costly_column(lines, "document", parse_as(line, shape)).withColumns(
-        {
-            "mongo_id": _mongo_id(document["_id"]),
-            "source_id": F.coalesce(*(F.when(~is_empty(document[key]), text(key)) for key in ("id", "product_id"))),
-            "category": text("category"),
-            "name": text("name"),
-            "raw_price": text("price", absent="0"),
-            "date": clean_timestamp(document["date"]),
-        }
-    )
-    return texts.select(
-        "line_no",
+@cache
+def _product_columns() -> tuple[Column | str, ...]:
+    document = F.col("document")
+    return (
         document.isNotNull().alias("is_document"),
         _product_id().alias("product_id"),
         "mongo_id",
         F.substring("source_id", 1, KEY_WIDTH).alias("original_id"),
         F.substring("category", 1, KEY_WIDTH).alias("category"),
         F.substring("name", 1, TEXT_WIDTH).alias("name"),
-        F.substring(text("promotion"), 1, TEXT_WIDTH).alias("promotion"),
+        F.substring("promotion", 1, TEXT_WIDTH).alias("promotion"),
         "date",
         date_form(document["date"], F.col("date")).alias("form"),
         *(clean_number(document[number]).alias(number) for number in NUMBERS),
-        *(_clean_history(document, history).alias(history) for history in histories),
     )
 
 
@@ -104,8 +115,10 @@ def _product_id() -> Column:
     return F.substring(F.concat(F.when(useless, digest).otherwise(safe), F.lit("_"), "mongo_id"), 1, KEY_WIDTH)
 
 
-def _clean_history(document: Column, history: str) -> Column:
+@cache
+def _clean_history(history: str) -> Column:
     """The cleaned entries of a history that is held as an array or as JSON text."""
+    document = F.col("document")
 
     def clean(entry: Column) -> Column:
         if history == "stock_history":
@@ -123,7 +136,7 @@ def _clean_history(document: Column, history: str) -> Column:
         return F.when(entry.isNotNull(), cleaned)
 
     stored, shape = document[history], _ENTRIES[history]
-    return F.transform(F.coalesce(stored.try_cast(shape), parse_as(as_text(stored), shape)), clean)
+    return F.transform(F.coalesce(stored.try_cast(shape), parse_as(as_text(stored), shape)), clean).alias(history)
 
 
 def documents(parsed: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ A model has one row per group, with the columns of ``_SCALING`` and ``centres``:
 ``stock_quantity`` of each ``price_segment``, cheapest first.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ MOST_STEPS = 300
 TOLERANCE = 1e-4
 
 _CELL_WIDTH = 0.05
+_POINTS_PER_TASK = 50_000
 _DEVIATIONS = [f"{feature}_deviation" for feature in FEATURES]
 _SCALING = [f"{feature}_mean" for feature in FEATURES] + _DEVIATIONS
 _CENTRES = "array<struct<price: double, stock_quantity: double>>"
@@ -97,14 +99,16 @@ def refine_bands(products: DataFrame) -> DataFrame:
     distinct_points = members(products).groupBy(*FEATURES).agg(F.count("*").alias("weight"))
     band = F.array_position(F.lit(list(PRICE_BANDS)), price_band(F.col("price"))) - 1
     deviations = members(products).agg(*_scaling()).select(*_DEVIATIONS).first()
-    with cached(distinct_points.withColumn("band", band)) as points:
+    with cached(distinct_points.withColumn("band", band)) as all_points:
+        # Every step is a job of its own, so it should start no more tasks than it has work for.
+        points = all_points.coalesce(1 + all_points.count() // _POINTS_PER_TASK)
         clusters = _clusters(points, F.col("band"))
         centres = {index: clusters[index].mean for index in sorted(clusters)}
         steps, shift = 0, float("inf")
         while centres and steps < MOST_STEPS and shift > TOLERANCE:
             clusters = _clusters(points, _nearest(centres, deviations))
             moved = centres | {index: cluster.mean for index, cluster in clusters.items()}
-            shift = sum(_squared_distance(centres[index], moved[index], deviations) for index in centres)
+            shift = np.sum((np.subtract(list(moved.values()), list(centres.values())) / deviations) ** 2)
             centres, steps = moved, steps + 1
     sizes = {index: (cluster.members, cluster.stayed) for index, cluster in clusters.items()}
     rows = [(PRICE_BANDS[index], *sizes.get(index, (0, 0)), *centre, steps) for index, centre in centres.items()]
@@ -139,28 +143,27 @@ def _attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFra
     return attached.filter(F.col("_group").isNotNull()).select(*rows.columns, "_group.*")
 
 
-def _squared_distance(first: Sequence, second: Sequence, deviations: Sequence):
-    """In standardised units, for numbers or columns alike."""
-    gaps = [(one - other) / deviation for one, other, deviation in zip(first, second, deviations)]
-    return sum(gap * gap for gap in gaps)
+def _squared_distance(*coordinates: Sequence[str | float]) -> str:
+    """SQL for the standardised squared distance of two points, given with the deviations as SQL or as numbers."""
+    axes = [[term if isinstance(term, str) else f"{term!r}D" for term in axis] for axis in zip(*coordinates)]
+    return " + ".join(f"pow(({one} - {other}) / {deviation}, 2)" for one, other, deviation in axes)
 
 
-def _nearest(centres: dict[int, Sequence], deviations: Sequence) -> Column:
-    """The key of the centre nearest to a row; the first wins a tie."""
-    point = [F.col(name) for name in FEATURES]
-    distances = [(F.lit(key), _squared_distance(point, centre, deviations)) for key, centre in centres.items()]
-    best, least = distances[0]
-    for key, distance in distances[1:]:
-        best, least = F.when(distance < least, key).otherwise(best), F.least(distance, least)
-    return best
+def _nearest(centres: Mapping[int, Sequence[str | float]], deviations: Sequence[str | float]) -> Column:
+    """The key of the centre nearest to a row; the smallest wins a tie."""
+    options = (
+        f"struct({_squared_distance(FEATURES, centre, deviations)} AS distance, {key} AS key)"
+        for key, centre in centres.items()
+    )
+    return F.expr(f"array_min(array({', '.join(options)})).key")
 
 
-def _unpack(centres: str) -> list[list[Column]]:
-    return [[F.col(centres)[index][name] for name in FEATURES] for index in range(len(SEGMENT_NAMES))]
+def _unpack(centres: str) -> list[list[str]]:
+    return [[f"{centres}[{index}].{name}" for name in FEATURES] for index in range(len(SEGMENT_NAMES))]
 
 
 def _nearest_in_model() -> Column:
-    return _nearest(dict(enumerate(_unpack("centres"))), [F.col(name) for name in _DEVIATIONS])
+    return _nearest(dict(enumerate(_unpack("centres"))), _DEVIATIONS)
 
 
 def _best_starts(points: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -219,8 +222,8 @@ def _step(points: DataFrame, model: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("cluster", "mean"))).alias("means"))
     )
     moved = F.transform("centres", lambda centre, index: F.coalesce(F.col("means")[index], centre))
-    deviations = [F.col(name) for name in _DEVIATIONS]
-    shift = sum(_squared_distance(old, new, deviations) for old, new in zip(_unpack("centres"), _unpack("moved")))
+    moves = zip(_unpack("centres"), _unpack("moved"))
+    shift = F.expr(" + ".join(_squared_distance(old, new, _DEVIATIONS) for old, new in moves))
     return (
         _attach(model, means, by)
         .withColumn("moved", moved)

@@ -14,21 +14,26 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelftally.functions.measures import or_zero
 from shelftally.functions.periods import minute_number
+from shelftally.sources.files import saved
 
 PIECE = ("product_id", "piece")
 UNCUT = 0
 
-# A product or minute is busy from about BUSY_ROWS rows, which a sample shows as _BUSY_IN_SAMPLE.
+# A product is busy from about BUSY_ROWS rows, which the sample shows as _BUSY_IN_SAMPLE.
 BUSY_ROWS = 5_000
 _BUSY_IN_SAMPLE = 20
 
-# With more busy products than this, all products are cut instead of naming them.
+# Only this many of the busiest products are cut, as no other can hold more than a thousandth of the rows.
+# If even the last of them has millions of rows, all products are cut.
 _MOST_NAMED = 1_000
+_HUGE_IN_SAMPLE = 20_000
 
-# A busy minute with this share of a product's rows is a burst, which is cut further.
-_BURST_SHARE = 0.05
-_BURST_CUTS = 128
+# A minute that would fill a shuffle partition by itself is a burst, and is cut again at sampled rows.
+_CUTS_PER_PARTITION = 16
+_MOST_CUTS = 50_000
+_MOST_CUTS_PER_MINUTE = 1_000
 
 
 @dataclass(frozen=True)
@@ -78,32 +83,34 @@ def cut_timelines(rows: DataFrame, order: Sequence[str]) -> Timelines:
 
     Rows of a product that are equal in ``order`` must be copies of each other; some copies may be dropped.
     """
-    minute = minute_number(order[0])
-    sample = rows.select("product_id", *order).sample(min(_BUSY_IN_SAMPLE / BUSY_ROWS, 1.0), seed=0)
-    sample = sample.withColumn("minute", minute)
-    minutes = sample.groupBy("product_id", "minute").agg(F.count("*").alias("seen"))
+    rows = rows.withColumn("piece", minute_number(order[0]))
+    sample = rows.select(*PIECE, *order).sample(min(_BUSY_IN_SAMPLE / BUSY_ROWS, 1.0), seed=0)
+    minutes = sample.groupBy(*PIECE).agg(F.count("*").alias("seen"))
     products = minutes.groupBy("product_id").agg(F.sum("seen").alias("seen"), F.max("seen").alias("densest"))
-    busy = products.filter(F.col("seen") >= _BUSY_IN_SAMPLE).orderBy(F.desc("seen")).limit(_MOST_NAMED + 1).collect()
+    busy = products.filter(F.col("seen") >= _BUSY_IN_SAMPLE).orderBy(F.desc("seen")).limit(_MOST_NAMED).collect()
     if not busy:
         return Timelines(rows.withColumn("piece", F.lit(UNCUT)), order, None)
 
-    piece = minute
-    burst_sizes = [(product, max(_BUSY_IN_SAMPLE, product.seen * _BURST_SHARE)) for product in busy]
-    burst_size = min((size for product, size in burst_sizes if product.densest >= size), default=None)
-    if burst_size is not None:
-        bursts = sample.join(minutes.filter(F.col("seen") >= burst_size), ["product_id", "minute"], "left_semi")
-        piece += _cuts_passed(bursts, order)
-        # No cut can part copies of one row, so each task merges its own before the shuffle.
-        rows = rows.dropDuplicates(["product_id", *order])
-    if len(busy) <= _MOST_NAMED:
-        piece = F.when(F.col("product_id").isin([product.product_id for product in busy]), piece).otherwise(UNCUT)
-    rows = rows.withColumn("piece", piece)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    burst_size = max(_BUSY_IN_SAMPLE, sum(product.seen for product in busy) / partitions)
+    if any(product.densest >= burst_size for product in busy):
+        bursts = sample.join(minutes.filter(F.col("seen") >= burst_size), list(PIECE), "left_semi")
+        rows = _cut_bursts(rows, bursts, order, min(partitions * _CUTS_PER_PARTITION, _MOST_CUTS))
+    if len(busy) < _MOST_NAMED or busy[-1].seen < _HUGE_IN_SAMPLE:
+        is_busy = F.col("product_id").isin([product.product_id for product in busy])
+        rows = rows.withColumn("piece", F.when(is_busy, F.col("piece")).otherwise(UNCUT))
     return Timelines(rows, order, rows.filter(F.col("piece") != UNCUT).select(*PIECE).distinct())
 
 
-def _cuts_passed(candidates: DataFrame, order: Sequence[str]) -> Column:
-    """How many of some randomly picked candidate rows come before a row in ``order``."""
-    positions = candidates.select(*order)
-    picked = positions.orderBy(F.xxhash64(*order)).limit(_BURST_CUTS).collect()
-    cuts = F.array(*(F.struct(*map(F.lit, row)) for row in picked)).cast(f"array<{positions.schema.simpleString()}>")
-    return F.size(F.filter(cuts, lambda cut: cut < F.struct(*order)))
+def _cut_bursts(rows: DataFrame, bursts: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Subdivide the pieces of which ``bursts`` holds sampled rows, at a random choice of those rows."""
+    if not bursts.groupBy(*PIECE, *order).count().filter(F.col("count") >= _BUSY_IN_SAMPLE).isEmpty():
+        # No cut can part the copies of one row, so each task merges its own before any shuffle.
+        rows = rows.dropDuplicates([*PIECE, *order])
+    position = F.struct(*order)
+    chosen = bursts.orderBy(F.xxhash64(*order)).limit(most_cuts).groupBy(*PIECE)
+    cuts = chosen.agg(F.slice(F.collect_list(position), 1, _MOST_CUTS_PER_MINUTE).alias("_cuts"))
+    passed = or_zero(F.array_size(F.filter("_cuts", lambda cut: cut < position)))
+    # The limit bounds the broadcast. Saving the cuts makes every use of the rows see the same ones.
+    with_cuts = rows.join(F.broadcast(saved(cuts)), list(PIECE), "left")
+    return with_cuts.withColumn("piece", F.col("piece") * (_MOST_CUTS_PER_MINUTE + 1) + passed).drop("_cuts")

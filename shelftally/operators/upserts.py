@@ -7,15 +7,15 @@ never rolls a row back.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.periods import day_of
 from shelftally.operators.daily import PRODUCT_DAY
 from shelftally.operators.frames import latest
 
-PRODUCT_VALUES = ("category", "name", "price", "promotion", "original_price", "stock_quantity", "total_sold")
-SNAPSHOT_VALUES = {"price_snapshots": ("price", "original_price"), "stock_snapshots": ("stock_quantity",)}
+_PRODUCT_VALUES = ("category", "name", "price", "promotion", "original_price", "stock_quantity", "total_sold")
+_SNAPSHOT_VALUES = ("price", "original_price", "stock_quantity")
 
 
 def upsert(
@@ -31,26 +31,18 @@ def upsert(
     ``version`` is greater; null is less than any value. Version columns that the table doesn't keep are
     ignored. ``insert_only`` columns of a stored row never change.
     """
+    written = [column for column in stored.columns if column in incoming.columns and column not in keys]
+    compared = [column for column in version if column in stored.columns]
+    old = stored.withColumn("_version", F.struct(*compared))
+    new = incoming.select(*keys, F.struct(*written, F.struct(*compared).alias("_version")).alias("_new"))
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        values = [column for column in stored.columns if column in rows.columns and column not in keys]
-        return rows.select(*keys, F.struct(*values).alias(name))
-
-    def version_of(side: str) -> Column:
-        return F.struct(*(f"{side}.{column}" for column in version if column in stored.columns))
-
-    old, new = F.col("old"), F.col("new")
-    is_insert = old.isNull()
-    is_write = is_insert | (new.isNotNull() & (version_of("new") >= version_of("old")))
-
-    def merged(column: str) -> Column:
-        if column in keys:
-            return F.col(column)
-        if column not in incoming.columns:
-            return old[column].alias(column)
-        return F.when(is_insert if column in insert_only else is_write, new[column]).otherwise(old[column]).alias(column)
-
-    return packed(stored, "old").join(packed(incoming, "new"), list(keys), "full").select(*map(merged, stored.columns))
+    is_insert = F.isnull("_version")
+    is_write = is_insert | (F.col("_new._version") >= F.col("_version"))
+    merged = {
+        name: F.when(is_insert if name in insert_only else is_write, F.col(f"_new.{name}")).otherwise(F.col(name))
+        for name in written
+    }
+    return old.join(new, list(keys), "full").withColumns(merged).select(*stored.columns)
 
 
 def replace_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,26 +55,19 @@ def dated(observations: DataFrame, target_date: date | None = None) -> DataFrame
     return observations.withColumn("date", day_of(F.lit(target_date.isoformat()) if target_date else "observed_at"))
 
 
-def closing_observations(observations: DataFrame, order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The last of the dated observations of each product and day, and the time of the first as ``first_seen``."""
-    rows = observations.select(*PRODUCT_DAY, *values, *order)
-    return latest(rows, PRODUCT_DAY, order, first_seen=F.min("observed_at"))
-
-
-def upsert_snapshots(snapshots: DataFrame, closing: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Merge ``closing_observations`` into a snapshot table, whose ``created_at`` is the time of the poll."""
+def upsert_snapshots(snapshots: DataFrame, observations: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Merge each product's last dated observation of each day into a snapshot table of prices or of stock."""
+    values = [column for column in _SNAPSHOT_VALUES if column in snapshots.columns]
+    closing = latest(observations.select(*PRODUCT_DAY, *values, *order), PRODUCT_DAY, order)
     incoming = closing.withColumnRenamed("observed_at", "created_at")
     return upsert(snapshots, incoming, PRODUCT_DAY, ["created_at", *order[1:]])
 
 
 def upsert_products(products: DataFrame, observations: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Bring the product table up to each product's last observation, from dated or closing observations."""
-    first_seen = "first_seen" if "first_seen" in observations.columns else "observed_at"
-    rows = observations.selectExpr(
-        "product_id", *PRODUCT_VALUES, *order, "CAST(date AS TIMESTAMP_NTZ) AS date", f"{first_seen} AS first_seen"
-    )
-    incoming = latest(rows, ["product_id"], order, created_at=F.min("first_seen")).drop("first_seen")
-    incoming = incoming.withColumnRenamed("observed_at", "updated_at")
+    """Bring the product table up to each product's last dated observation. A new one is created at its first."""
+    rows = observations.selectExpr("product_id", *_PRODUCT_VALUES, *order, "CAST(date AS TIMESTAMP_NTZ) AS date")
+    newest = latest(rows, ["product_id"], order, created_at=F.min("observed_at"))
+    incoming = newest.withColumnRenamed("observed_at", "updated_at")
     return upsert(products, incoming, ["product_id"], ["updated_at", *order[1:]], insert_only=["created_at"])
 
 

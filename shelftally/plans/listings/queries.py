@@ -8,9 +8,9 @@ from shelftally.functions.periods import day_of
 from shelftally.jobs.archive import archive_responses
 from shelftally.operators import categories, listings
 from shelftally.operators.filters import FULL_CRAWL, DateRange, PageRange
-from shelftally.operators.frames import cached
 from shelftally.plans.workspace import read, stored, working_copy
 from shelftally.sources.feeds import read_feed
+from shelftally.sources.files import staged
 
 
 def category_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def variant_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unchanged observation per variant that meets the document loader's rules; the others are quarantined."""
-    with cached(listings.parse_responses(read_feed(spark, data_dir, "listing_pages"), read_strictly)) as responses:
+    with staged(listings.parse_responses(read_feed(spark, data_dir, "listing_pages"), read_strictly)) as responses:
         rejects = listings.rejected_variants(responses)
         return stored("variants", listings.loaded_variants(responses), rejected_variants=rejects)
 

@@ -1,5 +1,7 @@
 """Checking, repairing and copying the stored tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.jobs import maintenance, monitoring, snapshot_load
@@ -35,9 +37,9 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.table_counts({name: folder.read(name) for name in SCHEMAS if folder.has(name)})
 
 
-def stock_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each product's current stock equals its latest snapshot."""
-    return snapshots.stock_consistency(*read(spark, data_dir, "products", "stock_snapshots"))
+def stock_consistency(spark: SparkSession, data_dir: str, product_ids: Sequence[str] | None = None) -> DataFrame:
+    """Whether the current stock of each product, or of the given ones, equals its latest snapshot."""
+    return snapshots.stock_consistency(*read(spark, data_dir, "products", "stock_snapshots"), product_ids)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ def read_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the stated schema of the feed ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """The Parquet files that arrive in or below a folder, as a stream with the stated schema of feed ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)

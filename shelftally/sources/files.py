@@ -1,6 +1,8 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small file operations and scratch space, on any file system that Spark can reach."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,15 +45,22 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name. Raises ``FileExistsError`` if that name is taken."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(target)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -71,6 +80,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def saved(rows: DataFrame) -> DataFrame:
     """The rows written to shared scratch space and read back: computed once, and safe from lost executors."""
-    path = scratch_folder(rows.sparkSession, "rows")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``saved``, for the length of a block. The folder made for the rows is removed afterwards."""
+    path = scratch_folder(rows.sparkSession, "staged")
+    try:
+        yield _write_and_read(rows, path)
+    finally:
+        system, location = _locate(rows.sparkSession, path)
+        system.delete(location, True)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -21,7 +21,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from shelftally.session import concurrently
 from shelftally.sources import files
@@ -109,22 +109,22 @@ class TableFolder:
     def ensure(self, name: str, schema: StructType | None = None, exact: bool = False) -> None:
         """Make a table ready for changes: create it empty if it is missing, else check it.
 
-        Stored columns beyond ``schema`` are kept and missing ones are added as nulls, unless ``exact`` forbids
-        any difference. A column of another type always raises ``SchemaMismatchError``.
+        Stored fields beyond ``schema`` are kept and missing columns are added as nulls, unless ``exact``
+        forbids any difference. A field of another type always raises ``SchemaMismatchError``.
         """
         schema = schema or SCHEMAS[name]
         table = self._find(name) if self.has(name) else _Table(schema.jsonValue())
         stored = StructType.fromJson(table.schema)
-        found, wanted = _column_types(stored), _column_types(schema)
-        compared = found.keys() | wanted.keys() if exact else found.keys() & wanted.keys()
+        found = _leaf_types(stored)
+        wanted = _leaf_types(StructType([column for column in schema if exact or column.name in stored.names]))
         differences = [
-            f"{column} is {found.get(column, 'absent')}, expected {wanted.get(column, 'absent')}"
-            for column in sorted(compared)
-            if found.get(column) != wanted.get(column)
+            f"{leaf} is {found.get(leaf, 'absent')}, expected {wanted.get(leaf, 'absent')}"
+            for leaf in (found | wanted if exact else wanted)
+            if found.get(leaf) != wanted.get(leaf)
         ]
         if differences:
             raise SchemaMismatchError(f"table {name} in {self.path}: {'; '.join(differences)}")
-        widened = StructType(stored.fields + [column for column in schema if column.name not in found])
+        widened = StructType(stored.fields + [column for column in schema if column.name not in stored.names])
         self._tables[name] = replace(table, schema=widened.jsonValue())
 
     def write(self, changes: Mapping[str, Change]) -> None:
@@ -142,8 +142,7 @@ class TableFolder:
     def copy_to(self, path: str, names: Collection[str]) -> "TableFolder":
         """A copy of some tables that can be changed freely. It shares their files until then, so it costs no scan."""
         copy = TableFolder(self.spark, path)
-        for name in names:
-            table = self._find(name)
+        for name, table in concurrently(self.spark, {name: partial(self._find, name) for name in names}).items():
             copy._tables[name] = replace(
                 table,
                 folders=[self._resolve(folder) for folder in table.folders],
@@ -191,7 +190,8 @@ class TableFolder:
         if isinstance(change, Append):
             change.rows.write.parquet(self._resolve(folder))
             return replace(table, folders=[*table.folders, folder])
-        writer = change.rows.withColumn("day", F.col("date")).write.partitionBy("day")
+        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
+        writer = change.rows.withColumn("day", F.col("date")).hint("rebalance", "day").write.partitionBy("day")
         writer.save(self._resolve(folder), change.file_format, **_FORMAT_OPTIONS[change.file_format])
         written = [child for child in files.children(self.spark, self._resolve(folder)) if child.startswith("day=")]
         days = {child.removeprefix("day="): f"{folder}/{child}" for child in written}
@@ -208,5 +208,11 @@ def _dated(days: Collection[str]) -> str:
     return f"date IN ({listed})" if days else "false"
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def _leaf_types(kind: DataType, path: str = "") -> dict[str, str]:
+    """The type of every plain value within a type, by a path such as ``price_history[].date``."""
+    if isinstance(kind, ArrayType):
+        return _leaf_types(kind.elementType, f"{path}[]")
+    if isinstance(kind, StructType):
+        parts = [_leaf_types(part.dataType, f"{path}.{part.name}" if path else part.name) for part in kind]
+        return {leaf: name for leaves in parts for leaf, name in leaves.items()}
+    return {path: kind.simpleString()}

@@ -11,8 +11,9 @@ from shelftally.jobs.document_migration import history_outputs
 from shelftally.operators import listings, migration
 from shelftally.operators.documents import apply_observations
 from shelftally.operators.filters import FULL_CRAWL, PageRange
-from shelftally.operators.frames import cached, stack
+from shelftally.operators.frames import stack
 from shelftally.sources.feeds import read_feed_stream, spread
+from shelftally.sources.files import staged
 from shelftally.sources.schemas import INT, LONG, SCHEMAS, record
 from shelftally.sources.tables import Append, TableFolder
 from shelftally.streaming.batches import CATCH_UP, Pace, apply_batches
@@ -36,8 +37,8 @@ def stream_snapshots(
         for name in snapshot_load.TABLES:
             folder.ensure(name, _with_position(name, position))
         landed = snapshot_load.of_listed_categories(spread(batch), landing)
-        with cached(listings.gate_responses(landed, read_leniently, pages)) as responses:
-            snapshot_load.write_responses(folder, responses)
+        with staged(listings.gate_responses(landed, read_leniently, pages)) as responses:
+            folder.write(snapshot_load.snapshot_changes(folder, responses))
 
     stream = read_feed_stream(spark, feed, "listing_pages", pace.max_files)
     return apply_batches(stream, tables, "snapshots", write, pace)
@@ -58,7 +59,7 @@ def stream_migration(spark: SparkSession, feed: str, tables: str, pace: Pace = C
     """Migrate numbered export lines, arriving in any order, into flat tables that this stream started."""
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
-        with cached(migration.parse_export(spread(batch))) as parsed:
+        with staged(migration.parse_export(spread(batch))) as parsed:
             versions = migration.product_versions(parsed)
             if folder.has("products"):
                 versions = stack(versions, folder.read("products").select(*versions.columns))

@@ -1,13 +1,15 @@
 """Replaying a stored feed through a stream job, to build its tables from history or to rehearse a restart."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelftally.sources.files import scratch_folder
+from shelftally.session import concurrently
+from shelftally.sources.files import rename, scratch_folder
 
 DELIVERIES = 3
 
@@ -28,7 +30,10 @@ def in_any_order(rows: DataFrame, keys: Sequence[str], parts: int = DELIVERIES)
 
 def replay(deliveries: Sequence[DataFrame], start: Callable[[str], StreamingQuery]) -> None:
     """Land each delivery in a new feed folder, and have ``start(feed)`` catch up from its checkpoint after each."""
-    feed = scratch_folder(deliveries[0].sparkSession, "feed")
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(feed)
-        start(feed).awaitTermination()
+    spark = deliveries[0].sparkSession
+    folder = scratch_folder(spark, "replay")
+    waiting = {f"delivery-{number}": rows for number, rows in enumerate(deliveries)}
+    concurrently(spark, {name: partial(rows.write.parquet, f"{folder}/{name}") for name, rows in waiting.items()})
+    for name in waiting:
+        rename(spark, f"{folder}/{name}", f"{folder}/feed/{name}")
+        start(f"{folder}/feed").awaitTermination()

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shelftally.functions.labels import stock_status
 from shelftally.operators import daily, sales
 from shelftally.operators.daily import DAILY_COLUMNS, FEED_ORDER, PRODUCT_DAY, READINGS
-from shelftally.operators.frames import cached, latest, stack
+from shelftally.operators.frames import latest, stack
 from shelftally.operators.upserts import replace_rows
 from shelftally.sources.feeds import read_feed_stream
+from shelftally.sources.files import staged
 from shelftally.sources.tables import ReplaceDays, TableFolder, days_in
 from shelftally.streaming.batches import CATCH_UP, Pace, apply_batches
 
@@ -27,7 +28,7 @@ def stream_daily_history(spark: SparkSession, feed: str, output: str, pace: Pace
             state = folder.read("latest_days")
             applied = state.selectExpr("product_id", "observed_at AS last_observed_at", "seq AS last_seq")
             polls = daily.after(polls, applied)
-        with cached(daily.daily_history(polls, resume_from=state)) as changed:
+        with staged(daily.daily_history(polls, resume_from=state)) as changed:
             days = days_in(changed)
             rows, known = changed.select(*DAILY_COLUMNS), changed
             if state is not None:

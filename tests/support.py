@@ -59,6 +59,12 @@ def response(response_id: int, *variants: object, moment: str = "2026-01-20 10:0
     return row | {"status_code": 200, "body": body} | fields
 
 
+def export_lines(*documents: object) -> list[dict]:
+    """Numbered export lines: text as it is, anything else as JSON."""
+    texts = [document if isinstance(document, str) else json.dumps(document) for document in documents]
+    return [{"line_no": number, "doc": text} for number, text in enumerate(texts, start=1)]
+
+
 def duckdb_rows(folder: str, sql: str) -> list[dict]:
     """The result of a statement over the plain tables of a folder."""
     with duckdb.connect() as connection:
