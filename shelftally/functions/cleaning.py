@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelftally.functions.json_values import as_text, bind, is_integer, is_missing, is_text
+from shelftally.functions.json_values import as_text, is_integer, is_missing, is_text
 
 LARGEST_NUMBER = 2**63 - 1
 
@@ -34,9 +34,10 @@ def clean_timestamp(value: Column) -> Column:
 
     Takes ``Y-M-D``, ``Y-M-D H:M:S`` and the document store's own ``{"$date": "<ISO 8601>Z"}``.
     """
+    # At most one of the two patterns finds anything.
+    plain = F.regexp_extract(as_text(value), _DAY_AND_OPTIONAL_TIME, 0)
     native = F.regexp_extract(F.try_variant_get(value, "$['$date']", "string"), _ISO_INSTANT, 0)
-    spelled = bind(as_text(value), lambda text: F.when(text.rlike(_DAY_AND_OPTIONAL_TIME), text).otherwise(native))
-    return spelled.try_cast("timestamp_ntz")
+    return F.concat_ws("", plain, native).try_cast("timestamp_ntz")
 
 
 def date_form(value: Column, parsed: Column) -> Column:

@@ -21,9 +21,10 @@ def migrate_documents(spark: SparkSession, landing: str, tables: str) -> DataFra
     """
     folder = TableFolder(spark, tables)
     run_no = folder.progress.get(LOG, 0) + 1
-    with staged(migration.parse_export(read_feed(spark, landing, "document_export"))) as parsed:
-        lines, documents = parsed.agg(F.count("*"), F.count_if("is_document")).first()
-        outputs = {"products": migration.flat_products(parsed), **history_outputs(parsed)}
+    with staged(migration.unnest_export(read_feed(spark, landing, "document_export"))) as records:
+        lines, documents = records.filter("stage = 'document'").agg(F.count("*"), F.count("product_id")).first()
+        products = migration.merge_product_versions(migration.product_versions(migration.loaded_documents(records)))
+        outputs = {"products": products, **history_outputs(records)}
         if not lines:
             return _stamped(migration.run_log(lines, documents, outputs), run_no).limit(0)
         folder.write(outputs)
@@ -35,10 +36,10 @@ def migrate_documents(spark: SparkSession, landing: str, tables: str) -> DataFra
     return folder.read(LOG).filter(F.col("run_no") == run_no)
 
 
-def history_outputs(parsed: DataFrame) -> dict[str, DataFrame]:
-    """The rows that parsed lines add to both history tables and to the rejects."""
-    histories = {name: migration.as_stored_history(migration.flat_history(parsed, name)) for name in HISTORIES}
-    return {**histories, REJECTS: migration.rejects(parsed)}
+def history_outputs(records: DataFrame) -> dict[str, DataFrame]:
+    """The rows that unnested records add to both history tables and to the rejects."""
+    histories = {name: migration.as_stored_history(migration.flat_history(records, name)) for name in HISTORIES}
+    return {**histories, REJECTS: migration.rejects(records)}
 
 
 def _stamped(log: DataFrame, run_no: int) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from shelftally.sources.files import saved
 
+MOST_BROADCAST_ROWS = 100_000
+_SALTS = 64
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -69,12 +72,41 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
     return stack(rows, rows.sparkSession.range(1, numPartitions=1).select())
 
 
+def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
+    """Inner-join a stored table of one narrow row per key, where one key may have most of ``rows``.
+
+    The table is counted and broadcast if it is short. Otherwise each key is spread by the ``salt_by`` columns.
+    """
+    if facts.count() <= MOST_BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts), list(keys))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(_SALTS)))
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
+def number_blocks(rows: DataFrame, block: str, name: str) -> DataFrame:
+    """Number rows from 1, block after block, and drop the ``block`` column. Runs a job to count the blocks.
+
+    The rows of a block must lie together in one partition, in an order that every scan repeats, as those of a
+    file split do. Only the sizes of the blocks meet in one task.
+    """
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    return placed.join(saved(_block_shifts(placed, block)), block).select(*rows.drop(block).columns, _number(name))
+
+
 def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """The rows numbered from 1 in the given order, without gathering them in one task. Runs a job to sort them."""
     # Saving the sorted rows fixes their places, which a recomputation would draw afresh.
     places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = saved(rows.orderBy(*order).withColumns(places))
-    parts = placed.groupBy("_part").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
-    # This window has one row per partition.
-    shifts = parts.select("_part", (F.sum("size").over(Window.orderBy("_part")) - F.col("last")).alias("_shift"))
-    return placed.join(shifts, "_part").select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    return placed.join(_block_shifts(placed, "_part"), "_part").select(*rows.columns, _number(name))
+
+
+def _block_shifts(placed: DataFrame, block: str) -> DataFrame:
+    """For each block, what turns the consecutive ``_place`` values of its rows into their overall numbers."""
+    sizes = placed.groupBy(block).agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+    return sizes.select(block, (F.sum("size").over(Window.orderBy(block)) - F.col("last")).alias("_shift"))
+
+
+def _number(name: str) -> Column:
+    return (F.col("_place") + F.col("_shift")).alias(name)

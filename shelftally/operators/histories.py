@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelftally.functions.labels import display_name
 from shelftally.operators.filters import ALL_TIME, DateRange
 from shelftally.operators.frames import stack, top, top_per
+from shelftally.operators.skew import join_products
 from shelftally.operators.timelines import cut_timelines
 
 MOVEMENTS = ("stock_increased", "stock_decreased")
@@ -31,12 +32,9 @@ def with_display_name(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def history_list(history: DataFrame, products: DataFrame, dates: DateRange = ALL_TIME) -> DataFrame:
-    """Every stock movement or recorded price of the given products within the dates, newest first.
-
-    Every row is returned, so nothing can be summed before the join; adaptive execution splits a busy product.
-    """
+    """Every stock movement or recorded price of the given products within the dates, newest first."""
     values = [column for column in (*MOVEMENTS, *PRICES) if column in history.columns]
-    named = history.filter(dates.holds()).join(_names(products), "product_id")
+    named = join_products(history.filter(dates.holds()), _names(products))
     return named.select("id", "product_id", "product_name", *values, "date").orderBy(*_newest_first())
 
 

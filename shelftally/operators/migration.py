@@ -3,26 +3,16 @@
 Cleaning and unnesting need no shuffle. Only the product rows are grouped, to merge repeated documents.
 """
 
-from collections.abc import Mapping
-from functools import cache
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.functions.cleaning import clean_number, clean_timestamp, date_form
-from shelftally.functions.json_values import (
-    as_text,
-    is_empty,
-    is_missing,
-    is_text,
-    parse_as,
-    text_as_written,
-    text_or,
-)
-from shelftally.functions.measures import total
+from shelftally.functions.cleaning import clean_number, clean_timestamp
+from shelftally.functions.export_rules import PRODUCT_KEYS, TEXT_WIDTH, product_columns, whole_values
+from shelftally.functions.json_values import as_text, is_empty, is_missing, parse_as, text_or
 from shelftally.operators.frames import stack, with_costly_column
 
-NUMBERS = ("price", "original_price", "stock_quantity", "total_sold")
 HISTORIES = ("stock_history", "price_history")
 PRODUCT_COLUMNS = (
     "product_id",
@@ -38,115 +28,77 @@ PRODUCT_COLUMNS = (
     "total_sold",
 )
 
-# Widths of the flat tables' text columns, in characters.
-KEY_WIDTH = 255
-TEXT_WIDTH = 1000
-ID_BASE_WIDTH = 200
+# What the ``first`` and ``second`` amount of an entry are in each history.
+_AMOUNTS = {"stock_history": ("stock_increased", "stock_decreased"), "price_history": ("price", "original_price")}
+_ENTRIES = """array<struct<
+    date: variant, note: variant, price: variant, original_price: variant,
+    stock_increased: variant, increased: variant, stock_decreased: variant, decreased: variant>>"""
 
-_ENTRIES = {
-    "stock_history": """array<struct<
-        date: variant, note: variant,
-        stock_increased: variant, increased: variant, stock_decreased: variant, decreased: variant>>""",
-    "price_history": "array<struct<date: variant, note: variant, price: variant, original_price: variant>>",
-}
-_SCALAR_KEYS = ("_id", "id", "product_id", "category", "name", "promotion", "date", *NUMBERS)
 
+def documents(lines: DataFrame) -> DataFrame:
+    """The ``PRODUCT_COLUMNS`` of each line that holds one valid JSON object, and the ``form`` of its date."""
+    return _parse(lines, ()).filter(F.isnotnull("document")).drop("document")
 
-def parse_export(lines: DataFrame, histories: tuple[str, ...] = HISTORIES) -> DataFrame:
-    """One row per line: whether it ``is_document``, its ``PRODUCT_COLUMNS`` and the ``form`` of its date.
 
-    Each history named becomes an array of cleaned entries, whose ``date`` is null if it is unusable, with a
-    null for an element that isn't an object. Spark computes only the columns that the caller selects.
-    """
-    shape = f"struct<{', '.join(f'{key}: variant' for key in (*_SCALAR_KEYS, *histories))}>"
-    parsed = with_costly_column(lines, "document", parse_as(F.col("doc"), shape))
-    return parsed.withColumns(_whole_values()).select("line_no", *_product_columns(), *map(_clean_history, histories))
-
-
-# These expressions are large and a stream needs them for every batch, so each is built once.
-@cache
-def _whole_values() -> dict[str, Column]:
-    """The values that several columns are made of, before anything is cut."""
-    document = F.col("document")
-
-    def text(key: str, absent: str = "") -> Column:
-        return F.when(document[key].isNull(), absent).otherwise(text_as_written(F.col("doc"), key, document[key]))
-
-    return {
-        "mongo_id": _mongo_id(document["_id"]),
-        "source_id": F.coalesce(*(F.when(~is_empty(document[key]), text(key)) for key in ("id", "product_id"))),
-        "category": text("category"),
-        "name": text("name"),
-        "promotion": text("promotion"),
-        "raw_price": text("price", absent="0"),
-        "date": clean_timestamp(document["date"]),
-    }
+def _parse(lines: DataFrame, histories: Sequence[str]) -> DataFrame:
+    shape = ", ".join(f"{key}: variant" for key in (*PRODUCT_KEYS, *histories))
+    parsed = with_costly_column(lines, "document", parse_as(F.col("doc"), f"struct<{shape}>"))
+    return parsed.withColumns(whole_values()).select("line_no", "document", *product_columns())
 
 
-@cache
-def _product_columns() -> tuple[Column | str, ...]:
-    document = F.col("document")
-    return (
-        document.isNotNull().alias("is_document"),
-        _product_id().alias("product_id"),
-        "mongo_id",
-        F.substring("source_id", 1, KEY_WIDTH).alias("original_id"),
-        F.substring("category", 1, KEY_WIDTH).alias("category"),
-        F.substring("name", 1, TEXT_WIDTH).alias("name"),
-        F.substring("promotion", 1, TEXT_WIDTH).alias("promotion"),
-        "date",
-        date_form(document["date"], F.col("date")).alias("form"),
-        *(clean_number(document[number]).alias(number) for number in NUMBERS),
-    )
+def unnest_export(lines: DataFrame, histories: Sequence[str] = HISTORIES) -> DataFrame:
+    """Everything that an export holds as cleaned records, from which all flat tables are cut.
 
+    Each line gives a record of the ``stage`` "document" with its ``product``, and each object in a history one
+    of that history's stage. A record that can't be loaded has a ``reason``.
+    """
 
-def _mongo_id(value: Column) -> Column:
-    unwrapped = F.coalesce(F.try_variant_get(value, "$['$oid']", "variant"), value)
-    return F.when(is_text(unwrapped), as_text(unwrapped)).otherwise("")
-
-
-def _product_id() -> Column:
-    """The source id made safe, or a digest of the content where it is useless, followed by the document's own id."""
-    source = F.col("source_id")
-    useless = source.isNull() | source.rlike(r"\A(?:(?U:\s*)|(?i:none|null))\z")
-    content = F.concat(*(F.coalesce(column, F.lit("None")) for column in ("name", "category", "raw_price")))
-    digest = F.concat(F.lit("product_"), F.substring(F.md5(content), 1, 8))
-    safe = F.substring(F.regexp_replace(source, r"[^\p{L}\p{N}_.-]", "_"), 1, ID_BASE_WIDTH)
-    return F.substring(F.concat(F.when(useless, digest).otherwise(safe), F.lit("_"), "mongo_id"), 1, KEY_WIDTH)
-
-
-@cache
-def _clean_history(history: str) -> Column:
-    """The cleaned entries of a history that is held as an array or as JSON text."""
-    document = F.col("document")
-
-    def clean(entry: Column) -> Column:
-        if history == "stock_history":
-            day = entry["date"]
-            amounts = {f"stock_{key}": F.coalesce(entry[f"stock_{key}"], entry[key]) for key in ("increased", "decreased")}
-        else:
-            day = F.when(is_empty(entry["date"]), document["date"]).otherwise(entry["date"])
-            amounts = {key: entry[key] for key in ("price", "original_price")}
-        cleaned = F.struct(
-            clean_timestamp(day).alias("date"),
-            *(clean_number(value).alias(name) for name, value in amounts.items()),
-            F.substring(text_or(entry["note"], ""), 1, TEXT_WIDTH).alias("note"),
-            is_missing(day).alias("undated"),
-        )
-        return F.when(entry.isNotNull(), cleaned)
+    def entries(history: str) -> Column:
+        held = F.col("document")[history]
+        return F.coalesce(held.try_cast(_ENTRIES), parse_as(as_text(held), _ENTRIES))
+
+    parts = {"document": F.lit(None).cast(_ENTRIES), **{history: entries(history) for history in histories}}
+    stages = F.array(*(F.struct(F.lit(name).alias("stage"), part.alias("entries")) for name, part in parts.items()))
+    # Unnesting before cleaning keeps the cleaning in generated code, which is faster than a lambda.
+    records = (
+        _parse(lines, histories)
+        .select("*", F.isnull("document").alias("is_broken"), F.inline(stages))
+        .select("*", F.posexplode_outer("entries").alias("entry_pos", "entry"))
+        .filter("stage = 'document' OR entry IS NOT NULL")
+    )
 
-    stored, shape = document[history], _ENTRIES[history]
-    return F.transform(F.coalesce(stored.try_cast(shape), parse_as(as_text(stored), shape)), clean).alias(history)
+    entry, is_line, is_price = F.col("entry"), F.col("stage") == "document", F.col("stage") == "price_history"
+    borrows_date = is_price & is_empty(entry["date"])
+    undated = F.when(borrows_date, F.col("form") == "missing").otherwise(is_missing(entry["date"]))
+    bad_date = F.when(undated, "missing_date").otherwise("invalid_date")
+
+    def amount(price_key: str, stock_key: str) -> Column:
+        movement = F.coalesce(entry[f"stock_{stock_key}"], entry[stock_key])
+        return clean_number(F.when(is_price, entry[price_key]).otherwise(movement))
+
+    entry_date = F.coalesce(clean_timestamp(entry["date"]), F.when(borrows_date, F.col("date")))
+    return with_costly_column(records, "entry_date", entry_date).select(
+        "line_no",
+        "stage",
+        "entry_pos",
+        F.when(~F.col("is_broken"), F.col("product_id")).alias("product_id"),
+        F.when(F.col("is_broken"), "not_object").when(~is_line & F.isnull("entry_date"), bad_date).alias("reason"),
+        F.when(is_line, F.struct(*PRODUCT_COLUMNS[1:])).alias("product"),
+        F.col("entry_date").alias("date"),
+        amount("price", "increased").alias("first"),
+        amount("original_price", "decreased").alias("second"),
+        F.substring(text_or(entry["note"], ""), 1, TEXT_WIDTH).alias("note"),
+    )
 
 
-def documents(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that hold one valid JSON object."""
-    return parsed.filter("is_document")
+def loaded_documents(records: DataFrame) -> DataFrame:
+    """The ``documents`` among unnested records."""
+    return records.filter("stage = 'document' AND reason IS NULL").select("line_no", "product_id", "product.*")
 
 
-def product_versions(parsed: DataFrame) -> DataFrame:
-    """One product row per document, for ``merge_product_versions``."""
-    return documents(parsed).selectExpr(*PRODUCT_COLUMNS, "line_no AS first_line", "line_no AS last_line")
+def product_versions(loaded: DataFrame) -> DataFrame:
+    """One product row for each of the ``documents``, for ``merge_product_versions``."""
+    return loaded.selectExpr(*PRODUCT_COLUMNS, "line_no AS first_line", "line_no AS last_line")
 
 
 def merge_product_versions(versions: DataFrame) -> DataFrame:
@@ -162,79 +114,66 @@ def merge_product_versions(versions: DataFrame) -> DataFrame:
     return merged.select("product_id", "first.*", "last.*").select(*versions.columns)
 
 
-def flat_products(parsed: DataFrame) -> DataFrame:
-    """The flat product table."""
-    return merge_product_versions(product_versions(parsed)).select(*PRODUCT_COLUMNS)
-
-
-def _entries(parsed: DataFrame, history: str) -> DataFrame:
-    # The outer form keeps Spark from adding a size check that would clean the history a second time.
-    return parsed.select("line_no", "product_id", F.posexplode_outer(history).alias("entry_pos", "entry"))
+def flat_products(loaded: DataFrame) -> DataFrame:
+    """The flat product table of the ``documents``."""
+    return merge_product_versions(product_versions(loaded)).select(*PRODUCT_COLUMNS)
 
 
-def flat_history(parsed: DataFrame, history: str) -> DataFrame:
+def flat_history(records: DataFrame, history: str) -> DataFrame:
     """One row per entry of a history that has a usable date."""
-    entries = _entries(parsed, history).filter(F.col("entry.date").isNotNull())
-    return entries.select("line_no", "entry_pos", "product_id", "entry.*").drop("undated")
+    first, second = _AMOUNTS[history]
+    entries = records.filter((F.col("stage") == history) & F.isnotnull("date"))
+    return entries.selectExpr(
+        "line_no", "entry_pos", "product_id", "date", f"first AS {first}", f"second AS {second}", "note"
+    )
 
 
-def rejects(parsed: DataFrame) -> DataFrame:
+def rejects(records: DataFrame) -> DataFrame:
     """The lines and history entries that can't be loaded, with the ``stage`` that refused them and why."""
-
-    def reject(stage: str, position: Column, reason: Column) -> Column:
-        return F.struct(F.lit(stage).alias("stage"), position.alias("entry_pos"), reason.alias("reason"))
-
-    def bad_entries(history: str) -> Column:
-        def judge(entry: Column, position: Column) -> Column:
-            reason = F.when(entry["undated"], "missing_date").otherwise("invalid_date")
-            return F.when(entry.isNotNull() & entry["date"].isNull(), reject(history, position, reason))
-
-        return F.transform(F.coalesce(history, F.array()), judge)
-
-    is_document = F.col("is_document")
-    bad_line = F.array(reject("document", F.lit(None).cast("int"), F.lit("not_object")))
-    found = F.when(is_document, F.concat(*map(bad_entries, HISTORIES))).otherwise(bad_line)
-    rows = parsed.select("line_no", F.when(is_document, F.col("product_id")).alias("product_id"), F.inline(found))
-    return rows.filter(F.col("reason").isNotNull()).select("line_no", "stage", "entry_pos", "product_id", "reason")
+    return records.filter(F.isnotnull("reason")).select("line_no", "stage", "entry_pos", "product_id", "reason")
 
 
-def category_sales(parsed: DataFrame) -> DataFrame:
-    """All-time sales per category, straight from parsed lines with their stock history.
+def category_sales(records: DataFrame) -> DataFrame:
+    """All-time sales per category. A product meets its sales in one grouping, so nothing is parsed twice.
 
     Cleaned numbers can be as large as a BIGINT allows, so the sums are decimals.
     """
     exact = "decimal(38,0)"
-    sales = F.filter("stock_history", lambda entry: entry["date"].isNotNull() & (entry["stock_decreased"] > 0))
-    units = F.aggregate("sales", F.lit(0).cast(exact), lambda sold, sale: sold + sale["stock_decreased"])
-    lines = with_costly_column(documents(parsed), "sales", sales).select(
-        "product_id",
-        F.struct("line_no", "category", "price").alias("version"),
-        F.array_size("sales").alias("sale_rows"),
-        units.alias("units"),
-        F.array_min("sales.date").alias("first_sale"),
-        F.array_max("sales.date").alias("last_sale"),
-    )
-    span = [F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale")]
-    products = lines.groupBy("product_id").agg(
-        F.max("version").alias("current"), F.sum("sale_rows").alias("sale_rows"), F.sum("units").alias("units"), *span
+    is_sale = "stage = 'stock_history' AND second > 0 AND date IS NOT NULL"
+    version = F.when(F.col("stage") == "document", F.struct("line_no", "product.category", "product.price"))
+    products = (
+        records.filter(f"(stage = 'document' AND product_id IS NOT NULL) OR ({is_sale})")
+        .groupBy("product_id")
+        .agg(
+            F.max(version).alias("now"),
+            F.count("date").alias("sale_rows"),
+            F.sum(F.col("second").cast(exact)).alias("units"),
+            F.min("date").alias("first_sale"),
+            F.max("date").alias("last_sale"),
+        )
     )
     return (
-        products.filter(F.col("current.category").isNotNull())
-        .groupBy("current.category")
+        products.filter(F.isnotnull("now.category"))
+        .groupBy("now.category")
         .agg(
             F.count("*").alias("products"),
-            total("sale_rows").alias("sale_rows"),
-            total("units").cast(exact).alias("total_sold"),
-            total(F.col("units") * F.col("current.price")).cast(exact).alias("total_revenue"),
-            *span,
+            F.sum("sale_rows").alias("sale_rows"),
+            F.sum("units").cast(exact).alias("total_sold"),
+            F.sum(F.col("units") * F.col("now.price")).cast(exact).alias("total_revenue"),
+            F.min("first_sale").alias("first_sale"),
+            F.max("last_sale").alias("last_sale"),
         )
     )
 
 
 def as_stored_history(rows: DataFrame) -> DataFrame:
-    """Flat history rows with the ``id`` that the reports list them by, which follows the export's order."""
+    """Flat history rows with the ``id`` that the reports list them by, which follows the export's order.
+
+    Each file is sorted by date, so that a report on a date range can skip most of it.
+    """
     # A line is limited to 128 MiB, which is fewer than 2^24 dated entries.
-    return rows.select(F.shiftleft("line_no", 24).bitwiseOR(F.col("entry_pos")).alias("id"), "*")
+    row_id = F.shiftleft("line_no", 24).bitwiseOR(F.col("entry_pos"))
+    return rows.select(row_id.alias("id"), "*").sortWithinPartitions("date")
 
 
 def run_log(lines: int, documents_read: int, written: Mapping[str, DataFrame]) -> DataFrame:

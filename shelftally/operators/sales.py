@@ -18,6 +18,7 @@ from shelftally.functions.measures import or_zero, total
 from shelftally.functions.periods import GRAINS, day_of, period_label, periods_of
 from shelftally.operators.filters import ALL_TIME, DateRange, in_band, names_a_category
 from shelftally.operators.frames import side_by_side, stack, top, with_blank_row
+from shelftally.operators.skew import join_products
 from shelftally.operators.timelines import cut_timelines
 
 TREND_GRAINS = ("day", "month", "year")
@@ -35,20 +36,16 @@ def _value(units: str = "units") -> Column:
 
 def sales_fact(products: DataFrame, stock_history: DataFrame) -> DataFrame:
     """One row per sale, with its revenue, price band and period labels."""
-    return (
-        sales(stock_history)
-        .join(products.select("product_id", "category", "price"), "product_id")
-        .select(
-            "id",
-            "product_id",
-            "date",
-            "category",
-            "units",
-            "price",
-            _value().alias("revenue"),
-            price_band(F.col("price")).alias("price_band"),
-            *(period_label("date", grain).alias(f"{grain}_label") for grain in GRAINS),
-        )
+    return join_products(sales(stock_history), products.select("product_id", "category", "price")).select(
+        "id",
+        "product_id",
+        "date",
+        "category",
+        "units",
+        "price",
+        _value().alias("revenue"),
+        price_band(F.col("price")).alias("price_band"),
+        *(period_label("date", grain).alias(f"{grain}_label") for grain in GRAINS),
     )
 
 

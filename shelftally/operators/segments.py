@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions import kmeans
 from shelftally.functions.labels import PRICE_BANDS, SEGMENT_NAMES, price_band
-from shelftally.operators.frames import cached
+from shelftally.operators.frames import cached, lookup
 from shelftally.sources.files import saved
 
 FEATURES = ("price", "stock_quantity")
@@ -138,7 +138,7 @@ def _scaling() -> list[Column]:
 def _attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rows with the columns of their group's row. Rows whose group has none are dropped."""
     if by:
-        return rows.join(per_group, list(by))
+        return lookup(rows, per_group, by, salt_by=FEATURES)
     attached = rows.withColumn("_group", per_group.select(F.struct("*")).scalar())
     return attached.filter(F.col("_group").isNotNull()).select(*rows.columns, "_group.*")
 
@@ -185,7 +185,7 @@ def _best_starts(points: DataFrame, by: Sequence[str]) -> DataFrame:
         *(F.max(name).alias(f"{name}_greatest") for name in FEATURES),
     )
     cells = (
-        _attach(points, scaling, by)
+        _attach(points, saved(scaling) if by else scaling, by)
         .select(*by, *_SCALING, *FEATURES, *map(cell, FEATURES))
         .groupBy(*by, *_SCALING, *(f"{name}_cell" for name in FEATURES))
         .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in FEATURES))
@@ -221,12 +221,12 @@ def _step(points: DataFrame, model: DataFrame, by: Sequence[str]) -> DataFrame:
         .groupBy(*by)
         .agg(F.map_from_entries(F.collect_list(F.struct("cluster", "mean"))).alias("means"))
     )
+    means = model.join(means, list(by)) if by else _attach(model, means, by)
     moved = F.transform("centres", lambda centre, index: F.coalesce(F.col("means")[index], centre))
     moves = zip(_unpack("centres"), _unpack("moved"))
     shift = F.expr(" + ".join(_squared_distance(old, new, _DEVIATIONS) for old, new in moves))
     return (
-        _attach(model, means, by)
-        .withColumn("moved", moved)
+        means.withColumn("moved", moved)
         .withColumn("settled", (shift <= TOLERANCE) & (F.col("moved") == F.sort_array("moved")))
         .selectExpr(*by, *_SCALING, "if(settled, centres, sort_array(moved)) AS centres", "settled")
     )

@@ -4,8 +4,7 @@ A window over ``product_id`` alone would sort all rows of a pinned product in on
 product's timeline is cut into pieces of a minute. Windows run within a piece, and what a piece needs to
 know of the others comes from a summary of one row per piece. Every other product is one piece.
 
-Busy products are found in a sample. That decides only where the cuts fall: every row is processed, and
-results are the same for any choice of cuts.
+Results are the same wherever the cuts fall.
 """
 
 from collections.abc import Sequence
@@ -16,18 +15,13 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.measures import or_zero
 from shelftally.functions.periods import minute_number
+from shelftally.operators import skew
 from shelftally.sources.files import saved
 
 PIECE = ("product_id", "piece")
 UNCUT = 0
 
-# A product is busy from about BUSY_ROWS rows, which the sample shows as _BUSY_IN_SAMPLE.
-BUSY_ROWS = 5_000
-_BUSY_IN_SAMPLE = 20
-
-# Only this many of the busiest products are cut, as no other can hold more than a thousandth of the rows.
-# If even the last of them has millions of rows, all products are cut.
-_MOST_NAMED = 1_000
+# If even the last of the named busy products has millions of rows, all products are cut.
 _HUGE_IN_SAMPLE = 20_000
 
 # A minute that would fill a shuffle partition by itself is a burst, and is cut again at sampled rows.
@@ -84,19 +78,19 @@ def cut_timelines(rows: DataFrame, order: Sequence[str]) -> Timelines:
     Rows of a product that are equal in ``order`` must be copies of each other; some copies may be dropped.
     """
     rows = rows.withColumn("piece", minute_number(order[0]))
-    sample = rows.select(*PIECE, *order).sample(min(_BUSY_IN_SAMPLE / BUSY_ROWS, 1.0), seed=0)
+    sample = skew.sampled(rows.select(*PIECE, *order))
     minutes = sample.groupBy(*PIECE).agg(F.count("*").alias("seen"))
     products = minutes.groupBy("product_id").agg(F.sum("seen").alias("seen"), F.max("seen").alias("densest"))
-    busy = products.filter(F.col("seen") >= _BUSY_IN_SAMPLE).orderBy(F.desc("seen")).limit(_MOST_NAMED).collect()
+    busy = skew.busiest(products)
     if not busy:
         return Timelines(rows.withColumn("piece", F.lit(UNCUT)), order, None)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    burst_size = max(_BUSY_IN_SAMPLE, sum(product.seen for product in busy) / partitions)
+    burst_size = max(skew.BUSY_IN_SAMPLE, sum(product.seen for product in busy) / partitions)
     if any(product.densest >= burst_size for product in busy):
         bursts = sample.join(minutes.filter(F.col("seen") >= burst_size), list(PIECE), "left_semi")
         rows = _cut_bursts(rows, bursts, order, min(partitions * _CUTS_PER_PARTITION, _MOST_CUTS))
-    if len(busy) < _MOST_NAMED or busy[-1].seen < _HUGE_IN_SAMPLE:
+    if len(busy) < skew.MOST_NAMED or busy[-1].seen < _HUGE_IN_SAMPLE:
         is_busy = F.col("product_id").isin([product.product_id for product in busy])
         rows = rows.withColumn("piece", F.when(is_busy, F.col("piece")).otherwise(UNCUT))
     return Timelines(rows, order, rows.filter(F.col("piece") != UNCUT).select(*PIECE).distinct())
@@ -104,7 +98,7 @@ def cut_timelines(rows: DataFrame, order: Sequence[str]) -> Timelines:
 
 def _cut_bursts(rows: DataFrame, bursts: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Subdivide the pieces of which ``bursts`` holds sampled rows, at a random choice of those rows."""
-    if not bursts.groupBy(*PIECE, *order).count().filter(F.col("count") >= _BUSY_IN_SAMPLE).isEmpty():
+    if not bursts.groupBy(*PIECE, *order).count().filter(F.col("count") >= skew.BUSY_IN_SAMPLE).isEmpty():
         # No cut can part the copies of one row, so each task merges its own before any shuffle.
         rows = rows.dropDuplicates([*PIECE, *order])
     position = F.struct(*order)

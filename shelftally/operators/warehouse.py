@@ -76,7 +76,10 @@ def warehouse_drift(documents: DataFrame, warehouse: DataFrame) -> DataFrame:
     copies = warehouse.select("id", compared(F.col("date")).alias("copy"))
     source, copy = F.col("source"), F.col("copy")
     state = (
-        F.when(copy.isNull(), "missing").when(source.isNull(), "orphan").when(source == copy, "current").otherwise("stale")
+        F.when(copy.isNull(), "missing")
+        .when(source.isNull(), "orphan")
+        .when(source == copy, "current")
+        .otherwise("stale")
     )
     return sources.join(copies, "id", "full").select(
         "id",
@@ -93,7 +96,8 @@ def monthly_sales(warehouse: DataFrame) -> DataFrame:
     def finite(value: str) -> Column:
         return F.abs(value) < float("inf")
 
-    sales = warehouse.select("id", F.inline("sales_history")).filter((F.col("sold_in_date") > 0) & finite("sold_in_date"))
+    is_sale = (F.col("sold_in_date") > 0) & finite("sold_in_date")
+    sales = warehouse.select("id", F.inline("sales_history")).filter(is_sale)
     prices = warehouse.select("id", F.posexplode("price_history")).select("id", "pos", "col.date", "col.price")
     days = (
         stack(sales, prices)

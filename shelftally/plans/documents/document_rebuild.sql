@@ -1,6 +1,7 @@
 WITH histories AS (
     SELECT product_id,
-           list({date: date::VARCHAR, total_sold: total_sold, sold_in_date: sold_in_date} ORDER BY date) AS sales_history,
+           list({date: date::VARCHAR, total_sold: total_sold, sold_in_date: sold_in_date} ORDER BY date)
+               AS sales_history,
            list({date: date::VARCHAR, stock_quantity: stock_quantity, stock_increased: stock_increased,
                  stock_decreased: stock_decreased} ORDER BY date) AS stock_history,
            list({date: date::VARCHAR, price: price, original_price: original_price} ORDER BY date) AS price_history

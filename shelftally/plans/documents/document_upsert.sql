@@ -7,7 +7,8 @@ WITH owners AS (
            d.sales_history[-1] AS last_sale, d.stock_history[-1] AS last_stock,
            row_number() OVER timeline = 1 AS opens,
            lag(o.total_sold) OVER timeline AS counter_before,
-           lag(o.stock_quantity) OVER (PARTITION BY product_id, observed_at::DATE ORDER BY observed_at, seq) AS level_before
+           lag(o.stock_quantity) OVER (PARTITION BY product_id, observed_at::DATE ORDER BY observed_at, seq)
+               AS level_before
     FROM (SELECT DISTINCT * FROM observations) o LEFT JOIN owners d ON d.id = o.product_id
     WHERE product_id IS NOT NULL AND o.total_sold IS NOT NULL AND o.stock_quantity IS NOT NULL
       AND (d.last_observed_at IS NULL OR observed_at > d.last_observed_at)

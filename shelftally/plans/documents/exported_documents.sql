@@ -9,7 +9,8 @@ WITH projected AS (
                sold_in_date: e.sold_in_date::DOUBLE}) AS sales_history,
            list_transform(coalesce(stock_history, []), lambda e: {
                date: TRY_CAST(regexp_extract(e.date, '^\d{4}-\d\d-\d\d$') AS DATE),
-               stock_increased: e.stock_increased::DOUBLE, stock_decreased: e.stock_decreased::DOUBLE}) AS stock_history,
+               stock_increased: e.stock_increased::DOUBLE,
+               stock_decreased: e.stock_decreased::DOUBLE}) AS stock_history,
            list_transform(coalesce(price_history, []), lambda e: {
                date: TRY_CAST(regexp_extract(e.date, '^\d{4}-\d\d-\d\d$') AS DATE),
                price: e.price::DOUBLE, original_price: e.original_price::DOUBLE}) AS price_history
@@ -21,7 +22,8 @@ SELECT *,
             WHEN date IS NULL THEN 'invalid_date'
             WHEN len(list_filter(sales_history, lambda e: e.date IS NULL OR e.sold_in_date IS NULL)) > 0
                 THEN 'invalid_sales_history'
-            WHEN len(list_filter(stock_history, lambda e: e.date IS NULL OR e.stock_increased + e.stock_decreased IS NULL)) > 0
+            WHEN len(list_filter(stock_history,
+                lambda e: e.date IS NULL OR e.stock_increased + e.stock_decreased IS NULL)) > 0
                 THEN 'invalid_stock_history'
             WHEN len(list_filter(price_history, lambda e: e.date IS NULL OR e.price + e.original_price IS NULL)) > 0
                 THEN 'invalid_price_history'

@@ -1,6 +1,7 @@
 WITH sorted AS (
     SELECT category, count(*) AS price_rows, count(*) FILTER (h.price < 31500) AS low_rows,
-           count(*) FILTER (h.price BETWEEN 31500 AND 75000) AS medium_rows, count(*) FILTER (h.price > 75000) AS high_rows,
+           count(*) FILTER (h.price BETWEEN 31500 AND 75000) AS medium_rows,
+           count(*) FILTER (h.price > 75000) AS high_rows,
            list(h.price ORDER BY h.price) AS prices
     FROM price_history h JOIN products USING (product_id)
     WHERE h.price > 0 AND category IS NOT NULL

@@ -11,7 +11,8 @@ SELECT *,
             WHEN product_id IS NULL THEN 'bad_id'
             WHEN json_type(v, '$.stockItem') <> 'OBJECT' THEN 'bad_stock'
             WHEN numbers[4].kind <> 'ABSENT' AND amounts[4] IS NULL THEN 'bad_stock'
-            WHEN len(list_filter([1, 2, 3], lambda i: numbers[i].kind NOT IN ('ABSENT', 'NULL') AND amounts[i] IS NULL)) > 0
+            WHEN len(list_filter([1, 2, 3],
+                lambda i: numbers[i].kind NOT IN ('ABSENT', 'NULL') AND amounts[i] IS NULL)) > 0
                 THEN 'bad_number'
        END AS reason
 FROM amounts

@@ -1,5 +1,6 @@
 SELECT response_id, product_pos, variant_pos, product_id, observed_at, slug AS category,
-       if(json_exists(v, '$.name'), coalesce(nullif(json_extract_string(v, '$.name'), ''), 'Unknown'), 'Unknown Product')
+       if(json_exists(v, '$.name'),
+           coalesce(nullif(json_extract_string(v, '$.name'), ''), 'Unknown'), 'Unknown Product')
            AS name,
        greatest(if(numbers[1].kind = 'ABSENT', amounts[2], amounts[1]), 0) AS price,
        greatest(amounts[2], 0) AS original_price,

@@ -7,7 +7,8 @@ WITH merged AS (
         FROM observations
         WHERE product_id IS NOT NULL AND stock_quantity IS NOT NULL
     )
-    QUALIFY row_number() OVER (PARTITION BY product_id, date ORDER BY created_at DESC NULLS LAST, seq DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY product_id, date
+        ORDER BY created_at DESC NULLS LAST, seq DESC NULLS LAST) = 1
 )
 SELECT m.*,
        CASE WHEN s.product_id IS NULL THEN 'inserted'

@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelftally.functions.export_rules import NUMBERS
 from shelftally.jobs.document_migration import REJECTS, migrate_documents
 from shelftally.operators import migration
 from shelftally.plans.workspace import stored, working_copy
 from shelftally.sources.feeds import read_feed
 
 
-def _parsed(spark: SparkSession, data_dir: str, *histories: str) -> DataFrame:
-    return migration.parse_export(read_feed(spark, data_dir, "document_export"), histories)
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return migration.documents(read_feed(spark, data_dir, "document_export"))
+
+
+def _records(spark: SparkSession, data_dir: str, *histories: str) -> DataFrame:
+    return migration.unnest_export(read_feed(spark, data_dir, "document_export"), histories)
 
 
 def document_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,39 +25,39 @@ def document_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable product id for every exported document."""
-    return migration.documents(_parsed(spark, data_dir)).select("line_no", "mongo_id", "original_id", "product_id")
+    return _documents(spark, data_dir).select("line_no", "mongo_id", "original_id", "product_id")
 
 
 def clean_document_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's prices and quantities as whole, non-negative numbers."""
-    return migration.documents(_parsed(spark, data_dir)).select("line_no", *migration.NUMBERS)
+    return _documents(spark, data_dir).select("line_no", *NUMBERS)
 
 
 def parse_document_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's date and the form it was written in."""
-    return migration.documents(_parsed(spark, data_dir)).select("line_no", "date", "form")
+    return _documents(spark, data_dir).select("line_no", "date", "form")
 
 
 def product_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean, flat product table."""
-    return migration.flat_products(_parsed(spark, data_dir))
+    return migration.flat_products(_documents(spark, data_dir))
 
 
 def stock_history_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' stock histories as flat movement rows."""
-    return migration.flat_history(_parsed(spark, data_dir, "stock_history"), "stock_history")
+    return migration.flat_history(_records(spark, data_dir, "stock_history"), "stock_history")
 
 
 def price_history_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' price histories as flat price rows."""
-    return migration.flat_history(_parsed(spark, data_dir, "price_history"), "price_history")
+    return migration.flat_history(_records(spark, data_dir, "price_history"), "price_history")
 
 
 def migration_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of lines and history entries that the migration can't load, with reasons."""
-    return stored(REJECTS, migration.rejects(_parsed(spark, data_dir, *migration.HISTORIES)))
+    return stored(REJECTS, migration.rejects(_records(spark, data_dir, *migration.HISTORIES)))
 
 
 def export_to_category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time sales per category, straight from the raw export."""
-    return migration.category_sales(_parsed(spark, data_dir, "stock_history"))
+    return migration.category_sales(_records(spark, data_dir, "stock_history"))

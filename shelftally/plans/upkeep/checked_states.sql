@@ -5,5 +5,6 @@ WITH seen AS (
     SELECT 3, count(*), max(updated_at) FROM {{product_upsert}}
 )
 SELECT *, (SELECT count(*) FROM stock_history) AS stock_rows, (SELECT max(date) FROM stock_history) AS stock_latest,
-       (product_rows, product_latest) IS DISTINCT FROM lag((product_rows, product_latest)) OVER (ORDER BY check_no) AS changed
+       (product_rows, product_latest)
+           IS DISTINCT FROM lag((product_rows, product_latest)) OVER (ORDER BY check_no) AS changed
 FROM seen

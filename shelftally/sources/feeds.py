@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.operators.frames import numbered
+from shelftally.operators.frames import number_blocks
 from shelftally.sources import files
 from shelftally.sources.schemas import SCHEMAS
 from shelftally.sources.tables import TableFolder
@@ -28,9 +28,9 @@ def read_feed(spark: SparkSession, landing: str, name: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
     """The lines of text files, with ``line_no`` counting from 1 through the files in name order."""
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path).select(F.col("value").alias(column), place.alias("place"))
-    return numbered(lines, "line_no", "place").select("line_no", column)
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    lines = spark.read.text(path).select(F.col("value").alias(column), split.alias("split"))
+    return number_blocks(lines, "split", "line_no").select("line_no", column)
 
 
 def read_feed_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:

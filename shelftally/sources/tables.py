@@ -40,7 +40,7 @@ class SchemaMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table."""
+    """Rows to add to a table that isn't kept by day."""
 
     rows: DataFrame
 
@@ -194,7 +194,8 @@ class TableFolder:
         writer = change.rows.withColumn("day", F.col("date")).hint("rebalance", "day").write.partitionBy("day")
         writer.save(self._resolve(folder), change.file_format, **_FORMAT_OPTIONS[change.file_format])
         written = [child for child in files.children(self.spark, self._resolve(folder)) if child.startswith("day=")]
-        days = {child.removeprefix("day="): f"{folder}/{child}" for child in written}
+        # Parsing each name refuses rows without a date before they can be published.
+        days = {str(date.fromisoformat(child.removeprefix("day="))): f"{folder}/{child}" for child in written}
         return replace(table, days={**table.days, **days}, file_format=change.file_format)
 
 

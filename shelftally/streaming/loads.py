@@ -56,14 +56,14 @@ def stream_documents(spark: SparkSession, feed: str, store: str, pace: Pace = CA
 
 
 def stream_migration(spark: SparkSession, feed: str, tables: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Migrate numbered export lines, arriving in any order, into flat tables that this stream started."""
+    """Migrate numbered export lines, arriving in any order, into new flat tables or those of a full migration."""
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
-        with staged(migration.parse_export(spread(batch))) as parsed:
-            versions = migration.product_versions(parsed)
+        with staged(migration.unnest_export(spread(batch))) as records:
+            versions = migration.product_versions(migration.loaded_documents(records))
             if folder.has("products"):
                 versions = stack(versions, folder.read("products").select(*versions.columns))
-            appended = {name: Append(rows) for name, rows in history_outputs(parsed).items()}
+            appended = {name: Append(rows) for name, rows in history_outputs(records).items()}
             folder.write({"products": migration.merge_product_versions(versions), **appended})
         for name in ("products", *migration.HISTORIES):
             folder.ensure(name)

@@ -28,7 +28,8 @@ def awkward_feed(seed: int, size: int = 400) -> list[dict]:
 
 def usable_polls(feed: list[dict]) -> list[dict]:
     """Each complete poll once, in time order."""
-    complete = {row["seq"]: row for row in feed if None not in (row["product_id"], row["total_sold"], row["stock_quantity"])}
+    needed = ("product_id", "total_sold", "stock_quantity")
+    complete = {row["seq"]: row for row in feed if all(row[name] is not None for name in needed)}
     return sorted(complete.values(), key=lambda row: (row["observed_at"], row["seq"]))
 
 
@@ -77,6 +78,7 @@ def new_documents(polls: list[dict]) -> list[dict]:
         document.update(mongo_id=hashlib.md5(product.encode()).hexdigest()[:24], id=product)
         document.update(date=own[-1]["date"], last_observed_at=last["observed_at"])
         for history in ("sales_history", "stock_history", "price_history"):
-            document[history] = [{name: day[name] for name in schema[history].dataType.elementType.names} for day in own]
+            fields = schema[history].dataType.elementType.names
+            document[history] = [{name: day[name] for name in fields} for day in own]
         documents.append(document)
     return documents

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from shelftally.operators import timelines
+from shelftally.operators import skew
 from shelftally.session import build_session
 
 
@@ -56,4 +56,4 @@ def settings(spark):
 def any_cut(request, monkeypatch):
     """Run a test once with whole timelines and once with every product of 20 rows counted as busy."""
     if request.param == "cut":
-        monkeypatch.setattr(timelines, "BUSY_ROWS", 20)
+        monkeypatch.setattr(skew, "BUSY_ROWS", 20)

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from shelftally.operators import daily, timelines
+from shelftally.operators import daily, skew, timelines
 from shelftally.operators.daily import DAILY_COLUMNS
 from shelftally.plans.index import named_queries
 from shelftally.plans.sql_files import load_sql
@@ -38,8 +38,8 @@ def test_daily_history_equals_brute_force(spark, any_cut, seed):
 
 
 def test_cutting_every_product_gives_the_same_history(spark, monkeypatch):
-    monkeypatch.setattr(timelines, "BUSY_ROWS", 20)
-    monkeypatch.setattr(timelines, "_MOST_NAMED", 1)
+    monkeypatch.setattr(skew, "BUSY_ROWS", 20)
+    monkeypatch.setattr(skew, "MOST_NAMED", 1)
     monkeypatch.setattr(timelines, "_HUGE_IN_SAMPLE", 20)
     feed = awkward_feed(3)
     polls = daily.feed_timelines(frame(spark, "observations", feed))

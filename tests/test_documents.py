@@ -35,7 +35,8 @@ def test_resuming_in_mid_day_equals_one_load(spark, tmp_path, any_cut):
     feed = awkward_feed(12)
     middle = feed[len(feed) // 2]["observed_at"]
     for number, landed in enumerate([[row for row in feed if row["observed_at"] <= middle], feed, feed]):
-        documents = upsert_documents(spark, write_tables(tmp_path / str(number), observations=landed), tmp_path / "store")
+        landing = write_tables(tmp_path / str(number), observations=landed)
+        documents = upsert_documents(spark, landing, tmp_path / "store")
     assert_same_rows(documents, new_documents(usable_polls(feed)))
 
 
@@ -56,7 +57,8 @@ def test_each_history_resumes_from_its_own_last_entry(spark):
     products = ["amended", "blank", "seen"]
     feed = [poll(seq, f"{TODAY} 10:00", 100, 5, product_id=name, price=9) for seq, name in enumerate(products)]
     given = frame(spark, DOCUMENTS, stored)
-    amended, blank, *untouched = apply_observations(given, frame(spark, "observations", feed)).orderBy("mongo_id").collect()
+    updated = apply_observations(given, frame(spark, "observations", feed))
+    amended, blank, *untouched = updated.orderBy("mongo_id").collect()
 
     assert amended.sales_history == [(TODAY, 100, 14)]
     assert amended.stock_history == [(TODAY, 5, 0, 4)]
@@ -106,7 +108,7 @@ def test_a_load_archives_quarantines_and_can_be_repeated(spark, tmp_path):
 
 def test_the_archive_keeps_bodies_and_replaces_single_days(spark, tmp_path):
     # Broken bodies, made up for the test.
-    bodies = [None, "", ' {"cut": "b\\u00e1nh\r\n', "🔥 \x00\"'\\"]
+    bodies = [None, "", ' {"cut": "b\\u00e1nh\r\n', "🔥\u2028\x00\"'\\"]
     pages = [response(key, body=body, moment="2025-03-09 02:30:00.000123") for key, body in enumerate(bodies)]
     first = write_tables(tmp_path / "first", listing_pages=pages * 2 + [response(8), response(9, status_code=500)])
     archive_responses(spark, first, tmp_path / "archive")
@@ -132,7 +134,8 @@ def test_the_export_replaces_inserts_and_rejects(spark, tmp_path):
     folder = write_tables(tmp_path, product_documents=documents, warehouse_products=stored)
     merged = warehouse_export.export_documents(spark, folder, folder)
 
-    assert values(merged, "id", "name", "description") == [("a", "it s", None), ("b", "stays", None), ("new", None, None)]
+    texts = values(merged, "id", "name", "description")
+    assert texts == [("a", "it s", None), ("b", "stays", None), ("new", None, None)]
     assert values(merged, "id", "sales_history")[0] == ("a", [(date(2026, 1, 15), 2.0)])
     assert values(TableFolder(spark, folder).read("rejected_documents"), "mongo_id", "reason") == [
         ("3", "missing_number"),

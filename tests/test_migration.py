@@ -14,7 +14,7 @@ from tests.support import at, export_lines, frame, values, write_tables
 
 
 def parse(spark, *documents: object):
-    return migration.parse_export(frame(spark, "document_export", export_lines(*documents)))
+    return migration.unnest_export(frame(spark, "document_export", export_lines(*documents)))
 
 
 def digest(content: str) -> str:
@@ -27,20 +27,25 @@ def test_product_ids(spark):
         ({"_id": "a2", "id": "", "product_id": "p9"}, "p9", "p9_a2"),
         ({"_id": 5, "id": 0.0, "product_id": 17}, "17", "17_"),
         ({"_id": {"$oid": 5}, "id": "0"}, "0", "0_"),
-        ({"id": "NULL", "product_id": "p9", "name": "Tea", "category": "hot", "price": 100}, "NULL", digest("Teahot100") + "_"),
-        ({"id": "  ", "name": None}, "  ", digest("None0") + "_"),
+        (
+            {"id": "NULL", "product_id": "p9", "name": "Tea", "category": "hot", "price": 100},
+            "NULL",
+            digest("Teahot100") + "_",
+        ),
+        ({"id": "\xa0 ", "name": None}, "\xa0 ", digest("None0") + "_"),
         ('{"id": false, "name": "\\"price\\": 1", "price" : 12345678.50}', None, digest('"price": 112345678.50') + "_"),
         ({"price_history": [{"price": 1.5}], "price": 100.0}, None, digest("100.0") + "_"),
         ({"_id": "m" * 60, "id": "🔥" * 300}, "🔥" * 255, "_" * 201 + "m" * 54),
     ]
-    found = values(parse(spark, *(case[0] for case in cases)), "line_no", "original_id", "product_id")
+    loaded = migration.loaded_documents(parse(spark, *(case[0] for case in cases)))
+    found = values(loaded, "line_no", "original_id", "product_id")
     assert [row[1:] for row in found] == [case[1:] for case in cases]
 
 
 def test_a_repeated_product_keeps_its_first_ids_and_last_values(spark):
     first = {"_id": "m", "id": "a b", "name": "old", "category": "tea", "price": 1}
     last = {"_id": "m", "id": "a/b", "name": 7, "category": None, "promotion": "x" * 2000, "date": "never"}
-    (product,) = migration.flat_products(parse(spark, first, last)).collect()
+    (product,) = migration.flat_products(migration.loaded_documents(parse(spark, first, last))).collect()
     assert tuple(product) == ("a_b_m", "m", "a b", None, "7", 0, "x" * 1000, None, 0, 0, 0)
 
 

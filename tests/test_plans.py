@@ -4,9 +4,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelftally.operators import histories, sales
+from shelftally.operators.skew import join_products
 from shelftally.plans.index import named_queries
+from tests.support import assert_same_rows, values
 
 QUERIES = named_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
@@ -65,20 +67,10 @@ def test_json_is_parsed_once_and_without_python(spark, shop, plan_of, name, text
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("report", [sales.sales_fact, lambda products, rows: histories.history_list(rows, products)])
-def test_a_row_level_join_splits_a_pinned_product(spark, plan_of, settings, report):
-    settings(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-            "spark.sql.shuffle.partitions": "64",
-        }
-    )
-    products = spark.range(3000).selectExpr("string(id) AS product_id", "'x' AS name", "'tea' AS category", "id AS price")
-    movements = spark.range(90_000, numPartitions=8).selectExpr(
-        "id",
-        "string(if(id % 3 = 0, 0, id % 3000)) AS product_id",
-        "TIMESTAMP_NTZ '2025-09-05' AS date",
-        "id + 1 AS stock_decreased",
-    )
-    assert "skew=true" in plan_of(report(products, movements))
+def test_a_row_level_join_spreads_a_pinned_product(spark, settings):
+    settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    products = spark.range(3000).selectExpr("string(id) AS product_id", "id AS price")
+    movements = spark.range(90_000, numPartitions=8).selectExpr("id", "string(if(id % 3 = 0, 0, id % 3001)) product_id")
+    joined = join_products(movements, products)
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 10_000
+    assert_same_rows(joined, movements.join(products, "product_id"))

@@ -2,12 +2,15 @@
 
 import json
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelftally.plans.index import named_queries
 from shelftally.plans.sql_files import has_sql, load_sql
-from tests.support import assert_same_rows, comparable, duckdb_rows
+from shelftally.sources.schemas import SCHEMAS
+from tests.rough_shop import write_rough_shop
+from tests.support import assert_same_rows, comparable, duckdb_rows, write_tables
 
 QUERIES = named_queries()
 SORTED = {
@@ -23,10 +26,33 @@ SORTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def folders(shop, tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": shop,
+        "rough": write_rough_shop(shop, tmp_path_factory.mktemp("rough")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ())),
+    }
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, folders):
+    """The results of the selected cases. A small query mostly waits for Spark, so several run at a time."""
+
+    def run(name: str, kind: str) -> list:
+        return QUERIES[name](spark, folders[kind]).collect()
+
+    cases = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["kind"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("kind", ["sample", "rough", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(spark, shop, name):
-    actual, expected = QUERIES[name](spark, shop).collect(), duckdb_rows(shop, load_sql(name))
-    assert expected
+def test_query_matches_its_sql(running, folders, name, kind):
+    actual, expected = running[name, kind].result(), duckdb_rows(folders[kind], load_sql(name))
+    assert expected or kind == "empty"
     assert_same_rows(actual, expected)
     if name in SORTED:
         assert comparable(actual) == comparable(expected)

@@ -54,12 +54,14 @@ def test_small_and_null_categories_are_folded(spark):
     products = products_of(spark, "abc").union(products_of(spark, "n", category=None))
     history = sales_of(spark, *((key, "2025-10-01", units) for key, units in zip("abcn", [1, 2, 2, 50])))
     daily = sales.daily_revenue(products, history)
-    assert values(sales.top_categories_with_other(daily, limit=1), "category", "revenue") == [(OTHER_CATEGORY, 530), ("b", 20)]
+    folded = sales.top_categories_with_other(daily, limit=1)
+    assert values(folded, "category", "revenue") == [(OTHER_CATEGORY, 530), ("b", 20)]
     assert values(sales.leading_categories(daily), "rank", "category") == [(1, "b"), (2, "c"), (3, "a")]
 
 
 def test_the_earliest_peak_wins_a_tie(spark):
-    daily = sales.daily_revenue(products_of(spark, "a"), sales_of(spark, ("a", "2026-01-03", 1), ("a", "2025-12-31", 1)))
+    history = sales_of(spark, ("a", "2026-01-03", 1), ("a", "2025-12-31", 1))
+    daily = sales.daily_revenue(products_of(spark, "a"), history)
     assert values(sales.peak_periods(daily), "period") == ["2025", "2025-12", "2025-12-31", "2025-W52"]
 
 
@@ -76,7 +78,8 @@ def test_the_spelling_of_a_filter_does_not_matter(spark, shop):
 
 
 def test_the_newest_movements_skip_unknown_products(spark):
-    history = sales_of(spark, ("x", "2027-01-01", 1), ("b", "2026-01-02", 1), ("b", "2026-01-01", 1), ("a", "2026-01-01", 1))
+    moves = [("x", "2027-01-01", 1), ("b", "2026-01-02", 1), ("b", "2026-01-01", 1), ("a", "2026-01-01", 1)]
+    history = sales_of(spark, *moves)
     newest = histories.recent_stock_changes(history, products_of(spark, "ab"), limit=2)
     assert values(newest, "rank", "id") == [(1, 1), (2, 3)]
 
@@ -95,12 +98,14 @@ def levels_of(spark, product_id: str, *levels: int | None):
 def test_level_changes_start_afresh_within_their_window(spark):
     both = levels_of(spark, "a", 99, 60, None, 0, 20).union(levels_of(spark, "b", 1, 2, 3))
     changes = snapshots.recent_level_changes(both, date(2026, 1, 4), days=2, product_id="a")
-    assert changes.orderBy("date").select("stock_change", "change_percent").collect() == [(None, None), (-60, -100), (20, 0)]
+    steps = changes.orderBy("date").select("stock_change", "change_percent").collect()
+    assert steps == [(None, None), (-60, -100), (20, 0)]
 
 
 def test_unknown_levels_do_not_break_a_stockout(spark):
     spells = snapshots.stockout_spells(levels_of(spark, "a", 0, None, 0, -1, 0))
-    assert values(spells, "first_day", "snapshots", "days_out") == [(date(2026, 1, 1), 2, 3), (date(2026, 1, 5), 1, None)]
+    ended, still_open = (date(2026, 1, 1), 2, 3), (date(2026, 1, 5), 1, None)
+    assert values(spells, "first_day", "snapshots", "days_out") == [ended, still_open]
 
 
 def test_consistency_of_chosen_products(spark):
@@ -124,7 +129,8 @@ def test_the_sales_page_agrees_with_its_headline_and_survives_a_failed_refresh(s
     assert sum(values(sales.sales(page.read("stock_history_list")), "units")) == headline.total_sold
     assert sum(values(page.read("category_analysis"), "distinct_products")) == headline.total_products
     assert sum(values(page.read("price_segments"), "share")) == pytest.approx(1)
-    assert_same_rows(page.read("best_sellers"), queries.best_sellers(spark, shop, category="tra-va-ca-phe", keyword="trà"))
+    sellers = queries.best_sellers(spark, shop, category="tra-va-ca-phe", keyword="trà")
+    assert_same_rows(page.read("best_sellers"), sellers)
 
 
 def test_the_inventory_page_is_replaced_and_its_status_narrows_only_the_detail(spark, shop, tmp_path):
@@ -151,7 +157,9 @@ def test_price_summaries_are_refreshed_by_day_and_answer_any_range(spark, tmp_pa
         return write_tables(tmp_path / name, price_history=[{"product_id": key, "date": at(day)} for key, day in rows])
 
     monitoring.summarize_prices(spark, history("old", ("a", "2025-09-04"), ("a", "2025-10-01")), tmp_path)
-    profile = monitoring.summarize_prices(spark, history("new", ("a", "2025-10-01"), ("", "2025-10-01")), tmp_path, AUTUMN)
-    assert values(profile, "period", "row_count", "unique_products") == [("2025-09", 1, 1), ("2025-10", 2, 2), ("all", 3, 2)]
+    newer = history("new", ("a", "2025-10-01"), ("", "2025-10-01"))
+    profile = monitoring.summarize_prices(spark, newer, tmp_path, AUTUMN)
+    expected = [("2025-09", 1, 1), ("2025-10", 2, 2), ("all", 3, 2)]
+    assert values(profile, "period", "row_count", "unique_products") == expected
     autumn = price_profiles.monthly_profile(TableFolder(spark, tmp_path).read("price_summaries"), AUTUMN)
     assert values(autumn, "period", "row_count") == [("2025-10", 2), ("all", 2)]

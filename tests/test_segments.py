@@ -53,7 +53,7 @@ def reported_cost(rows: pd.DataFrame, report: pd.DataFrame) -> float:
 
 
 def products_at(spark, *points: tuple[int | None, int | None]):
-    rows = [{"product_id": str(key), "price": price, "stock_quantity": stock} for key, (price, stock) in enumerate(points)]
+    rows = [{"product_id": str(key), **dict(zip(FEATURES, point))} for key, point in enumerate(points)]
     return frame(spark, "products", rows)
 
 
@@ -116,7 +116,11 @@ def test_refined_bands_equal_brute_force(spark, shop, members):
 
 def test_a_band_that_loses_all_members_keeps_its_centre(spark):
     refined = segments.refine_bands(products_at(spark, (31_000, 1), (32_000, 1), (74_000, 1), (76_000, 1)))
-    assert refined.collect() == [("low", 2, 1, 31_500, 1, 2), ("medium", 0, 0, 53_000, 1, 2), ("high", 2, 1, 75_000, 1, 2)]
+    assert refined.collect() == [
+        ("low", 2, 1, 31_500, 1, 2),
+        ("medium", 0, 0, 53_000, 1, 2),
+        ("high", 2, 1, 75_000, 1, 2),
+    ]
     assert segments.refine_bands(products_at(spark, (5, 1))).collect() == [("low", 1, 1, 5, 1, 1)]
 
 

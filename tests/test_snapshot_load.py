@@ -76,7 +76,10 @@ def test_a_counted_load_reports_the_same_when_repeated(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         category_pages=[capture, capture | {"capture_id": 2, "html": "<span>8 sản phẩm</span>"}],
-        listing_pages=[response(1, variant("a"), variant("b"), variant("b"), None), response(2, variant("c"), run_id=2)],
+        listing_pages=[
+            response(1, variant("a"), variant("b"), variant("b"), None),
+            response(2, variant("c"), run_id=2),
+        ],
         products=[{"product_id": "a"}],
     )
     for _ in range(2):
@@ -94,10 +97,12 @@ def test_a_product_takes_nulls_but_keeps_its_origin(spark, tmp_path):
 
 def test_merged_levels_say_what_happened_and_other_days_are_not_rewritten(spark, tmp_path):
     def level(product_id: str, day: int, written: str | None) -> dict:
-        return {"product_id": product_id, "date": date(2026, 1, day), "stock_quantity": 5, "created_at": written and at(written)}
+        key = {"product_id": product_id, "date": date(2026, 1, day)}
+        return key | {"stock_quantity": 5, "created_at": written and at(written)}
 
     stored = [level("same", 15, "2026-01-15 10:00"), level("unstamped", 15, None), level("quiet", 14, None)]
-    feed = [poll(seq, "2026-01-15 10:00", stock=5, product_id=name) for seq, name in enumerate(["same", "unstamped", "new"])]
+    polled = ["same", "unstamped", "new"]
+    feed = [poll(seq, "2026-01-15 10:00", stock=5, product_id=name) for seq, name in enumerate(polled)]
     folder = write_tables(tmp_path, stock_snapshots=stored, observations=feed + [poll(9, "2026-01-14", stock=None)])
 
     assert dict(values(snapshot_load.merge_stock_snapshots(spark, folder, folder), "product_id", "action")) == {

@@ -90,7 +90,8 @@ def test_inventory_counts_each_product_once_by_its_latest_poll(deliver):
         [poll(3, "2026-01-16", stock=0, category="milk")],
         [poll(4, "2026-01-14", stock=5), poll(5, "2026-01-17", stock=None, product_id="b")],
     )
-    assert sorted(output.read("inventory_counts").collect()) == [("milk", OUT_OF_STOCK, 1, 0), ("tea", LOW_STOCK, 1, 20)]
+    counts = sorted(output.read("inventory_counts").collect())
+    assert counts == [("milk", OUT_OF_STOCK, 1, 0), ("tea", LOW_STOCK, 1, 20)]
 
 
 def sale(key: int, product_id: str = "a") -> dict:
@@ -112,7 +113,8 @@ def test_a_stream_on_an_interval_takes_limited_batches(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", products=[{"product_id": "a", "price": 10}])
     for key in range(2):
         write_tables(tmp_path / "feed" / str(key), stock_history=[sale(key)])
-    stream = reports.stream_revenue(spark, str(tmp_path / "feed"), tables, tables, Pace("100 milliseconds", max_files=1))
+    pace = Pace("100 milliseconds", max_files=1)
+    stream = reports.stream_revenue(spark, str(tmp_path / "feed"), tables, tables, pace)
     try:
         stream.processAllAvailable()
     finally:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelftally.operators.frames import numbered
+from shelftally.operators import frames
 from shelftally.sources.feeds import read_feed, read_lines
 from shelftally.sources.files import scratch_folder, staged
 from shelftally.sources.schemas import LONG, SCHEMAS, TEXT, record
@@ -79,6 +79,12 @@ def test_replacing_days_leaves_other_days_and_the_original_alone(spark, tmp_path
     assert values(TableFolder(spark, given).read("stock_snapshots"), "stock_quantity") == [1, 2]
 
 
+def test_a_day_without_a_date_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError):
+        TableFolder(spark, tmp_path).publish({"levels": ReplaceDays(frame(spark, "stock_snapshots", [level(None, 1)]))})
+    assert not TableFolder(spark, tmp_path).has("levels")
+
+
 def test_ensure_creates_widens_or_refuses(spark, tmp_path):
     folder = TableFolder(spark, tmp_path)
     with pytest.raises(MissingTableError):
@@ -126,5 +132,14 @@ def test_a_feed_may_land_as_text(spark, tmp_path):
 
 def test_numbering_spans_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    ranked = numbered(spark.range(500), "place", F.desc("id"))
+    ranked = frames.numbered(spark.range(500), "place", F.desc("id"))
     assert values(ranked, "place", "id") == [(place, 500 - place) for place in range(1, 501)]
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 10])
+def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", most_broadcast)
+    rows = spark.range(300).selectExpr("id", "id % 3 AS key")
+    facts = spark.range(2).selectExpr("id AS key", "-id AS fact")
+    found = frames.lookup(rows, facts, ["key"], salt_by=["id"])
+    assert values(found, "id", "fact") == [(number, -(number % 3)) for number in range(300) if number % 3 < 2]
