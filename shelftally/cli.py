@@ -38,6 +38,7 @@ JOBS = {
     "merge-prices": snapshot_load.merge_price_snapshots,
     "merge-stock": snapshot_load.merge_stock_snapshots,
     "archive": archive.archive_responses,
+    "import-documents": document_load.import_documents,
     "load-documents": document_load.load_documents,
     "upsert-documents": document_load.upsert_documents,
     "rebuild-documents": document_load.rebuild_documents,

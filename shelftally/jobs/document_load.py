@@ -11,6 +11,8 @@ from shelftally.jobs.quarantine import listing_quarantine
 from shelftally.operators import listings
 from shelftally.operators.documents import apply_observations
 from shelftally.operators.filters import FULL_CRAWL, PageRange
+from shelftally.operators.frames import latest
+from shelftally.operators.migration import typed_documents
 from shelftally.session import concurrently
 from shelftally.sources.feeds import read_feed
 from shelftally.sources.files import staged
@@ -52,6 +54,20 @@ def fold_responses(folder: TableFolder, landed: DataFrame, pages: PageRange) ->
     return folder.read("load_report")
 
 
+def import_documents(spark: SparkSession, landing: str, store: str) -> DataFrame:
+    """Replace the store with the documents of an export, so that loads carry on from their histories.
+
+    A document that was exported twice is taken from its last line. Lines without a document or its ``_id``
+    go to ``rejected_lines``.
+    """
+    folder = TableFolder(spark, store)
+    with staged(typed_documents(read_feed(spark, landing, "document_export"))) as lines:
+        documents = latest(lines.filter(F.isnull("reason")), ["mongo_id"], ["line_no"]).drop("line_no", "reason")
+        rejected = lines.filter(F.isnotnull("reason")).select("line_no", "reason")
+        folder.publish({DOCUMENTS: documents, "rejected_lines": rejected})
+    return folder.read(DOCUMENTS)
+
+
 def upsert_documents(spark: SparkSession, landing: str, store: str) -> DataFrame:
     """Apply the observation feed to the stored documents, resuming their histories, and return them."""
     folder = TableFolder(spark, store)

@@ -76,10 +76,11 @@ def maintain_snapshots(
 
     folder = TableFolder(spark, tables)
     levels = folder.read("stock_snapshots")
+    recent = folder.read_since("stock_snapshots", snapshots.recent_start(as_of))
     verdicts = snapshots.stock_consistency(folder.read("products"), levels)
     folder.publish(
         {
-            "stock_changes": snapshots.recent_level_changes(levels, as_of),
+            "stock_changes": snapshots.recent_level_changes(recent, as_of),
             "inconsistent_products": verdicts.filter(~F.col("consistent")),
         }
     )

@@ -7,11 +7,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from shelftally.functions.cleaning import clean_number, clean_timestamp
 from shelftally.functions.export_rules import PRODUCT_KEYS, TEXT_WIDTH, product_columns, whole_values
 from shelftally.functions.json_values import as_text, is_empty, is_missing, parse_as, text_or
 from shelftally.operators.frames import stack, with_costly_column
+from shelftally.sources.schemas import SCHEMAS
 
 HISTORIES = ("stock_history", "price_history")
 PRODUCT_COLUMNS = (
@@ -46,6 +48,20 @@ def _parse(lines: DataFrame, histories: Sequence[str]) -> DataFrame:
     return parsed.withColumns(whole_values()).select("line_no", "document", *product_columns())
 
 
+def typed_documents(lines: DataFrame) -> DataFrame:
+    """Each line as a row of the document store, with its ``line_no`` and a ``reason`` if it can't be stored.
+
+    Nothing is cleaned: a value that can't be cast to the type of its column becomes null.
+    """
+    stored = StructType(SCHEMAS["product_documents"].fields[1:])
+    shape = StructType([StructField("_id", VariantType()), *stored]).simpleString()
+    parsed = with_costly_column(lines, "document", parse_as(F.col("doc"), shape))
+    reason = F.when(F.isnull("document"), "not_object").when(F.col("mongo_id") == "", "missing_id")
+    return parsed.withColumn("mongo_id", whole_values()["mongo_id"]).select(
+        "line_no", reason.alias("reason"), "mongo_id", *(f"document.{name}" for name in stored.names)
+    )
+
+
 def unnest_export(lines: DataFrame, histories: Sequence[str] = HISTORIES) -> DataFrame:
     """Everything that an export holds as cleaned records, from which all flat tables are cut.
 

@@ -7,8 +7,9 @@ are found in a sample. The sample decides only how work is spread: every row is
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-# A product is busy from about BUSY_ROWS rows, which the sample shows as BUSY_IN_SAMPLE.
-BUSY_ROWS = 5_000
+# A product is busy from about BUSY_ROWS rows, which the sample shows as BUSY_IN_SAMPLE. One task sorts
+# fewer rows than that in less time than an extra stage takes to start.
+BUSY_ROWS = 25_000
 BUSY_IN_SAMPLE = 20
 
 # Only this many of the busiest products are named. No other can hold more than a thousandth of the rows.
@@ -31,7 +32,7 @@ def join_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     If Spark finds that table small enough to broadcast, skew does no harm. Otherwise only the busy products are
     broadcast, so that their rows skip the shuffle that joins the rest.
     """
-    if not _will_broadcast(products):
+    if not will_broadcast(products):
         seen = sampled(rows.select("product_id")).groupBy("product_id").agg(F.count("*").alias("seen"))
         if busy := busiest(seen.dropna()):
             is_busy = F.col("product_id").isin([product.product_id for product in busy])
@@ -40,7 +41,7 @@ def join_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     return rows.join(products, "product_id")
 
 
-def _will_broadcast(table: DataFrame) -> bool:
+def will_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of a table's size is within the session's limit for broadcast joins."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -39,11 +39,16 @@ def stock_changes(snapshots: DataFrame) -> DataFrame:
     ).drop("previous")
 
 
+def recent_start(as_of: date, days: int = RECENT_DAYS) -> date:
+    """The first day that ``recent_level_changes`` needs."""
+    return as_of - timedelta(days=days)
+
+
 def recent_level_changes(
     snapshots: DataFrame, as_of: date, days: int = RECENT_DAYS, product_id: str | None = None
 ) -> DataFrame:
     """``stock_changes`` among the snapshots from some days before ``as_of`` on, of all products or of one."""
-    recent = snapshots.filter(DateRange(start=as_of - timedelta(days=days)).holds())
+    recent = snapshots.filter(DateRange(start=recent_start(as_of, days)).holds())
     return stock_changes(recent if product_id is None else recent.filter(F.col("product_id") == product_id))
 
 

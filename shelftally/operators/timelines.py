@@ -22,7 +22,7 @@ PIECE = ("product_id", "piece")
 UNCUT = 0
 
 # If even the last of the named busy products has millions of rows, all products are cut.
-_HUGE_IN_SAMPLE = 20_000
+_HUGE_IN_SAMPLE = 4_000
 
 # A minute that would fill a shuffle partition by itself is a burst, and is cut again at sampled rows.
 _CUTS_PER_PARTITION = 16
@@ -83,7 +83,8 @@ def cut_timelines(rows: DataFrame, order: Sequence[str]) -> Timelines:
     products = minutes.groupBy("product_id").agg(F.sum("seen").alias("seen"), F.max("seen").alias("densest"))
     busy = skew.busiest(products)
     if not busy:
-        return Timelines(rows.withColumn("piece", F.lit(UNCUT)), order, None)
+        # Every later window, join and grouping on these rows then shares this one shuffle.
+        return Timelines(rows.repartition("product_id").withColumn("piece", F.lit(UNCUT)), order, None)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     burst_size = max(skew.BUSY_IN_SAMPLE, sum(product.seen for product in busy) / partitions)

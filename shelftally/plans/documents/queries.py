@@ -9,6 +9,11 @@ from shelftally.operators import warehouse
 from shelftally.plans.workspace import read, working_copy
 
 
+def document_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A document store started from the JSON-lines export, with values typed but not cleaned."""
+    return document_load.import_documents(spark, data_dir, working_copy(spark, data_dir))
+
+
 def document_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document store after all landed listing responses are folded in."""
     store = working_copy(spark, data_dir, DOCUMENTS)

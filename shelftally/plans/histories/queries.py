@@ -8,6 +8,7 @@ from shelftally.jobs.monitoring import summarize_prices
 from shelftally.operators import histories, price_profiles, snapshots
 from shelftally.operators.filters import DateRange, matching
 from shelftally.plans.workspace import AS_OF, PROFILED_DATES, REPORT_DATES, read, working_copy
+from shelftally.sources.tables import TableFolder
 
 
 def stock_history_list(
@@ -84,7 +85,8 @@ def stock_day_over_day(
     product_id: str | None = None,
 ) -> DataFrame:
     """How each product's stock changed from one recorded day to the next over the last week."""
-    return snapshots.recent_level_changes(*read(spark, data_dir, "stock_snapshots"), as_of, days, product_id)
+    recent = TableFolder(spark, data_dir).read_since("stock_snapshots", snapshots.recent_start(as_of, days))
+    return snapshots.recent_level_changes(recent, as_of, days, product_id)
 
 
 def snapshots_to_revenue(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFrame:

@@ -77,12 +77,11 @@ class TableFolder:
         self.progress: dict[str, int] = {}
         self._tables: dict[str, _Table] = {}
         self._version = 0
-        published = [name for name in files.children(spark, f"{self.path}/_published") if name.endswith(".json")]
-        if published:
-            state = json.loads(files.read_text(spark, f"{self.path}/_published/{published[-1]}"))
+        if newest := files.last_match(spark, f"{self.path}/_published/*.json"):
+            state = json.loads(files.read_text(spark, f"{self.path}/_published/{newest}"))
             self.progress = state["progress"]
             self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
-            self._version = int(published[-1].removesuffix(".json"))
+            self._version = int(newest.removesuffix(".json"))
 
     def names(self) -> list[str]:
         """The names of all tables."""
@@ -96,15 +95,16 @@ class TableFolder:
     def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
         """A table or, for one with a ``date`` column, just the given days of it."""
         table = self._find(name, SCHEMAS.get(name))
-        own_folders = table.days
-        rows = self._scan(table, table.folders)
-        if days is not None:
-            wanted = {day.isoformat() for day in days}
-            own_folders = {day: folder for day, folder in table.days.items() if day in wanted}
-            rows = rows.filter(_dated(wanted - own_folders.keys()))
-        elif own_folders:
-            rows = rows.filter(f"NOT {_dated(own_folders)}")
-        return rows.unionByName(self._scan(table, own_folders.values())) if own_folders else rows
+        if days is None:
+            return self._read(table, f"NOT {_dated(table.days)}", table.days)
+        wanted = {day.isoformat() for day in days}
+        return self._read(table, _dated(wanted - table.days.keys()), wanted & table.days.keys())
+
+    def read_since(self, name: str, start: date) -> DataFrame:
+        """A table from a day on. The folders of earlier days aren't opened."""
+        table = self._find(name, SCHEMAS.get(name))
+        later_days = [day for day in table.days if day >= start.isoformat()]
+        return self._read(table, f"date >= DATE '{start}' AND NOT {_dated(later_days)}", later_days)
 
     def ensure(self, name: str, schema: StructType | None = None, exact: bool = False) -> None:
         """Make a table ready for changes: create it empty if it is missing, else check it.
@@ -171,6 +171,11 @@ class TableFolder:
     def _resolve(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.path}/{folder}"
 
+    def _read(self, table: _Table, condition: str, days: Collection[str]) -> DataFrame:
+        """The rows of the table's general folders that meet the condition, and those of some days' own folders."""
+        rows = self._scan(table, table.folders).filter(condition)
+        return rows.unionByName(self._scan(table, [table.days[day] for day in sorted(days)])) if days else rows
+
     def _scan(self, table: _Table, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table.schema))
         paths = [self._resolve(folder) for folder in folders]

@@ -1,7 +1,5 @@
 """Daily histories and late polls, with timelines whole and cut."""
 
-from datetime import timedelta
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from shelftally.operators.daily import DAILY_COLUMNS
 from shelftally.plans.index import named_queries
 from shelftally.plans.sql_files import load_sql
 from tests.brute_force import awkward_feed, daily_rows, punctual_polls, usable_polls
-from tests.support import assert_same_rows, at, duckdb_rows, frame, poll, values, write_tables
+from tests.support import assert_same_rows, duckdb_rows, frame, poll, values, write_tables
 
 
 def test_the_counter_runs_across_days_and_the_stock_does_not(spark):
@@ -75,13 +73,12 @@ def test_price_timelines_hold_with_ties_and_a_pinned_product(spark, tmp_path, an
 
 @pytest.mark.parametrize("shape", ["spread over time", "all at one instant", "copies of one row"])
 def test_no_piece_holds_much_of_a_product_with_a_third_of_all_rows(spark, shape):
-    start = at("2026-01-12")
-
-    def row(number: int) -> dict:
-        pinned = number % 3 == 0
-        moment = start + timedelta(seconds=0 if pinned and shape != "spread over time" else number)
-        seq = 0 if pinned and shape == "copies of one row" else number
-        return poll(seq, moment.isoformat(), product_id="pinned" if pinned else str(number % 1000))
-
-    pieces = daily.feed_timelines(frame(spark, "observations", map(row, range(90_000)))).rows
-    assert max(values(pieces.groupBy(*timelines.PIECE).count(), "count")) < 3_000
+    pinned_second = "id div 5" if shape == "spread over time" else "0"
+    pinned_seq = "0" if shape == "copies of one row" else "id"
+    feed = spark.range(450_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'pinned', string(id % 1000)) AS product_id",
+        f"TIMESTAMP_NTZ '2026-01-12' + INTERVAL 1 SECOND * if(id % 3 = 0, {pinned_second}, id) AS observed_at",
+        f"if(id % 3 = 0, {pinned_seq}, id) AS seq",
+    )
+    pieces = timelines.cut_timelines(feed, daily.FEED_ORDER).rows
+    assert max(values(pieces.groupBy(*timelines.PIECE).count(), "count")) < 450_000 / 30

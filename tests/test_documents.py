@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from shelftally.jobs import warehouse_export
 from shelftally.jobs.archive import archive_responses
-from shelftally.jobs.document_load import DOCUMENTS, load_documents, rebuild_documents, upsert_documents
+from shelftally.jobs.document_load import (
+    DOCUMENTS,
+    import_documents,
+    load_documents,
+    rebuild_documents,
+    upsert_documents,
+)
 from shelftally.operators import warehouse
 from shelftally.operators.documents import apply_observations
 from shelftally.operators.filters import DateRange
 from shelftally.sources.tables import SchemaMismatchError, TableFolder
 from tests.brute_force import awkward_feed, new_documents, usable_polls
-from tests.support import assert_same_rows, at, frame, poll, response, values, variant, write_tables
+from tests.support import assert_same_rows, at, export_lines, frame, poll, response, values, variant, write_tables
 
 TODAY = "2026-01-15"
 
@@ -79,6 +85,22 @@ def test_unknown_fields_are_kept(spark, tmp_path):
     assert [(entry.price, entry.note) for entry in updated.price_history] == [(2, "checked"), (3, None)]
 
 
+def test_exported_documents_are_imported_unchanged(spark, shop, tmp_path):
+    stored = TableFolder(spark, shop).read(DOCUMENTS)
+    exported = stored.withColumn("_id", F.struct(F.col("mongo_id").alias("$oid"))).drop("mongo_id")
+    exported.write.json(f"{tmp_path}/document_export.jsonl", ignoreNullFields=False)
+    assert_same_rows(import_documents(spark, tmp_path, tmp_path / "store"), stored)
+
+
+def test_an_import_takes_the_last_line_of_a_document_and_quarantines_the_unusable(spark, tmp_path):
+    # Broken lines, made up for the test.
+    lines = export_lines({"_id": "m", "price": 1}, {"_id": "m", "id": 7, "price": "free"}, {"id": "a"}, '{"_id": "cut')
+    folder = write_tables(tmp_path, document_export=lines)
+    assert values(import_documents(spark, folder, folder), "mongo_id", "id", "price") == [("m", "7", None)]
+    rejected = TableFolder(spark, folder).read("rejected_lines")
+    assert values(rejected, "line_no", "reason") == [(3, "missing_id"), (4, "not_object")]
+
+
 def test_a_rebuild_replaces_the_store(spark, tmp_path):
     folder = write_tables(tmp_path, product_documents=[document("1", "old")], observations=[poll(1, TODAY)])
     rebuild_documents(spark, folder, folder)

@@ -70,7 +70,8 @@ def test_json_is_parsed_once_and_without_python(spark, shop, plan_of, name, text
 def test_a_row_level_join_spreads_a_pinned_product(spark, settings):
     settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
     products = spark.range(3000).selectExpr("string(id) AS product_id", "id AS price")
-    movements = spark.range(90_000, numPartitions=8).selectExpr("id", "string(if(id % 3 = 0, 0, id % 3001)) product_id")
+    ids = spark.range(450_000, numPartitions=8)
+    movements = ids.selectExpr("id", "string(if(id % 3 = 0, 0, id % 3001)) AS product_id")
     joined = join_products(movements, products)
-    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 10_000
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 450_000 / 9
     assert_same_rows(joined, movements.join(products, "product_id"))

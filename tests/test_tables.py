@@ -74,6 +74,8 @@ def test_replacing_days_leaves_other_days_and_the_original_alone(spark, tmp_path
     assert values(copy.read("stock_snapshots"), "stock_quantity") == [1, 20, 31]
     assert values(copy.read("stock_snapshots", [MONDAY, WEDNESDAY]), "stock_quantity") == [1, 31]
     assert copy.read("stock_snapshots", []).isEmpty()
+    assert values(copy.read_since("stock_snapshots", MONDAY), "stock_quantity") == [1, 20, 31]
+    assert values(copy.read_since("stock_snapshots", WEDNESDAY), "stock_quantity") == [31]
     (only_file,) = copy.read("stock_snapshots", [TUESDAY]).inputFiles()
     assert "day=2026-01-13" in only_file
     assert values(TableFolder(spark, given).read("stock_snapshots"), "stock_quantity") == [1, 2]
