@@ -3,14 +3,27 @@
 import numpy as np
 
 _MOST_STEPS = 300
-_CANDIDATES = 3
+_SWAPS_PER_CENTRE = 4
 
 
 def best_centres(points: np.ndarray, weights: np.ndarray, clusters: int, starts: int, seed: int) -> np.ndarray:
-    """The centres with the least summed squared distance out of several random starts."""
+    """The centres with the least summed squared distance out of several random starts.
+
+    All starts may end in the same local optimum, so each centre of the best is then tried in other places.
+    """
     random = np.random.default_rng(seed)
-    fits = [_settle(points, weights, _spread_out(points, weights, clusters, random)) for _ in range(starts)]
-    return min(fits, key=lambda centres: weights @ _distances(points, centres).min(axis=0))
+
+    def fit(kept: np.ndarray) -> np.ndarray:
+        return _settle(points, weights, _spread_out(points, weights, kept, clusters, random))
+
+    def cost(centres: np.ndarray) -> float:
+        return weights @ _distances(points, centres).min(axis=0)
+
+    firsts = random.choice(len(points), size=starts, p=weights / weights.sum())
+    best = min((fit(points[[first]]) for first in firsts), key=cost)
+    for swap in range(clusters * _SWAPS_PER_CENTRE):
+        best = min(best, fit(np.delete(best, swap % clusters, axis=0)), key=cost)
+    return best
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -18,15 +31,14 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((points[:, axis] - centres[:, [axis]]) ** 2 for axis in range(points.shape[1]))
 
 
-def _spread_out(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): each new centre is the best of a few far-off draws."""
-    centres = points[random.choice(len(points), size=1, p=weights / weights.sum())]
+def _spread_out(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, clusters: int, random: np.random.Generator
+) -> np.ndarray:
+    """Fill up the centres by k-means++ (Arthur and Vassilvitskii, 2007), which favours far-off points."""
     while len(centres) < clusters:
         nearest = _distances(points, centres).min(axis=0)
         pull = weights * nearest if nearest.any() else weights
-        drawn = points[random.choice(len(points), size=_CANDIDATES, p=pull / pull.sum())]
-        costs = np.minimum(nearest, _distances(points, drawn)) @ weights
-        centres = np.vstack([centres, drawn[costs.argmin()]])
+        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
     return centres
 
 

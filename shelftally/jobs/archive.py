@@ -35,4 +35,5 @@ def _answered(pages: DataFrame) -> DataFrame:
 
 
 def _publish_days(folder: TableFolder, responses: DataFrame) -> None:
-    folder.publish({ARCHIVE: ReplaceDays(responses.distinct(), "json")})
+    # Dropping the copies already spreads the bodies evenly, and they are too large to shuffle twice.
+    folder.publish({ARCHIVE: ReplaceDays(responses.distinct(), "json", rebalance=False)})

@@ -17,7 +17,7 @@ from shelftally.operators import categories, listings, upserts
 from shelftally.operators.daily import FEED_ORDER, PRODUCT_DAY, usable
 from shelftally.operators.filters import FULL_CRAWL, QUICK_CRAWL, DateRange, PageRange
 from shelftally.operators.frames import stack
-from shelftally.operators.listings import CRAWL, LISTING_ORDER
+from shelftally.operators.listings import LISTING_ORDER
 from shelftally.sources.feeds import read_feed
 from shelftally.sources.files import staged
 from shelftally.sources.tables import Change, ReplaceDays, TableFolder, days_in
@@ -65,9 +65,9 @@ def load_counted_categories(
     """Load the crawls whose category page was captured. Returns each one's advertised count and what it brought."""
     folder = TableFolder(spark, tables)
     folder.ensure("products")
-    gated = listings.gate_responses(read_feed(spark, landing, "listing_pages"), read_leniently, pages)
-    captures = read_feed(spark, landing, "category_pages")
-    with staged(gated.join(categories.captured_crawls(captures), list(CRAWL), "left_semi")) as responses:
+    landed, captures = read_feed(spark, landing, "listing_pages"), read_feed(spark, landing, "category_pages")
+    gated = listings.gate_responses(landed, read_leniently, pages, only_crawls=categories.captured_crawls(captures))
+    with staged(gated) as responses:
         earlier = folder.read("crawl_report") if folder.has("crawl_report") else None
         advertised, known = categories.advertised_per_crawl(captures), folder.read("products")
         report = partial(listings.crawl_report, advertised, responses, known, earlier)

@@ -7,7 +7,7 @@ the few typed values that the loaders need are shuffled.
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftally.functions.json_values import parse_as
@@ -23,6 +23,8 @@ VARIANT_KEY = ("response_id", "product_pos", "variant_pos")
 LISTING_ORDER = ("observed_at", *VARIANT_KEY)
 VOLUME_COLUMNS = ("responses", "listed", "variants_loaded", "variants_rejected")
 
+_CRAWL_SALTS = 4096
+
 ProductReader = Callable[[Column], Column]
 
 
@@ -68,15 +70,34 @@ def _response_columns(reader: ProductReader | None, page_range: PageRange | None
 
 
 def gate_responses(
-    pages: DataFrame, reader: ProductReader | None = None, page_range: PageRange = FULL_CRAWL
+    pages: DataFrame,
+    reader: ProductReader | None = None,
+    page_range: PageRange = FULL_CRAWL,
+    only_crawls: DataFrame | None = None,
 ) -> DataFrame:
-    """``parse_responses`` with the last rule applied: an empty page ends its crawl, while a failed one doesn't."""
+    """``parse_responses`` with the last rule applied: an empty page ends its crawl, while a failed one doesn't.
+
+    Given ``only_crawls``, with one row per run and slug, the responses of all other crawls are left out.
+    """
     responses = parse_responses(pages, reader, page_range)
-    verdict = F.col("verdict")
-    ends = responses.filter(verdict == "empty").groupBy(*CRAWL).agg(F.min("page").alias("end_page"))
-    past_end = (verdict == "accepted") & (F.col("page") > F.col("end_page"))
-    judged = responses.join(ends, list(CRAWL), "left")
-    return judged.withColumn("verdict", F.when(past_end, "after_end").otherwise(verdict)).select(*responses.columns)
+    verdict, page = F.col("verdict"), F.col("page")
+    # Salting splits an oversized crawl into parts. Only the few parts that need a change are joined back.
+    part = [*CRAWL, "_salt"]
+    salted = responses.withColumn("_salt", F.pmod(F.hash("response_id"), F.lit(_CRAWL_SALTS)))
+    parts = salted.groupBy(*part).agg(
+        F.min(F.when(verdict == "empty", page)).alias("first_empty"),
+        F.max(F.when(verdict == "accepted", page)).alias("last_full"),
+    )
+    parts = parts.withColumn("end_page", F.min("first_empty").over(Window.partitionBy(*CRAWL)))
+    unwanted = F.lit(False)
+    if only_crawls is not None:
+        parts = parts.join(only_crawls.withColumn("wanted", F.lit(True)), list(CRAWL), "left")
+        unwanted = F.isnull("wanted")
+    changed = parts.withColumn("unwanted", unwanted).filter("last_full > end_page OR unwanted")
+
+    judged = F.when((verdict == "accepted") & (page > F.col("end_page")), "after_end").otherwise(verdict)
+    kept = salted.join(changed, part, "left").filter("unwanted IS NOT TRUE")
+    return kept.withColumn("verdict", judged).select(*responses.columns)
 
 
 def crawls_around(pages: DataFrame, dates: DateRange) -> DataFrame:

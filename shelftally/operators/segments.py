@@ -5,7 +5,7 @@ A fit is a few passes over the products, however many starts or categories it ha
 1. Find each group's means and deviations.
 2. Count the products in each cell of a grid. The grid coarsens away from the mean, so a group has some
    thousands of cells whether it has a million products or a billion.
-3. Try all random starts on the cells, one task per group, and keep the best.
+3. Try all random starts on the cells, one task per group, and improve on the best.
 4. Run Lloyd's steps over all products from there until the centres settle, usually at once.
 
 A model has one row per group, with the columns of ``_SCALING`` and ``centres``: the unscaled ``price`` and

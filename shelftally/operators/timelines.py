@@ -13,9 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelftally.functions.measures import or_zero
 from shelftally.functions.periods import minute_number
 from shelftally.operators import skew
+from shelftally.operators.frames import with_costly_column
 from shelftally.sources.files import saved
 
 PIECE = ("product_id", "piece")
@@ -24,10 +24,11 @@ UNCUT = 0
 # If even the last of the named busy products has millions of rows, all products are cut.
 _HUGE_IN_SAMPLE = 4_000
 
-# A minute that would fill a shuffle partition by itself is a burst, and is cut again at sampled rows.
+# A minute that would fill a shuffle partition by itself is a burst. It is cut again at sampled rows, into at
+# most 2 ** _BURST_BITS pieces.
 _CUTS_PER_PARTITION = 16
 _MOST_CUTS = 50_000
-_MOST_CUTS_PER_MINUTE = 1_000
+_BURST_BITS = 10
 
 
 @dataclass(frozen=True)
@@ -104,8 +105,19 @@ def _cut_bursts(rows: DataFrame, bursts: DataFrame, order: Sequence[str], most_c
         rows = rows.dropDuplicates([*PIECE, *order])
     position = F.struct(*order)
     chosen = bursts.orderBy(F.xxhash64(*order)).limit(most_cuts).groupBy(*PIECE)
-    cuts = chosen.agg(F.slice(F.collect_list(position), 1, _MOST_CUTS_PER_MINUTE).alias("_cuts"))
-    passed = or_zero(F.array_size(F.filter("_cuts", lambda cut: cut < position)))
+    cuts = chosen.agg(F.sort_array(F.slice(F.collect_list(position), 1, 2**_BURST_BITS - 1)).alias("_cuts"))
     # The limit bounds the broadcast. Saving the cuts makes every use of the rows see the same ones.
     with_cuts = rows.join(F.broadcast(saved(cuts)), list(PIECE), "left")
-    return with_cuts.withColumn("piece", F.col("piece") * (_MOST_CUTS_PER_MINUTE + 1) + passed).drop("_cuts")
+    part = F.when(F.isnull("_cuts"), 0).otherwise(_count_below(F.col("_cuts"), position))
+    finer = with_costly_column(with_cuts, "_finer", F.col("piece") * 2**_BURST_BITS + part)
+    return finer.withColumn("piece", F.col("_finer")).drop("_cuts", "_finer")
+
+
+def _count_below(cuts: Column, position: Column) -> Column:
+    """How many of the sorted cuts lie before a position, by binary search."""
+    strides = F.lit([2**bit for bit in reversed(range(_BURST_BITS))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(cuts, passed + stride - 1) < position, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

@@ -1,11 +1,12 @@
 WITH owners AS (
-    SELECT * FROM product_documents
+    SELECT *, sales_history[-1] AS last_sale, stock_history[-1] AS last_stock
+    FROM product_documents
     WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY mongo_id) = 1
 ), polls AS (
     SELECT o.*, strftime(observed_at, '%Y-%m-%d') AS polled_on, d.mongo_id IS NULL AS is_new,
-           d.sales_history[-1] AS last_sale, d.stock_history[-1] AS last_stock,
-           row_number() OVER timeline = 1 AS opens,
+           last_sale, last_stock,
+           row_number() OVER timeline AS place, place = 1 AS opens,
            lag(o.total_sold) OVER timeline AS counter_before,
            lag(o.stock_quantity) OVER (PARTITION BY product_id, observed_at::DATE ORDER BY observed_at, seq)
                AS level_before
@@ -22,14 +23,14 @@ WITH owners AS (
            stock_quantity - if(amends_stock, coalesce(last_stock.stock_quantity, 0), level_before) AS level_step
     FROM polls
 ), days AS (
-    SELECT product_id, polled_on, last(steps ORDER BY observed_at, seq) AS c,
+    SELECT product_id, polled_on, arg_max(steps, place) AS c,
            sum(greatest(counter_step, 0) + if(amends_sale, coalesce(last_sale.sold_in_date, 0), 0))::BIGINT AS sold,
            sum(greatest(level_step, 0) + if(amends_stock, coalesce(last_stock.stock_increased, 0), 0))::BIGINT AS added,
            sum(greatest(-level_step, 0) + if(amends_stock, coalesce(last_stock.stock_decreased, 0), 0))::BIGINT AS taken
     FROM steps
     GROUP BY product_id, polled_on
 ), updates AS (
-    SELECT product_id, min(polled_on) AS first_day, last(c ORDER BY polled_on) AS newest,
+    SELECT product_id, min(polled_on) AS first_day, arg_max(c, polled_on) AS newest,
            list({date: polled_on, total_sold: c.total_sold, sold_in_date: sold} ORDER BY polled_on) AS sales,
            list({date: polled_on, stock_quantity: c.stock_quantity, stock_increased: added, stock_decreased: taken}
                 ORDER BY polled_on) AS levels,

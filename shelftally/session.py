@@ -12,7 +12,7 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution sizes the written files, and splits a join on an oversized crawl.
+    # Adaptive execution sizes the written files, and evens out the skew that summing and salting leave.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

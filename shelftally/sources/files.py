@@ -85,6 +85,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new ``scratch_folder`` that is removed again at the end of a block."""
+    path = scratch_folder(spark, purpose)
+    system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def saved(rows: DataFrame) -> DataFrame:
     """The rows written to shared scratch space and read back: computed once, and safe from lost executors."""
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
@@ -92,13 +103,9 @@ def saved(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``saved``, for the length of a block. The folder made for the rows is removed afterwards."""
-    path = scratch_folder(rows.sparkSession, "staged")
-    try:
+    """Like ``saved``, for the length of a block."""
+    with short_lived_folder(rows.sparkSession, "staged") as path:
         yield _write_and_read(rows, path)
-    finally:
-        system, location = _locate(rows.sparkSession, path)
-        system.delete(location, True)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

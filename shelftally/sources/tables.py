@@ -47,10 +47,14 @@ class Append:
 
 @dataclass(frozen=True)
 class ReplaceDays:
-    """The whole new content of the days that occur in its ``date`` column. Other days stay untouched."""
+    """The whole new content of the days that occur in its ``date`` column. Other days stay untouched.
+
+    Rebalancing costs a shuffle, but gathers a small day into one file and splits a large one evenly.
+    """
 
     rows: DataFrame
     file_format: str = "parquet"
+    rebalance: bool = True
 
 
 # A bare DataFrame replaces its table and None leaves it alone. A function is called in its table's own
@@ -195,8 +199,8 @@ class TableFolder:
         if isinstance(change, Append):
             change.rows.write.parquet(self._resolve(folder))
             return replace(table, folders=[*table.folders, folder])
-        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        writer = change.rows.withColumn("day", F.col("date")).hint("rebalance", "day").write.partitionBy("day")
+        rows = change.rows.hint("rebalance", "date") if change.rebalance else change.rows
+        writer = rows.withColumn("day", F.col("date")).write.partitionBy("day")
         writer.save(self._resolve(folder), change.file_format, **_FORMAT_OPTIONS[change.file_format])
         written = [child for child in files.children(self.spark, self._resolve(folder)) if child.startswith("day=")]
         # Parsing each name refuses rows without a date before they can be published.

@@ -45,7 +45,10 @@ def stream_snapshots(
 
 
 def stream_documents(spark: SparkSession, feed: str, store: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep the product documents current from observations. Late ones are ignored until the next rebuild."""
+    """Keep the product documents current from observations that arrive in ``seq`` order.
+
+    Late ones are ignored until the next rebuild.
+    """
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
         folder.ensure(DOCUMENTS, _with_position(DOCUMENTS, record(last_seq=LONG)))

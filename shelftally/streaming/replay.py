@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelftally.session import concurrently
-from shelftally.sources.files import rename, scratch_folder
+from shelftally.sources.files import rename, short_lived_folder
 
 DELIVERIES = 3
 
 
 def in_order(rows: DataFrame, column: str, parts: int = DELIVERIES) -> list[DataFrame]:
-    """All rows, cut into consecutive ranges of a whole-number column that is never null."""
-    least, greatest = rows.agg(F.min(column), F.max(column)).first()
-    if least is None:
+    """All rows, cut into consecutive ranges of about equal size along a numeric column that is never null."""
+    (cuts,) = rows.agg(F.percentile_approx(column, [part / parts for part in range(1, parts)], 100)).first()
+    if not cuts:
         return [rows]
-    starts = [least + (greatest - least + 1) * part // parts for part in range(parts + 1)]
-    return [rows.filter(F.col(column).between(start, end - 1)) for start, end in pairwise(starts) if start < end]
+    place = F.col(column)
+    middle = [(place >= start) & (place < end) for start, end in pairwise(cuts)]
+    return [rows.filter(part) for part in (place < cuts[0], *middle, place >= cuts[-1])]
 
 
 def in_any_order(rows: DataFrame, keys: Sequence[str], parts: int = DELIVERIES) -> list[DataFrame]:
@@ -31,9 +32,9 @@ def in_any_order(rows: DataFrame, keys: Sequence[str], parts: int = DELIVERIES)
 def replay(deliveries: Sequence[DataFrame], start: Callable[[str], StreamingQuery]) -> None:
     """Land each delivery in a new feed folder, and have ``start(feed)`` catch up from its checkpoint after each."""
     spark = deliveries[0].sparkSession
-    folder = scratch_folder(spark, "replay")
     waiting = {f"delivery-{number}": rows for number, rows in enumerate(deliveries)}
-    concurrently(spark, {name: partial(rows.write.parquet, f"{folder}/{name}") for name, rows in waiting.items()})
-    for name in waiting:
-        rename(spark, f"{folder}/{name}", f"{folder}/feed/{name}")
-        start(f"{folder}/feed").awaitTermination()
+    with short_lived_folder(spark, "replay") as folder:
+        concurrently(spark, {name: partial(rows.write.parquet, f"{folder}/{name}") for name, rows in waiting.items()})
+        for name in waiting:
+            rename(spark, f"{folder}/{name}", f"{folder}/feed/{name}")
+            start(f"{folder}/feed").awaitTermination()

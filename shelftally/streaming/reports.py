@@ -18,8 +18,8 @@ from shelftally.streaming.batches import CATCH_UP, Pace, apply_batches
 def stream_daily_history(spark: SparkSession, feed: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the table ``daily_history`` of sales, stock movements and prices current from observations.
 
-    Late observations are ignored. The state is the table ``latest_days``, with each product's last daily row.
-    Spark's own per-key state would hand all polls of a pinned product to one task.
+    They arrive in ``seq`` order, and late ones are ignored. The state is the table ``latest_days``, with each
+    product's last daily row. Spark's own per-key state would hand all polls of a pinned product to one task.
     """
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
