@@ -21,6 +21,13 @@ TEXT_WIDTH = 1000
 ID_BASE_WIDTH = 200
 
 
+def mongo_id() -> Column:
+    """The document's ``_id``, written as text or as ``{"$oid": text}``; empty if it is neither."""
+    written = F.col("document._id")
+    unwrapped = F.coalesce(F.try_variant_get(written, "$['$oid']", "variant"), written)
+    return F.when(is_text(unwrapped), as_text(unwrapped)).otherwise("")
+
+
 @cache
 def whole_values() -> dict[str, Column]:
     """The columns that ``product_columns`` are made of, before any text is cut."""
@@ -29,9 +36,8 @@ def whole_values() -> dict[str, Column]:
     def text(key: str, absent: str = "") -> Column:
         return F.when(document[key].isNull(), absent).otherwise(text_as_written(F.col("doc"), key, document[key]))
 
-    own_id = F.coalesce(F.try_variant_get(document["_id"], "$['$oid']", "variant"), document["_id"])
     return {
-        "mongo_id": F.when(is_text(own_id), as_text(own_id)).otherwise(""),
+        "mongo_id": mongo_id(),
         "source_id": F.coalesce(*(F.when(~is_empty(document[key]), text(key)) for key in ("id", "product_id"))),
         "category": text("category"),
         "name": text("name"),

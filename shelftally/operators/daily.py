@@ -17,8 +17,7 @@ from shelftally.operators.timelines import PIECE, Timelines, cut_timelines
 FEED_ORDER = ("observed_at", "seq")
 PRODUCT_DAY = ("product_id", "date")
 READINGS = ("total_sold", "stock_quantity")
-DAILY_COLUMNS = (
-    *PRODUCT_DAY,
+DAILY_VALUES = (
     "total_sold",
     "sold_in_date",
     "stock_quantity",
@@ -27,6 +26,7 @@ DAILY_COLUMNS = (
     "price",
     "original_price",
 )
+DAILY_COLUMNS = (*PRODUCT_DAY, *DAILY_VALUES)
 
 _CLOSING = (*READINGS, "price", "original_price")
 _RESUMED_PIECE = -1

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField
 
 from shelftally.functions.measures import fall, or_zero, rise
 from shelftally.functions.periods import period_label
-from shelftally.operators.daily import DAILY_COLUMNS, FEED_ORDER, after, daily_history, on_time, usable
+from shelftally.operators.daily import DAILY_VALUES, FEED_ORDER, after, daily_history, on_time, usable
 from shelftally.operators.frames import latest
 from shelftally.operators.timelines import cut_timelines
 
@@ -42,7 +42,7 @@ def apply_observations(
     Polls up to a document's ``last_observed_at`` were applied before and are skipped, so applying twice equals
     applying once. If the documents have a ``last_seq`` column, it is kept too and tells polls at one time apart.
     Of several documents with one id, the one with the smallest ``mongo_id`` is updated. Fields that aren't
-    polled keep their values, in history entries as well.
+    polled keep their values, in history entries as well. ``skip_late`` ignores polls that arrived out of order.
     """
     position = [column for column in ("last_observed_at", "last_seq") if column in documents.columns]
     owners = (
@@ -60,8 +60,8 @@ def apply_observations(
     joined = documents.join(updates, "mongo_id", "full")
 
     update = F.col("_update")
-    polled = updates.schema["_update"].dataType["fields"].dataType.names
-    values = {column: update["fields"][column] for column in polled if column in documents.columns}
+    polled = ("id", *_POLLED_FIELDS, "date", *position)
+    values = {column: update["fields"][column] for column in polled}
     values |= {name: _resumed_history(documents.schema[name], update) for name in _ENTRY_FIELDS}
     touched = update.isNotNull()
     updated = joined.withColumns({name: F.when(touched, new).otherwise(F.col(name)) for name, new in values.items()})
@@ -71,7 +71,7 @@ def apply_observations(
 def _updates(days: DataFrame, last: DataFrame, owners: DataFrame) -> DataFrame:
     """Per document to change or start: its new ``fields``, its newly polled ``days`` and whether it ``is_new``."""
     entry = F.struct(
-        period_label("date", "day").alias("date"), *DAILY_COLUMNS[2:], "opening_total_sold", "opening_stock_quantity"
+        period_label("date", "day").alias("date"), *DAILY_VALUES, "opening_total_sold", "opening_stock_quantity"
     )
     nested = days.groupBy("product_id").agg(F.sort_array(F.collect_list(entry)).alias("days"))
     fields = F.struct(

@@ -10,25 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from shelftally.functions.cleaning import clean_number, clean_timestamp
-from shelftally.functions.export_rules import PRODUCT_KEYS, TEXT_WIDTH, product_columns, whole_values
+from shelftally.functions.export_rules import PRODUCT_KEYS, TEXT_WIDTH, mongo_id, product_columns, whole_values
 from shelftally.functions.json_values import as_text, is_empty, is_missing, parse_as, text_or
 from shelftally.operators.frames import stack, with_costly_column
 from shelftally.sources.schemas import SCHEMAS
 
 HISTORIES = ("stock_history", "price_history")
-PRODUCT_COLUMNS = (
-    "product_id",
-    "mongo_id",
-    "original_id",
-    "category",
-    "name",
-    "price",
-    "promotion",
-    "date",
-    "original_price",
-    "stock_quantity",
-    "total_sold",
-)
+
+_PRODUCT_IDS = ("mongo_id", "original_id")
+_PRODUCT_VALUES = ("category", "name", "price", "promotion", "date", "original_price", "stock_quantity", "total_sold")
+PRODUCT_COLUMNS = ("product_id", *_PRODUCT_IDS, *_PRODUCT_VALUES)
 
 # What the ``first`` and ``second`` amount of an entry are in each history.
 _AMOUNTS = {"stock_history": ("stock_increased", "stock_decreased"), "price_history": ("price", "original_price")}
@@ -53,11 +44,11 @@ def typed_documents(lines: DataFrame) -> DataFrame:
 
     Nothing is cleaned: a value that can't be cast to the type of its column becomes null.
     """
-    stored = StructType(SCHEMAS["product_documents"].fields[1:])
+    stored = StructType([field for field in SCHEMAS["product_documents"] if field.name != "mongo_id"])
     shape = StructType([StructField("_id", VariantType()), *stored]).simpleString()
     parsed = with_costly_column(lines, "document", parse_as(F.col("doc"), shape))
     reason = F.when(F.isnull("document"), "not_object").when(F.col("mongo_id") == "", "missing_id")
-    return parsed.withColumn("mongo_id", whole_values()["mongo_id"]).select(
+    return parsed.withColumn("mongo_id", mongo_id()).select(
         "line_no", reason.alias("reason"), "mongo_id", *(f"document.{name}" for name in stored.names)
     )
 
@@ -99,7 +90,7 @@ def unnest_export(lines: DataFrame, histories: Sequence[str] = HISTORIES) -> Dat
         "entry_pos",
         F.when(~F.col("is_broken"), F.col("product_id")).alias("product_id"),
         F.when(F.col("is_broken"), "not_object").when(~is_line & F.isnull("entry_date"), bad_date).alias("reason"),
-        F.when(is_line, F.struct(*PRODUCT_COLUMNS[1:])).alias("product"),
+        F.when(is_line, F.struct(*_PRODUCT_IDS, *_PRODUCT_VALUES)).alias("product"),
         F.col("entry_date").alias("date"),
         amount("price", "increased").alias("first"),
         amount("original_price", "decreased").alias("second"),
@@ -122,10 +113,9 @@ def merge_product_versions(versions: DataFrame) -> DataFrame:
 
     The result is itself a table of versions, so it can be merged with later ones in any order.
     """
-    ids, values = PRODUCT_COLUMNS[1:3], PRODUCT_COLUMNS[3:]
     merged = versions.groupBy("product_id").agg(
-        F.min_by(F.struct(*ids, "first_line"), "first_line").alias("first"),
-        F.max_by(F.struct(*values, "last_line"), "last_line").alias("last"),
+        F.min_by(F.struct(*_PRODUCT_IDS, "first_line"), "first_line").alias("first"),
+        F.max_by(F.struct(*_PRODUCT_VALUES, "last_line"), "last_line").alias("last"),
     )
     return merged.select("product_id", "first.*", "last.*").select(*versions.columns)
 

@@ -8,13 +8,14 @@ A fit is a few passes over the products, however many starts or categories it ha
 3. Try all random starts on the cells, one task per group, and improve on the best.
 4. Run Lloyd's steps over all products from there until the centres settle, usually at once.
 
-A model has one row per group, with the columns of ``_SCALING`` and ``centres``: the unscaled ``price`` and
-``stock_quantity`` of each ``price_segment``, cheapest first.
+A model has one row per group, with the mean and deviation of both features and its ``centres``: the unscaled
+``price`` and ``stock_quantity`` of each ``price_segment``, cheapest first.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ _DEVIATIONS = [f"{feature}_deviation" for feature in FEATURES]
 _SCALING = [f"{feature}_mean" for feature in FEATURES] + _DEVIATIONS
 _CENTRES = "array<struct<price: double, stock_quantity: double>>"
 
+# One term per feature, each a number or a SQL expression.
+_Vector = Sequence[str | float]
+
 # The helper travels with its task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(kmeans)
 
@@ -139,17 +143,23 @@ def _attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFra
     """The rows with the columns of their group's row. Rows whose group has none are dropped."""
     if by:
         return lookup(rows, per_group, by, salt_by=FEATURES)
-    attached = rows.withColumn("_group", per_group.select(F.struct("*")).scalar())
+    # The only group's row, if there is one, becomes a constant of the plan.
+    found = per_group.select(F.to_json(F.struct("*"))).first()
+    attached = rows.withColumn("_group", F.from_json(F.lit(found and found[0]).cast("string"), per_group.schema))
     return attached.filter(F.col("_group").isNotNull()).select(*rows.columns, "_group.*")
 
 
-def _squared_distance(*coordinates: Sequence[str | float]) -> str:
-    """SQL for the standardised squared distance of two points, given with the deviations as SQL or as numbers."""
-    axes = [[term if isinstance(term, str) else f"{term!r}D" for term in axis] for axis in zip(*coordinates)]
+def _squared_distance(first: _Vector, second: _Vector, deviations: _Vector) -> str:
+    """SQL for the squared distance of two points in standardised units."""
+    axes = [[_as_sql(term) for term in axis] for axis in zip(first, second, deviations)]
     return " + ".join(f"pow(({one} - {other}) / {deviation}, 2)" for one, other, deviation in axes)
 
 
-def _nearest(centres: Mapping[int, Sequence[str | float]], deviations: Sequence[str | float]) -> Column:
+def _as_sql(term: str | float) -> str:
+    return term if isinstance(term, str) else f"{term!r}D"
+
+
+def _nearest(centres: Mapping[int, _Vector], deviations: _Vector) -> Column:
     """The key of the centre nearest to a row; the smallest wins a tie."""
     options = (
         f"struct({_squared_distance(FEATURES, centre, deviations)} AS distance, {key} AS key)"
@@ -158,7 +168,7 @@ def _nearest(centres: Mapping[int, Sequence[str | float]], deviations: Sequence[
     return F.expr(f"array_min(array({', '.join(options)})).key")
 
 
-def _unpack(centres: str) -> list[list[str]]:
+def _unpack(centres: str) -> list[_Vector]:
     return [[f"{centres}[{index}].{name}" for name in FEATURES] for index in range(len(SEGMENT_NAMES))]
 
 
@@ -194,8 +204,10 @@ def _best_starts(points: DataFrame, by: Sequence[str]) -> DataFrame:
     return cells.groupBy(*by).applyInPandas(_cell_fitter([*by, *_SCALING]), schema)
 
 
-def _cell_fitter(kept: list[str]) -> Callable:
-    def fit(cells):
+def _cell_fitter(kept: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The function that turns a group's cells into one row of the ``kept`` columns and its centres."""
+
+    def fit(cells: pd.DataFrame) -> pd.DataFrame:
         if len(cells) < len(SEGMENT_NAMES):
             return cells[kept].head(0).assign(centres=None)
         cells = cells.sort_values([f"{name}_cell" for name in FEATURES])
@@ -213,20 +225,24 @@ def _step(points: DataFrame, model: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Settling needs the means in the order of their centres, so that names by centre are also names by mean price.
     """
-    means = (
-        _attach(points, model, by)
-        .withColumn("cluster", _nearest_in_model())
-        .groupBy(*by, "cluster")
-        .agg(F.struct(*(F.avg(name).alias(name) for name in FEATURES)).alias("mean"))
-        .groupBy(*by)
-        .agg(F.map_from_entries(F.collect_list(F.struct("cluster", "mean"))).alias("means"))
-    )
-    means = model.join(means, list(by)) if by else _attach(model, means, by)
-    moved = F.transform("centres", lambda centre, index: F.coalesce(F.col("means")[index], centre))
+
+    def per_centre(coordinate: Callable[[int, str], Column]) -> Column:
+        indexes = range(len(SEGMENT_NAMES))
+        return F.array(*(F.struct(*(coordinate(index, name).alias(name) for name in FEATURES)) for index in indexes))
+
+    def current(index: int, name: str) -> Column:
+        return F.first(F.col("centres")[index][name])
+
+    def mean_or_current(index: int, name: str) -> Column:
+        return F.coalesce(F.avg(F.when(F.col("cluster") == index, F.col(name))), current(index, name))
+
     moves = zip(_unpack("centres"), _unpack("moved"))
     shift = F.expr(" + ".join(_squared_distance(old, new, _DEVIATIONS) for old, new in moves))
     return (
-        means.withColumn("moved", moved)
+        _attach(points, model, by)
+        .withColumn("cluster", _nearest_in_model())
+        .groupBy(*by, *_SCALING)
+        .agg(per_centre(current).alias("centres"), per_centre(mean_or_current).alias("moved"))
         .withColumn("settled", (shift <= TOLERANCE) & (F.col("moved") == F.sort_array("moved")))
         .selectExpr(*by, *_SCALING, "if(settled, centres, sort_array(moved)) AS centres", "settled")
     )

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftally.operators.listings import gate_responses
 from shelftally.operators.skew import join_products
 from shelftally.plans.index import named_queries
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, frame, response, values, variant
 
 QUERIES = named_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
@@ -75,3 +76,15 @@ def test_a_row_level_join_spreads_a_pinned_product(spark, settings):
     joined = join_products(movements, products)
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 450_000 / 9
     assert_same_rows(joined, movements.join(products, "product_id"))
+
+
+def test_the_gate_spreads_an_oversized_crawl(spark, settings):
+    settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    pages = [response(0, page=2), *(response(key, variant(), page=1 + key % 3) for key in range(1, 901))]
+    gated = gate_responses(frame(spark, "listing_pages", pages))
+    assert values(gated.groupBy("verdict").count(), "verdict", "count") == [
+        ("accepted", 600),
+        ("after_end", 300),
+        ("empty", 1),
+    ]
+    assert max(values(gated.groupBy(F.spark_partition_id()).count(), "count")) < 200

@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelftally.functions.labels import LOW_STOCK, OUT_OF_STOCK
+from shelftally.jobs.document_load import upsert_documents
+from shelftally.jobs.document_migration import migrate_documents
 from shelftally.sources.tables import TableFolder
 from shelftally.streaming import loads, reports
 from shelftally.streaming.batches import Pace
@@ -82,6 +84,28 @@ def test_export_lines_may_arrive_in_any_order_and_load_once(deliver):
         assert values(output.read(name), "line_no") == [1, 2, 3]
 
 
+def test_a_stream_carries_on_from_a_full_migration(spark, tmp_path):
+    lines = export_lines(*({"id": "a", "name": name, "stock_history": [{"date": "2025-09-05"}]} for name in "xy"))
+    tables = str(tmp_path / "tables")
+    migrate_documents(spark, write_tables(tmp_path / "landing", document_export=lines[:1]), tables)
+    loads.stream_migration(spark, write_tables(tmp_path / "feed", document_export=lines[1:]), tables).awaitTermination()
+    folder = TableFolder(spark, tables)
+    assert values(folder.read("products"), "name") == ["y"]
+    assert values(folder.read("stock_history"), "line_no") == [1, 2]
+
+
+def test_a_batch_load_and_the_document_stream_can_take_turns(spark, tmp_path):
+    feed = [poll(seq, f"2026-01-15 1{seq}:00", sold=seq * 10, stock=9 - seq) for seq in range(3)]
+    store, landed = str(tmp_path / "store"), tmp_path / "feed"
+    write_tables(landed / "first", observations=feed[:1])
+    loads.stream_documents(spark, str(landed), store).awaitTermination()
+    upsert_documents(spark, write_tables(tmp_path / "landing", observations=feed[:2]), store)
+    write_tables(landed / "second", observations=feed[1:])
+    loads.stream_documents(spark, str(landed), store).awaitTermination()
+    (document,) = TableFolder(spark, store).read("product_documents").collect()
+    assert (document.sales_history, document.stock_history) == ([("2026-01-15", 20, 20)], [("2026-01-15", 7, 0, 2)])
+
+
 def test_inventory_counts_each_product_once_by_its_latest_poll(deliver):
     output = deliver(
         reports.stream_inventory,
