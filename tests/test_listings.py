@@ -102,6 +102,7 @@ def test_the_lenient_reading_repairs_what_it_can(spark):
         *((variant(stock=stock, price="x"), "bad_stock") for stock in (None, "many", True)),
         *((variant(stockItem=item), "bad_stock") for item in (None, 5, [])),
         *((variant(price=price), "bad_number") for price in ("1.5", "1E3", " 5", "5\n", "", True, [1], 2**63, 1e30)),
+        (variant(price=-(2**63) - 1), "bad_number"),
     ]
     assert read_variants(spark, read_leniently, [given for given, _ in cases]) == [wanted for _, wanted in cases]
 

@@ -35,6 +35,8 @@ def test_product_ids(spark):
         ({"id": "\xa0 ", "name": None}, "\xa0 ", digest("None0") + "_"),
         ('{"id": false, "name": "\\"price\\": 1", "price" : 12345678.50}', None, digest('"price": 112345678.50') + "_"),
         ({"price_history": [{"price": 1.5}], "price": 100.0}, None, digest("100.0") + "_"),
+        ({"price": 1e30}, None, digest("1e+30") + "_"),
+        ({"price": -(2**63) - 1}, None, digest("-9223372036854775809") + "_"),
         ({"_id": "m" * 60, "id": "🔥" * 300}, "🔥" * 255, "_" * 201 + "m" * 54),
     ]
     loaded = migration.loaded_documents(parse(spark, *(case[0] for case in cases)))
