@@ -13,15 +13,18 @@ from shelftally.llm.words import DIGIT, LETTER, LOWER, NEWLINE, STOP, SYMBOL, UP
 
 BAD, GOOD, ABSTAIN = range(3)
 
+# Shares are taken as if a text had this many more faultless words, so that one odd word can't condemn a short text.
+BENEFIT_OF_DOUBT = 6
+
 
 class Wording(Words):
-    """Words that know whether they repeat the one before, an earlier one, or an earlier run of three."""
+    """Words that know whether they repeat the one before, a recent one, any earlier one, or a run of three."""
 
     def __init__(self, texts: list[str]):
         super().__init__(texts)
         self.hash = self.hashes()
         in_text = self.hash ^ scramble(np.arange(len(texts)))[self.texts]
-        self.echoes = np.diff(in_text, prepend=np.uint64(0)) == 0
+        self.echoes, self.seen_just_before = _seen_within(in_text, 1), _seen_within(in_text, 4)
         self.seen_before = _seen_before(in_text)
         self.ends_seen_run = np.zeros(len(in_text), bool)
         self.ends_seen_run[2:] = _seen_before(ngram_hashes(in_text, 3))
@@ -48,6 +51,7 @@ LABELLERS = (
     Labeller("choppy", lambda words: words.has(STOP | SYMBOL) & ~words.has(NEWLINE), 0.25, 0.45),
     Labeller("run_together", lambda words: words.lengths > 30, 0.05, 0.3),
     Labeller("stutter", lambda words: words.echoes, 0.1, 0.3),
+    Labeller("close_repeats", lambda words: words.seen_just_before, 0.15, 0.33),
     Labeller("small_vocabulary", lambda words: words.seen_before, 0.6, 0.8),
     Labeller("repeated_runs", lambda words: words.ends_seen_run, 0.3, 0.55),
 )
@@ -57,7 +61,8 @@ def votes(words: Wording, labellers: Sequence[Labeller]) -> np.ndarray:
     """A row for each text with a vote of each labeller. All vote against a text without words."""
     columns = []
     for labeller in labellers:
-        share = np.where(words.counts > 0, words.mean(labeller.faulty(words)), 1)
+        faults = words.count(labeller.faulty(words))
+        share = np.where(words.counts > 0, faults / (words.counts + BENEFIT_OF_DOUBT), 1)
         columns.append(np.select([share > labeller.bad_above, share < labeller.good_below], [BAD, GOOD], ABSTAIN))
     return np.stack(columns, axis=1).astype(np.uint8)
 
@@ -101,6 +106,13 @@ class LabelModel:
         return joint.trace(axis1=1, axis2=2) / joint.sum(axis=(1, 2))
 
 
+def _seen_within(hashes: np.ndarray, reach: int) -> np.ndarray:
+    seen = np.zeros(len(hashes), bool)
+    for gap in range(1, reach + 1):
+        seen[gap:] |= hashes[gap:] == hashes[:-gap]
+    return seen
+
+
 def _seen_before(hashes: np.ndarray) -> np.ndarray:
     """Sorts the hashes with their places in the low bits, which is several times faster than an indirect sort."""
     bits = np.uint64(len(hashes).bit_length())

@@ -96,14 +96,14 @@ class Machine:
         return (1 + np.tanh(logits / 2)) / 2, rows, terms, sums
 
 
-def fit(examples: DataFrame, weights: np.ndarray, bias: float, training: Training) -> Machine:
+def fit(examples: DataFrame, feature_count: int, bias: float, training: Training) -> Machine:
     """Learn from a stored, bounded table of ``FEATURE_COLUMNS`` and a ``label`` from 0 to 1.
 
-    Starts from the given weights and bias, which are all there is without examples. The result doesn't depend
-    on the order or the partitioning of the examples.
+    Starts from the given bias, which is all there is without examples. The result doesn't depend on the order or
+    the partitioning of the examples.
     """
-    parameters = np.random.default_rng(0).normal(0, 0.01, (1 + training.rank, len(weights) + 1))
-    parameters[0] = [*weights, bias]
+    parameters = np.random.default_rng(0).normal(0, 0.01, (1 + training.rank, feature_count + 1))
+    parameters[0, :-1], parameters[0, -1] = 0, bias
     machine = Machine(parameters)
     entries = examples.agg(F.sum(F.size("features") + 1)).first()[0]
     if entries:

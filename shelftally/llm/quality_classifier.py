@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm.columns import boxed, draw, whole_text
-from shelftally.llm.labellers import LABELLERS, Labeller, LabelModel, Wording, votes
+from shelftally.llm.labellers import BENEFIT_OF_DOUBT, LABELLERS, Labeller, LabelModel, Wording, votes
 from shelftally.llm.learning import FEATURE_COLUMNS, Machine, SparseRows, Training, fit
 from shelftally.llm.tasks import map_texts, text_function
 from shelftally.llm.words import VISIBLE, scramble
@@ -55,7 +55,7 @@ def train_quality_classifier(
 
     sample = texts.filter(draw("quality", "text") * float(counts.sum()) < sample_size).distinct()
     with staged(map_texts(sample, labelled, f"label double, {FEATURE_COLUMNS}")) as examples:
-        scorer = fit(examples.filter(F.size("features") > 0), np.zeros(1 << _BUCKET_BITS), 0.0, Training(passes=2))
+        scorer = fit(examples.filter(F.size("features") > 0), 1 << _BUCKET_BITS, 0.0, Training(passes=2))
     return QualityClassifier(labels, scorer)
 
 
@@ -76,4 +76,5 @@ def _features(words: Wording) -> SparseRows:
     flags = np.stack([words.echoes, words.ends_seen_run, words.lengths > 30], axis=1) @ np.array([256, 512, 1024])
     hashes = np.concatenate([words.hash, scramble(flags | words.kinds & VISIBLE)]) >> np.uint64(64 - _BUCKET_BITS)
     counted = SparseRows.counted(np.tile(words.texts, 2), hashes, len(words.counts))
-    return counted._replace(amounts=np.sqrt(counted.amounts / words.counts[counted.rows], dtype=np.float32))
+    shares = counted.amounts / (words.counts + BENEFIT_OF_DOUBT)[counted.rows]
+    return counted._replace(amounts=np.sqrt(shares, dtype=np.float32))

@@ -7,6 +7,7 @@ insult is toxic only together with the mention of a group, which no sum of singl
 Only presence counts, so a long text doesn't dilute what is in it. A text without words gets the bias alone.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,9 @@ TRAINING = Training(rank=4, passes=3, l1=1e-5, factor_l2=1e-3)
 _LEAST_ASSOCIATION = 12.0
 _COMMON_TERMS = 32
 
+# The share of toxic texts that is assumed before any label is seen.
+_USUAL_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -51,7 +55,7 @@ def train_toxicity_model(
     """Learn from the texts that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     Up to about ``sample_size`` texts of each label take part, and each distinct text once. Null labels and ids are
-    ignored, and an id with both labels is toxic. Without any labels, every text scores just under one half.
+    ignored, and an id with both labels is toxic. Without any labels, no text is found toxic.
     """
     with scratch_tables() as store:
         marked = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
@@ -63,8 +67,10 @@ def train_toxicity_model(
         texts = attach_to_few(docs.select("doc_id", whole_text().alias("text")), chosen, "doc_id").drop("doc_id")
         hashed = map_texts(texts, lambda block: _hashed_terms(block).to_arrow()[:1], "terms array<int>")
         hashed = store(hashed.distinct())
-        terms, weights, bias = _screened_terms(hashed, most_terms, store)
-        return ToxicityModel(terms, fit(store(_examples(hashed, terms)), weights, bias, training))
+        share = (hashed.filter(F.col("label") == 1).count() + _USUAL_SHARE) / (hashed.count() + 1)
+        terms = _screened_terms(store(_term_counts(hashed, share)), most_terms)
+        bias = float(np.log(share / (1 - share)))
+        return ToxicityModel(terms, fit(store(_examples(hashed, terms)), len(terms), bias, training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -91,7 +97,7 @@ def _known(hashed: SparseRows, terms: np.ndarray) -> SparseRows:
 
 
 def _examples(hashed: DataFrame, terms: np.ndarray) -> DataFrame:
-    def work(batches):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             lists = batch["terms"]
             found = SparseRows(bounds_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy(), None)
@@ -100,21 +106,17 @@ def _examples(hashed: DataFrame, terms: np.ndarray) -> DataFrame:
     return map_batches(hashed, work, f"label double, {FEATURE_COLUMNS}")
 
 
-def _screened_terms(hashed: DataFrame, most_terms: int, store) -> tuple[np.ndarray, np.ndarray, float]:
-    """The terms worth a feature, with first guesses at their weights and at the bias.
-
-    Most terms are too rare to tell anything, and would only let the machine memorise its examples.
-    """
-    toxic, total = hashed.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    share = (toxic + 1) / (total + 2.1)
+def _term_counts(hashed: DataFrame, toxic_share: float) -> DataFrame:
     occurrences = hashed.select("label", F.explode("terms").alias("term"))
     counts = occurrences.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-    counts = store(counts.filter(F.col("texts") > 1).withColumn("association", _association(share)))
+    return counts.filter(F.col("texts") > 1).withColumn("association", _association(toxic_share))
+
+
+def _screened_terms(counts: DataFrame, most_terms: int) -> np.ndarray:
+    """The terms worth a feature. Most are too rare to tell anything, and would only help to memorise examples."""
     telling = counts.filter(F.col("association") >= _LEAST_ASSOCIATION).orderBy(F.desc("association"), "term")
     common = counts.orderBy(F.desc("texts"), "term").limit(_COMMON_TERMS)
-    chosen = sorted({*telling.limit(most_terms).collect(), *common.collect()})
-    terms = np.array([row.term for row in chosen], np.int32)
-    return terms, np.zeros(len(terms)), float(np.log(share / (1 - share)))
+    return np.array(sorted({row.term for row in telling.limit(most_terms).collect() + common.collect()}), np.int32)
 
 
 def _association(toxic_share: float) -> Column:

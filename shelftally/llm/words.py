@@ -94,9 +94,9 @@ class Words:
         turns = (self._starts & 63).astype(np.uint64)
         return scramble((turned >> turns | turned << (64 - turns & 63)) + lengths.astype(np.uint64))
 
-    def mean(self, values: np.ndarray) -> np.ndarray:
-        """For each text, the mean of a value of its words; 0 without words."""
-        return np.diff(bounds_of(values)[self.bounds]) / np.maximum(self.counts, 1)
+    def count(self, marked: np.ndarray) -> np.ndarray:
+        """For each text, how many of its words are marked."""
+        return np.diff(bounds_of(marked)[self.bounds])
 
     @cached_property
     def _running_hash(self) -> np.ndarray:
