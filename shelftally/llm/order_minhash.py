@@ -54,15 +54,14 @@ class OrderMinHash:
         """The sketch of a text's labelled shingles."""
         picks = min(self.picks, len(labelled))
         places = np.arange(len(labelled), dtype=np.uint64)
-        place_bits = np.uint64(len(labelled).bit_length())
         step = max(_RANKS_AT_ONCE // len(labelled), 1)
         lowest = []
         for first in range(0, self.samples, step):
-            # The low bits of a rank hold the shingle's place, so selecting ranks also finds the places.
-            ranks = self._rankings[first : first + step, None] * (labelled << place_bits)
+            # The lower half of a rank holds the shingle's place, so selecting ranks also finds the places.
+            ranks = self._rankings[first : first + step, None] * (labelled << np.uint64(32))
             ranks |= places
             ranks.partition(picks - 1, axis=1)
-            lowest.append(ranks[:, :picks] & (np.uint64(1) << place_bits) - np.uint64(1))
+            lowest.append(ranks[:, :picks].astype(np.uint32))
         in_text_order = labelled[np.sort(np.concatenate(lowest), axis=1)]
         return (in_text_order @ self._place_factors[:picks] + self._rankings).view(np.int64)
 
