@@ -6,7 +6,6 @@ from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from shelftally.llm.alignment import aligns
 from shelftally.llm.words import Words, ngram_hashes, scramble

@@ -1,6 +1,6 @@
-"""Coarse topics for a corpus that has no topic labels: spherical k-means on hashed words.
+"""Coarse topics for a corpus that has no topic labels: k-means on hashed words.
 
-Each text is compared with the average of its own language, as clusters would otherwise only find the languages.
+The directions in which languages differ are left out, as clusters would otherwise only find the languages.
 """
 
 from collections.abc import Callable
@@ -23,15 +23,15 @@ _MOST_LANGUAGES = 64
 
 @dataclass(frozen=True)
 class Topics:
-    """A direction in the space of hashed words for each topic. A text without longer words has topic 0."""
+    """A point in the space of hashed words for each topic. A text without longer words lies at the origin."""
 
     centres: np.ndarray
 
     def describe(self, texts: list[str]) -> pa.StructArray:
         """Each text's ``topic`` and its number of ``words``."""
         words = Words(texts, LETTER | DIGIT)
-        topics = np.einsum("td,cd->tc", _vectors(words), self.centres).argmax(axis=1)
-        return pa.StructArray.from_arrays([pa.array(topics, pa.int32()), words.counts], ["topic", "words"])
+        topics = _nearest(_vectors(words), self.centres).astype(np.int32)
+        return pa.StructArray.from_arrays([topics, words.counts], ["topic", "words"])
 
     def function(self, spark: SparkSession) -> Callable[[Column], Column]:
         """``describe`` as a function of a text column."""
@@ -42,29 +42,40 @@ def learn_topics(docs: DataFrame, count: int = 8, sample_size: int = 4_000) -> T
     """Cluster about ``sample_size`` distinct texts, chosen by their hash."""
     texts = docs.select(F.xxhash64("lang").alias("lang"), whole_text().alias("text"))
     sample = texts.filter(draw("topics", "text") * docs.count() < sample_size).distinct()
-    placed = sample.select(F.xxhash64("text").alias("place"), "*")
-    embedded = map_texts(placed, lambda block: [list(map(bytes, _vectors(Words(block, LETTER | DIGIT))))], "vector binary")
-    rows = sorted(embedded.collect())
-    vectors = np.frombuffer(b"".join(row.vector for row in rows), np.float32).reshape(-1, 1 << _DIMENSION_BITS)
+    rows = sorted(map_texts(sample.select(F.xxhash64("text").alias("place"), "*"), _packed, "vector binary").collect())
     if not rows:
-        return Topics(np.zeros((1, vectors.shape[1]), np.float32))
+        return Topics(np.zeros((1, 1 << _DIMENSION_BITS), np.float32))
 
-    vectors = _unit(_without_languages(vectors, np.array([row.lang for row in rows])))
+    vectors = np.array([np.frombuffer(row.vector, np.float32) for row in rows])
+    vectors = _without_languages(vectors, np.array([row.lang for row in rows]))
     topics = np.arange(len(vectors)) % count
     for _ in range(_STEPS):
-        centres = _unit((topics == np.arange(count)[:, None]) @ vectors)
-        topics = (vectors @ centres.T).argmax(axis=1)
+        centres = _means(vectors, topics, np.unique(topics))
+        topics = _nearest(vectors, centres)
     return Topics(centres)
 
 
 def _without_languages(vectors: np.ndarray, languages: np.ndarray) -> np.ndarray:
-    """The part of the vectors at right angles to the mean of each of the commonest languages."""
+    """The part of the vectors at right angles to the differences between the commonest languages."""
     distinct, sizes = np.unique(languages, return_counts=True)
-    commonest = distinct[np.argsort(-sizes, kind="stable")[:_MOST_LANGUAGES]]
-    basis, _ = np.linalg.qr(((languages == commonest[:, None]) @ vectors).T)
+    means = _means(vectors, languages, distinct[np.argsort(-sizes, kind="stable")[:_MOST_LANGUAGES]])
+    basis, _ = np.linalg.qr((means[1:] - means[0]).T)
     return vectors - vectors @ basis @ basis.T
 
 
+def _means(vectors: np.ndarray, groups: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.array([vectors[groups == group].mean(axis=0) for group in wanted])
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Sums each row by itself, so that rounding, and with it a text's topic, doesn't depend on its block."""
+    return (np.einsum("td,cd->tc", vectors, centres) - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+
+
+def _packed(texts: list[str]) -> list[list[bytes]]:
+    return [list(map(bytes, _vectors(Words(texts, LETTER | DIGIT))))]
+
+
 def _vectors(words: Words) -> np.ndarray:
     """The square roots of the counts of each text's longer words, hashed with signs and scaled to length 1."""
     is_long = words.lengths >= _SHORTEST_WORD
