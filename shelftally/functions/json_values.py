@@ -5,11 +5,27 @@ a number in quotes differently, and a typed ``from_json`` would merge them.
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_END_MARK = "shelftally:end-of-json"
+# Drawn afresh by each process, so that no input can imitate it.
+_END_MARK = uuid4().hex
+
+# Spark's fast parser refuses strings over 20 million characters and numbers over 1,000 digits. This one doesn't.
+_UNLIMITED_PARSER = {
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_MOST_VARIANT_BYTES = 128 << 20
+
+
+def let_keys_repeat(spark: SparkSession) -> None:
+    """Have a repeated key take its last value. Spark offers this only as a setting of the whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -23,11 +39,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def parse_as(text: Column, shape: str) -> Column:
     """JSON text as the Spark type ``shape``; null unless the text is exactly one valid JSON value.
 
-    A nested value that doesn't fit its part of the shape becomes null without harming its neighbours.
+    A nested value that doesn't fit its part of the shape becomes null without harming its neighbours. Repeated keys
+    need ``let_keys_repeat``. A text that exceeds the 128 MiB of a VARIANT raises, as it can't be called broken.
     """
     # Spark's parser ignores whatever follows the first value. A mark placed after the text is reached
     # only if nothing does.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    too_long = F.when(F.octet_length(text) > _MOST_VARIANT_BYTES, F.raise_error("a JSON text exceeds 128 MiB"))
+    framed = F.coalesce(F.try_parse_json(marked), F.from_json(marked, "variant", _UNLIMITED_PARSER), too_long)
     return bind(
         framed,
         lambda value: F.when(

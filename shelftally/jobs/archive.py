@@ -3,14 +3,19 @@
 The archive is a table named like the feed, so its folder can be given to a load as the landing folder.
 """
 
+from collections.abc import Collection
+from contextlib import ExitStack
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.operators.filters import ALL_TIME, DateRange
-from shelftally.operators.frames import stack
+from shelftally.operators.frames import broadcast_if_short
 from shelftally.operators.upserts import dated
 from shelftally.sources.feeds import read_feed
-from shelftally.sources.tables import ReplaceDays, TableFolder, days_in
+from shelftally.sources.files import staged
+from shelftally.sources.tables import ExtendDays, ReplaceDays, TableFolder, days_in
 
 ARCHIVE = "listing_pages"
 
@@ -18,22 +23,29 @@ ARCHIVE = "listing_pages"
 def archive_responses(spark: SparkSession, landing: str, archive: str, dates: DateRange = ALL_TIME) -> DataFrame:
     """Archive the answered responses within the dates, replacing only their days. Returns the whole archive."""
     folder = TableFolder(spark, archive)
-    _publish_days(folder, _answered(read_feed(spark, landing, "listing_pages").filter(dates.holds("observed_at"))))
+    responses = _answered(read_feed(spark, landing, "listing_pages", dates))
+    folder.publish({ARCHIVE: ReplaceDays(_filed(responses, days_in(responses)), "json", rebalance=False)})
     return folder.read(ARCHIVE)
 
 
 def extend_archive(folder: TableFolder, pages: DataFrame) -> None:
-    """Add answered responses to an archive, keeping those that their days already hold."""
+    """Add the answered responses that an archive lacks. What it already holds isn't written again."""
     responses = _answered(pages)
-    if folder.has(ARCHIVE):
-        responses = stack(responses, folder.read(ARCHIVE, days_in(responses)))
-    _publish_days(folder, responses)
+    days = days_in(responses)
+    with ExitStack() as scratch:
+        if folder.has(ARCHIVE):
+            known = scratch.enter_context(staged(folder.read(ARCHIVE, days).select("response_id")))
+            responses = responses.join(broadcast_if_short(known), "response_id", "left_anti")
+        folder.publish({ARCHIVE: ExtendDays(_filed(responses, days), "json", rebalance=False)})
 
 
 def _answered(pages: DataFrame) -> DataFrame:
     return dated(pages.filter(F.col("status_code") == 200))
 
 
-def _publish_days(folder: TableFolder, responses: DataFrame) -> None:
-    # Dropping the copies already spreads the bodies evenly, and they are too large to shuffle twice.
-    folder.publish({ARCHIVE: ReplaceDays(responses.distinct(), "json", rebalance=False)})
+def _filed(responses: DataFrame, days: Collection[date]) -> DataFrame:
+    """Each response once. The one shuffle also deals the days out, so that there are about as many files as tasks."""
+    partitions = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("response_id"), F.lit(partitions // max(len(days), 1) + 1))
+    dealt = responses.withColumn("_bucket", bucket).repartition("date", "_bucket")
+    return dealt.dropDuplicates(["date", "_bucket", "response_id"]).drop("_bucket")

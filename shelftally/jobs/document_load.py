@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from shelftally.functions.listing_rules import read_strictly
 from shelftally.jobs.archive import extend_archive
 from shelftally.jobs.quarantine import listing_quarantine
-from shelftally.operators import listings
+from shelftally.operators import document_import, listings
 from shelftally.operators.documents import apply_observations
-from shelftally.operators.filters import FULL_CRAWL, PageRange
-from shelftally.operators.frames import latest
-from shelftally.operators.migration import typed_documents
+from shelftally.operators.filters import ALL_TIME, FULL_CRAWL, DateRange, PageRange
 from shelftally.session import concurrently
 from shelftally.sources.feeds import read_feed
 from shelftally.sources.files import staged
@@ -23,13 +21,18 @@ DOCUMENTS = "product_documents"
 
 
 def load_documents(
-    spark: SparkSession, landing: str, store: str, pages: PageRange = FULL_CRAWL, slug: str | None = None
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    pages: PageRange = FULL_CRAWL,
+    slug: str | None = None,
+    dates: DateRange = ALL_TIME,
 ) -> DataFrame:
     """Archive landed responses under ``<store>/archive`` and fold their variants into the documents.
 
     Returns the number of responses, listed products and variants read per category.
     """
-    landed = read_feed(spark, landing, "listing_pages")
+    landed = read_feed(spark, landing, "listing_pages", dates)
     if slug is not None:
         landed = landed.filter(F.col("slug") == slug)
     steps = {
@@ -42,7 +45,8 @@ def load_documents(
 def fold_responses(folder: TableFolder, landed: DataFrame, pages: PageRange) -> DataFrame:
     """Publish the documents, the quarantine and the load report for some responses, and return the report."""
     folder.ensure(DOCUMENTS)
-    with staged(listings.gate_responses(landed, read_strictly, pages)) as responses:
+    with staged(listings.parse_responses(landed, read_strictly, pages)) as parsed:
+        responses = listings.gate_stored(parsed)
         variants = listings.loaded_variants(listings.accepted(responses))
         folder.publish(
             {
@@ -57,22 +61,27 @@ def fold_responses(folder: TableFolder, landed: DataFrame, pages: PageRange) ->
 def import_documents(spark: SparkSession, landing: str, store: str) -> DataFrame:
     """Replace the store with the documents of an export, so that loads carry on from their histories.
 
-    A document that was exported twice is taken from its last line. Lines without a document or its ``_id``
-    go to ``rejected_lines``.
+    A document that was exported twice is taken from its last line. Lines without a document or its ``_id`` go to
+    ``rejected_lines``, and values that the store can't hold to ``rejected_values``, both with their text.
     """
     folder = TableFolder(spark, store)
-    with staged(typed_documents(read_feed(spark, landing, "document_export"))) as lines:
-        documents = latest(lines.filter(F.isnull("reason")), ["mongo_id"], ["line_no"]).drop("line_no", "reason")
-        rejected = lines.filter(F.isnotnull("reason")).select("line_no", "reason")
-        folder.publish({DOCUMENTS: documents, "rejected_lines": rejected})
+    with staged(document_import.typed_lines(read_feed(spark, landing, "document_export"))) as lines:
+        folder.publish(
+            {
+                DOCUMENTS: document_import.last_versions(lines),
+                "rejected_lines": document_import.rejected_lines(lines),
+                "rejected_values": document_import.rejected_values(lines),
+            }
+        )
     return folder.read(DOCUMENTS)
 
 
-def upsert_documents(spark: SparkSession, landing: str, store: str) -> DataFrame:
+def upsert_documents(spark: SparkSession, landing: str, store: str, dates: DateRange = ALL_TIME) -> DataFrame:
     """Apply the observation feed to the stored documents, resuming their histories, and return them."""
     folder = TableFolder(spark, store)
     folder.ensure(DOCUMENTS)
-    folder.publish({DOCUMENTS: apply_observations(folder.read(DOCUMENTS), read_feed(spark, landing, "observations"))})
+    observations = read_feed(spark, landing, "observations", dates)
+    folder.publish({DOCUMENTS: apply_observations(folder.read(DOCUMENTS), observations)})
     return folder.read(DOCUMENTS)
 
 

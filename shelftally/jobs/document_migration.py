@@ -1,38 +1,55 @@
 """The full reload of the flat tables from the document export."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.operators import migration
 from shelftally.operators.migration import HISTORIES
-from shelftally.sources.feeds import read_feed
+from shelftally.operators.upserts import with_audit_times
+from shelftally.sources.feeds import read_feed, spread
 from shelftally.sources.files import staged
+from shelftally.sources.schemas import SCHEMAS
 from shelftally.sources.tables import Append, TableFolder
 
 LOG = "migration_log"
 REJECTS = "migration_rejects"
+LAST_LINE = "last_export_line"
 
 
-def migrate_documents(spark: SparkSession, landing: str, tables: str) -> DataFrame:
+def migrate_documents(spark: SparkSession, landing: str, tables: str, run_time: datetime | None = None) -> DataFrame:
     """Replace the product, stock history, price history and reject tables, and return the run's log row.
 
+    New and changed rows are stamped with ``run_time``, by default the present; the others keep their stamps.
     The tables and the log row are published together. An empty export is taken for a failed one: it changes
     nothing and returns no row.
     """
-    folder = TableFolder(spark, tables)
-    run_no = folder.progress.get(LOG, 0) + 1
-    with staged(migration.unnest_export(read_feed(spark, landing, "document_export"))) as records:
-        lines, documents = records.filter("stage = 'document'").agg(F.count("*"), F.count("product_id")).first()
+    return migrate_lines(TableFolder(spark, tables), read_feed(spark, landing, "document_export"), run_time)
+
+
+def migrate_store(spark: SparkSession, store: str, tables: str, run_time: datetime | None = None) -> DataFrame:
+    """Migrate the live document store as if it had been exported, and return the run's log row."""
+    export = migration.export_lines(TableFolder(spark, store).read("product_documents"))
+    return migrate_lines(TableFolder(spark, tables), spread(export), run_time)
+
+
+def migrate_lines(folder: TableFolder, export: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """``migrate_documents`` for numbered lines from any source."""
+    run_no, now = folder.progress.get(LOG, 0) + 1, clock_time(folder.spark, run_time)
+    with staged(migration.unnest_export(export)) as records:
+        sizes = F.count("*"), F.count("product_id"), F.max("line_no")
+        lines, documents, last_line = records.filter("stage = 'document'").agg(*sizes).first()
         products = migration.merge_product_versions(migration.product_versions(migration.loaded_documents(records)))
         outputs = {"products": products, **history_outputs(records)}
         if not lines:
-            return _stamped(migration.run_log(lines, documents, outputs), run_no).limit(0)
-        folder.write(outputs)
+            return _stamped(migration.run_log(lines, documents, outputs), run_no, now).limit(0)
+        folder.write(outputs | {name: audited(folder, name, outputs[name], now) for name in ("products", *HISTORIES)})
     log = migration.run_log(lines, documents, {name: folder.read(name) for name in outputs})
     for name in ("products", *HISTORIES):
         folder.ensure(name)
-    folder.progress[LOG] = run_no
-    folder.publish({LOG: Append(_stamped(log, run_no))})
+    folder.progress |= {LOG: run_no, LAST_LINE: last_line}
+    folder.publish({LOG: Append(_stamped(log, run_no, now))})
     return folder.read(LOG).filter(F.col("run_no") == run_no)
 
 
@@ -42,5 +59,21 @@ def history_outputs(records: DataFrame) -> dict[str, DataFrame]:
     return {**histories, REJECTS: migration.rejects(records)}
 
 
-def _stamped(log: DataFrame, run_no: int) -> DataFrame:
-    return log.select(F.lit(run_no).alias("run_no"), F.localtimestamp().alias("migration_date"), "*")
+def audited(folder: TableFolder, name: str, rows: DataFrame, now: Column) -> DataFrame:
+    """The new content of a flat table with its audit times."""
+    columns = SCHEMAS[name].names
+    if not folder.has(name):
+        return rows.withColumns({column: now for column in columns if column not in rows.columns})
+    folder.ensure(name)
+    key, *values = (column for column in columns if column in rows.columns)
+    return with_audit_times(rows, folder.read(name), key, values, now)
+
+
+def clock_time(spark: SparkSession, run_time: datetime | None) -> Column:
+    """The given time, or else the present on the session's clock, as a constant that all writes of a run share."""
+    moment = run_time or spark.sql("SELECT localtimestamp()").first()[0]
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def _stamped(log: DataFrame, run_no: int, now: Column) -> DataFrame:
+    return log.select(F.lit(run_no).alias("run_no"), now.alias("migration_date"), "*")

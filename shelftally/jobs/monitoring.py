@@ -8,6 +8,8 @@ from shelftally.operators.filters import ALL_TIME, DateRange
 from shelftally.operators.frames import side_by_side, stack
 from shelftally.sources.tables import TableFolder
 
+LAST_CHECK = "last_check"
+
 # The tables that the reports need, and the health check's column for the size of each.
 REPORT_TABLES = {
     "products": "product_rows",
@@ -38,15 +40,19 @@ def check_health(spark: SparkSession, tables: str, output: str, dates: DateRange
 
 def check_for_change(spark: SparkSession, tables: str, state: str) -> DataFrame:
     """One row that says whether products or stock movements changed since the last check kept in ``state``."""
-    source, memory = TableFolder(spark, tables), TableFolder(spark, state)
-    previous = memory.read("last_check").first() if memory.has("last_check") else None
-    check = quality.fingerprint(source.read("products"), source.read("stock_history")).select(
+    memory = TableFolder(spark, state)
+    memory.publish({LAST_CHECK: next_check(TableFolder(spark, tables), memory)})
+    return memory.read(LAST_CHECK)
+
+
+def next_check(source: TableFolder, memory: TableFolder) -> DataFrame:
+    """The row of ``check_for_change``, before it is kept."""
+    previous = memory.read(LAST_CHECK).first() if memory.has(LAST_CHECK) else None
+    return quality.fingerprint(source.read("products"), source.read("stock_history")).select(
         F.lit(previous.check_no + 1 if previous else 1).alias("check_no"),
         "*",
         (F.col("fingerprint") != (previous.fingerprint if previous else "")).alias("changed"),
     )
-    memory.publish({"last_check": check})
-    return memory.read("last_check")
 
 
 def summarize_prices(spark: SparkSession, tables: str, output: str, dates: DateRange = ALL_TIME) -> DataFrame:

@@ -4,7 +4,8 @@ A bad page or variant is quarantined as a row, so a failing category never stops
 snapshot days that a load has observations for are read and rewritten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -15,7 +16,7 @@ from shelftally.functions.listing_rules import read_leniently
 from shelftally.jobs.quarantine import listing_quarantine
 from shelftally.operators import categories, listings, upserts
 from shelftally.operators.daily import FEED_ORDER, PRODUCT_DAY, usable
-from shelftally.operators.filters import FULL_CRAWL, QUICK_CRAWL, DateRange, PageRange
+from shelftally.operators.filters import ALL_TIME, FULL_CRAWL, QUICK_CRAWL, DateRange, PageRange
 from shelftally.operators.frames import stack
 from shelftally.operators.listings import LISTING_ORDER
 from shelftally.sources.feeds import read_feed
@@ -26,10 +27,22 @@ SNAPSHOTS = ("price_snapshots", "stock_snapshots")
 TABLES = ("products", *SNAPSHOTS)
 
 
-def load_listed_categories(spark: SparkSession, landing: str, tables: str, pages: PageRange = FULL_CRAWL) -> DataFrame:
-    """The nightly load: every landed response of the categories on the list. Returns the volume per category."""
-    landed = of_listed_categories(read_feed(spark, landing, "listing_pages"), landing)
-    return _load_and_report(TableFolder(spark, tables), listings.gate_responses(landed, read_leniently, pages))
+def load_listed_categories(
+    spark: SparkSession, landing: str, tables: str, pages: PageRange = FULL_CRAWL, dates: DateRange = ALL_TIME
+) -> DataFrame:
+    """The nightly load: the landed responses of the categories on the list. Returns the volume per category.
+
+    Given ``dates``, it works as if only the responses of those days had landed.
+    """
+    with listed_responses(read_feed(spark, landing, "listing_pages", dates), landing, pages) as responses:
+        return load_responses(TableFolder(spark, tables), responses)
+
+
+@contextmanager
+def listed_responses(landed: DataFrame, landing: str, pages: PageRange = FULL_CRAWL) -> Iterator[DataFrame]:
+    """The gated responses of the listed categories, parsed once and stored for the length of a block."""
+    with staged(listings.parse_responses(of_listed_categories(landed, landing), read_leniently, pages)) as parsed:
+        yield listings.gate_stored(parsed)
 
 
 def of_listed_categories(pages: DataFrame, landing: str) -> DataFrame:
@@ -55,19 +68,20 @@ def backfill(
     landed = read_feed(spark, landing, "listing_pages")
     if slug is not None:
         landed = landed.filter(F.col("slug") == slug)
-    responses = listings.gate_responses(listings.crawls_around(landed, dates), read_leniently, pages)
-    return _load_and_report(TableFolder(spark, tables), responses.filter(dates.holds("observed_at")), target_date)
+    with staged(listings.parse_responses(listings.crawls_around(landed, dates), read_leniently, pages)) as parsed:
+        responses = listings.gate_stored(parsed).filter(dates.holds("observed_at"))
+        return load_responses(TableFolder(spark, tables), responses, target_date)
 
 
 def load_counted_categories(
-    spark: SparkSession, landing: str, tables: str, pages: PageRange = QUICK_CRAWL
+    spark: SparkSession, landing: str, tables: str, pages: PageRange = QUICK_CRAWL, dates: DateRange = ALL_TIME
 ) -> DataFrame:
     """Load the crawls whose category page was captured. Returns each one's advertised count and what it brought."""
     folder = TableFolder(spark, tables)
     folder.ensure("products")
-    landed, captures = read_feed(spark, landing, "listing_pages"), read_feed(spark, landing, "category_pages")
-    gated = listings.gate_responses(landed, read_leniently, pages, only_crawls=categories.captured_crawls(captures))
-    with staged(gated) as responses:
+    landed, captures = read_feed(spark, landing, "listing_pages", dates), read_feed(spark, landing, "category_pages")
+    with staged(listings.parse_responses(landed, read_leniently, pages)) as parsed:
+        responses = listings.gate_stored(parsed, only_crawls=categories.captured_crawls(captures))
         earlier = folder.read("crawl_report") if folder.has("crawl_report") else None
         advertised, known = categories.advertised_per_crawl(captures), folder.read("products")
         report = partial(listings.crawl_report, advertised, responses, known, earlier)
@@ -75,14 +89,16 @@ def load_counted_categories(
     return folder.read("crawl_report")
 
 
-def _load_and_report(folder: TableFolder, gated: DataFrame, target_date: date | None = None) -> DataFrame:
-    with staged(gated) as responses:
-        report = partial(listings.volume_by_category, responses)
-        folder.publish({"load_report": report, **snapshot_changes(folder, responses, target_date)})
+def load_responses(folder: TableFolder, responses: DataFrame, target_date: date | None = None) -> DataFrame:
+    """Publish what gated responses change, and return the volume per category."""
+    report = partial(listings.volume_by_category, responses)
+    folder.publish({"load_report": report, **snapshot_changes(folder, responses, target_date)})
     return folder.read("load_report")
 
 
-def snapshot_changes(folder: TableFolder, responses: DataFrame, target_date: date | None = None) -> dict[str, Change]:
+def snapshot_changes(
+    folder: TableFolder, responses: DataFrame, target_date: date | None = None, streaming: bool = False
+) -> dict[str, Change]:
     """What gated responses change in the three tables, which are created if missing, and in the quarantine."""
     for name in TABLES:
         folder.ensure(name)
@@ -95,40 +111,41 @@ def snapshot_changes(folder: TableFolder, responses: DataFrame, target_date: dat
 
     return {
         **{name: partial(merged_days, name) for name in SNAPSHOTS},
-        "products": lambda: upserts.upsert_products(folder.read("products"), variants, LISTING_ORDER),
+        "products": lambda: upserts.upsert_products(folder.read("products"), variants, LISTING_ORDER, streaming),
         **listing_quarantine(folder, responses),
     }
 
 
-def merge_products(spark: SparkSession, landing: str, tables: str) -> DataFrame:
+def merge_products(spark: SparkSession, landing: str, tables: str, dates: DateRange = ALL_TIME) -> DataFrame:
     """Bring the product table up to the last observation of each product in the feed, and return it."""
     folder = TableFolder(spark, tables)
     folder.ensure("products")
-    observations = upserts.dated(usable(read_feed(spark, landing, "observations"), []))
+    observations = upserts.dated(usable(read_feed(spark, landing, "observations", dates), []))
     folder.publish({"products": upserts.upsert_products(folder.read("products"), observations, FEED_ORDER)})
     return folder.read("products")
 
 
-def merge_price_snapshots(spark: SparkSession, landing: str, tables: str) -> DataFrame:
+def merge_price_snapshots(spark: SparkSession, landing: str, tables: str, dates: DateRange = ALL_TIME) -> DataFrame:
     """Merge the observation feed into the last prices per product and day, and return that table."""
     folder = TableFolder(spark, tables)
-    _merge_feed(folder, landing, "price_snapshots", needed=[])
+    _merge_feed(folder, "price_snapshots", usable(read_feed(spark, landing, "observations", dates), []))
     return folder.read("price_snapshots")
 
 
-def merge_stock_snapshots(spark: SparkSession, landing: str, tables: str) -> DataFrame:
+def merge_stock_snapshots(spark: SparkSession, landing: str, tables: str, dates: DateRange = ALL_TIME) -> DataFrame:
     """Merge the observation feed into the last levels per product and day; returns them with each row's action."""
     folder = TableFolder(spark, tables)
-    days, before = _merge_feed(folder, landing, "stock_snapshots", needed=["stock_quantity"])
+    levels = usable(read_feed(spark, landing, "observations", dates), ["stock_quantity"])
+    days, before = _merge_feed(folder, "stock_snapshots", levels)
     untouched = folder.read("stock_snapshots").filter(~F.col("date").isin(days))
     touched = upserts.with_action(folder.read("stock_snapshots", days), before, PRODUCT_DAY)
     return stack(touched, untouched.withColumn("action", F.lit("unchanged")))
 
 
-def _merge_feed(folder: TableFolder, landing: str, name: str, needed: Sequence[str]) -> tuple[list[date], DataFrame]:
+def _merge_feed(folder: TableFolder, name: str, feed: DataFrame) -> tuple[list[date], DataFrame]:
     """Publish a merged snapshot table. Returns the days that were rewritten and the rows that they had."""
     folder.ensure(name)
-    observations = upserts.dated(usable(read_feed(folder.spark, landing, "observations"), needed))
+    observations = upserts.dated(feed)
     days = days_in(observations)
     before = folder.read(name, days)
     folder.publish({name: ReplaceDays(upserts.upsert_snapshots(before, observations, FEED_ORDER))})

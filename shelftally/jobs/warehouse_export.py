@@ -1,12 +1,15 @@
 """The export of product documents to the nested warehouse table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.jobs.document_load import DOCUMENTS, fold_responses
 from shelftally.operators import categories
-from shelftally.operators.filters import PageRange
+from shelftally.operators.filters import ALL_TIME, DateRange, PageRange
 from shelftally.operators.warehouse import merge_documents, project_documents, rejected_documents
 from shelftally.sources.feeds import read_feed, spread
+from shelftally.sources.files import staged
 from shelftally.sources.tables import TableFolder
 
 WAREHOUSE = "warehouse_products"
@@ -20,20 +23,25 @@ def export_documents(spark: SparkSession, store: str, warehouse: str) -> DataFra
     """
     folder = TableFolder(spark, warehouse)
     folder.ensure(WAREHOUSE, exact=True)
-    projected = project_documents(spread(TableFolder(spark, store).read(DOCUMENTS)))
-    merged = merge_documents(folder.read(WAREHOUSE), projected)
-    folder.publish({WAREHOUSE: merged, "rejected_documents": rejected_documents(projected)})
+    with staged(project_documents(spread(TableFolder(spark, store).read(DOCUMENTS)))) as projected:
+        merged = partial(merge_documents, folder.read(WAREHOUSE), projected)
+        folder.publish({WAREHOUSE: merged, "rejected_documents": rejected_documents(projected)})
     return folder.read(WAREHOUSE)
 
 
 def crawl_to_warehouse(
-    spark: SparkSession, landing: str, store: str, warehouse: str, pages: PageRange = FIRST_PAGE
+    spark: SparkSession,
+    landing: str,
+    store: str,
+    warehouse: str,
+    pages: PageRange = FIRST_PAGE,
+    dates: DateRange = ALL_TIME,
 ) -> DataFrame:
     """Load the listed categories into the documents, then export all documents. Returns the warehouse table.
 
     Each stage publishes on its own and changes nothing when repeated, so the job may be restarted between them.
     """
     slugs = categories.category_slugs(read_feed(spark, landing, "category_urls")).select("path_slug")
-    landed = categories.of_categories(read_feed(spark, landing, "listing_pages"), slugs)
+    landed = categories.of_categories(read_feed(spark, landing, "listing_pages", dates), slugs)
     fold_responses(TableFolder(spark, store), landed, pages)
     return export_documents(spark, store, warehouse)

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructField
 
 from shelftally.functions.measures import fall, or_zero, rise
 from shelftally.functions.periods import period_label
+from shelftally.operators import frames
 from shelftally.operators.daily import DAILY_VALUES, FEED_ORDER, after, daily_history, on_time, usable
-from shelftally.operators.frames import latest
 from shelftally.operators.timelines import cut_timelines
+from shelftally.sources.files import saved
 
 _POLLED_FIELDS = (
     "name",
@@ -44,23 +45,46 @@ def apply_observations(
     Of several documents with one id, the one with the smallest ``mongo_id`` is updated. Fields that aren't
     polled keep their values, in history entries as well. ``skip_late`` ignores polls that arrived out of order.
     """
-    position = [column for column in ("last_observed_at", "last_seq") if column in documents.columns]
+    updates = saved(document_updates(documents, observations, order, skip_late))
+    if updates.count() > frames.MOST_BROADCAST_ROWS:
+        return _updated(documents, updates, "full")
+    untouched = documents.join(F.broadcast(updates.select("mongo_id")), "mongo_id", "left_anti")
+    return untouched.unionByName(updated_documents(documents, updates))
+
+
+def updated_documents(documents: DataFrame, updates: DataFrame) -> DataFrame:
+    """Only the documents that stored ``document_updates`` change or start. If they are few, no other is shuffled."""
+    touched = documents.join(frames.broadcast_if_short(updates.select("mongo_id")), "mongo_id", "left_semi")
+    return _updated(touched, updates, "right")
+
+
+def document_updates(
+    documents: DataFrame, observations: DataFrame, order: Sequence[str] = FEED_ORDER, skip_late: bool = False
+) -> DataFrame:
+    """What ``apply_observations`` does to each document, worked out without reading any stored history."""
     owners = (
         documents.filter(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("product_id"))
-        .agg(F.min(F.struct("mongo_id", *position)).alias("owner"))
+        .agg(F.min(F.struct("mongo_id", *_position(documents))).alias("owner"))
         .select("product_id", "owner.*")
     )
     polls = cut_timelines(usable(observations), order)
     fresh = after(on_time(polls) if skip_late else polls, owners.drop("mongo_id"))
     # The texts take their own path, reduced within each task, instead of travelling with every poll.
-    last = latest(usable(observations).select("product_id", *_POLLED_FIELDS, *order), ["product_id"], order)
-    updates = _updates(daily_history(fresh), last, owners)
+    last = frames.latest(usable(observations).select("product_id", *_POLLED_FIELDS, *order), ["product_id"], order)
+    return _updates(daily_history(fresh), last, owners)
+
+
+def _position(documents: DataFrame) -> list[str]:
+    return [column for column in ("last_observed_at", "last_seq") if column in documents.columns]
+
+
+def _updated(documents: DataFrame, updates: DataFrame, how: str) -> DataFrame:
     # Joining on the unique mongo_id keeps documents with a null or much-repeated id spread out.
-    joined = documents.join(updates, "mongo_id", "full")
+    joined = documents.join(updates, "mongo_id", how)
 
     update = F.col("_update")
-    polled = ("id", *_POLLED_FIELDS, "date", *position)
+    polled = ("id", *_POLLED_FIELDS, "date", *_position(documents))
     values = {column: update["fields"][column] for column in polled}
     values |= {name: _resumed_history(documents.schema[name], update) for name in _ENTRY_FIELDS}
     touched = update.isNotNull()

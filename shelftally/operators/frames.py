@@ -72,6 +72,11 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
     return stack(rows, rows.sparkSession.range(1, numPartitions=1).select())
 
 
+def broadcast_if_short(keys: DataFrame) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcasting if a count shows that it is short."""
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_ROWS else keys
+
+
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
     """Inner-join a stored table of one narrow row per key, where one key may have most of ``rows``.
 

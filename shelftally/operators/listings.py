@@ -4,16 +4,17 @@ Bodies are by far the largest thing that the crawler lands. Each is parsed once,
 the few typed values that the loaders need are shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftally.functions.json_values import parse_as
+from shelftally.functions.json_values import let_keys_repeat, parse_as
 from shelftally.functions.listing_rules import LISTED_PRODUCT, read_overview
 from shelftally.functions.measures import or_zero, total
 from shelftally.functions.periods import day_of
+from shelftally.operators import frames
 from shelftally.operators.filters import FULL_CRAWL, DateRange, PageRange
 from shelftally.operators.frames import stack, with_blank_row, with_costly_column
 
@@ -36,6 +37,7 @@ def parse_responses(
     With a reader from ``listing_rules``, ``products`` holds what it makes of each listed product, and null
     for an element that isn't an object. Pages outside ``page_range`` aren't parsed.
     """
+    let_keys_repeat(pages.sparkSession)
     answer, response = _response_columns(reader, page_range)
     # As one struct, a response looks the same to every later use, so they all share this shuffle and its parse.
     return (
@@ -79,24 +81,51 @@ def gate_responses(
 
     Given ``only_crawls``, with one row per run and slug, the responses of all other crawls are left out.
     """
-    responses = parse_responses(pages, reader, page_range)
-    verdict, page = F.col("verdict"), F.col("page")
-    # Salting splits an oversized crawl into parts. Only the few parts that need a change are joined back.
+    return _gate_by_parts(parse_responses(pages, reader, page_range), only_crawls)
+
+
+def gate_stored(responses: DataFrame, only_crawls: DataFrame | None = None) -> DataFrame:
+    """The rest of ``gate_responses`` for parsed responses that have been stored.
+
+    The crawls that the last rule changes are found from a few narrow columns. If they are few they are broadcast,
+    and the listed products aren't shuffled a second time.
+    """
+    ends = _crawl_ends(responses, CRAWL).withColumnRenamed("first_empty", "end_page")
+    changed = _changed_parts(ends, only_crawls).limit(frames.MOST_BROADCAST_ROWS + 1)
+    found = changed.toArrow()
+    if len(found) > frames.MOST_BROADCAST_ROWS:
+        return _gate_by_parts(responses, only_crawls)
+    return _judged(responses, F.broadcast(responses.sparkSession.createDataFrame(found, changed.schema)), CRAWL)
+
+
+def _gate_by_parts(responses: DataFrame, only_crawls: DataFrame | None) -> DataFrame:
+    """Salting splits an oversized crawl into parts. Only the few parts that need a change are joined back."""
     part = [*CRAWL, "_salt"]
     salted = responses.withColumn("_salt", F.pmod(F.hash("response_id"), F.lit(_CRAWL_SALTS)))
-    parts = salted.groupBy(*part).agg(
+    ends = _crawl_ends(salted, part).withColumn("end_page", F.min("first_empty").over(Window.partitionBy(*CRAWL)))
+    return _judged(salted, _changed_parts(ends, only_crawls), part).drop("_salt")
+
+
+def _crawl_ends(responses: DataFrame, part: Sequence[str]) -> DataFrame:
+    verdict, page = F.col("verdict"), F.col("page")
+    return responses.groupBy(*part).agg(
         F.min(F.when(verdict == "empty", page)).alias("first_empty"),
         F.max(F.when(verdict == "accepted", page)).alias("last_full"),
     )
-    parts = parts.withColumn("end_page", F.min("first_empty").over(Window.partitionBy(*CRAWL)))
+
+
+def _changed_parts(ends: DataFrame, only_crawls: DataFrame | None) -> DataFrame:
     unwanted = F.lit(False)
     if only_crawls is not None:
-        parts = parts.join(only_crawls.withColumn("wanted", F.lit(True)), list(CRAWL), "left")
+        ends = ends.join(only_crawls.withColumn("wanted", F.lit(True)), list(CRAWL), "left")
         unwanted = F.isnull("wanted")
-    changed = parts.withColumn("unwanted", unwanted).filter("last_full > end_page OR unwanted")
+    return ends.withColumn("unwanted", unwanted).filter("last_full > end_page OR unwanted")
+
 
-    judged = F.when((verdict == "accepted") & (page > F.col("end_page")), "after_end").otherwise(verdict)
-    kept = salted.join(changed, part, "left").filter("unwanted IS NOT TRUE")
+def _judged(responses: DataFrame, changed: DataFrame, part: Sequence[str]) -> DataFrame:
+    verdict = F.col("verdict")
+    judged = F.when((verdict == "accepted") & (F.col("page") > F.col("end_page")), "after_end").otherwise(verdict)
+    kept = responses.join(changed, list(part), "left").filter("unwanted IS NOT TRUE")
     return kept.withColumn("verdict", judged).select(*responses.columns)
 
 

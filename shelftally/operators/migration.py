@@ -7,13 +7,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
 
 from shelftally.functions.cleaning import clean_number, clean_timestamp
-from shelftally.functions.export_rules import PRODUCT_KEYS, TEXT_WIDTH, mongo_id, product_columns, whole_values
-from shelftally.functions.json_values import as_text, is_empty, is_missing, parse_as, text_or
-from shelftally.operators.frames import stack, with_costly_column
-from shelftally.sources.schemas import SCHEMAS
+from shelftally.functions.export_rules import PRODUCT_KEYS, TEXT_WIDTH, product_columns, whole_values
+from shelftally.functions.json_values import as_text, is_empty, is_missing, let_keys_repeat, parse_as, text_or
+from shelftally.operators.frames import numbered, stack, with_costly_column
 
 HISTORIES = ("stock_history", "price_history")
 
@@ -21,6 +19,8 @@ _PRODUCT_IDS = ("mongo_id", "original_id")
 _PRODUCT_VALUES = ("category", "name", "price", "promotion", "date", "original_price", "stock_quantity", "total_sold")
 PRODUCT_COLUMNS = ("product_id", *_PRODUCT_IDS, *_PRODUCT_VALUES)
 
+_EXACT = "decimal(38,0)"
+
 # What the ``first`` and ``second`` amount of an entry are in each history.
 _AMOUNTS = {"stock_history": ("stock_increased", "stock_decreased"), "price_history": ("price", "original_price")}
 _ENTRIES = """array<struct<
@@ -34,23 +34,17 @@ def documents(lines: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame, histories: Sequence[str]) -> DataFrame:
+    let_keys_repeat(lines.sparkSession)
     shape = ", ".join(f"{key}: variant" for key in (*PRODUCT_KEYS, *histories))
     parsed = with_costly_column(lines, "document", parse_as(F.col("doc"), f"struct<{shape}>"))
     return parsed.withColumns(whole_values()).select("line_no", "document", *product_columns())
 
 
-def typed_documents(lines: DataFrame) -> DataFrame:
-    """Each line as a row of the document store, with its ``line_no`` and a ``reason`` if it can't be stored.
-
-    Nothing is cleaned: a value that can't be cast to the type of its column becomes null.
-    """
-    stored = StructType([field for field in SCHEMAS["product_documents"] if field.name != "mongo_id"])
-    shape = StructType([StructField("_id", VariantType()), *stored]).simpleString()
-    parsed = with_costly_column(lines, "document", parse_as(F.col("doc"), shape))
-    reason = F.when(F.isnull("document"), "not_object").when(F.col("mongo_id") == "", "missing_id")
-    return parsed.withColumn("mongo_id", mongo_id()).select(
-        "line_no", reason.alias("reason"), "mongo_id", *(f"document.{name}" for name in stored.names)
-    )
+def export_lines(stored_documents: DataFrame) -> DataFrame:
+    """The document store as the numbered lines of an export, in ``mongo_id`` order and with its nulls written out."""
+    fields = F.struct(F.col("mongo_id").alias("_id"), *stored_documents.drop("mongo_id").columns)
+    lines = stored_documents.select("mongo_id", F.to_json(fields, {"ignoreNullFields": "false"}).alias("doc"))
+    return numbered(lines, "line_no", "mongo_id").select("line_no", "doc")
 
 
 def unnest_export(lines: DataFrame, histories: Sequence[str] = HISTORIES) -> DataFrame:
@@ -134,6 +128,14 @@ def flat_history(records: DataFrame, history: str) -> DataFrame:
     )
 
 
+def with_record_counts(products: DataFrame, stock_history: DataFrame, price_history: DataFrame) -> DataFrame:
+    """The products with their numbers of ``stock_records`` and ``price_records``."""
+    for history, column in ((stock_history, "stock_records"), (price_history, "price_records")):
+        counts = history.groupBy("product_id").agg(F.count("*").alias(column))
+        products = products.join(counts, "product_id", "left").fillna(0, column)
+    return products
+
+
 def rejects(records: DataFrame) -> DataFrame:
     """The lines and history entries that can't be loaded, with the ``stage`` that refused them and why."""
     return records.filter(F.isnotnull("reason")).select("line_no", "stage", "entry_pos", "product_id", "reason")
@@ -144,28 +146,41 @@ def category_sales(records: DataFrame) -> DataFrame:
 
     Cleaned numbers can be as large as a BIGINT allows, so the sums are decimals.
     """
-    exact = "decimal(38,0)"
     is_sale = "stage = 'stock_history' AND second > 0 AND date IS NOT NULL"
     version = F.when(F.col("stage") == "document", F.struct("line_no", "product.category", "product.price"))
     products = (
         records.filter(f"(stage = 'document' AND product_id IS NOT NULL) OR ({is_sale})")
         .groupBy("product_id")
-        .agg(
-            F.max(version).alias("now"),
-            F.count("date").alias("sale_rows"),
-            F.sum(F.col("second").cast(exact)).alias("units"),
-            F.min("date").alias("first_sale"),
-            F.max("date").alias("last_sale"),
-        )
+        .agg(F.max(version).alias("now"), *_sales_sums("second"))
     )
+    return _sales_by_category(products)
+
+
+def migrated_category_sales(products: DataFrame, stock_history: DataFrame) -> DataFrame:
+    """``category_sales`` from the flat tables that a migration wrote."""
+    sold = stock_history.filter(F.col("stock_decreased") > 0).groupBy("product_id").agg(*_sales_sums("stock_decreased"))
+    current = products.select("product_id", F.struct("category", "price").alias("now"))
+    return _sales_by_category(current.join(sold, "product_id", "left").fillna(0, ["sale_rows", "units"]))
+
+
+def _sales_sums(units: str) -> list[Column]:
+    return [
+        F.count("date").alias("sale_rows"),
+        F.sum(F.col(units).cast(_EXACT)).alias("units"),
+        F.min("date").alias("first_sale"),
+        F.max("date").alias("last_sale"),
+    ]
+
+
+def _sales_by_category(products: DataFrame) -> DataFrame:
     return (
         products.filter(F.isnotnull("now.category"))
         .groupBy("now.category")
         .agg(
             F.count("*").alias("products"),
             F.sum("sale_rows").alias("sale_rows"),
-            F.sum("units").cast(exact).alias("total_sold"),
-            F.sum(F.col("units") * F.col("now.price")).cast(exact).alias("total_revenue"),
+            F.sum("units").cast(_EXACT).alias("total_sold"),
+            F.sum(F.col("units") * F.col("now.price")).cast(_EXACT).alias("total_revenue"),
             F.min("first_sale").alias("first_sale"),
             F.max("last_sale").alias("last_sale"),
         )

@@ -12,6 +12,7 @@ from shelftally.operators.filters import ALL_TIME, DateRange, in_band
 _SKETCH_BITS = 15
 
 # The quantiles of ``price_band_limits``, as fractions.
+_RANGES_PER_DOUBLING = 256
 _QUANTILES = {"lower_third": (1, 3), "median_price": (1, 2), "upper_third": (2, 3)}
 
 
@@ -55,10 +56,14 @@ def price_band_limits(price_history: DataFrame, products: DataFrame) -> DataFram
         .groupBy("category", "price")
         .agg(F.sum("rows").alias("rows"))
     )
+    # Prices are ranked within narrow ranges, so only the totals of a category's ranges meet in one task.
+    histogram = histogram.withColumn("range", F.floor(F.log2("price") * _RANGES_PER_DOUBLING))
     category = Window.partitionBy("category")
-    ranked = histogram.withColumns(
-        {"up_to": F.sum("rows").over(category.orderBy("price")), "overall": F.sum("rows").over(category)}
-    )
+    ranges = histogram.groupBy("category", "range").agg(F.sum("rows").alias("in_range"))
+    below = F.sum("in_range").over(category.orderBy("range")) - F.col("in_range")
+    ranges = ranges.withColumns({"below": below, "overall": F.sum("in_range").over(category)})
+    within = F.sum("rows").over(Window.partitionBy("category", "range").orderBy("price"))
+    ranked = histogram.join(ranges, ["category", "range"]).withColumn("up_to", F.col("below") + within)
     return ranked.groupBy("category").agg(
         F.sum("rows").alias("price_rows"),
         *(total(F.when(in_band(band), F.col("rows"))).alias(f"{band}_rows") for band in PRICE_BANDS),

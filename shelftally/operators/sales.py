@@ -3,9 +3,9 @@
 A sale is a stock movement with units out, of a known product. Its revenue is those units at the product's
 current price, as the tracker never learns what a customer paid.
 
-Most reports start from one of two summaries, ``product_sales`` and ``daily_revenue``. Both sum the movements
-before any shuffle, so a pinned product crosses the network as a handful of rows. The product table grows
-with the shop and is never broadcast by force; Spark does so only if it finds it small.
+Most reports start from one of two summaries, ``product_sales`` and ``daily_revenue``. Each shuffles the movements
+once at most, and sums those of a pinned product where they lie. The product table grows with the shop and is
+never broadcast by force; Spark does so only if it finds it small.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from shelftally.functions.measures import or_zero, total
 from shelftally.functions.periods import GRAINS, day_of, period_label, periods_of
 from shelftally.operators.filters import ALL_TIME, DateRange, in_band, names_a_category
 from shelftally.operators.frames import side_by_side, stack, top, with_blank_row
-from shelftally.operators.skew import join_products, will_broadcast
+from shelftally.operators.skew import join_products
 from shelftally.operators.timelines import cut_timelines
 
 TREND_GRAINS = ("day", "month", "year")
@@ -63,14 +63,11 @@ def product_sales(products: DataFrame, stock_history: DataFrame, dates: DateRang
 
 def daily_revenue(products: DataFrame, stock_history: DataFrame, dates: DateRange = ALL_TIME) -> DataFrame:
     """``sale_rows``, ``units`` and ``revenue`` for each ``date`` and ``category`` with a sale."""
-    valued = products.select("product_id", "category", "price")
-    sold = sales(stock_history).filter(dates.holds()).withColumns({"date": day_of("date"), "sale_rows": F.lit(1)})
-    if not will_broadcast(valued):
-        sold = sold.groupBy("product_id", "date").agg(*(F.sum(name).alias(name) for name in ("sale_rows", "units")))
+    sold = sales(stock_history).filter(dates.holds()).select("product_id", day_of("date").alias("date"), "units")
     return (
-        sold.join(valued, "product_id")
+        join_products(sold, products.select("product_id", "category", "price"))
         .groupBy("date", "category")
-        .agg(F.sum("sale_rows").alias("sale_rows"), F.sum("units").alias("units"), total(_value()).alias("revenue"))
+        .agg(F.count("*").alias("sale_rows"), F.sum("units").alias("units"), total(_value()).alias("revenue"))
     )
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shelftally.functions.periods import minute_number
 from shelftally.operators import skew
 from shelftally.operators.frames import with_costly_column
-from shelftally.sources.files import saved
 
 PIECE = ("product_id", "piece")
 UNCUT = 0
@@ -36,12 +35,13 @@ class Timelines:
     """Rows with a ``piece`` number that never falls along a product's ``order``.
 
     ``order`` names a timestamp column and then the columns that break its ties. ``cut_pieces`` lists the
-    pieces of the busy products, and is ``None`` if no product is busy.
+    pieces of the busy products, and is ``None`` if no product is busy. ``busy`` names them, unless all are cut.
     """
 
     rows: DataFrame
     order: Sequence[str]
     cut_pieces: DataFrame | None
+    busy: Sequence[str] = ()
 
     def filter(self, condition: Column) -> "Timelines":
         """Only the rows that meet the condition."""
@@ -51,6 +51,15 @@ class Timelines:
         """Left-join a table of one row per product, salted by piece so that the join is spread like the windows."""
         if self.cut_pieces is None:
             return replace(self, rows=self.rows.join(per_product, "product_id", "left"))
+        if self.busy:
+            # The rows of the few busy products are broadcast, which saves the scan that would list their pieces.
+            facts = per_product.select("product_id", F.struct(*per_product.drop("product_id").columns).alias("_facts"))
+            of_busy = facts.filter(F.col("product_id").isin(self.busy)).toDF("product_id", "_busy_facts")
+            # As the output of a generator, the piece stays a join key instead of becoming a filter on one side.
+            rows = self.rows.join(with_costly_column(facts, "piece", F.lit(UNCUT).cast("bigint")), list(PIECE), "left")
+            rows = rows.join(F.broadcast(of_busy), "product_id", "left")
+            either = rows.withColumn("_facts", F.coalesce("_facts", "_busy_facts"))
+            return replace(self, rows=either.select(*self.rows.columns, "_facts.*"))
         salted = per_product.join(self.cut_pieces, "product_id", "left").fillna({"piece": UNCUT})
         return replace(self, rows=self.rows.join(salted, list(PIECE), "left"))
 
@@ -92,10 +101,11 @@ def cut_timelines(rows: DataFrame, order: Sequence[str]) -> Timelines:
     if any(product.densest >= burst_size for product in busy):
         bursts = sample.join(minutes.filter(F.col("seen") >= burst_size), list(PIECE), "left_semi")
         rows = _cut_bursts(rows, bursts, order, min(partitions * _CUTS_PER_PARTITION, _MOST_CUTS))
+    named = []
     if len(busy) < skew.MOST_NAMED or busy[-1].seen < _HUGE_IN_SAMPLE:
-        is_busy = F.col("product_id").isin([product.product_id for product in busy])
-        rows = rows.withColumn("piece", F.when(is_busy, F.col("piece")).otherwise(UNCUT))
-    return Timelines(rows, order, rows.filter(F.col("piece") != UNCUT).select(*PIECE).distinct())
+        named = [product.product_id for product in busy]
+        rows = rows.withColumn("piece", F.when(F.col("product_id").isin(named), F.col("piece")).otherwise(UNCUT))
+    return Timelines(rows, order, rows.filter(F.col("piece") != UNCUT).select(*PIECE).distinct(), named)
 
 
 def _cut_bursts(rows: DataFrame, bursts: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
@@ -106,8 +116,9 @@ def _cut_bursts(rows: DataFrame, bursts: DataFrame, order: Sequence[str], most_c
     position = F.struct(*order)
     chosen = bursts.orderBy(F.xxhash64(*order)).limit(most_cuts).groupBy(*PIECE)
     cuts = chosen.agg(F.sort_array(F.slice(F.collect_list(position), 1, 2**_BURST_BITS - 1)).alias("_cuts"))
-    # The limit bounds the broadcast. Saving the cuts makes every use of the rows see the same ones.
-    with_cuts = rows.join(F.broadcast(saved(cuts)), list(PIECE), "left")
+    # The limit bounds the cuts. Holding them in the plan makes every use of the rows see the same ones.
+    fixed = rows.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
+    with_cuts = rows.join(F.broadcast(fixed), list(PIECE), "left")
     part = F.when(F.isnull("_cuts"), 0).otherwise(_count_below(F.col("_cuts"), position))
     finer = with_costly_column(with_cuts, "_finer", F.col("piece") * 2**_BURST_BITS + part)
     return finer.withColumn("piece", F.col("_finer")).drop("_cuts", "_finer")

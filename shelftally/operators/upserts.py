@@ -4,16 +4,18 @@ The later observation wins, not the later write. So loads can be repeated or run
 never rolls a row back.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.periods import day_of
 from shelftally.operators.daily import PRODUCT_DAY
 from shelftally.operators.frames import latest
 
+STREAMED = "created_by_stream"
+
 _PRODUCT_VALUES = ("category", "name", "price", "promotion", "original_price", "stock_quantity", "total_sold")
 _SNAPSHOT_VALUES = ("price", "original_price", "stock_quantity")
 
@@ -23,14 +25,15 @@ def upsert(
     incoming: DataFrame,
     keys: Sequence[str],
     version: Sequence[str],
-    insert_only: Sequence[str] = (),
+    kept: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Merge one incoming row per key into a table, keeping the table's columns.
 
     An incoming row is inserted, or overwrites the columns that it has, nulls included, unless the stored
     ``version`` is greater; null is less than any value. Version columns that the table doesn't keep are
-    ignored. ``insert_only`` columns of a stored row never change.
+    ignored. The ``kept`` columns of a stored row aren't overwritten, but are a function of the incoming value.
     """
+    kept = kept or {}
     written = [column for column in stored.columns if column in incoming.columns and column not in keys]
     compared = [column for column in version if column in stored.columns]
     old = stored.withColumn("_version", F.struct(*compared))
@@ -38,11 +41,15 @@ def upsert(
 
     is_insert = F.isnull("_version")
     is_write = is_insert | (F.col("_new._version") >= F.col("_version"))
-    merged = {
-        name: F.when(is_insert if name in insert_only else is_write, F.col(f"_new.{name}")).otherwise(F.col(name))
-        for name in written
-    }
-    return old.join(new, list(keys), "full").withColumns(merged).select(*stored.columns)
+
+    def merged(name: str) -> Column:
+        value = F.col(f"_new.{name}")
+        if name in kept:
+            return F.when(is_insert, value).otherwise(kept[name](value))
+        return F.when(is_write, value).otherwise(F.col(name))
+
+    joined = old.join(new, list(keys), "full")
+    return joined.select(*(merged(name).alias(name) if name in written else name for name in stored.columns))
 
 
 def replace_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,12 +70,39 @@ def upsert_snapshots(snapshots: DataFrame, observations: DataFrame, order: Seque
     return upsert(snapshots, incoming, PRODUCT_DAY, ["created_at", *order[1:]])
 
 
-def upsert_products(products: DataFrame, observations: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Bring the product table up to each product's last dated observation. A new one is created at its first."""
+def upsert_products(
+    products: DataFrame, observations: DataFrame, order: Sequence[str], streaming: bool = False
+) -> DataFrame:
+    """Bring the product table up to each product's last dated observation. A new one is created at its first.
+
+    A stream's batches come in any order, so when ``streaming``, new products are marked in the column ``STREAMED``.
+    Only the ``created_at`` of those moves back when an earlier observation arrives.
+    """
     rows = observations.selectExpr("product_id", *_PRODUCT_VALUES, *order, "CAST(date AS TIMESTAMP_NTZ) AS date")
     newest = latest(rows, ["product_id"], order, created_at=F.min("observed_at"))
     incoming = newest.withColumnRenamed("observed_at", "updated_at")
-    return upsert(products, incoming, ["product_id"], ["updated_at", *order[1:]], insert_only=["created_at"])
+    kept = {"created_at": lambda _: F.col("created_at")}
+    if streaming:
+        incoming = incoming.withColumn(STREAMED, F.lit(True))
+        kept = {
+            "created_at": lambda first_seen: F.least("created_at", F.when(F.col(STREAMED), first_seen)),
+            STREAMED: lambda _: F.col(STREAMED),
+        }
+    return upsert(products, incoming, ["product_id"], ["updated_at", *order[1:]], kept)
+
+
+def with_audit_times(rows: DataFrame, stored: DataFrame, key: str, values: Sequence[str], run_time: Column) -> DataFrame:
+    """Reloaded rows with ``created_at`` and, if the stored table has it, ``updated_at``.
+
+    A row keeps the times of the stored row with its key, except that the last of them is the run's time if any of
+    its ``values`` changed. A new row has the run's time in both.
+    """
+    times = [name for name in ("created_at", "updated_at") if name in stored.columns]
+    content = F.unhex(F.md5(F.to_json(F.struct(*values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})))
+    joined = rows.join(stored.select(key, content.alias("_content"), *times), key, "left")
+    stamps = {name: F.when(F.isnull("_content"), run_time).otherwise(F.col(name)) for name in times}
+    stamps[times[-1]] = F.when(F.col("_content") == content, F.col(times[-1])).otherwise(run_time)
+    return joined.withColumns(stamps).drop("_content")
 
 
 def with_action(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql.types import ArrayType, DataType, DateType, DoubleType, StructT
 from shelftally.functions.cleaning import exact_day
 from shelftally.functions.measures import total
 from shelftally.functions.periods import period_label
-from shelftally.operators.frames import latest, stack, with_costly_column
+from shelftally.operators.frames import broadcast_if_short, stack, with_costly_column
+from shelftally.sources.files import saved
 from shelftally.sources.schemas import SCHEMAS
 
 _SCHEMA = SCHEMAS["warehouse_products"]
@@ -56,10 +57,17 @@ def rejected_documents(projected: DataFrame) -> DataFrame:
 def merge_documents(warehouse: DataFrame, projected: DataFrame) -> DataFrame:
     """The warehouse with every accepted document in place of the row that has its id.
 
-    Of several documents with one id, the greatest ``mongo_id`` wins. A stored row has none and so always loses.
+    Of several documents with one id, the greatest ``mongo_id`` wins. ``projected`` must be stored. The documents that
+    lose and the rows that stay are found from ids alone, so no nested row is shuffled as long as those are few.
     """
-    exported = projected.filter(F.col("reason").isNull()).select("mongo_id", "row.*")
-    return latest(stack(warehouse, exported), ["id"], ["mongo_id"]).select(*_SCHEMA.names)
+    accepted = projected.filter(F.col("reason").isNull())
+    ids = accepted.select("row.id", "mongo_id")
+    winners = ids.groupBy("id").agg(F.max("mongo_id").alias("mongo_id"))
+    losers = ids.join(winners, "mongo_id", "left_anti").select("mongo_id")
+    exceptions = saved(stack(losers, warehouse.select("id").join(winners, "id", "left_anti")))
+    losing, staying = (broadcast_if_short(exceptions.select(key).dropna()) for key in ("mongo_id", "id"))
+    exported = accepted.join(losing, "mongo_id", "left_anti").select("row.*")
+    return stack(exported, warehouse.join(staying, "id", "left_semi"))
 
 
 def warehouse_drift(documents: DataFrame, warehouse: DataFrame) -> DataFrame:

@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A hand-edited document may repeat a key. Take the last value instead of rejecting the line.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One load generates more classes than the default 100, so a stream would compile them anew for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation triples the time to build a plan.

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from shelftally.operators.filters import ALL_TIME, DateRange
 from shelftally.operators.frames import number_blocks
 from shelftally.sources import files
 from shelftally.sources.schemas import SCHEMAS
@@ -14,31 +16,71 @@ _TEXT_FEEDS = {"category_urls": ("category_urls.txt", "line"), "document_export"
 # Feeds of JSON or HTML, which cost far more to parse than their compressed size suggests.
 _PARSED_FEEDS = ("listing_pages", "category_pages", "document_export")
 
+_RESPONSE_FILE = r"/([^/]+)/response_([^/]*)_page_(-?[0-9]+)\.json\z"
 
-def read_feed(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """A feed with its stated schema, from the table of that name or from its text files."""
+
+def read_feed(spark: SparkSession, landing: str, name: str, dates: DateRange = ALL_TIME) -> DataFrame:
+    """A feed with its stated schema, from the table of that name or from its text files.
+
+    ``dates`` narrows responses or observations by the day of ``observed_at``, and reaches the scan as a filter.
+    """
     folder = TableFolder(spark, landing)
     text_name, column = _TEXT_FEEDS.get(name, (None, None))
     if text_name and files.exists(spark, f"{folder.path}/{text_name}"):
         rows = read_lines(spark, f"{folder.path}/{text_name}", column)
     else:
         rows = folder.read(name)
+    rows = rows.filter(dates.holds("observed_at"))
     return spread(rows) if name in _PARSED_FEEDS else rows
 
 
 def read_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
     """The lines of text files, with ``line_no`` counting from 1 through the files in name order."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    lines = spark.read.text(path).select(F.col("value").alias(column), split.alias("split"))
-    return number_blocks(lines, "split", "line_no").select("line_no", column)
+    return number_lines(_split_lines(spark.read.text(path)), column)
+
+
+def read_line_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The lines of the text files that arrive in or below a folder, for ``number_lines`` to number batch by batch."""
+    return _split_lines(_stream_reader(spark, max_files).text(path))
+
+
+def number_lines(lines: DataFrame, column: str, after: int = 0) -> DataFrame:
+    """Lines as ``column``, with ``line_no`` counting on from ``after`` through their files in name order."""
+    numbered = number_blocks(lines, "split", "line_no")
+    return numbered.select((F.col("line_no") + after).alias("line_no"), F.col("value").alias(column))
+
+
+def _split_lines(text: DataFrame) -> DataFrame:
+    return text.select("value", F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"))
+
+
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files named ``<run>/response_<slug>_page_<page>.json`` as listing responses with status 200.
+
+    The slug may be percent-encoded, and a run that isn't a number is hashed to one. A response's time is that of its
+    file on the session's clock. Its id follows from its run, slug, page and body, so it survives copying.
+    """
+    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json").load(path)
+    run, slug, page = (F.regexp_extract("path", _RESPONSE_FILE, group) for group in (1, 2, 3))
+    responses = found.filter(F.col("path").rlike(_RESPONSE_FILE)).select(
+        F.coalesce(run.try_cast("bigint"), F.xxhash64(run)).alias("run_id"),
+        F.coalesce(F.try_url_decode(F.replace(slug, F.lit("+"), F.lit("%2B"))), slug).alias("slug"),
+        page.try_cast("int").alias("page"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("observed_at"),
+        F.lit(200).alias("status_code"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+    return responses.dropna().select(F.xxhash64("run_id", "slug", "page", "body").alias("response_id"), "*")
 
 
 def read_feed_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in or below a folder, as a stream with the stated schema of feed ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return _stream_reader(spark, max_files).schema(SCHEMAS[name]).parquet(path)
+
+
+def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 def spread(rows: DataFrame) -> DataFrame:

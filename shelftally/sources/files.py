@@ -1,8 +1,11 @@
 """Small file operations and scratch space, on any file system that Spark can reach."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,18 +76,23 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a session on a single machine may leave that unset; it gets a temporary folder.
+    Only a session on a single machine may leave that unset; it gets a temporary folder until the process ends.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelftally-"))
-        shared = context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    shared = shared or Path(_temporary_folder().name).as_uri()
     return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    folder = tempfile.TemporaryDirectory(prefix="shelftally-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder
+
+
 @contextmanager
 def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new ``scratch_folder`` that is removed again at the end of a block."""

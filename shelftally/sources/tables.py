@@ -6,6 +6,7 @@ So jobs write into new subfolders, and then publish one small file that says whi
     shop/products.parquet                         a plain table, read until a job publishes another
     shop/products/<write id>/                     a whole table, or rows appended to it
     shop/price_snapshots/<write id>/day=<date>/   one replaced day
+    shop/product_documents/<write id>/            the rows that one batch of a stream changed
     shop/_published/0000000007.json               the current subfolders of every table
 
 Files are never changed or removed, so a reader keeps the state that it opened. A folder takes one writing
@@ -13,20 +14,24 @@ job at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from shelftally.operators.frames import latest, stack
 from shelftally.session import concurrently
 from shelftally.sources import files
 from shelftally.sources.schemas import SCHEMAS
 
+MOST_AMENDMENTS = 8
+
 _FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
 
@@ -57,19 +62,41 @@ class ReplaceDays:
     rebalance: bool = True
 
 
+class ExtendDays(ReplaceDays):
+    """Rows to add to the days of a table that has always been kept by day."""
+
+
+@dataclass(frozen=True)
+class Amend:
+    """Rows that replace those with the same keys. Only they are written; readers lay them over the table.
+
+    After ``MOST_AMENDMENTS`` they are all folded in, ``by_day`` into their days and otherwise into a new table.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    by_day: bool = False
+
+
 # A bare DataFrame replaces its table and None leaves it alone. A function is called in its table's own
 # thread, which suits a change that runs Spark jobs to be worked out.
-Change = DataFrame | Append | ReplaceDays | None | Callable[[], "Change"]
+Change = DataFrame | Append | ReplaceDays | Amend | None | Callable[[], "Change"]
 
 
 @dataclass(frozen=True)
 class _Table:
-    """Where a table's rows are: a day listed in ``days`` in its own folder, all other rows in ``folders``."""
+    """Where a table's rows are: a day listed in ``days`` in its own folders, all other rows in ``folders``."""
 
     schema: dict
     folders: list[str] = field(default_factory=list)
-    days: dict[str, str] = field(default_factory=dict)
+    days: dict[str, list[str]] = field(default_factory=dict)
     file_format: str = "parquet"
+    amendments: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+
+    def __post_init__(self) -> None:
+        # Earlier versions of the library published a day's one folder as plain text.
+        self.days.update({day: [folders] for day, folders in self.days.items() if isinstance(folders, str)})
 
 
 class TableFolder:
@@ -96,19 +123,19 @@ class TableFolder:
         """Whether the table exists."""
         return name in self._tables or files.exists(self.spark, f"{self.path}/{name}.parquet")
 
+    def is_published(self, name: str) -> bool:
+        """Whether a job wrote the table, as opposed to its lying in the folder as plain Parquet."""
+        return name in self._tables
+
     def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
         """A table or, for one with a ``date`` column, just the given days of it."""
-        table = self._find(name, SCHEMAS.get(name))
-        if days is None:
-            return self._read(table, f"NOT {_dated(table.days)}", table.days)
-        wanted = {day.isoformat() for day in days}
-        return self._read(table, _dated(wanted - table.days.keys()), wanted & table.days.keys())
+        return self._read_days(self._find(name, SCHEMAS.get(name)), days)
 
     def read_since(self, name: str, start: date) -> DataFrame:
         """A table from a day on. The folders of earlier days aren't opened."""
         table = self._find(name, SCHEMAS.get(name))
         later_days = [day for day in table.days if day >= start.isoformat()]
-        return self._read(table, f"date >= DATE '{start}' AND NOT {_dated(later_days)}", later_days)
+        return self._read(table, f"date >= DATE '{start}'", later_days)
 
     def ensure(self, name: str, schema: StructType | None = None, exact: bool = False) -> None:
         """Make a table ready for changes: create it empty if it is missing, else check it.
@@ -150,7 +177,8 @@ class TableFolder:
             copy._tables[name] = replace(
                 table,
                 folders=[self._resolve(folder) for folder in table.folders],
-                days={day: self._resolve(folder) for day, folder in table.days.items()},
+                days={day: list(map(self._resolve, folders)) for day, folders in table.days.items()},
+                amendments=[self._resolve(folder) for folder in table.amendments],
             )
         copy.publish()
         return copy
@@ -159,7 +187,7 @@ class TableFolder:
         """Subfolders of superseded or unfinished writes, for a retention job to expire."""
         unused = []
         for name, table in self._tables.items():
-            used = {folder.split("/day=")[0] for folder in (*table.folders, *table.days.values())}
+            used = {folder.split("/day=")[0] for folder in chain(table.folders, table.amendments, *table.days.values())}
             written = [f"{name}/{child}" for child in files.children(self.spark, f"{self.path}/{name}")]
             unused += [self._resolve(folder) for folder in written if folder not in used]
         return unused
@@ -175,10 +203,25 @@ class TableFolder:
     def _resolve(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.path}/{folder}"
 
+    def _read_days(self, table: _Table, days: Collection[date] | None) -> DataFrame:
+        if days is None:
+            return self._read(table, "true", table.days)
+        wanted = {day.isoformat() for day in days}
+        if wanted <= table.days.keys():
+            table = replace(table, folders=[])
+        return self._read(table, _dated(wanted), wanted & table.days.keys())
+
     def _read(self, table: _Table, condition: str, days: Collection[str]) -> DataFrame:
-        """The rows of the table's general folders that meet the condition, and those of some days' own folders."""
-        rows = self._scan(table, table.folders).filter(condition)
-        return rows.unionByName(self._scan(table, [table.days[day] for day in sorted(days)])) if days else rows
+        """The rows that meet a condition on their date. ``days`` lists those of them with folders of their own."""
+        rows = self._scan(table, table.folders).filter(f"{condition} AND NOT {_dated(days)}")
+        if days:
+            rows = rows.unionByName(self._scan(table, [folder for day in sorted(days) for folder in table.days[day]]))
+        if not table.amendments:
+            return rows
+        layers = [self._scan(table, [folder]).filter(condition) for folder in table.amendments]
+        changes = stack(*(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)))
+        newest = latest(changes, table.keys, ["_layer"]) if len(layers) > 1 else changes
+        return stack(rows.join(changes.select(*table.keys), table.keys, "left_anti"), newest).select(*rows.columns)
 
     def _scan(self, table: _Table, folders: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table.schema))
@@ -191,21 +234,34 @@ class TableFolder:
             change = change()
         if change is None:
             return self._find(name)
-        folder = f"{name}/{uuid4().hex}"
         if isinstance(change, DataFrame):
-            change.write.parquet(self._resolve(folder))
-            return _Table(change.schema.jsonValue(), [folder])
-        table = self._find(name) if self.has(name) else _Table(change.rows.schema.jsonValue())
+            return self._changed(name, _Table(change.schema.jsonValue()), Append(change))
+        return self._changed(name, self._find(name) if self.has(name) else _Table(change.rows.schema.jsonValue()), change)
+
+    def _changed(self, name: str, table: _Table, change: Append | ReplaceDays | Amend) -> _Table:
+        folder = f"{name}/{uuid4().hex}"
+        if isinstance(change, ReplaceDays):
+            return replace(table, days=table.days | self._write_days(folder, table, change), file_format=change.file_format)
+        change.rows.write.parquet(self._resolve(folder))
         if isinstance(change, Append):
-            change.rows.write.parquet(self._resolve(folder))
             return replace(table, folders=[*table.folders, folder])
+        amended = replace(table, amendments=[*table.amendments, folder], keys=list(change.keys))
+        if len(amended.amendments) <= MOST_AMENDMENTS:
+            return amended
+        if not change.by_day:
+            return self._write(name, self._read_days(amended, None))
+        days = days_in(self._scan(amended, amended.amendments))
+        return self._changed(name, replace(amended, amendments=[]), ReplaceDays(self._read_days(amended, days)))
+
+    def _write_days(self, folder: str, table: _Table, change: ReplaceDays) -> dict[str, list[str]]:
         rows = change.rows.hint("rebalance", "date") if change.rebalance else change.rows
         writer = rows.withColumn("day", F.col("date")).write.partitionBy("day")
         writer.save(self._resolve(folder), change.file_format, **_FORMAT_OPTIONS[change.file_format])
         written = [child for child in files.children(self.spark, self._resolve(folder)) if child.startswith("day=")]
         # Parsing each name refuses rows without a date before they can be published.
-        days = {str(date.fromisoformat(child.removeprefix("day="))): f"{folder}/{child}" for child in written}
-        return replace(table, days={**table.days, **days}, file_format=change.file_format)
+        days = [str(date.fromisoformat(child.removeprefix("day="))) for child in written]
+        earlier = table.days if isinstance(change, ExtendDays) else {}
+        return {day: [*earlier.get(day, []), f"{folder}/day={day}"] for day in days}
 
 
 def days_in(rows: DataFrame) -> list[date]:

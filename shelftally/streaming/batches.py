@@ -24,12 +24,7 @@ CATCH_UP = Pace()
 
 
 def apply_batches(
-    stream: DataFrame,
-    tables: str,
-    name: str,
-    write: Callable[[DataFrame, TableFolder], None],
-    pace: Pace,
-    output_mode: str = "append",
+    stream: DataFrame, tables: str, name: str, write: Callable[[DataFrame, TableFolder], None], pace: Pace
 ) -> StreamingQuery:
     """Start a stream that has ``write`` stage each batch's changes, and then publishes them.
 
@@ -43,13 +38,11 @@ def apply_batches(
         if number not in (applied, applied + 1):
             raise RuntimeError(f"the checkpoint of {name} is at batch {number}, but its tables are at {applied}")
         if number == applied:
-            # Spark saves a stateful stream's state only as its batch is read.
-            batch.write.format("noop").mode("append").save()
             return
         write(batch, folder)
         folder.progress[name] = number
         folder.publish()
 
-    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(handle)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{tables}/_checkpoints/{name}").start()

@@ -1,21 +1,21 @@
-"""The batch loads as streams. Each watches a folder in which Parquet files of its feed arrive."""
+"""The batch loads as streams. Each watches a folder in which files of its feed arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from shelftally.functions.listing_rules import read_leniently
 from shelftally.jobs import snapshot_load
 from shelftally.jobs.document_load import DOCUMENTS
-from shelftally.jobs.document_migration import history_outputs
-from shelftally.operators import listings, migration
-from shelftally.operators.documents import apply_observations
+from shelftally.jobs.document_migration import LAST_LINE, audited, clock_time, history_outputs
+from shelftally.operators import migration
+from shelftally.operators.documents import document_updates, updated_documents
 from shelftally.operators.filters import FULL_CRAWL, PageRange
 from shelftally.operators.frames import stack
-from shelftally.sources.feeds import read_feed_stream, spread
+from shelftally.operators.upserts import STREAMED
+from shelftally.sources.feeds import number_lines, read_feed_stream, read_line_stream, spread
 from shelftally.sources.files import staged
 from shelftally.sources.schemas import INT, LONG, SCHEMAS, record
-from shelftally.sources.tables import Append, TableFolder
+from shelftally.sources.tables import Amend, Append, TableFolder
 from shelftally.streaming.batches import CATCH_UP, Pace, apply_batches
 
 
@@ -36,9 +36,9 @@ def stream_snapshots(
     def write(batch: DataFrame, folder: TableFolder) -> None:
         for name in snapshot_load.TABLES:
             folder.ensure(name, _with_position(name, position))
-        landed = snapshot_load.of_listed_categories(spread(batch), landing)
-        with staged(listings.gate_responses(landed, read_leniently, pages)) as responses:
-            folder.write(snapshot_load.snapshot_changes(folder, responses))
+        folder.ensure("products", record(**{STREAMED: BooleanType()}))
+        with snapshot_load.listed_responses(spread(batch), landing, pages) as responses:
+            folder.write(snapshot_load.snapshot_changes(folder, responses, streaming=True))
 
     stream = read_feed_stream(spark, feed, "listing_pages", pace.max_files)
     return apply_batches(stream, tables, "snapshots", write, pace)
@@ -47,29 +47,43 @@ def stream_snapshots(
 def stream_documents(spark: SparkSession, feed: str, store: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the product documents current from observations that arrive in ``seq`` order.
 
-    Late ones are ignored until the next rebuild.
+    Late ones are ignored until the next rebuild. A batch writes only the documents that it changes.
     """
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
         folder.ensure(DOCUMENTS, _with_position(DOCUMENTS, record(last_seq=LONG)))
-        folder.write({DOCUMENTS: apply_observations(folder.read(DOCUMENTS), batch, skip_late=True)})
+        documents = folder.read(DOCUMENTS)
+        with staged(document_updates(documents, batch, skip_late=True)) as updates:
+            folder.write({DOCUMENTS: Amend(updated_documents(documents, updates), ["mongo_id"])})
 
     stream = read_feed_stream(spark, feed, "observations", pace.max_files)
     return apply_batches(stream, store, "documents", write, pace)
 
 
-def stream_migration(spark: SparkSession, feed: str, tables: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Migrate numbered export lines, arriving in any order, into new flat tables or those of a full migration."""
+def stream_migration(
+    spark: SparkSession, feed: str, tables: str, pace: Pace = CATCH_UP, json_lines: bool = False
+) -> StreamingQuery:
+    """Migrate numbered export lines, arriving in any order, into new flat tables or those of a full migration.
+
+    With ``json_lines``, the feed is plain JSON-lines files, whose lines are numbered as they arrive.
+    """
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
+        now, last_line = clock_time(batch.sparkSession, None), folder.progress.get(LAST_LINE, 0)
+        if json_lines:
+            folder.progress[LAST_LINE] = last_line + batch.count()
+            batch = number_lines(batch, "doc", after=last_line)
         with staged(migration.unnest_export(spread(batch))) as records:
             versions = migration.product_versions(migration.loaded_documents(records))
             if folder.has("products"):
                 versions = stack(versions, folder.read("products").select(*versions.columns))
-            appended = {name: Append(rows) for name, rows in history_outputs(records).items()}
-            folder.write({"products": migration.merge_product_versions(versions), **appended})
-        for name in ("products", *migration.HISTORIES):
-            folder.ensure(name)
-
-    stream = read_feed_stream(spark, feed, "document_export", pace.max_files)
+            added = history_outputs(records)
+            added |= {name: added[name].withColumn("created_at", now) for name in migration.HISTORIES}
+            products = audited(folder, "products", migration.merge_product_versions(versions), now)
+            folder.write({"products": products, **{name: Append(rows) for name, rows in added.items()}})
+
+    if json_lines:
+        stream = read_line_stream(spark, feed, pace.max_files)
+    else:
+        stream = read_feed_stream(spark, feed, "document_export", pace.max_files)
     return apply_batches(stream, tables, "migration", write, pace)

@@ -1,5 +1,8 @@
 """Reports that follow a feed. Each watches a folder in which Parquet files of that feed arrive."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,33 +10,33 @@ from pyspark.sql.streaming import StreamingQuery
 from shelftally.functions.labels import stock_status
 from shelftally.operators import daily, sales
 from shelftally.operators.daily import DAILY_COLUMNS, FEED_ORDER, PRODUCT_DAY, READINGS
-from shelftally.operators.frames import latest, stack
-from shelftally.operators.upserts import replace_rows
+from shelftally.operators.frames import broadcast_if_short, latest, stack
 from shelftally.sources.feeds import read_feed_stream
 from shelftally.sources.files import staged
-from shelftally.sources.tables import ReplaceDays, TableFolder, days_in
+from shelftally.sources.schemas import LONG, TEXT, record
+from shelftally.sources.tables import Amend, TableFolder
 from shelftally.streaming.batches import CATCH_UP, Pace, apply_batches
 
+_PRODUCT = ("product_id",)
+
 
 def stream_daily_history(spark: SparkSession, feed: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the table ``daily_history`` of sales, stock movements and prices current from observations.
 
     They arrive in ``seq`` order, and late ones are ignored. The state is the table ``latest_days``, with each
     product's last daily row. Spark's own per-key state would hand all polls of a pinned product to one task.
+    A batch writes only the rows that it changes, in both tables.
     """
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
-        polls, state = daily.on_time(daily.feed_timelines(batch)), None
-        if folder.has("latest_days"):
-            state = folder.read("latest_days")
-            applied = state.selectExpr("product_id", "observed_at AS last_observed_at", "seq AS last_seq")
-            polls = daily.after(polls, applied)
-        with staged(daily.daily_history(polls, resume_from=state)) as changed:
-            days = days_in(changed)
-            rows, known = changed.select(*DAILY_COLUMNS), changed
+        polls = daily.on_time(daily.feed_timelines(batch))
+        with _state_of(batch, folder, "latest_days") as state:
             if state is not None:
-                rows, known = replace_rows(folder.read("daily_history", days), rows, PRODUCT_DAY), stack(state, changed)
-            folder.write({"daily_history": ReplaceDays(rows), "latest_days": latest(known, ["product_id"], FEED_ORDER)})
+                applied = state.selectExpr("product_id", "observed_at AS last_observed_at", "seq AS last_seq")
+                polls = daily.after(polls, applied)
+            with staged(daily.daily_history(polls, resume_from=state)) as changed:
+                rows = Amend(changed.select(*DAILY_COLUMNS), PRODUCT_DAY, by_day=True)
+                folder.write({"daily_history": rows, "latest_days": Amend(latest(changed, _PRODUCT, FEED_ORDER), _PRODUCT)})
 
     stream = daily.usable(read_feed_stream(spark, feed, "observations", pace.max_files))
     stream = stream.select("product_id", *FEED_ORDER, *READINGS, "price", "original_price")
@@ -43,17 +46,39 @@ def stream_daily_history(spark: SparkSession, feed: str, output: str, pace: Pace
 def stream_inventory(spark: SparkSession, feed: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the table ``inventory_counts``, by category and stock status, current from observations in any order.
 
-    Spark's state holds each product's latest poll. It has no watermark, as a silent product still has its stock.
+    The table ``latest_stock`` holds each product's latest poll, for good, as a silent product still has its stock.
+    A batch moves only the products that it changes from their old class to their new one.
     """
 
-    def write(products: DataFrame, folder: TableFolder) -> None:
-        groups = products.groupBy("category", stock_status(F.col("stock_quantity")).alias("status"))
-        counts = groups.agg(F.count("*").alias("products"), F.sum("stock_quantity").alias("total_stock"))
-        folder.write({"inventory_counts": counts})
+    def write(batch: DataFrame, folder: TableFolder) -> None:
+        folder.ensure("latest_stock", batch.schema)
+        folder.ensure("inventory_counts", record(category=TEXT, status=TEXT, products=LONG, total_stock=LONG))
+        with _state_of(batch, folder, "latest_stock") as old, staged(latest(stack(old, batch), _PRODUCT, FEED_ORDER)) as new:
+            moves = stack(folder.read("inventory_counts"), _as_counts(old, -1), _as_counts(new, 1))
+            sums = [F.sum(column).cast("bigint").alias(column) for column in ("products", "total_stock")]
+            counts = moves.groupBy("category", "status").agg(*sums).filter(F.col("products") > 0)
+            folder.write({"inventory_counts": counts, "latest_stock": Amend(new, _PRODUCT)})
 
     polls = daily.usable(read_feed_stream(spark, feed, "observations", pace.max_files), ["stock_quantity"])
-    current = latest(polls.select("product_id", "category", "stock_quantity", *FEED_ORDER), ["product_id"], FEED_ORDER)
-    return apply_batches(current, output, "inventory", write, pace, output_mode="complete")
+    stream = polls.select("product_id", "category", "stock_quantity", *FEED_ORDER)
+    return apply_batches(stream, output, "inventory", write, pace)
+
+
+def _as_counts(products: DataFrame, sign: int) -> DataFrame:
+    """What each product adds to, or takes from, the counts of its class. Decimals keep the steps between exact."""
+    stock = F.col("stock_quantity")
+    amounts = F.lit(sign).alias("products"), (stock.cast("decimal(20,0)") * sign).alias("total_stock")
+    return products.select("category", stock_status(stock).alias("status"), *amounts)
+
+
+@contextmanager
+def _state_of(batch: DataFrame, folder: TableFolder, name: str) -> Iterator[DataFrame | None]:
+    """A state table's rows for the products of a batch, if it exists. For a small batch, no other row is shuffled."""
+    if not folder.has(name):
+        yield None
+        return
+    with staged(batch.select("product_id").distinct()) as polled:
+        yield folder.read(name).join(broadcast_if_short(polled), "product_id", "left_semi")
 
 
 def stream_revenue(spark: SparkSession, feed: str, tables: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
