@@ -1,6 +1,6 @@
 """The command line: ``python -m shelftally <job> ...`` or ``python -m shelftally query <name> ...``.
 
-A command's options are the parameters of the function behind it.
+A command's options are the parameters of the function behind it. No range or filter applies unless it is given.
 """
 
 import inspect
@@ -13,17 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelftally.jobs import (
     archive,
+    cycles,
     dashboards,
     database_copy,
     document_load,
     document_migration,
     maintenance,
     monitoring,
+    response_import,
     segment_model,
     snapshot_load,
     warehouse_export,
 )
-from shelftally.operators.filters import DateRange, PageRange
+from shelftally.operators.filters import ALL_TIME, DateRange, PageRange
 from shelftally.plans.index import named_queries
 from shelftally.session import build_session
 from shelftally.sources.database import Database
@@ -38,6 +40,7 @@ JOBS = {
     "merge-prices": snapshot_load.merge_price_snapshots,
     "merge-stock": snapshot_load.merge_stock_snapshots,
     "archive": archive.archive_responses,
+    "import-responses": response_import.import_responses,
     "import-documents": document_load.import_documents,
     "load-documents": document_load.load_documents,
     "upsert-documents": document_load.upsert_documents,
@@ -45,6 +48,9 @@ JOBS = {
     "export-warehouse": warehouse_export.export_documents,
     "crawl-to-warehouse": warehouse_export.crawl_to_warehouse,
     "migrate": document_migration.migrate_documents,
+    "migrate-store": document_migration.migrate_store,
+    "migrate-and-refresh": cycles.migrate_and_refresh,
+    "crawl-to-sales-page": cycles.crawl_to_sales_page,
     "sales-page": dashboards.refresh_sales_page,
     "inventory-page": dashboards.refresh_inventory_page,
     "repair": maintenance.repair_audit_times,
@@ -55,6 +61,7 @@ JOBS = {
     "learn-segments": segment_model.learn_segments,
     "score-segments": segment_model.score_observations,
     "copy-to-database": database_copy.copy_to_database,
+    "import-database": database_copy.import_from_database,
     "stream-snapshots": loads.stream_snapshots,
     "stream-documents": loads.stream_documents,
     "stream-migration": loads.stream_migration,
@@ -82,6 +89,10 @@ def _pace(text: str) -> Pace:
     return Pace(interval or None, int(max_files) if max_files else None)
 
 
+def _names(text: str) -> dict[str, str]:
+    return dict(pair.split("=") for pair in text.split(","))
+
+
 def _database(url: str) -> Database:
     given = {option: os.environ[name] for option, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
     return Database(url, given)
@@ -96,6 +107,9 @@ _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "metavar": "DAY"},
     "target_date": {"type": date.fromisoformat, "metavar": "DAY"},
     "run_time": {"type": datetime.fromisoformat, "metavar": "TIME"},
+    "names": {"type": _names, "metavar": "TABLE=NAME_IN_DATABASE,..."},
+    "connections": {"type": int},
+    "json_lines": {"action": "store_true"},
     "days": {"type": int},
     "limit": {"type": int},
     "grains": {"nargs": "+"},
@@ -104,7 +118,13 @@ _OPTIONS = {
 }
 
 
-def _add_commands(commands, functions: Mapping[str, Callable]) -> None:
+def _unfiltered() -> dict[str, object]:
+    """What a query gets for an option that isn't given, in place of the example that it has as its default."""
+    filters = dict.fromkeys(("category", "keyword", "band", "target_date"))
+    return filters | {"dates": ALL_TIME, "as_of": date.today(), "run_time": datetime.now()}
+
+
+def _add_commands(commands, functions: Mapping[str, Callable], defaults: Mapping[str, object]) -> None:
     for name, function in functions.items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -113,7 +133,7 @@ def _add_commands(commands, functions: Mapping[str, Callable]) -> None:
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 required=parameter.default is parameter.empty,
-                default=SUPPRESS,
+                default=defaults.get(parameter.name, SUPPRESS),
                 **_OPTIONS.get(parameter.name, {}),
             )
         if inspect.signature(function).return_annotation is not StreamingQuery:
@@ -124,9 +144,9 @@ def build_parser() -> ArgumentParser:
     """The parser of all jobs and queries."""
     parser = ArgumentParser(prog="shelftally", description="Catalogue, sales and inventory analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    _add_commands(commands, JOBS)
+    _add_commands(commands, JOBS, {})
     query = commands.add_parser("query", help="Run a named query on a folder of tables, without changing it.")
-    _add_commands(query.add_subparsers(required=True, metavar="NAME"), named_queries())
+    _add_commands(query.add_subparsers(required=True, metavar="NAME"), named_queries(), _unfiltered())
     return parser
 
 

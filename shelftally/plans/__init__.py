@@ -1,7 +1,8 @@
 """Named queries: every report and job wired to one folder of tables, as ``query(spark, data_dir)``.
 
-Keyword arguments override the standard dates and filters. A query that changes a table works on a copy in
-the shared scratch folder and returns what it reads back, so ``data_dir`` is never written to.
+The default dates and filters are worked examples for the sample shops. Keyword arguments override them, and the
+command line never applies them. A query that changes a table works on a copy in the shared scratch folder and returns
+what it reads back, so ``data_dir`` is never written to.
 
 Beside each module of queries lie ``.sql`` files that state the same results for DuckDB; the tests compare them.
 """

@@ -1,16 +1,19 @@
 """Keeping copies of the document store and the warehouse current, and reporting on them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelftally.jobs import document_load, warehouse_export
+from shelftally.jobs import cycles, document_load, warehouse_export
 from shelftally.jobs.document_load import DOCUMENTS
 from shelftally.jobs.warehouse_export import WAREHOUSE
 from shelftally.operators import warehouse
-from shelftally.plans.workspace import read, working_copy
+from shelftally.operators.filters import DateRange
+from shelftally.operators.migration import HISTORIES, with_record_counts
+from shelftally.plans.workspace import CRAWLED_DATES, read, working_copy
 
 
 def document_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A document store started from the JSON-lines export, with values typed but not cleaned."""
+    """A document store started from the JSON-lines export, ready for loads to carry on from it."""
     return document_load.import_documents(spark, data_dir, working_copy(spark, data_dir))
 
 
@@ -42,6 +45,16 @@ def crawl_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_export.crawl_to_warehouse(spark, data_dir, store=tables, warehouse=tables)
 
 
+def crawl_to_dashboard(spark: SparkSession, data_dir: str, dates: DateRange = CRAWLED_DATES) -> DataFrame:
+    """Take responses through the documents and flat tables to the sales page; returns each product's part in it."""
+    store, tables, page = working_copy(spark, data_dir, DOCUMENTS), *(working_copy(spark, data_dir) for _ in range(2))
+    cycles.crawl_to_sales_page(spark, data_dir, store, tables, page, dates)
+    (products,), (sold,) = read(spark, tables, "products"), read(spark, page, "product_sales")
+    products = products.select("product_id", "mongo_id", "category", "price", "stock_quantity")
+    counted = with_record_counts(products, *read(spark, tables, *HISTORIES))
+    return counted.join(sold.select("product_id", "units"), "product_id").withColumn("revenue", F.expr("units * price"))
+
+
 def warehouse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the export would refuse, and why: those to repair before the warehouse falls behind."""
     return warehouse.rejected_documents(warehouse.project_documents(*read(spark, data_dir, DOCUMENTS)))

@@ -52,6 +52,12 @@ def variant_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
         return stored("variants", listings.loaded_variants(responses), rejected_variants=rejects)
 
 
+def strict_variant_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of variants that the document loader's strict rules refuse, each with its first fault."""
+    responses = listings.parse_responses(read_feed(spark, data_dir, "listing_pages"), read_strictly)
+    return stored("rejected_variants", listings.rejected_variants(responses)).drop("observed_at")
+
+
 def ingest_counts(spark: SparkSession, data_dir: str, pages: PageRange = FULL_CRAWL) -> DataFrame:
     """Crawl volume per page, per category and overall."""
     responses = listings.gate_responses(read_feed(spark, data_dir, "listing_pages"), read_leniently, pages)

@@ -1,12 +1,20 @@
 """Loading listing responses and observations into copies of the product and snapshot tables."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelftally.jobs import snapshot_load
 from shelftally.jobs.snapshot_load import TABLES
-from shelftally.operators import snapshots
+from shelftally.operators import listings, snapshots
 from shelftally.operators.filters import DateRange
-from shelftally.plans.workspace import BACKFILL_DATES, read, working_copy
+from shelftally.operators.frames import stack
+from shelftally.operators.upserts import with_action
+from shelftally.plans.workspace import AS_OF, BACKFILL_DATES, read, working_copy
+from shelftally.sources.feeds import read_feed
+from shelftally.sources.files import saved
+from shelftally.sources.tables import TableFolder
 
 
 def daily_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +39,25 @@ def daily_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nightly_incremental_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Load all up to a day, then the next day alone, then the rest; returns what each run did to each product."""
+    tables, night = working_copy(spark, data_dir, *TABLES), as_of + timedelta(1)
+    runs = DateRange(None, as_of), DateRange(night, night), DateRange(night + timedelta(1), None)
+    reports = []
+    for run_no, dates in enumerate(runs, start=1):
+        folder = TableFolder(spark, tables)
+        before = folder.read("products")
+        with snapshot_load.listed_responses(read_feed(spark, data_dir, "listing_pages", dates), data_dir) as responses:
+            snapshot_load.load_responses(folder, responses)
+            polled = saved(listings.loaded_variants(listings.accepted(responses)).select("product_id").distinct())
+        products, prices, levels = (folder.read(name).join(polled, "product_id", "left_semi") for name in TABLES)
+        changes = with_action(products, before, ["product_id"])
+        report = changes.join(snapshots.snapshot_coverage(prices, levels), "product_id")
+        reports.append(report.withColumn("run_no", F.lit(run_no)))
+    values = ("price", "stock_quantity", "created_at", "updated_at", "price_days", "stock_days")
+    return stack(*reports).select("run_no", "product_id", "action", *values)
+
+
 def counted_category_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first pages of every captured crawl; returns its advertised count beside what was loaded."""
     return snapshot_load.load_counted_categories(spark, data_dir, working_copy(spark, data_dir, *TABLES))
@@ -43,6 +70,18 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, dates: DateRange = BAC
     return snapshots.prices_beside_levels(*read(spark, tables, "price_snapshots", "stock_snapshots"))
 
 
+def restamped_backfill(
+    spark: SparkSession, data_dir: str, dates: DateRange = BACKFILL_DATES, target_date: date | None = None
+) -> DataFrame:
+    """Replay a date range into the snapshots of one day, by default its first; returns both tables side by side.
+
+    Each row keeps the true time of its poll as its audit time.
+    """
+    tables = working_copy(spark, data_dir, *TABLES)
+    snapshot_load.backfill(spark, data_dir, tables, dates, target_date=target_date or dates.start)
+    return snapshots.prices_beside_levels(*read(spark, tables, "price_snapshots", "stock_snapshots"))
+
+
 def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table brought up to the latest observation of each product."""
     return snapshot_load.merge_products(spark, data_dir, working_copy(spark, data_dir, "products"))

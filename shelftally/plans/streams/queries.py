@@ -1,12 +1,11 @@
 """Each stream job run over a whole stored feed, in several deliveries with a stop and restart after each."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelftally.jobs.document_load import DOCUMENTS
 from shelftally.jobs.snapshot_load import TABLES
 from shelftally.operators.listings import CRAWL
-from shelftally.operators.migration import HISTORIES, PRODUCT_COLUMNS
+from shelftally.operators.migration import HISTORIES, PRODUCT_COLUMNS, with_record_counts
 from shelftally.operators.snapshots import prices_beside_levels
 from shelftally.plans.workspace import read, working_copy
 from shelftally.streaming import loads, reports
@@ -35,11 +34,7 @@ def stream_document_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = in_any_order(*read(spark, data_dir, "document_export"), ["line_no"])
     replay(deliveries, lambda feed: loads.stream_migration(spark, feed, tables))
     products, *histories = read(spark, tables, "products", *HISTORIES)
-    products = products.select(*PRODUCT_COLUMNS)
-    for history, column in zip(histories, ["stock_records", "price_records"]):
-        counts = history.groupBy("product_id").agg(F.count("*").alias(column))
-        products = products.join(counts, "product_id", "left").fillna(0, column)
-    return products
+    return with_record_counts(products.select(*PRODUCT_COLUMNS), *histories)
 
 
 def stream_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checking, repairing and copying the stored tables."""
 
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +16,21 @@ from shelftally.sources.schemas import SCHEMAS
 from shelftally.sources.tables import TableFolder
 
 
-def snapshot_maintenance(spark: SparkSession, data_dir: str, dates: DateRange = BACKFILL_DATES) -> DataFrame:
+def snapshot_maintenance(
+    spark: SparkSession,
+    data_dir: str,
+    dates: DateRange = BACKFILL_DATES,
+    run_time: datetime = RUN_TIME,
+    as_of: date = AS_OF,
+) -> DataFrame:
     """Repair audit times, backfill a date range and check recent stock; returns the state of each product."""
     tables = working_copy(spark, data_dir, *snapshot_load.TABLES)
-    return maintenance.maintain_snapshots(spark, data_dir, tables, dates, RUN_TIME, AS_OF)
+    return maintenance.maintain_snapshots(spark, data_dir, tables, dates, run_time, as_of)
 
 
-def repair_audit_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_audit_nulls(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Fill the null audit times of the product and snapshot tables; returns how many each column had."""
-    return maintenance.repair_audit_times(spark, working_copy(spark, data_dir, *snapshot_load.TABLES), RUN_TIME)
+    return maintenance.repair_audit_times(spark, working_copy(spark, data_dir, *snapshot_load.TABLES), run_time)
 
 
 def database_health_check(spark: SparkSession, data_dir: str, dates: DateRange = PROFILED_DATES) -> DataFrame:
@@ -32,9 +39,12 @@ def database_health_check(spark: SparkSession, data_dir: str, dates: DateRange =
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows of each feed and table in the folder."""
+    """The number of rows of each feed and table of the shop, including every log and quarantine that a job wrote."""
     folder = TableFolder(spark, data_dir)
-    return quality.table_counts({name: folder.read(name) for name in SCHEMAS if folder.has(name)})
+    names = [name for name in folder.names() if name in SCHEMAS or folder.is_published(name)]
+    if not names:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    return quality.table_counts({name: folder.read(name) for name in names})
 
 
 def stock_consistency(spark: SparkSession, data_dir: str, product_ids: Sequence[str] | None = None) -> DataFrame:

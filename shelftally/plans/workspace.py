@@ -1,4 +1,4 @@
-"""What the named queries share: their standard dates, and access to tables."""
+"""What the named queries share: their example dates, and access to tables."""
 
 from datetime import date, datetime
 
@@ -11,6 +11,7 @@ from shelftally.sources.tables import TableFolder
 AS_OF = date(2026, 1, 15)
 RUN_TIME = datetime(2026, 1, 16)
 REPORT_DATES = DateRange(date(2025, 9, 5), AS_OF)
+CRAWLED_DATES = DateRange(REPORT_DATES.start, date(2026, 1, 25))
 BACKFILL_DATES = DateRange(date(2025, 9, 5), date(2025, 9, 8))
 PROFILED_DATES = DateRange(date(2025, 3, 1), date(2025, 3, 31))
 

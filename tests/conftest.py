@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,3 +59,4 @@ def any_cut(request, monkeypatch):
     """Run a test once with whole timelines and once with every product of 20 rows counted as busy."""
     if request.param == "cut":
         monkeypatch.setattr(skew, "BUSY_ROWS", 20)
+    return request.param

@@ -1,0 +1,47 @@
+"""Tables that are changed a few rows at a time, and work that must not depend on scratch space."""
+
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from shelftally.jobs.archive import ARCHIVE, extend_archive
+from shelftally.operators.daily import daily_sales
+from shelftally.sources import files, tables
+from shelftally.sources.tables import Amend, TableFolder
+from tests.support import frame, response, values, write_tables
+
+LEVELS = "stock_snapshots"
+MONDAY, TUESDAY = date(2026, 1, 12), date(2026, 1, 13)
+
+
+def level(product_id: str, day: date, stock: int | None) -> dict:
+    return {"product_id": product_id, "date": day, "stock_quantity": stock}
+
+
+@pytest.mark.parametrize("by_day", [False, True])
+def test_the_last_amendment_wins_before_and_after_they_are_folded_in(spark, tmp_path, monkeypatch, by_day):
+    monkeypatch.setattr(tables, "MOST_AMENDMENTS", 2)
+    write_tables(tmp_path, **{LEVELS: [level("a", MONDAY, 1), level("a", TUESDAY, 1), level("b", TUESDAY, 1)]})
+    for stock in (2, None, 4, 5):
+        change = frame(spark, LEVELS, [level("a", TUESDAY, stock)])
+        TableFolder(spark, tmp_path).publish({LEVELS: Amend(change, ["product_id", "date"], by_day)})
+        folder = TableFolder(spark, tmp_path)
+        assert values(folder.read(LEVELS, [TUESDAY]), "product_id", "stock_quantity") == [("a", stock), ("b", 1)]
+        assert folder.read(LEVELS).count() == 3
+    assert len(folder.unused_folders()) == 3
+
+
+def test_an_archive_is_extended_by_new_responses_only(spark, tmp_path):
+    for keys in ([1, 2, 2], [2, 3]):
+        extend_archive(TableFolder(spark, tmp_path), frame(spark, ARCHIVE, map(response, keys)))
+    assert values(TableFolder(spark, tmp_path).read(ARCHIVE), "response_id") == [1, 2, 3]
+    assert sum(len(file.read_text().splitlines()) for file in (tmp_path / ARCHIVE).rglob("*.json")) == 3
+
+
+def test_a_burst_of_polls_needs_no_scratch_space(spark, monkeypatch):
+    monkeypatch.delattr(files, "scratch_folder")
+    readings = dict.fromkeys(("seq", "total_sold", "stock_quantity", "price", "original_price"), F.col("id"))
+    moment = F.lit("2026-01-15 10:00:00").cast("timestamp_ntz")
+    polls = spark.range(200_000).withColumns({"product_id": F.lit("a"), "observed_at": moment, **readings})
+    assert values(daily_sales(polls), "sold_in_date") == [199_999]

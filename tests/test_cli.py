@@ -1,12 +1,15 @@
 """The command line."""
 
+import inspect
 from datetime import date
 
 import pytest
 
 from shelftally import cli
 from shelftally.jobs.snapshot_load import backfill
-from shelftally.operators.filters import DateRange, PageRange
+from shelftally.operators.filters import ALL_TIME, DateRange, PageRange
+from shelftally.plans.index import named_queries
+from shelftally.plans.workspace import AS_OF
 from shelftally.sources.tables import TableFolder
 from tests.support import poll, values, write_tables
 
@@ -37,6 +40,16 @@ def test_a_missing_or_malformed_range_is_refused(line, capsys):
     assert "--dates" in capsys.readouterr().err.splitlines()[-1]
 
 
+@pytest.mark.parametrize("name", named_queries())
+def test_a_query_gets_no_range_or_filter_that_was_not_given(name):
+    options = vars(cli.build_parser().parse_args(["query", name, "--data-dir", "shop"]))
+    defaults = {name: value.default for name, value in inspect.signature(options["function"]).parameters.items()}
+    given = defaults | options
+    assert given.get("dates", ALL_TIME) == ALL_TIME
+    assert {given.get("category"), given.get("keyword"), given.get("band")} == {None}
+    assert given.get("as_of") != AS_OF
+
+
 def test_a_query_is_shown_or_saved(spark, main, shop, tmp_path, capsys):
     main("query", "category_slugs", "--data-dir", shop)
     assert "tra-va-ca-phe" in capsys.readouterr().out

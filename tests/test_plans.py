@@ -1,15 +1,25 @@
 """What the physical plans must look like to hold on a large cluster."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.operators.listings import gate_responses
+from shelftally.functions.listing_rules import read_leniently
+from shelftally.operators import frames
+from shelftally.operators.documents import apply_observations, document_updates
+from shelftally.operators.filters import DateRange
+from shelftally.operators.listings import gate_responses, gate_stored, parse_responses
 from shelftally.operators.skew import join_products
+from shelftally.operators.warehouse import merge_documents, project_documents
 from shelftally.plans.index import named_queries
-from tests.support import assert_same_rows, frame, response, values, variant
+from shelftally.plans.sql_files import load_sql
+from shelftally.plans.workspace import read
+from shelftally.sources.feeds import read_feed
+from shelftally.sources.files import saved
+from tests.support import assert_same_rows, duckdb_rows, frame, response, values, variant
 
 QUERIES = named_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
@@ -37,12 +47,47 @@ def test_dates_and_columns_reach_the_scan(spark, shop, plan_of):
     assert "ReadSchema: struct<product_id:string,date:timestamp_ntz,stock_decreased:bigint>" in scan
 
 
-@pytest.mark.parametrize("name", ["peak_period", "best_sellers", "category_analysis", "stock_change_summary"])
+@pytest.mark.parametrize("name", ["best_sellers", "category_analysis", "stock_change_summary"])
 def test_movements_are_summed_before_their_first_shuffle(spark, shop, plan_of, name):
     above_scan = plan_of(QUERIES[name](spark, shop)).split("stock_history.parquet")[0]
     assert "partial_" in above_scan.rsplit("Exchange", 1)[1]
 
 
+@pytest.mark.parametrize("name", ["revenue_by_category_period", "peak_period"])
+def test_sales_are_shuffled_by_product_once_and_those_of_a_busy_product_never(spark, shop, plan_of, name, any_cut):
+    plan = plan_of(QUERIES[name](spark, shop))
+    # One of the two is that of the product table.
+    assert len(re.findall(r"Exchange hashpartitioning\(product_id", plan)) == 2
+    assert plan.count("BroadcastHashJoin") == (any_cut == "cut")
+
+
+def test_documents_are_updated_from_two_scans_and_untouched_ones_are_not_shuffled(spark, shop, plan_of, any_cut):
+    stored, observations = read(spark, shop, "product_documents", "observations")
+    assert plan_of(document_updates(stored, observations)).count("observations.parquet") == 2
+    untouched = plan_of(apply_observations(stored, observations)).split("product_documents.parquet")[0]
+    assert "Exchange hashpartitioning" not in untouched
+
+
+def test_the_warehouse_merge_neither_sorts_nor_shuffles_nested_rows(spark, shop, plan_of):
+    stored, warehouse = read(spark, shop, "product_documents", "warehouse_products")
+    plan = plan_of(merge_documents(warehouse, saved(project_documents(stored))))
+    assert "Sort" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_the_dates_of_a_load_reach_the_scan_and_stored_responses_are_gated_in_place(spark, shop, plan_of):
+    night = DateRange(date(2026, 1, 16), date(2026, 1, 16))
+    parsed = parse_responses(read_feed(spark, shop, "listing_pages", night), read_leniently)
+    plan = plan_of(parsed)
+    assert "GreaterThanOrEqual(observed_at,2026-01-16" in plan and "LessThan(observed_at,2026-01-17" in plan
+    assert "Exchange hashpartitioning" not in plan_of(gate_stored(saved(parsed)))
+
+
+@pytest.mark.parametrize("name", ["counted_category_load", "document_upsert", "warehouse_merge"])
+def test_results_are_the_same_if_nothing_is_short_enough_to_broadcast(spark, shop, monkeypatch, name):
+    monkeypatch.setattr(frames, "MOST_BROADCAST_ROWS", 0)
+    assert_same_rows(QUERIES[name](spark, shop), duckdb_rows(shop, load_sql(name)))
+
+
 def test_the_folded_categories_need_one_scan_of_the_movements(spark, shop, plan_of):
     assert plan_of(QUERIES["top_categories_with_other"](spark, shop)).count("stock_history.parquet") == 1
 

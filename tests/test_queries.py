@@ -58,9 +58,12 @@ def test_query_matches_its_sql(running, folders, name, kind):
         assert comparable(actual) == comparable(expected)
 
 
-def test_variant_rejects_have_their_reason_and_json(spark, shop):
-    rejects = QUERIES["variant_rejects"](spark, shop)
-    assert_same_rows(rejects.drop("raw"), duckdb_rows(shop, load_sql("variant_reject_reasons")))
+@pytest.mark.parametrize(
+    "query, reasons", [("variant_rejects", "variant_reject_reasons"), ("strict_variant_rejects", "strict_reject_reasons")]
+)
+def test_variant_rejects_have_their_reason_and_json(spark, shop, query, reasons):
+    rejects = QUERIES[query](spark, shop)
+    assert_same_rows(rejects.drop("raw"), duckdb_rows(shop, load_sql(reasons)))
     bodies = {row["response_id"]: row["body"] for row in duckdb_rows(shop, "FROM listing_pages")}
     for reject in rejects.collect():
         listed = json.loads(bodies[reject.response_id])["data"]["listingProductsBySlug"]["data"]

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -75,6 +76,33 @@ def test_a_tie_in_time_is_settled_by_position_across_batches(deliver, tmp_path):
     assert values(output.read("skipped_pages"), "response_id") == [7]
 
 
+def test_a_streamed_product_is_created_at_its_first_poll_in_any_order(deliver, tmp_path):
+    landing = write_tables(tmp_path / "landing", category_urls=[{"line_no": 1, "line": "https://shop.example/tea"}])
+    write_tables(tmp_path / "output", products=[{"product_id": "known", "created_at": at("2026-01-22")}])
+    both = variant("new"), variant("known")
+    output = deliver(
+        lambda spark, feed, tables: loads.stream_snapshots(spark, feed, landing, tables),
+        "listing_pages",
+        [response(2, *both, moment="2026-01-21", run_id=2)],
+        [response(1, *both, moment="2026-01-20")],
+    )
+    assert values(output.read("products"), "product_id", "created_at", "updated_at") == [
+        ("known", at("2026-01-22"), at("2026-01-21")),
+        ("new", at("2026-01-20"), at("2026-01-21")),
+    ]
+
+
+@pytest.mark.parametrize("start", [reports.stream_daily_history, reports.stream_inventory, loads.stream_documents])
+def test_a_batch_of_one_product_writes_few_rows(spark, tmp_path, start):
+    feed, output = tmp_path / "feed", tmp_path / "output"
+    write_tables(feed / "all", observations=[poll(key, "2026-01-15", product_id=str(key)) for key in range(2000)])
+    start(spark, str(feed), str(output)).awaitTermination()
+    before = set(output.rglob("*.parquet"))
+    write_tables(feed / "one", observations=[poll(2000, "2026-01-15 10:00", stock=3, product_id="7")])
+    start(spark, str(feed), str(output)).awaitTermination()
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in set(output.rglob("*.parquet")) - before) <= 3
+
+
 def test_export_lines_may_arrive_in_any_order_and_load_once(deliver):
     history = [{"date": "2025-09-05"}, {"date": "never"}]
     lines = export_lines(*({"id": key, "name": key, "stock_history": history} for key in ("a 1", "a/1", "a+1")))
