@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField
+from pyspark.sql.types import StructField
 
 from shelftally.functions.cleaning import clean_number, clean_timestamp, exact_day
 from shelftally.functions.export_rules import mongo_id
@@ -32,7 +32,7 @@ from shelftally.sources.schemas import LONG, MOMENT, SCHEMAS
 
 _OBJECT = "map<string, variant>"
 _FIELDS = [field for field in SCHEMAS["product_documents"] if field.name != "mongo_id"]
-_HISTORIES = {field.name: field.dataType.elementType.fields for field in _FIELDS if isinstance(field.dataType, ArrayType)}
+_HISTORIES = {field.name: field.dataType.elementType.fields for field in _FIELDS if field.name.endswith("_history")}
 _PLAIN_FIELDS = [field for field in _FIELDS if field.name not in _HISTORIES]
 _SHORT_KEYS = {"stock_increased": "increased", "stock_decreased": "decreased"}
 
@@ -43,7 +43,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     document = F.col("document")
     parsed = with_costly_column(lines, "document", parse_as(F.col("doc"), _OBJECT))
     histories = [_read_history(document[name], name).alias(name) for name in _HISTORIES]
-    plain = _read_object(document, _PLAIN_FIELDS, ("_id", "product_id", *_HISTORIES), "", F.lit(None))
+    plain = _read_object(document, _PLAIN_FIELDS, "", F.lit(None), also_known=("_id", "product_id", *_HISTORIES))
     read = with_costly_column(parsed, "read", F.struct(plain.alias("plain"), *histories))
 
     borrows_id = is_empty(document["id"]) & ~is_empty(document["product_id"])
@@ -111,7 +111,7 @@ def _read_history(held: Column, name: str) -> Column:
     """The typed ``value`` of a history that is a list or the JSON text of one, and its ``losses``."""
 
     def read_entry(element: Column, place: Column) -> Column:
-        entry = bind(element.try_cast(_OBJECT), lambda keys: _read_object(keys, _HISTORIES[name], (), f"{name}.", place))
+        entry = bind(element.try_cast(_OBJECT), lambda keys: _read_object(keys, _HISTORIES[name], f"{name}.", place))
         return bind(entry, lambda read: _or_lost(read, element, name, place, "not_object"))
 
     def gather(entries: Column) -> Column:
@@ -129,20 +129,25 @@ def _or_lost(read: Column, source: Column, field: str, place: Column, reason: st
     return read.withField("losses", F.when(read["value"].isNull(), lost).otherwise(read["losses"]))
 
 
-def _read_object(keys: Column, fields: Sequence[StructField], also_known: Sequence[str], path: str, place: Column) -> Column:
+def _read_object(
+    keys: Column, fields: Sequence[StructField], path: str, place: Column, also_known: Sequence[str] = ()
+) -> Column:
     """The typed ``value`` of a JSON object, and its ``losses``."""
     short = {field.name: _SHORT_KEYS[field.name] for field in fields if field.name in _SHORT_KEYS}
     written = {field.name: F.coalesce(keys[field.name], keys[short.get(field.name, field.name)]) for field in fields}
     value = F.struct(*(_reader(field)(written[field.name]).alias(field.name) for field in fields))
     strangers = F.map_entries(F.map_filter(keys, lambda key, _: ~key.isin(*written, *short.values(), *also_known)))
-    homeless = F.transform(strangers, lambda item: _loss(F.concat(F.lit(path), item["key"]), place, "no_column", item["value"]))
+
+    def without_column(item: Column) -> Column:
+        return _loss(F.concat(F.lit(path), item["key"]), place, "no_column", item["value"])
 
     def with_losses(typed: Column) -> Column:
         unread = [
             F.when(typed[name].isNull() & ~is_missing(source), _loss(F.lit(path + name), place, "unreadable", source))
             for name, source in written.items()
         ]
-        return F.struct(typed.alias("value"), F.concat(F.filter(F.array(*unread), F.isnotnull), homeless).alias("losses"))
+        losses = F.concat(F.filter(F.array(*unread), F.isnotnull), F.transform(strangers, without_column))
+        return F.struct(typed.alias("value"), losses.alias("losses"))
 
     return bind(F.when(keys.isNotNull(), value), with_losses)
 

@@ -91,7 +91,9 @@ def upsert_products(
     return upsert(products, incoming, ["product_id"], ["updated_at", *order[1:]], kept)
 
 
-def with_audit_times(rows: DataFrame, stored: DataFrame, key: str, values: Sequence[str], run_time: Column) -> DataFrame:
+def with_audit_times(
+    rows: DataFrame, stored: DataFrame, key: str, values: Sequence[str], run_time: Column
+) -> DataFrame:
     """Reloaded rows with ``created_at`` and, if the stored table has it, ``updated_at``.
 
     A row keeps the times of the stored row with its key, except that the last of them is the run's time if any of

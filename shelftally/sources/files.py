@@ -53,13 +53,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
     draft = f"{path}.{uuid4().hex}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)

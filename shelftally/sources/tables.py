@@ -167,7 +167,8 @@ class TableFolder:
         """Write any last changes, then make everything written, and ``progress``, current in one step."""
         self.write(changes or {})
         state = {"tables": {name: asdict(table) for name, table in self._tables.items()}, "progress": self.progress}
-        files.create_text(self.spark, f"{self.path}/_published/{self._version + 1:010d}.json", json.dumps(state))
+        name = f"{self._version + 1:010d}.json"
+        files.create_file(self.spark, f"{self.path}/_published/{name}", json.dumps(state).encode())
         self._version += 1
 
     def copy_to(self, path: str, names: Collection[str]) -> "TableFolder":
@@ -236,12 +237,14 @@ class TableFolder:
             return self._find(name)
         if isinstance(change, DataFrame):
             return self._changed(name, _Table(change.schema.jsonValue()), Append(change))
-        return self._changed(name, self._find(name) if self.has(name) else _Table(change.rows.schema.jsonValue()), change)
+        table = self._find(name) if self.has(name) else _Table(change.rows.schema.jsonValue())
+        return self._changed(name, table, change)
 
     def _changed(self, name: str, table: _Table, change: Append | ReplaceDays | Amend) -> _Table:
         folder = f"{name}/{uuid4().hex}"
         if isinstance(change, ReplaceDays):
-            return replace(table, days=table.days | self._write_days(folder, table, change), file_format=change.file_format)
+            days = table.days | self._write_days(folder, table, change)
+            return replace(table, days=days, file_format=change.file_format)
         change.rows.write.parquet(self._resolve(folder))
         if isinstance(change, Append):
             return replace(table, folders=[*table.folders, folder])

@@ -36,7 +36,8 @@ def stream_daily_history(spark: SparkSession, feed: str, output: str, pace: Pace
                 polls = daily.after(polls, applied)
             with staged(daily.daily_history(polls, resume_from=state)) as changed:
                 rows = Amend(changed.select(*DAILY_COLUMNS), PRODUCT_DAY, by_day=True)
-                folder.write({"daily_history": rows, "latest_days": Amend(latest(changed, _PRODUCT, FEED_ORDER), _PRODUCT)})
+                last_days = Amend(latest(changed, _PRODUCT, FEED_ORDER), _PRODUCT)
+                folder.write({"daily_history": rows, "latest_days": last_days})
 
     stream = daily.usable(read_feed_stream(spark, feed, "observations", pace.max_files))
     stream = stream.select("product_id", *FEED_ORDER, *READINGS, "price", "original_price")
@@ -53,7 +54,10 @@ def stream_inventory(spark: SparkSession, feed: str, output: str, pace: Pace = C
     def write(batch: DataFrame, folder: TableFolder) -> None:
         folder.ensure("latest_stock", batch.schema)
         folder.ensure("inventory_counts", record(category=TEXT, status=TEXT, products=LONG, total_stock=LONG))
-        with _state_of(batch, folder, "latest_stock") as old, staged(latest(stack(old, batch), _PRODUCT, FEED_ORDER)) as new:
+        with (
+            _state_of(batch, folder, "latest_stock") as old,
+            staged(latest(stack(old, batch), _PRODUCT, FEED_ORDER)) as new,
+        ):
             moves = stack(folder.read("inventory_counts"), _as_counts(old, -1), _as_counts(new, 1))
             sums = [F.sum(column).cast("bigint").alias(column) for column in ("products", "total_stock")]
             counts = moves.groupBy("category", "status").agg(*sums).filter(F.col("products") > 0)

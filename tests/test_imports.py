@@ -149,7 +149,7 @@ def test_json_lines_are_streamed_on_from_a_full_migration(spark, tmp_path):
 
 def three_nights(folder) -> str:
     polls = [("2026-01-15", "a", 1), ("2026-01-16", "a", 2), ("2026-01-16", "old", 3), ("2026-01-17", "b", 4)]
-    pages = [response(key, variant(product, price), moment=day, run_id=key) for key, (day, product, price) in enumerate(polls)]
+    pages = [response(key, variant(*priced), moment=day, run_id=key) for key, (day, *priced) in enumerate(polls)]
     newer = [{"product_id": "old", "price": 9, "updated_at": at("2026-02-01")}]
     snapshots = {"price_snapshots": [], "stock_snapshots": []}
     return write_tables(folder, category_urls=TEA_IS_LISTED, listing_pages=pages, products=newer, **snapshots)

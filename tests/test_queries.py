@@ -59,7 +59,8 @@ def test_query_matches_its_sql(running, folders, name, kind):
 
 
 @pytest.mark.parametrize(
-    "query, reasons", [("variant_rejects", "variant_reject_reasons"), ("strict_variant_rejects", "strict_reject_reasons")]
+    "query, reasons",
+    [("variant_rejects", "variant_reject_reasons"), ("strict_variant_rejects", "strict_reject_reasons")],
 )
 def test_variant_rejects_have_their_reason_and_json(spark, shop, query, reasons):
     rejects = QUERIES[query](spark, shop)

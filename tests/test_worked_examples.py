@@ -199,7 +199,10 @@ def test_warehouse_drift(report):
 
 
 def test_snapshots_to_revenue(report):
-    assert everything(report("snapshots_to_revenue")) == [("2025-W52", "tea", 0, 3, 94_497), ("2026-W00", "tea", 2, 4, 0)]
+    assert everything(report("snapshots_to_revenue")) == [
+        ("2025-W52", "tea", 0, 3, 94_497),
+        ("2026-W00", "tea", 2, 4, 0),
+    ]
 
 
 def test_price_band_limits(report):
