@@ -58,9 +58,11 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     """
     rules = standard_rules() if rules is None else rules
     words = F.regexp_extract_all(F.translate(whole_text(), _UPPER, _UPPER.lower()), F.lit(_WORD), 0)
-    found = let(words, lambda all_words: F.struct(F.size(all_words).alias("n"), _matches(all_words, rules).alias("all")))
-    matched = with_costly_column(docs.select("doc_id", "text"), "found", found)
-    matched = matched.select("doc_id", F.col("found.n").cast("long").alias("n_words"), F.col("found.all").alias("matches"))
+
+    def scan(bound: Column) -> Column:
+        return F.struct(F.size(bound).cast("long").alias("n_words"), _matches(bound, rules).alias("matches"))
+
+    matched = with_costly_column(docs.select("doc_id", "text"), "found", let(words, scan)).select("doc_id", "found.*")
     standing = F.filter(let(_outermost(F.col("matches")), _not_outranked), lambda match: match["label"].isNotNull())
     return with_costly_column(matched, "detections", standing).select(
         "*",
@@ -72,7 +74,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
 def _matches(words: Column, rules: Sequence[Rule]) -> Column:
     """The matches of all rules, by start, the longer first, and then by rule."""
     whole_words = [rule._replace(pattern=f" (?:{rule.pattern})(?= )") for rule in rules]
-    table = constant([rule._asdict() | {"rule": place} for place, rule in enumerate(whole_words)], f"array<{_RULE_TYPE}>")
+    numbered = [rule._asdict() | {"rule": place} for place, rule in enumerate(whole_words)]
+    table = constant(numbered, f"array<{_RULE_TYPE}>")
     keywords = sorted({rule.keyword for rule in rules})
 
     def of_keywords(present: Column) -> Column:

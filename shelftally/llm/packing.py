@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftally.llm.columns import place_among, whole_text
-from shelftally.llm.joins import attach, scratch_tables
 from shelftally.llm.round_robin import RoundRobin
 from shelftally.llm.tasks import blocks, bounds_of, map_batches, strings
 from shelftally.llm.tokens import encoder
-from shelftally.sources.files import saved
+from shelftally.sources.files import saved, staged
+
+# Up to this many partitions times queues, 256 MiB, their starts are broadcast and no token is shuffled.
+MOST_BROADCAST_STARTS = 1 << 25
 
 _ID = np.dtype("<u4")
 _BLOCK_BYTES = 3 << 20
@@ -43,21 +45,25 @@ def pack_documents(
     ``offset`` in the sequence, and ``ids`` as little-endian 32-bit integers.
 
     ``weights`` are the target proportions. When a source runs out, the others share its room, and sources without
-    a weight come last. By default each source's target is its share of all tokens; then the largest sources have
-    queues of their own, and the rest share the last of ``most_queues``.
+    a weight come last. By default each source's target is its share of all tokens; then the sources with the most
+    documents have queues of their own, and the rest share the last of ``most_queues``.
     """
     if weights is not None and (len(weights) > window or any(not weight >= 0 for weight in weights.values())):
         raise ValueError("weights must not be negative, and a window needs a token for each of them")
-    tokenized = saved(_tokenized(docs, tokenizer, end_id))
-    with scratch_tables() as store:
-        lots = store(tokenized.groupBy("lot", "source").agg(F.sum("doc_tokens").alias("tokens")))
-        named = list(weights) if weights is not None else _largest_sources(lots, min(most_queues, window) - 1)
-        lots = lots.withColumn("queue", place_among(F.col("source"), named))
+    texts = docs.select("doc_id", F.col("source").cast("string"), whole_text().alias("text"))
+    named = _largest_sources(texts, min(most_queues, window) - 1) if weights is None else list(weights)
+    queues = range(len(named) + 1)
+    tokenized = saved(_tokenized(texts.withColumn("queue", place_among(F.col("source"), named)), tokenizer, end_id))
+    with staged(tokenized.groupBy("part", "queue").agg(F.sum("doc_tokens").alias("tokens"))) as lots:
         totals = dict(lots.groupBy("queue").agg(F.sum("tokens")).collect())
-        places = saved(_places_in_queues(lots))
-    tokens = [totals.get(queue, 0) for queue in range(len(named) + 1)]
+        starts = saved(_partition_starts(lots, len(queues)))
+    if starts.count() * len(queues) <= MOST_BROADCAST_STARTS:
+        starts = F.broadcast(starts)
+
+    tokens = [totals.get(queue, 0) for queue in queues]
     turns = RoundRobin.plan(tokens, tokens if weights is None else [*weights.values(), 0], window)
-    return _pieces(attach(tokenized, places, "lot"), turns)
+    position = F.col("starts")[F.col("queue")] + F.col("before")
+    return _pieces(tokenized.join(starts, "part").withColumn("position", position), turns)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -69,38 +75,35 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     return sequences.select("sequence_id", "length", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
-def _tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Each text's ids, and the tokens ``before`` it in its ``lot``: the documents of one source in one partition."""
+def _tokenized(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """Each text's ids, its partition as ``part``, and the tokens of its queue ``before`` it in that partition."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         coder, totals = encoder(tokenizer), Counter()
         for block in blocks(batches, "text", _BLOCK_BYTES):
             ids = coder.encode(strings(block["text"]), end_id)
             counts, before = pc.binary_length(ids).to_numpy() // coder.id_type.itemsize, []
-            for source, count in zip(block["source"].cast(pa.large_binary()).to_pylist(), counts.tolist()):
-                before.append(totals[source])
-                totals[source] += count
-            yield [block["doc_id"], block["source"], counts, before, ids]
+            for queue, count in zip(block["queue"].to_pylist(), counts.tolist()):
+                before.append(totals[queue])
+                totals[queue] += count
+            yield [*block.drop_columns("text").columns, counts, before, ids]
 
-    texts = docs.select("doc_id", F.col("source").cast("string"), whole_text().alias("text"))
-    schema = StructType([*texts.schema[:2], *StructType.fromDDL("doc_tokens long, before long, ids binary")])
-    lot = F.struct(F.spark_partition_id().alias("part"), F.unhex(F.md5("source")).alias("source_hash"))
-    return map_batches(texts, work, schema).withColumn("lot", lot)
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL("doc_tokens long, before long, ids binary")])
+    return map_batches(texts, work, schema).withColumn("part", F.spark_partition_id())
 
 
-def _largest_sources(lots: DataFrame, count: int) -> list[str | None]:
-    sizes = lots.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").limit(count).collect()]
+def _largest_sources(texts: DataFrame, count: int) -> list[str | None]:
+    largest = texts.groupBy("source").count().orderBy(F.desc("count"), "source").limit(count)
+    return [row.source for row in largest.collect()]
 
 
-def _places_in_queues(lots: DataFrame) -> DataFrame:
-    """The tokens ``ahead`` of each lot in its queue, summed first within partitions and then across them."""
-    parts = lots.groupBy("queue", "lot.part").agg(F.sum("tokens").alias("tokens"))
-    across = F.sum("tokens").over(Window.partitionBy("queue").orderBy("part")) - F.col("tokens")
-    within = F.sum("tokens").over(Window.partitionBy("queue", "part").orderBy("source")) - F.col("tokens")
-    starts = parts.select("queue", "part", across.alias("across"))
-    placed = lots.withColumn("part", F.col("lot.part")).join(starts, ["queue", "part"])
-    return placed.select("lot", "queue", (F.col("across") + within).alias("ahead"))
+def _partition_starts(lots: DataFrame, queues: int) -> DataFrame:
+    """For each partition, an array of the tokens that each queue has in earlier partitions."""
+    earlier = F.sum("tokens").over(Window.partitionBy("queue").orderBy("part")) - F.col("tokens")
+    entries = lots.select("part", F.struct("queue", earlier).alias("entry"))
+    known = entries.groupBy("part").agg(F.map_from_entries(F.collect_list("entry")).alias("known"))
+    starts = F.transform(F.sequence(F.lit(0), F.lit(queues - 1)), lambda queue: F.col("known")[queue])
+    return known.select("part", starts.alias("starts"))
 
 
 def _pieces(placed: DataFrame, turns: RoundRobin) -> DataFrame:
@@ -116,7 +119,6 @@ def _pieces(placed: DataFrame, turns: RoundRobin) -> DataFrame:
             owners = block.select(["doc_id", "source"]).take(pieces.span).columns
             yield [*owners, pieces.start, pieces.length, counts[pieces.span], pieces.window, pieces.offset, slices]
 
-    position = (F.col("ahead") + F.col("before")).alias("position")
-    rows = placed.select("doc_id", "source", "queue", position, "doc_tokens", "ids")
+    rows = placed.select("doc_id", "source", "queue", "position", "doc_tokens", "ids")
     columns = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     return map_batches(rows, work, StructType([*rows.schema[:2], *StructType.fromDDL(columns)]))

@@ -29,8 +29,8 @@ def log_likelihood_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = 1 <
     """
     in_trusted, in_raw = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
     trusted_total, raw_total = sum(in_trusted) + buckets, sum(in_raw) + buckets
-    raw_shares = [(count + 1) / raw_total for count in in_raw]
-    return [round(math.log((count / share + buckets) / trusted_total), 6) for count, share in zip(in_trusted, raw_shares)]
+    scaled = (count * raw_total / (raw_count + 1) for count, raw_count in zip(in_trusted, in_raw))
+    return [round(math.log((count + buckets) / trusted_total), 6) for count in scaled]
 
 
 def apply_quality_rules(
@@ -60,7 +60,8 @@ def apply_quality_rules(
     )
     worded = texts.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
     measured = with_costly_column(worded, "measures", measures).select("doc_id", "measures.*")
-    failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
+    length, repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (length < least_words) | (100 * repeated > most_repeated_percent * length)
     kept = ~failed & (F.col("log_ratio") >= threshold)
     return measured.select(*measured.columns[:-1], failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 

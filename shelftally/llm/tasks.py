@@ -1,6 +1,7 @@
 """Running NumPy code on the executors, a bounded block of rows at a time."""
 
-import tempfile
+import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -14,21 +15,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from shelftally.sources import files
+
 BLOCK_BYTES = 1 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Have Spark send the library's code to the executors, unless it runs from an archive that was sent already."""
-    context = spark.sparkContext
-    if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        path = Path(tempfile.mkdtemp(prefix=f"{_PACKAGE.name}-")) / _ARCHIVE
-        with zipfile.ZipFile(path, "w") as archive:
-            for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        context.addPyFile(str(path))
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            path = f"{files.scratch_folder(spark, 'code')}/{_ARCHIVE}"
+            files.create_file(spark, path, _zipped_code())
+            spark.sparkContext.addPyFile(files.absolute(spark, path))
+
+
+def _zipped_code() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema) -> DataFrame:

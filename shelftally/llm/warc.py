@@ -10,7 +10,7 @@ row gives a repeated record. The folder must be on a store that both Spark and `
 
 import hashlib
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -91,13 +91,13 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterable]:
         system, path = _open_store(folder)
-        for name in (name for batch in batches for name in batch["file"].to_pylist()):
-            with system.open_input_stream(f"{path}/{name['file']}", compression=None, buffer_size=BLOCK_BYTES) as stream:
-                rows = ((name["file"], offset, *record) for offset, record in read_records(stream, name["sha256"]))
+        for name, sha256 in (row.values() for batch in batches for row in batch.to_pylist()):
+            with system.open_input_stream(f"{path}/{name}", compression=None, buffer_size=BLOCK_BYTES) as stream:
+                rows = ((name, offset, *record) for offset, record in read_records(stream, sha256))
                 for _, run in _runs(rows, lambda row: len(row[-1] or b"") + _HEADER_BYTES, BLOCK_BYTES):
                     yield map(list, zip(*run))
 
-    names = read_manifest(spark, folder).select(F.struct("file", "sha256").alias("file"))
+    names = read_manifest(spark, folder).select("file", "sha256")
     return map_batches(names.repartitionByRange(max(names.count(), 1), "file"), work, _RECORD_COLUMNS)
 
 
@@ -141,7 +141,8 @@ def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, layout: Layout
         members = (member.as_py() for _, member in records)
         for number, run in _runs(members, len, layout.file_bytes - _HEADER_BYTES):
             name = f"pages-{shard:05d}-{number:05d}.warc.gz"
-            yield [[value] for value in (name, *_write_file(system, f"{path}/{name}", info_member(name, layout.date), run))]
+            written = _write_file(system, f"{path}/{name}", info_member(name, layout.date), run)
+            yield [[value] for value in (name, *written)]
 
 
 def _write_file(system: FileSystem, path: str, opening: bytes, members: Iterable[bytes]) -> tuple[int, int, str]:
@@ -156,7 +157,7 @@ def _write_file(system: FileSystem, path: str, opening: bytes, members: Iterable
     return count, size, digest.hexdigest()
 
 
-def _runs(items: Iterable, size, limit: int) -> Iterator[tuple[int, Iterator]]:
+def _runs(items: Iterable, size: Callable, limit: int) -> Iterator[tuple[int, Iterator]]:
     """Numbered runs of consecutive items whose sizes add up to at most the limit, or that are one larger item."""
     number = filled = 0
 

@@ -44,7 +44,7 @@ class Record(NamedTuple):
 
 
 def page_member(page: Page, payload: bytes, original: Page | None, date: str) -> bytes:
-    """A page as a response, or as a revisit of the ``original`` with the same payload. Equal input gives equal bytes."""
+    """A page as a response, or as a revisit of the ``original`` of its payload. Equal input gives equal bytes."""
     digest = _digest(payload)
     headers = {
         "WARC-Type": REVISIT if original else RESPONSE,

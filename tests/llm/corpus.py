@@ -82,7 +82,7 @@ def write_odd_corpus(folder: Path) -> str:
     labels = [(key, 1, key % 2) for key in range(100, 120)] + [(100, 1, 1), (1, None, None), (None, 1, 1), (999, 0, 1)]
     long_page = f"<p>{prose('page', 300)}</p>"
     pages = [
-        *((key, f"https://site.example/{key % 2}", long_page) for key in (1, 2, 3, 3, None)),
+        *((key, f"https://site.example/{key}", long_page) for key in (1, 2, 3, 3, None)),
         *((key, None, "é" * 499 + "x") for key in (4, 5)),
         *((key, "", "é" * 500) for key in (6, 7)),
         (8, "https://site.example/a b\r\nWARC-Type: revisit", None),

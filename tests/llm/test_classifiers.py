@@ -95,7 +95,8 @@ def test_without_labels_nothing_is_toxic(spark):
 
 def test_the_likelihood_ratio_is_that_of_the_counts_and_needs_no_python(spark, capsys):
     buckets = 1 << 12
-    ratios = log_likelihood_ratios(numbered(spark, ["a b"] * 900), numbered(spark, ["a b"] * 900 + ["c"] * 300), buckets)
+    good = ["a b"] * 900
+    ratios = log_likelihood_ratios(numbered(spark, good), numbered(spark, good + ["c"] * 300), buckets)
     # The trusted texts have 900 each of a, b and "a b", and the raw ones 300 of c besides.
     trusted, untrusted = np.log(np.array([900 / 901 * (3000 + buckets) + buckets, buckets]) / (2700 + buckets))
     verdicts = apply_quality_rules(numbered(spark, ["a b", "a", "c", "a " * 9]), ratios, least_words=1)

@@ -9,7 +9,7 @@ from shelftally.llm.joins import attach_to_few
 from tests.llm.corpus import frame
 from tests.support import assert_same_rows, values
 
-ROWS = [(1, "a b"), (2, "a\t b"), (3, "ab\r\n"), (4, "a\xa0b"), (5, "A b"), (5, "A b"), (None, "A b"), (6, None), (7, "")]
+ROWS = [(1, "a b"), (2, "a\t b"), (3, "ab\r\n"), (4, "a\xa0b"), *[(5, "A b")] * 2, (None, "A b"), (6, None), (7, "")]
 
 
 def test_the_longest_text_stays_and_then_the_smallest_id(spark):
@@ -28,7 +28,7 @@ def test_the_longest_text_stays_and_then_the_smallest_id(spark):
 
 
 def test_the_filter_holds_all_repeated_keys_and_few_others(spark):
-    keys = spark.range(60_000).select(F.expr("CASE WHEN id < 20000 THEN 0 WHEN id < 22000 THEN id div 2 ELSE id END AS key"))
+    keys = spark.range(60_000).selectExpr("if(id < 20000, 0, if(id < 22000, id div 2, id)) AS key")
     suspects, singles = BloomFilter.of_repeated_keys(keys, "key").split(keys, "key")
     assert singles.filter("key < 22000").isEmpty()
     assert 22_000 <= suspects.count() == 60_000 - singles.count() < 22_100
@@ -42,7 +42,8 @@ def test_an_overfull_filter_changes_no_result(spark, monkeypatch):
 
 def test_a_huge_group_is_spread_and_single_rows_are_not_shuffled(spark, settings, capsys):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    groups = exact_duplicate_groups(spark.range(9000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text"))
+    docs = spark.range(9000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
+    groups = exact_duplicate_groups(docs)
     copies = groups.withColumn("task", F.spark_partition_id()).filter("group_size = 3000")
     assert max(values(copies.groupBy("task").count(), "count")) < 2000
     groups.explain()

@@ -37,17 +37,16 @@ def brute_force(text: str, rules: tuple[Rule, ...]) -> list[tuple]:
         for place, rule in enumerate(rules)
         for match in re.finditer(f" (?:{rule.pattern})(?= )", line)
     ]
-    outermost = [
-        (start, end, place)
-        for start, end, place in matches
-        if not any(low <= start and end <= high and (low, -high, other) < (start, -end, place) for low, high, other in matches)
-    ]
-    return sorted(
-        (start, end, place)
-        for start, end, place in outermost
-        if rules[place].label
-        and not any(low < end and start < high and rules[other].priority > rules[place].priority for low, high, other in outermost)
-    )
+
+    def is_within(start: int, end: int, place: int) -> bool:
+        return any(end <= high and (low, -high, other) < (start, -end, place) for low, high, other in matches)
+
+    def is_outranked(start: int, end: int, place: int) -> bool:
+        rivals = (rules[other] for low, high, other in outermost if low < end and start < high)
+        return any(rival.priority > rules[place].priority for rival in rivals)
+
+    outermost = [match for match in matches if not is_within(*match)]
+    return sorted(match for match in outermost if rules[match[2]].label and not is_outranked(*match))
 
 
 def test_every_match_of_a_rule_holds_its_keyword():
@@ -62,7 +61,8 @@ def test_every_match_of_a_rule_holds_its_keyword():
 def test_detections_equal_brute_force(spark):
     draw, rules = random.Random(1), standard_rules()
     examples = [example(_parser.parse(rule.pattern), draw) for rule in rules]
-    texts = [" ".join([text, *draw.choice(examples).split()[draw.randint(0, 1) :], draw.choice(examples)]) for text in examples]
+    overlapping = (draw.choice(examples).split()[draw.randint(0, 1) :] for _ in examples)
+    texts = [" ".join([text, *middle, draw.choice(examples)]) for text, middle in zip(examples, overlapping)]
     found = values(scan_licenses(numbered(spark, texts)), "doc_id", "detections")
     assert [[match[:3] for match in matches] for _, matches in found] == [brute_force(text, rules) for text in texts]
 
@@ -76,7 +76,7 @@ def test_longer_and_weightier_matches_suppress_others(spark):
         "© Someone. All Rights Reserved. Parts: Apache License, Version 2.0": ["apache-2", "proprietary"],
         "Submit licenses to the summit": [],
     }
-    assert [labels for _, labels in values(scan_licenses(numbered(spark, cases)), "doc_id", "labels")] == [*cases.values()]
+    assert values(scan_licenses(numbered(spark, cases)), "doc_id", "labels") == list(enumerate(cases.values()))
 
 
 def test_base_phrases_are_counted_even_where_they_are_suppressed(spark, tmp_path):
@@ -89,4 +89,5 @@ def test_base_phrases_are_counted_even_where_they_are_suppressed(spark, tmp_path
     report = license_report(spark, folder).collect()
     expected = stated_rows(folder, "base_license_phrases")
     assert_same_rows([{column: row[column] for column in expected[0]} for row in report], expected)
-    assert [(row.n_base, row.labels) for row in sorted(report)] == [(3, "cc-by-nc,cc-by-nc-sa,mit"), (0, "apache"), (20_000, "apache-2")]
+    found = [(row.n_base, row.labels) for row in sorted(report)]
+    assert found == [(3, "cc-by-nc,cc-by-nc-sa,mit"), (0, "apache"), (20_000, "apache-2")]

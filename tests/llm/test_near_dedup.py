@@ -109,4 +109,5 @@ def test_a_chain_that_no_task_sees_whole_becomes_one_component(spark, monkeypatc
     monkeypatch.setattr("shelftally.llm.components.LINKS_PER_TASK", 10)
     nodes = random.Random(1).sample(range(300), 300)
     links = spark.createDataFrame([*zip(nodes, nodes[1:]), (500, 501), (502, 502)], "a long, b long").repartition(8)
-    assert values(connected_components(links, saved), "node", "root") == [(key, 0) for key in range(1, 300)] + [(501, 500)]
+    components = values(connected_components(links, saved), "node", "root")
+    assert components == [(key, 0) for key in range(1, 300)] + [(501, 500)]

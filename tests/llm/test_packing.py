@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shelftally.llm import recipe, tokens
+from shelftally.llm import packing, recipe, tokens
 from shelftally.llm.packing import assemble_sequences, pack_documents
 from shelftally.llm.round_robin import RoundRobin
 from shelftally.llm.tokens import Encoder, tokenizer_file
@@ -78,7 +78,8 @@ def test_a_plan_for_trillions_of_tokens_can_be_entered_anywhere():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_the_tokenizer(name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
-    draw, alphabet = random.Random(2), [*"abΣς'sİ1.é\u0301 \t\n\v\f\r\x1c\x85\xa0\u2028\0🔥", "<|endoftext|>"]
+    draw = random.Random(2)
+    alphabet = [*"abABÉßµΣς'sİ1..,!$é\u0301 \t\n\v\f\r\x1c\x85\xa0\u2028\0🔥", "<|endoftext|>", "<|ENDOFTEXT|>"]
     encoder, tokenizer = Encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
     for _ in range(5):
         texts = ["".join(draw.choices(alphabet, k=draw.randint(0, 60))) for _ in range(100)]
@@ -86,8 +87,10 @@ def test_ids_equal_those_of_the_tokenizer(name, monkeypatch):
         assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
-def test_every_window_has_the_target_mixture_across_partitions(spark, as_if_huge):
-    rows = [(key, prose(key, 10 + key % 50), None, ("web", "web", "books", None, "rest")[key % 5]) for key in range(200)]
+def test_every_window_has_the_target_mixture_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MOST_BROADCAST_STARTS", 0)
+    sources = ("web", "web", "books", None, "rest")
+    rows = [(key, prose(key, 10 + key % 50), None, sources[key % 5]) for key in range(200)]
     weights = {"web": 0.2, "books": 0.5, None: 0.3, "absent": 1}
     pieces = pack_documents(frame(spark, rows).repartition(5), tokenizer_file(recipe.TOKENIZER), 1, 64, weights)
     found = recipe.with_checksums(pieces).collect()

@@ -35,9 +35,12 @@ def result(spark, corpora):
     """The rows of a query. A small one mostly waits for Spark, so it runs on all corpora at once."""
     started = {}
 
+    def run(name: str, kind: str) -> list:
+        return getattr(queries, name)(spark, corpora[kind]).collect()
+
     def rows(name: str, kind: str) -> list:
-        for other in KINDS if (name, kind) not in started else ():
-            started[name, other] = pool.submit(lambda folder: getattr(queries, name)(spark, folder).collect(), corpora[other])
+        if (name, kind) not in started:
+            started.update({(name, other): pool.submit(run, name, other) for other in KINDS})
         return started[name, kind].result()
 
     with ThreadPoolExecutor(len(KINDS)) as pool:
@@ -51,8 +54,8 @@ def by_id(rows: list) -> dict:
 @pytest.mark.parametrize("kind", KINDS)
 @pytest.mark.parametrize("name", PER_DOCUMENT)
 def test_every_row_gets_one_result(result, corpora, name, kind):
-    rows = result(name, kind)
-    assert Counter(row.doc_id for row in rows) == Counter(row["doc_id"] for row in stored_rows(corpora[kind], "documents"))
+    rows, docs = result(name, kind), stored_rows(corpora[kind], "documents")
+    assert Counter(row.doc_id for row in rows) == Counter(doc["doc_id"] for doc in docs)
     assert all(0 <= row.asDict().get("score", 0) <= 1 and row.asDict().get("kept", True) is not None for row in rows)
 
 

@@ -30,11 +30,11 @@ def archive(spark, tmp_path_factory) -> Path:
 
 def test_pages_survive_the_round_trip(spark, archive):
     records = {row.record_id: row for row in read_archive(spark, str(archive)).collect()}
-    found = [(row.page_id, row.url, records[row.refers_to_record or key].payload.decode()) for key, row in records.items()]
-    assert sorted(found) == PAGES
+    payloads = {key: records[row.refers_to_record or key].payload.decode() for key, row in records.items()}
+    assert sorted((row.page_id, row.url, payloads[key]) for key, row in records.items()) == PAGES
     assert 50 < sum(row.record_type == "revisit" for row in records.values()) <= 100
     stored = contents(archive)
-    assert all(row.record_id.encode() in gzip.decompress(stored[row.file][row.offset :])[:200] for row in records.values())
+    assert all(key.encode() in gzip.decompress(stored[row.file][row.offset :])[:200] for key, row in records.items())
 
 
 def test_files_are_sorted_bounded_and_valid_for_any_reader(archive):
@@ -52,7 +52,7 @@ def test_files_are_sorted_bounded_and_valid_for_any_reader(archive):
     assert urls == sorted(url.encode() for _, url, _ in PAGES)
 
 
-def test_a_run_after_a_stop_writes_the_same_bytes_from_any_partitioning(spark, archive, tmp_path, monkeypatch, as_if_huge):
+def test_a_rerun_writes_the_same_bytes_from_any_partitioning(spark, archive, tmp_path, monkeypatch, as_if_huge):
     pages = frame(spark, reversed(PAGES), "pages").repartition(7)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(files, "rename", lambda *_: 1 / 0)
