@@ -12,6 +12,10 @@ def has_sql(name: str) -> bool:
 
 
 def load_sql(name: str) -> str:
-    """The text of ``<name>.sql``, with each ``{{other}}`` replaced by that file as a subquery."""
-    text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{load_sql(match[1])})", text)
+    """The text of ``<name>.sql`` with its subqueries."""
+    return with_subqueries(_FILES[name].read_text(encoding="utf-8"))
+
+
+def with_subqueries(sql: str) -> str:
+    """A statement with each ``{{other}}`` replaced by that file as a subquery."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{load_sql(match[1])})", sql)
