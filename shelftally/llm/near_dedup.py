@@ -88,7 +88,7 @@ def _classes(docs: DataFrame, texts: DataFrame, method: OrderMinHash, store: Sto
     wanted = store(texts.join(candidates, "node").select("claim.doc", "node"))
     words = store(_words(attach_to_few(docs, wanted, "doc").select("node", "text")).dropDuplicates(["node"]))
 
-    sizes_fit = method.is_enough(F.least("size", "centre.size"), F.greatest("size", "centre.size"))
+    sizes_fit = method.is_enough(F.least("size", "centre.size"), F.col("size"), F.col("centre.size"))
     pairs = spokes.filter(sizes_fit).select("node", F.col("centre.node").alias("other"))
     classes = connected_components(_verified(store(pairs.distinct()), words, method), store)
 
@@ -128,7 +128,7 @@ def _rare_shingle_holders(words: DataFrame, method: OrderMinHash, store: Store)
     contested = attach(shingles, store(counts.filter("is_mixed").select("shingle", "texts")), "shingle")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
     ranked = contested.withColumn("at_most", F.row_number().over(commonest_first))
-    holders = store(ranked.filter(method.is_enough(F.col("at_most"), F.col("size"))))
+    holders = store(ranked.filter(method.is_enough(F.col("at_most"), F.col("size"), F.col("at_most"))))
 
     anchor = F.max(F.struct("count", "class"))["class"].alias("anchor")
     parts = F.ceil(F.sum("count") / HOLDERS_PER_PART).alias("parts")
@@ -149,7 +149,7 @@ def _meetings(visitors: DataFrame, hosts: DataFrame, met: int, reach: int, metho
     steps = F.sequence(F.lit(met).cast("long"), F.least(F.lit(reach), F.col("parts")) - 1)
     visits = visitors.withColumn("step", F.explode(steps)).withColumn("part", (home + F.col("step")) % F.col("parts"))
     hosts = hosts.select("shingle", home.alias("part"), F.struct("node", "class", "size", "at_most").alias("host"))
-    could_match = method.is_enough(F.least("at_most", "host.at_most"), F.greatest("size", "host.size"))
+    could_match = method.is_enough(F.least("at_most", "host.at_most"), F.col("size"), F.col("host.size"))
     pairs = visits.join(hosts, ["shingle", "part"]).filter((F.col("class") != F.col("host.class")) & could_match)
     ends = F.least("node", "host.node").alias("node"), F.greatest("node", "host.node").alias("other")
     return pairs.select(*ends).distinct()

@@ -8,23 +8,22 @@ import numpy as np
 from pyspark.sql import Column
 
 from shelftally.llm.alignment import aligns
-from shelftally.llm.words import Words, ngram_hashes, scramble
+from shelftally.llm.words import DIGIT, LETTER, Words, ngram_hashes, scramble
 
 _RANKS_AT_ONCE = 1 << 20
-_ROUNDING = 1e-9
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
     """What makes two texts similar, and how likely pairs are sampled.
 
-    A text is the sequence of its shingles of ``shingle_words`` lower-cased, space-separated words; a shorter text
-    is one shingle. Two are similar if an alignment matches ``threshold`` of the longer one's shingles, in order.
-    That holds for all edited copies whose shingles have this Jaccard similarity, but not for shuffled ones.
+    A text is the sequence of its shingles of ``shingle_words`` words; a shorter text is one shingle. Two texts are
+    similar if their best alignment matches at least ``threshold`` of its columns. That is the Jaccard similarity of
+    their shingles as long as edits keep the order, and less if passages were moved.
 
     A sketch has ``samples`` keys. Each is made of the ``picks`` shingles that one hash function ranks lowest, in
-    the order of the text. With the defaults, texts at Jaccard similarity 0.8 share no key once in a billion
-    times, and the least alike of similar texts about once in 7,000.
+    the order of the text. With the defaults, texts right at the threshold share no key once in a billion times.
     """
 
     shingle_words: int = 5
@@ -67,11 +66,12 @@ class OrderMinHash:
     def are_similar(self, words: np.ndarray, other_words: np.ndarray) -> bool:
         """Verify a pair by aligning its shingles."""
         first, second = self.shingles(words), self.shingles(other_words)
-        return aligns(first, second, math.ceil(max(len(first), len(second)) * self.threshold - _ROUNDING))
+        share = self.threshold / (1 + self.threshold)
+        return aligns(first, second, math.ceil((len(first) + len(second)) * share - _ROUNDING))
 
-    def is_enough(self, matches: Column, shingles: Column) -> Column:
-        """Whether so many matches reach the threshold for a text of so many shingles."""
-        return matches >= shingles * self.threshold - _ROUNDING
+    def is_enough(self, matches: Column, size: Column, other_size: Column) -> Column:
+        """Whether so many matches reach the threshold for texts of so many shingles."""
+        return matches >= (size + other_size - matches) * self.threshold - _ROUNDING
 
     @cached_property
     def _rankings(self) -> np.ndarray:
@@ -83,6 +83,7 @@ class OrderMinHash:
 
 
 def word_sequences(texts: list[str]) -> list[np.ndarray]:
-    """For each text, the 64-bit hashes of its lower-cased words."""
-    words = Words(texts)
-    return np.split(words.hashes(), words.bounds[1:-1])
+    """For each text, the hashes of its lower-cased runs of letters and digits or, if it has none, of other signs."""
+    words = Words(texts, LETTER | DIGIT)
+    sequences = np.split(words.hashes(), words.bounds[1:-1])
+    return [hashes if len(hashes) or not text else Words([text]).hashes() for text, hashes in zip(texts, sequences)]

@@ -1,6 +1,7 @@
 """Order MinHash, banded alignment and the classes that they find, against brute force."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -27,12 +28,12 @@ def common_subsequence(first: list, second: list) -> int:
 
 
 def brute_force_classes(texts: list[str]) -> list[int]:
-    split = [text.lower().split() for text in texts]
+    split = [re.findall(r"\w+", text.lower()) or text.split() for text in texts]
     shingles = [[hash(tuple(words[start : start + 5])) for start in range(max(len(words) - 4, 1))] for words in split]
     classes = list(range(len(texts)))
     for (one, first), (other, second) in combinations(enumerate(shingles), 2):
         if classes[one] != classes[other] and set(first) & set(second):
-            if 5 * common_subsequence(first, second) >= 4 * max(len(first), len(second)):
+            if 9 * common_subsequence(first, second) >= 4 * (len(first) + len(second)):
                 low, high = sorted((classes[one], classes[other]))
                 classes = [low if value == high else value for value in classes]
     return classes
@@ -41,13 +42,13 @@ def brute_force_classes(texts: list[str]) -> list[int]:
 def awkward_texts() -> list[str]:
     """A family around the threshold that lacks its original, a chain, a shared passage, and repetitive texts."""
     draw = random.Random(5)
-    family = [edited(prose("family"), draw.sample(range(120), draw.randint(2, 5)), key % 3) for key in range(60)]
-    chain = [edited(prose("chain"), range(5, 5 + 18 * step, 6)) for step in range(7)]
-    quoting = [f"{prose('passage', 90)} {prose(key, 15 + key)}" for key in range(25)]
+    family = [edited(prose("family", 216), draw.sample(range(216), draw.randint(2, 5)), key % 3) for key in range(60)]
+    chain = [edited(prose("chain"), range(5, 5 + 12 * step, 6)) for step in range(7)]
+    quoting = [f"{prose('passage', 160)} {prose(key, 15 + key)}" for key in range(25)]
     halves = prose("one half", 60), prose("other half", 60)
     swapped = [" ".join(halves), " ".join(reversed(halves))]
     repetitive = ["ha " * 100, "ha " * 90, "ha " * 50, "ho hum " * 60, "ho hum " * 55 + "end"]
-    return family + chain + quoting + swapped + repetitive + ["two words", "TWO\nwords", "two others", "", " "]
+    return family + chain + quoting + swapped + repetitive + ["two words", "TWO,\nwords", "no", "!", "?", "", " "]
 
 
 def keys(text: str, method: OrderMinHash = METHOD) -> np.ndarray:
