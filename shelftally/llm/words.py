@@ -16,6 +16,7 @@ VISIBLE = LETTER | DIGIT | STOP | PUNCTUATION | SYMBOL
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _END_OF_SCRIPTS = 0x34000
+_HASHED_AT_ONCE = 1 << 14
 
 
 class Characters(NamedTuple):
@@ -101,10 +102,11 @@ class Words:
     @cached_property
     def _running_hash(self) -> np.ndarray:
         """The exclusive or of all characters before each place, each rotated by its own place (a cyclic polynomial)."""
-        running = np.zeros(1 + -(-len(self._points) // 64) * 64, np.uint64)
-        np.take(characters().hashes, self._points, out=running[1 : len(self._points) + 1], mode="clip")
-        rows, turns = running[1:].reshape(-1, 64), np.arange(64, dtype=np.uint64)
-        wrapped = rows >> (64 - turns & 63)
-        rows <<= turns
-        rows |= wrapped
+        running = np.zeros(len(self._points) + 1, np.uint64)
+        turns = np.arange(_HASHED_AT_ONCE, dtype=np.uint64) & np.uint64(63)
+        back = 64 - turns & 63
+        for start in range(0, len(self._points), _HASHED_AT_ONCE):
+            hashes = characters().hashes.take(self._points[start : start + _HASHED_AT_ONCE])
+            size = len(hashes)
+            running[start + 1 : start + 1 + size] = hashes << turns[:size] | hashes >> back[:size]
         return np.bitwise_xor.accumulate(running, out=running)

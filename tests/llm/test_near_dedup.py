@@ -84,7 +84,7 @@ def test_keys_do_not_depend_on_the_length_of_a_text(shingles):
 
 
 def test_word_hashes_depend_on_the_lower_cased_word_alone():
-    words = ["Trà", "ab", "ba", "a" * 64, "a" * 128, "🔥"]
+    words = ["Trà", "ab", "ba", "a" * 64, "a" * 128, "𠮷"]
     hashes = word_sequences([" " * gap + "\xa0\n".join(words).upper() for gap in range(70)] + [" ".join(words)])
     assert len({tuple(row) for row in hashes}) == 1 and len(set(hashes[0])) == len(words)
 
