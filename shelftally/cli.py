@@ -9,6 +9,7 @@ from argparse import SUPPRESS, ArgumentParser
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelftally.jobs import (
@@ -29,6 +30,7 @@ from shelftally.operators.filters import ALL_TIME, DateRange, PageRange
 from shelftally.plans.index import named_queries
 from shelftally.session import build_session
 from shelftally.sources.database import Database
+from shelftally.sources.files import discard_saved
 from shelftally.streaming import loads, reports
 from shelftally.streaming.batches import Pace
 
@@ -150,14 +152,21 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def run(spark: SparkSession, function: Callable, save: str | None = None, **options: object) -> None:
     """Run one command. A batch result is saved or its first rows are shown; a stream runs until it ends."""
-    options = vars(build_parser().parse_args(arguments))
-    function, save = options.pop("function"), options.pop("save", None)
-    result = function(build_session(), **options)
+    result = function(spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif save:
         result.write.parquet(save)
     else:
         result.show(truncate=60)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command on the command line, and remove its intermediate tables."""
+    options, spark = vars(build_parser().parse_args(arguments)), build_session()
+    try:
+        run(spark, **options)
+    finally:
+        discard_saved(spark)

@@ -17,11 +17,11 @@ from shelftally.jobs.quarantine import listing_quarantine
 from shelftally.operators import categories, listings, upserts
 from shelftally.operators.daily import FEED_ORDER, PRODUCT_DAY, usable
 from shelftally.operators.filters import ALL_TIME, FULL_CRAWL, QUICK_CRAWL, DateRange, PageRange
-from shelftally.operators.frames import stack
+from shelftally.operators.frames import having_keys, stack
 from shelftally.operators.listings import LISTING_ORDER
 from shelftally.sources.feeds import read_feed
 from shelftally.sources.files import staged
-from shelftally.sources.tables import Change, ReplaceDays, TableFolder, days_in
+from shelftally.sources.tables import Amend, Change, ReplaceDays, TableFolder, days_in
 
 SNAPSHOTS = ("price_snapshots", "stock_snapshots")
 TABLES = ("products", *SNAPSHOTS)
@@ -109,9 +109,15 @@ def snapshot_changes(
     def merged_days(name: str) -> ReplaceDays:
         return ReplaceDays(upserts.upsert_snapshots(folder.read(name, days), variants, LISTING_ORDER))
 
+    def merged_products() -> Change:
+        if not streaming:
+            return upserts.upsert_products(folder.read("products"), variants, LISTING_ORDER)
+        polled = having_keys(folder.read("products"), variants.select("product_id"))
+        return Amend(upserts.upsert_products(polled, variants, LISTING_ORDER, streaming), ["product_id"])
+
     return {
         **{name: partial(merged_days, name) for name in SNAPSHOTS},
-        "products": lambda: upserts.upsert_products(folder.read("products"), variants, LISTING_ORDER, streaming),
+        "products": merged_products,
         **listing_quarantine(folder, responses),
     }
 

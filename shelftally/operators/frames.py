@@ -23,6 +23,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def held(rows: DataFrame) -> DataFrame:
+    """Rows of which there are provably few, computed once and held in the plan."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 
@@ -77,6 +82,14 @@ def broadcast_if_short(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MOST_BROADCAST_ROWS else keys
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among some narrow keys, which may repeat. If those are few, no row is shuffled."""
+    found = keys.distinct().limit(MOST_BROADCAST_ROWS + 1).toArrow()
+    few = len(found) <= MOST_BROADCAST_ROWS
+    distinct = F.broadcast(rows.sparkSession.createDataFrame(found, keys.schema)) if few else keys.distinct()
+    return rows.join(distinct, keys.columns, "left_semi")
+
+
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
     """Inner-join a stored table of one narrow row per key, where one key may have most of ``rows``.
 

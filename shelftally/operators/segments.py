@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions import kmeans
 from shelftally.functions.labels import PRICE_BANDS, SEGMENT_NAMES, price_band
-from shelftally.operators.frames import cached, lookup
+from shelftally.operators.frames import cached, held, lookup
 from shelftally.sources.files import saved
 
 FEATURES = ("price", "stock_quantity")
@@ -53,9 +53,10 @@ def members(products: DataFrame) -> DataFrame:
 def fit_segments(products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A model for each group of ``by``, or one for all products. A group needs three distinct points to get one."""
     points = members(products).select(*by, *FEATURES).dropna()
-    model = saved(_best_starts(points, by))
+    keep = saved if by else held
+    model = keep(_best_starts(points, by))
     for _ in range(MOST_STEPS):
-        model = saved(_step(points, model, by))
+        model = keep(_step(points, model, by))
         if model.filter(~F.col("settled")).isEmpty():
             break
     names = F.lit(list(SEGMENT_NAMES))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.periods import minute_number
 from shelftally.operators import skew
-from shelftally.operators.frames import with_costly_column
+from shelftally.operators.frames import held, with_costly_column
 
 PIECE = ("product_id", "piece")
 UNCUT = 0
@@ -75,7 +75,9 @@ class Timelines:
 
         if self.cut_pieces is None:
             return replace(self, rows=self.rows.withColumn(name, F.max(value).over(so_far(["product_id"], self.order))))
-        peaks = self.rows.filter(F.col("piece") != UNCUT).groupBy(*PIECE).agg(F.max(value).alias("peak"))
+        # Naming the busy products lets this second scan skip the row groups without them.
+        is_cut = F.col("product_id").isin(self.busy) if self.busy else F.lit(True)
+        peaks = self.rows.filter(is_cut).groupBy(*PIECE).agg(F.max(value).alias("peak"))
         carried = peaks.select(*PIECE, F.max("peak").over(so_far(["product_id"], ["piece"])).alias("_carried"))
         running = F.greatest(F.max(value).over(so_far(PIECE, self.order)), "_carried")
         rows = self.rows.join(carried, list(PIECE), "left").withColumn(name, running).drop("_carried")
@@ -117,8 +119,7 @@ def _cut_bursts(rows: DataFrame, bursts: DataFrame, order: Sequence[str], most_c
     chosen = bursts.orderBy(F.xxhash64(*order)).limit(most_cuts).groupBy(*PIECE)
     cuts = chosen.agg(F.sort_array(F.slice(F.collect_list(position), 1, 2**_BURST_BITS - 1)).alias("_cuts"))
     # The limit bounds the cuts. Holding them in the plan makes every use of the rows see the same ones.
-    fixed = rows.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
-    with_cuts = rows.join(F.broadcast(fixed), list(PIECE), "left")
+    with_cuts = rows.join(F.broadcast(held(cuts)), list(PIECE), "left")
     part = F.when(F.isnull("_cuts"), 0).otherwise(_count_below(F.col("_cuts"), position))
     finer = with_costly_column(with_cuts, "_finer", F.col("piece") * 2**_BURST_BITS + part)
     return finer.withColumn("piece", F.col("_finer")).drop("_cuts", "_finer")

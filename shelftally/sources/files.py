@@ -10,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SAVED: list[str] = []
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -106,7 +108,16 @@ def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def saved(rows: DataFrame) -> DataFrame:
     """The rows written to shared scratch space and read back: computed once, and safe from lost executors."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+    path = scratch_folder(rows.sparkSession, "rows")
+    _SAVED.append(path)
+    return _write_and_read(rows, path)
+
+
+def discard_saved(spark: SparkSession) -> None:
+    """Remove all that this process has ``saved``. Call it once no result that was built on those rows is needed."""
+    while _SAVED:
+        system, location = _locate(spark, _SAVED.pop())
+        system.delete(location, True)
 
 
 @contextmanager

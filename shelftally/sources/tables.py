@@ -71,6 +71,7 @@ class Amend:
     """Rows that replace those with the same keys. Only they are written; readers lay them over the table.
 
     After ``MOST_AMENDMENTS`` they are all folded in, ``by_day`` into their days and otherwise into a new table.
+    So they are before a change of any other kind.
     """
 
     rows: DataFrame
@@ -238,6 +239,8 @@ class TableFolder:
         if isinstance(change, DataFrame):
             return self._changed(name, _Table(change.schema.jsonValue()), Append(change))
         table = self._find(name) if self.has(name) else _Table(change.rows.schema.jsonValue())
+        if table.amendments and not isinstance(change, Amend):
+            table = self._write(name, self._read_days(table, None))
         return self._changed(name, table, change)
 
     def _changed(self, name: str, table: _Table, change: Append | ReplaceDays | Amend) -> _Table:

@@ -6,12 +6,12 @@ from pyspark.sql.types import BooleanType, StructType
 
 from shelftally.jobs import snapshot_load
 from shelftally.jobs.document_load import DOCUMENTS
-from shelftally.jobs.document_migration import LAST_LINE, audited, clock_time, history_outputs
+from shelftally.jobs.document_migration import LAST_LINE, clock_time, history_outputs
 from shelftally.operators import migration
 from shelftally.operators.documents import document_updates, updated_documents
 from shelftally.operators.filters import FULL_CRAWL, PageRange
-from shelftally.operators.frames import stack
-from shelftally.operators.upserts import STREAMED
+from shelftally.operators.frames import having_keys, stack
+from shelftally.operators.upserts import STREAMED, with_audit_times
 from shelftally.sources.feeds import number_lines, read_feed_stream, read_line_stream, spread
 from shelftally.sources.files import staged
 from shelftally.sources.schemas import INT, LONG, SCHEMAS, record
@@ -20,7 +20,7 @@ from shelftally.streaming.batches import CATCH_UP, Pace, apply_batches
 
 
 def _with_position(name: str, position: StructType) -> StructType:
-    """A table's schema plus the position of the poll behind each row, which settles ties across batches."""
+    """A table's schema plus the position of the poll or line behind each row, which orders them across batches."""
     return StructType(SCHEMAS[name].fields + position.fields)
 
 
@@ -75,12 +75,14 @@ def stream_migration(
             batch = number_lines(batch, "doc", after=last_line)
         with staged(migration.unnest_export(spread(batch))) as records:
             versions = migration.product_versions(migration.loaded_documents(records))
-            if folder.has("products"):
-                versions = stack(versions, folder.read("products").select(*versions.columns))
+            folder.ensure("products", _with_position("products", record(first_line=LONG, last_line=LONG)))
+            old = having_keys(folder.read("products"), versions.select("product_id"))
+            merged = migration.merge_product_versions(stack(versions, old.select(*versions.columns)))
+            products = with_audit_times(merged, old, "product_id", migration.PRODUCT_COLUMNS, now)
             added = history_outputs(records)
             added |= {name: added[name].withColumn("created_at", now) for name in migration.HISTORIES}
-            products = audited(folder, "products", migration.merge_product_versions(versions), now)
-            folder.write({"products": products, **{name: Append(rows) for name, rows in added.items()}})
+            changes = {name: Append(rows) for name, rows in added.items()}
+            folder.write({"products": Amend(products, ["product_id"]), **changes})
 
     if json_lines:
         stream = read_line_stream(spark, feed, pace.max_files)

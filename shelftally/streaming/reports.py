@@ -1,8 +1,5 @@
 """Reports that follow a feed. Each watches a folder in which Parquet files of that feed arrive."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelftally.functions.labels import stock_status
 from shelftally.operators import daily, sales
 from shelftally.operators.daily import DAILY_COLUMNS, FEED_ORDER, PRODUCT_DAY, READINGS
-from shelftally.operators.frames import broadcast_if_short, latest, stack
+from shelftally.operators.frames import having_keys, latest, stack
 from shelftally.sources.feeds import read_feed_stream
 from shelftally.sources.files import staged
 from shelftally.sources.schemas import LONG, TEXT, record
@@ -29,15 +26,14 @@ def stream_daily_history(spark: SparkSession, feed: str, output: str, pace: Pace
     """
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
-        polls = daily.on_time(daily.feed_timelines(batch))
-        with _state_of(batch, folder, "latest_days") as state:
-            if state is not None:
-                applied = state.selectExpr("product_id", "observed_at AS last_observed_at", "seq AS last_seq")
-                polls = daily.after(polls, applied)
-            with staged(daily.daily_history(polls, resume_from=state)) as changed:
-                rows = Amend(changed.select(*DAILY_COLUMNS), PRODUCT_DAY, by_day=True)
-                last_days = Amend(latest(changed, _PRODUCT, FEED_ORDER), _PRODUCT)
-                folder.write({"daily_history": rows, "latest_days": last_days})
+        polls, state = daily.on_time(daily.feed_timelines(batch)), None
+        if folder.has("latest_days"):
+            state = having_keys(folder.read("latest_days"), batch.select(*_PRODUCT))
+            applied = state.selectExpr("product_id", "observed_at AS last_observed_at", "seq AS last_seq")
+            polls = daily.after(polls, applied)
+        with staged(daily.daily_history(polls, resume_from=state)) as changed:
+            rows = Amend(changed.select(*DAILY_COLUMNS), PRODUCT_DAY, by_day=True)
+            folder.write({"daily_history": rows, "latest_days": Amend(latest(changed, _PRODUCT, FEED_ORDER), _PRODUCT)})
 
     stream = daily.usable(read_feed_stream(spark, feed, "observations", pace.max_files))
     stream = stream.select("product_id", *FEED_ORDER, *READINGS, "price", "original_price")
@@ -54,10 +50,8 @@ def stream_inventory(spark: SparkSession, feed: str, output: str, pace: Pace = C
     def write(batch: DataFrame, folder: TableFolder) -> None:
         folder.ensure("latest_stock", batch.schema)
         folder.ensure("inventory_counts", record(category=TEXT, status=TEXT, products=LONG, total_stock=LONG))
-        with (
-            _state_of(batch, folder, "latest_stock") as old,
-            staged(latest(stack(old, batch), _PRODUCT, FEED_ORDER)) as new,
-        ):
+        old = having_keys(folder.read("latest_stock"), batch.select(*_PRODUCT))
+        with staged(latest(stack(old, batch), _PRODUCT, FEED_ORDER)) as new:
             moves = stack(folder.read("inventory_counts"), _as_counts(old, -1), _as_counts(new, 1))
             sums = [F.sum(column).cast("bigint").alias(column) for column in ("products", "total_stock")]
             counts = moves.groupBy("category", "status").agg(*sums).filter(F.col("products") > 0)
@@ -75,16 +69,6 @@ def _as_counts(products: DataFrame, sign: int) -> DataFrame:
     return products.select("category", stock_status(stock).alias("status"), *amounts)
 
 
-@contextmanager
-def _state_of(batch: DataFrame, folder: TableFolder, name: str) -> Iterator[DataFrame | None]:
-    """A state table's rows for the products of a batch, if it exists. For a small batch, no other row is shuffled."""
-    if not folder.has(name):
-        yield None
-        return
-    with staged(batch.select("product_id").distinct()) as polled:
-        yield folder.read(name).join(broadcast_if_short(polled), "product_id", "left_semi")
-
-
 def stream_revenue(spark: SparkSession, feed: str, tables: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the table ``category_revenue``, by day and category, current as stock movements arrive, however late."""
 

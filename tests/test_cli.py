@@ -10,6 +10,7 @@ from shelftally.jobs.snapshot_load import backfill
 from shelftally.operators.filters import ALL_TIME, DateRange, PageRange
 from shelftally.plans.index import named_queries
 from shelftally.plans.workspace import AS_OF
+from shelftally.sources import files
 from shelftally.sources.tables import TableFolder
 from tests.support import poll, values, write_tables
 
@@ -17,6 +18,7 @@ from tests.support import poll, values, write_tables
 @pytest.fixture
 def main(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(files, "_SAVED", [])
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
@@ -57,6 +59,14 @@ def test_a_query_is_shown_or_saved(spark, main, shop, tmp_path, capsys):
     assert values(spark.read.parquet(str(tmp_path / "best")), "rank") == [1, 2, 3]
 
 
+def test_a_job_leaves_nothing_in_the_shared_folder(spark, main, tmp_path):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    folder = write_tables(tmp_path, observations=[poll(1, "2026-01-15")])
+    before = files.children(spark, shared)
+    main("upsert-documents", "--landing", folder, "--store", folder)
+    assert files.children(spark, shared) == before
+
+
 def test_a_stream_runs_until_it_has_caught_up(spark, main, tmp_path):
     feed = write_tables(tmp_path / "feed", observations=[poll(1, "2026-01-15", stock=3)])
     main("stream-inventory", "--feed", feed, "--output", tmp_path / "live", "--pace", ",5")
