@@ -1,6 +1,7 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary file."""
 
 import os
+from array import array
 from functools import cache
 from pathlib import Path
 
@@ -9,10 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 64
 _ENCODED_AT_ONCE = 2_000
 
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isupper() or letter.islower())
+_MARKS = ".,;:!?)#$%&*"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in a folder that every machine has, by default the one in ``TOKENIZER_DIR``."""
@@ -23,15 +27,19 @@ class Encoder:
     """Encodes texts as arrays of ``id_type``, the narrowest unsigned type for the vocabulary.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is then
-    encoded once and remembered for a while, which is several times faster than encoding the texts.
+    encoded once and remembered for a while, which is several times faster than encoding the texts. If it also
+    ignores case and parts words from the marks after them, the forms of a Latin word share one entry.
     """
 
     def __init__(self, path: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._by_word = self._drops_white_space()
+        self._by_stem = self._by_word and self._ignores_case_and_marks()
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -41,12 +49,18 @@ class Encoder:
         if self._by_word:
             words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
             distinct = words.flatten().dictionary_encode()
-            word_ids = pa.array(self._recall(distinct.dictionary.to_numpy(False).tolist()), pa.large_binary())
+            parts = _stems_and_marks(distinct.dictionary) if self._by_stem else [distinct.dictionary]
+            word_ids = pc.binary_join_element_wise(*map(self._word_ids, parts), nothing)
             ids = pc.binary_join(pa.ListArray.from_arrays(words.offsets, word_ids.take(distinct.indices)), nothing)
         else:
             ids = pa.array(self._encode_each(texts), pa.large_binary())
         return pc.binary_join_element_wise(ids, end, nothing)
 
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        distinct = words.dictionary_encode()
+        ids = self._recall(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        return pa.array(ids, pa.large_binary()).take(distinct.indices)
+
     def _recall(self, words: list[str]) -> list[bytes]:
         """The ids of each word. A word is forgotten if it isn't used while the memory fills up once more."""
         if len(self._recent) > _REMEMBERED_WORDS:
@@ -61,7 +75,7 @@ class Encoder:
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         batches = (texts[start : start + _ENCODED_AT_ONCE] for start in range(0, len(texts), _ENCODED_AT_ONCE))
         encoded = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-        return [np.array(encoding.ids, self.id_type).tobytes() for batch in encoded for encoding in batch]
+        return [array(self.id_type.char, encoding.ids).tobytes() for batch in encoded for encoding in batch]
 
     def _drops_white_space(self) -> bool:
         words = ["One", "small", "probe,", "2", "'s", "é"]
@@ -71,6 +85,18 @@ class Encoder:
             len(content.split()) == 1 for content in added
         )
 
+    def _ignores_case_and_marks(self) -> bool:
+        words = [*(f"{letter}a{letter}." for letter in _LETTERS), *(f"Word{mark}{mark}," for mark in _MARKS)]
+        stems, marks = (self._encode_each(part.to_pylist()) for part in _stems_and_marks(pa.array(words)))
+        return self._encode_each(words) == [stem + mark for stem, mark in zip(stems, marks)]
+
+
+def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
+    """Words of Latin letters in lower case, and the marks after them. Any other word is its own stem."""
+    stems, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.equal(pc.binary_length(pc.ascii_rtrim(marks, _MARKS)), 0)
+    return [pc.if_else(is_plain, pc.utf8_lower(stems), words), pc.if_else(is_plain, marks, pa.scalar("", words.type))]
+
 
 @cache
 def encoder(path: str) -> Encoder:
