@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelftally.llm import recipe
 from shelftally.llm.exact_dedup import exact_duplicate_groups
-from shelftally.llm.joins import attach, attach_to_few
+from shelftally.llm.joins import attach_to_few, salted_join
 from shelftally.llm.language_id import identify_languages, learn_languages
 from shelftally.llm.licenses import scan_licenses, standard_rules
 from shelftally.llm.mixing import mixing_decisions
@@ -21,7 +21,8 @@ from shelftally.llm.quality_rules import apply_quality_rules, log_likelihood_rat
 from shelftally.llm.topics import learn_topics
 from shelftally.llm.toxicity import score_toxicity, train_toxicity_model
 from shelftally.llm.warc import read_archive, write_archive
-from shelftally.llm.warc_records import RESPONSE
+from shelftally.llm.warc_records import RESPONSE, REVISIT
+from shelftally.operators.frames import stack
 from shelftally.sources.files import saved, short_lived_folder, staged
 
 # The license report counts every place of these phrases, even where a longer match suppresses them.
@@ -55,9 +56,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     with short_lived_folder(spark, "archive") as folder:
         write_archive(_read(spark, data_dir, "pages"), folder)
         records = saved(read_archive(spark, folder).drop("payload", "url", "date", "file", "offset"))
-    responses = records.filter(F.col("record_type") == RESPONSE).select("record_id", "page_id")
-    originals = saved(responses.toDF("refers_to_record", "refers_to").distinct())
-    traced = attach(records, originals, "refers_to_record", "left")
+    responses, revisits = (records.filter(F.col("record_type") == kind) for kind in (RESPONSE, REVISIT))
+    originals = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to").distinct()
+    traced = stack(responses, salted_join(revisits, originals, "refers_to_record", "left"))
     return traced.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
