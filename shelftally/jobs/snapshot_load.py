@@ -82,13 +82,21 @@ def load_counted_categories(
     landed, captures = read_feed(spark, landing, "listing_pages", dates), read_feed(spark, landing, "category_pages")
     with staged(listings.parse_responses(landed, read_leniently, pages)) as parsed:
         responses = listings.gate_stored(parsed, only_crawls=categories.captured_crawls(captures))
-        earlier = folder.read("crawl_report") if folder.has("crawl_report") else None
-        advertised, known = categories.advertised_per_crawl(captures), folder.read("products")
-        report = partial(listings.crawl_report, advertised, responses, known, earlier)
+        advertised = categories.advertised_per_crawl(captures)
+        if dates != ALL_TIME:
+            advertised = having_keys(advertised, responses.select(*listings.CRAWL))
+        report = partial(_crawl_report, folder, advertised, responses)
         folder.publish({"crawl_report": report, **snapshot_changes(folder, responses)})
     return folder.read("crawl_report")
 
 
+def _crawl_report(folder: TableFolder, advertised: DataFrame, responses: DataFrame) -> DataFrame:
+    """The stored report, with new rows for the advertised crawls."""
+    earlier = folder.read("crawl_report") if folder.has("crawl_report") else None
+    report = listings.crawl_report(advertised, responses, folder.read("products"), earlier)
+    return report if earlier is None else upserts.replace_rows(earlier, report, listings.CRAWL)
+
+
 def load_responses(folder: TableFolder, responses: DataFrame, target_date: date | None = None) -> DataFrame:
     """Publish what gated responses change, and return the volume per category."""
     report = partial(listings.volume_by_category, responses)

@@ -53,8 +53,9 @@ def upsert(
 
 
 def replace_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table with incoming rows in place of those that have their key, whatever their age."""
-    return stored.join(incoming, list(keys), "left_anti").unionByName(incoming).select(*stored.columns)
+    """The table with incoming rows in place of those that have their key, whatever their age. Nulls match."""
+    replaced = incoming.select(F.struct(*keys).alias("_key"))
+    return stored.join(replaced, F.struct(*keys) == F.col("_key"), "left_anti").unionByName(incoming)
 
 
 def dated(observations: DataFrame, target_date: date | None = None) -> DataFrame:

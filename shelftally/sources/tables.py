@@ -249,7 +249,7 @@ class TableFolder:
             days = table.days | self._write_days(folder, table, change)
             return replace(table, days=days, file_format=change.file_format)
         change.rows.write.parquet(self._resolve(folder))
-        if isinstance(change, Append):
+        if isinstance(change, Append) or not (table.folders or table.days):
             return replace(table, folders=[*table.folders, folder])
         amended = replace(table, amendments=[*table.amendments, folder], keys=list(change.keys))
         if len(amended.amendments) <= MOST_AMENDMENTS:

@@ -52,7 +52,7 @@ def stream_documents(spark: SparkSession, feed: str, store: str, pace: Pace = CA
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
         folder.ensure(DOCUMENTS, _with_position(DOCUMENTS, record(last_seq=LONG)))
-        documents = folder.read(DOCUMENTS)
+        documents = having_keys(folder.read(DOCUMENTS), batch.selectExpr("product_id AS id"))
         with staged(document_updates(documents, batch, skip_late=True)) as updates:
             folder.write({DOCUMENTS: Amend(updated_documents(documents, updates), ["mongo_id"])})
 

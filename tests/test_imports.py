@@ -11,7 +11,7 @@ from shelftally.jobs import cycles
 from shelftally.jobs.document_load import import_documents, upsert_documents
 from shelftally.jobs.document_migration import migrate_documents
 from shelftally.jobs.response_import import import_responses
-from shelftally.jobs.snapshot_load import load_listed_categories
+from shelftally.jobs.snapshot_load import load_counted_categories, load_listed_categories
 from shelftally.operators.filters import DateRange
 from shelftally.plans.loads.queries import nightly_incremental_load
 from shelftally.plans.upkeep.queries import table_counts
@@ -172,3 +172,12 @@ def test_loading_one_new_day_leaves_the_files_of_other_days_alone(spark, tmp_pat
     load_listed_categories(spark, landing, tables, dates=DateRange(date(2026, 1, 16), date(2026, 1, 16)))
     after = set(TableFolder(spark, tables).read("price_snapshots").inputFiles())
     assert before < after and all("day=2026-01-16" in file for file in after - before)
+
+
+def test_a_counted_load_of_one_day_keeps_the_report_of_other_crawls(spark, tmp_path):
+    page = {"url": "https://shop.example/tea", "captured_at": at("2026-01-15")}
+    three_nights(tmp_path)
+    write_tables(tmp_path, category_pages=[{"capture_id": key, "run_id": key, **page} for key in range(4)])
+    for day in (date(2026, 1, 15), date(2026, 1, 17)):
+        report = load_counted_categories(spark, tmp_path, tmp_path, dates=DateRange(day, day))
+    assert values(report, "run_id", "variants_loaded", "new_products") == [(0, 1, 1), (3, 1, 1)]
