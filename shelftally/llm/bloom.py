@@ -55,8 +55,9 @@ class BloomFilter:
         """Lay the pages of the set cells over each other until no more are left than their number needs."""
         page_count = min(_pages_for(cells.count() * _BITS_PER_SET_BIT), cell_pages, MOST_PAGES)
         page = F.expr(f"cell div {_PAGE_BITS}") % page_count
-        bitmap = F.bitmap_construct_agg(F.col("cell") % _PAGE_BITS)
-        return cls(saved(cells.groupBy(page.alias("_page")).agg(bitmap.alias("_bitmap"))), page_count)
+        bitmap = F.bitmap_construct_agg(F.col("cell") % _PAGE_BITS).alias("bitmap")
+        bitmaps = cells.groupBy(page.alias("_page")).agg(bitmap)
+        return cls(saved(bitmaps.select("_page", _as_words(F.col("bitmap")).alias("_words"))), page_count)
 
 
 def _pages_for(bits: int) -> int:
@@ -76,6 +77,12 @@ def _cells(key: str, page_count: int) -> Column:
     return F.explode(F.array(*(_page(key, page_count) * _PAGE_BITS + bit for bit in _bits(key)))).alias("cell")
 
 
+def _as_words(bitmap: Column) -> Column:
+    """A bitmap as big-endian 64-bit words. Spark reads an array in place, but copies a binary value for every use."""
+    starts = F.sequence(F.lit(1), F.lit(_PAGE_BITS // 8), F.lit(8))
+    return F.transform(starts, lambda start: F.conv(F.hex(F.substring(bitmap, start, F.lit(8))), 16, -10).cast("long"))
+
+
 def _is_set(bit: Column) -> Column:
-    byte = F.substring("_bitmap", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    in_word = (bit % 64).bitwiseXOR(56).cast("int")
+    return F.getbit(F.col("_words")[F.shiftright(bit, 6)], in_word) == 1

@@ -30,14 +30,26 @@ def attach_to_few(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner
     if _are_few(facts):
         return rows.join(F.broadcast(facts), key, how)
     likely, others = BloomFilter.of_keys(facts, key).split(rows, key)
-    joined = salted_join(likely, facts, key, how)
+    joined = _join_around(_busy_keys(rows, key), likely, facts, key, how)
     return joined if how == "inner" else frames.stack(joined, others)
 
 
 def salted_join(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Inner- or left-join facts, dealing the rows of each key that a sample shows to be busy over all partitions."""
+    return _join_around(_busy_keys(rows, key), rows, facts, key, how)
+
+
+def salt_count(rows: DataFrame) -> int:
+    """Into how many parts a busy key is split: as many as the session has shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _busy_keys(rows: DataFrame, key: str) -> list[int]:
     seen = skew.sampled(rows.select(key)).groupBy(F.xxhash64(key).alias("hash")).agg(F.count("*").alias("seen"))
-    busy = [row.hash for row in skew.busiest(seen)]
+    return [row.hash for row in skew.busiest(seen)]
+
+
+def _join_around(busy: list[int], rows: DataFrame, facts: DataFrame, key: str, how: str) -> DataFrame:
     if not busy:
         return rows.join(facts, key, how)
     salts = F.when(F.xxhash64(key).isin(busy), salt_count(rows)).otherwise(1)
@@ -47,10 +59,5 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner")
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
-def salt_count(rows: DataFrame) -> int:
-    """Into how many parts a busy key is split: as many as the session has shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _are_few(facts: DataFrame) -> bool:
     return facts.count() <= frames.MOST_BROADCAST_ROWS
