@@ -5,6 +5,7 @@ know pass straight through, and only the others are shuffled and compared by the
 
 Texts are equal if they are identical without their ASCII white space, so null, empty and blank texts are all
 equal. Of equal texts the longest original stays; then the smallest ``doc_id``, null last; then any one row.
+Extra columns play no part, and an empty table gives no rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window

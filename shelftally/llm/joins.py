@@ -40,8 +40,8 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner")
 
 
 def salt_count(rows: DataFrame) -> int:
-    """Into how many parts a busy key is split: as many as the session has shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many parts a busy key is split: enough for hashing to spread them evenly over the partitions."""
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _busy_keys(rows: DataFrame, key: str) -> list[int]:
@@ -53,8 +53,9 @@ def _join_around(busy: list[int], rows: DataFrame, facts: DataFrame, key: str, h
     if not busy:
         return rows.join(facts, key, how)
     salts = F.when(F.xxhash64(key).isin(busy), salt_count(rows)).otherwise(1)
-    # Any salt finds the same fact. One made from the row's content is also the same when a task is run again.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.when(salts > 1, F.struct("*").cast("string"))), salts))
+    # A row's content and partition, unlike its place, are the same when a task is run again.
+    content = F.when(salts > 1, F.struct("*").cast("string"))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(content, F.spark_partition_id()), salts))
     copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 

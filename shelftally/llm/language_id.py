@@ -6,6 +6,7 @@ byte, estimates the cross-entropy, and the language with the least wins; the fir
 
 Only lower-cased letters and the gaps between words count. A text without letters is ``und`` with score 0, as is
 every text if nothing was learned.
+Every row is judged by itself, whatever its id or extra columns, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator

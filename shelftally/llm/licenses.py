@@ -7,6 +7,7 @@ rest, a match that overlaps one of higher priority is suppressed.
 
 All this happens within a row, in time that is linear in its matches, and nothing is shuffled. A null or empty text
 has no words, no matches and the score 0.
+Every row is judged by itself, whatever its id or extra columns, and an empty table gives no rows.
 """
 
 from collections.abc import Callable, Sequence

@@ -6,6 +6,7 @@ most 1. A document is then kept if its hash falls below that probability, so no
 
 Null is a value like any other. A document without tokens weighs nothing and is drawn like the rest of its cell.
 Repeated rows have the same hash and so stay or go together.
+Extra columns play no part, and an empty table gives no rows.
 """
 
 from collections.abc import Mapping, Sequence

@@ -8,8 +8,11 @@ which includes all empty ones, are merged first and take part once. The rest mee
 2. A bucket whose other members then still lie in several classes could hide more links. Similar texts must share
    one of their rarest shingles, so only such texts of different classes are aligned, a few partners at a time.
 
-No bucket is capped, gathered in a task or expanded into all its pairs, and no link within a bucket is lost.
+No bucket is capped, gathered in a task or expanded into all its pairs, and no link within a bucket is lost. Only many
+texts that share their rarest shingles, and still all just miss each other, take time that grows with their square.
+
 The smallest ``doc_id`` of a class stays, null last. If that row is repeated, only one of its copies does.
+Extra columns play no part, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator
@@ -43,7 +46,7 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """The one row that stays of each class. Texts that stay aren't shuffled."""
+    """The one row that stays of each class. Hardly any text that stays is shuffled."""
     is_twin = (F.col("doc") == F.col("keeper")).alias("is_twin")
     losers = saved(_verdicts(docs, method).filter(~F.col("kept")).select("doc", is_twin).distinct())
     rows = attach_to_few(boxed(docs, doc=_doc()), losers, "doc", "left")

@@ -6,6 +6,7 @@ its documents stand in their queues.
 
 Every token lands in exactly one piece, and only the last sequence has padding. A null or empty text is its end
 token alone, a null source is a source of its own, and a repeated row is packed as often as it occurs.
+Extra columns play no part, and an empty table gives no rows.
 """
 
 from collections import Counter

@@ -5,6 +5,7 @@ expectation-maximisation learns how accurate each is. The resulting posterior la
 hashed words and word shapes, which also judges the texts on which the labellers abstain or disagree.
 
 A text without words scores 0 and is rejected.
+Every row is judged by itself, whatever its id or extra columns, and an empty table gives no rows.
 """
 
 from collections.abc import Sequence

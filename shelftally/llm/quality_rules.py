@@ -6,6 +6,7 @@ for language models via importance resampling"). A text is kept if it passes two
 
 A null or empty text has all counts and the score 0, and fails the basic rules. Without trusted texts all scores
 are 0, so that the basic rules decide alone.
+Every row is judged by itself, whatever its id or extra columns, and an empty table gives no rows.
 """
 
 import math

@@ -2,6 +2,7 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) for some of them,
 and ``pages`` (page_id, url, html). The ``.sql`` files beside this module state some results for DuckDB.
+A null id is never held out.
 """
 
 from importlib.resources import files

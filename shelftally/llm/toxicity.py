@@ -5,6 +5,7 @@ a weight, each term has a few factors whose products score pairs of terms. The m
 insult is toxic only together with the mention of a group, which no sum of single weights can say.
 
 Only presence counts, so a long text doesn't dilute what is in it. A text without words gets the bias alone.
+Every row is judged by itself, whatever its id or extra columns, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator

@@ -5,7 +5,8 @@ series of files of a bounded compressed size. A file gets its name only when it
 once its manifest does. A task that runs twice writes the same bytes, and a reader never sees half an archive.
 
 Null HTML is an empty payload. A null id or URL is read back as null, and URLs come back percent-encoded. A repeated
-row gives a repeated record. The folder must be on a store that both Spark and ``pyarrow.fs`` can reach.
+row gives a repeated record in the same shard. Extra columns are ignored, and an empty table gives an empty manifest.
+The folder must be on a store that both Spark and ``pyarrow.fs`` can reach.
 """
 
 import hashlib

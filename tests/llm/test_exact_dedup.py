@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from shelftally.llm import bloom
 from shelftally.llm.bloom import BloomFilter
 from shelftally.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
-from shelftally.llm.joins import attach_to_few
+from shelftally.llm.joins import attach_to_few, salted_join
 from tests.llm.corpus import frame
 from tests.support import assert_same_rows, values
 
@@ -28,7 +28,7 @@ def test_the_longest_text_stays_and_then_the_smallest_id(spark):
 
 
 def test_the_filter_holds_all_repeated_keys_and_few_others(spark):
-    keys = spark.range(60_000).selectExpr("if(id < 20000, 0, if(id < 22000, id div 2, id)) AS key")
+    keys = spark.range(60_000).selectExpr("if(id < 10000, 0, if(id < 22000, id div 2, id)) AS key")
     suspects, singles = BloomFilter.of_repeated_keys(keys, "key").split(keys, "key")
     assert singles.filter("key < 22000").isEmpty()
     assert 22_000 <= suspects.count() == 60_000 - singles.count() < 22_100
@@ -57,3 +57,10 @@ def test_a_filtered_and_salted_join_equals_a_plain_one(spark, as_if_huge):
     facts = spark.range(0, 600, 4).selectExpr("id AS key", "-id AS fact")
     for how in ("inner", "left"):
         assert_same_rows(attach_to_few(rows, facts, "key", how), rows.join(facts, "key", how))
+
+
+def test_a_join_spreads_a_busy_key_even_if_its_rows_are_all_alike(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(300_000, numPartitions=40).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    joined = salted_join(rows, spark.range(300_000).selectExpr("id AS key", "-id AS fact"), "key")
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 60_000
