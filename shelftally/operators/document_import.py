@@ -5,7 +5,8 @@ that can't be read, or that the store has no column for, is listed with its JSON
 
 A document without the key ``last_observed_at`` doesn't say which polls it has seen. It is taken to have seen all of
 its last day, so an overlapping feed doubles nothing; what sold later that day is booked on the next polled one. Its
-histories are put in order of their days, and if its last counter reading was lost, a closing entry restores it.
+histories are put in order of their days. If its sales history doesn't end with a counter reading, a closing entry adds
+the document's own, as the next load would otherwise book the whole counter as sold.
 """
 
 from collections.abc import Callable, Sequence
@@ -86,13 +87,13 @@ def _resumable(typed: DataFrame) -> DataFrame:
     ordered = {name: F.when(is_unplaced, _by_day(F.col(name))).otherwise(F.col(name)) for name in _HISTORIES}
     dated = typed.withColumns({"last_day": F.when(is_unplaced, F.array_max(F.transform(days, exact_day))), **ordered})
 
-    had_sales = (F.array_size("sales_history") > 0) | F.array_contains("losses.field", "sales_history")
-    lost_counter = had_sales & F.try_element_at("sales_history", F.lit(-1))["total_sold"].isNull()
+    last_reading = F.try_element_at("sales_history", F.lit(-1))["total_sold"]
+    lacks_counter = last_reading.isNull() & (F.col("total_sold") > 0) & F.isnotnull("last_day")
     closing = F.struct(F.col("last_day").cast("string").alias("date"), "total_sold", F.expr("0L AS sold_in_date"))
     restored = F.concat(F.coalesce("sales_history", F.array()), F.array(closing))
     end_of_day = F.concat(F.col("last_day").cast("string"), F.lit(" 23:59:59.999999")).cast(MOMENT)
     resumed = {
-        "sales_history": F.when(is_unplaced & lost_counter, restored).otherwise(F.col("sales_history")),
+        "sales_history": F.when(lacks_counter, restored).otherwise(F.col("sales_history")),
         "last_observed_at": F.coalesce("last_observed_at", end_of_day),
     }
     return dated.withColumns(resumed).drop("last_day")

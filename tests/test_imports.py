@@ -63,17 +63,19 @@ def test_a_feed_that_overlaps_an_import_neither_invents_nor_doubles_units(spark,
     lines = export_lines(
         {"_id": "1", "product_id": "a", "sales_history": json.dumps(days), **common},
         {"_id": "2", "id": "b", "sales_history": json.dumps(days)[:-9], "shelf": "B4", **common},
+        {"_id": "3", "id": "c", **common},
     )
     readings = [("2026-01-18 10:00", 995), ("2026-01-19 10:00", 1000), ("2026-01-20 10:00", 1002)]
-    feed = [poll(seq, *reading, product_id=product) for product in "ab" for seq, reading in enumerate(readings)]
+    feed = [poll(seq, *reading, product_id=product) for product in "abc" for seq, reading in enumerate(readings)]
     folder = write_tables(tmp_path, document_export=lines, observations=feed)
     imported = import_documents(spark, folder, folder)
-    assert values(imported, "id", "price", "date") == [("a", 50, "2026-01-19"), ("b", 50, "2026-01-19")]
+    assert values(imported, "id", "price", "date") == [(product, 50, "2026-01-19") for product in "abc"]
     rejected = TableFolder(spark, folder).read("rejected_values")
     assert values(rejected, "field", "reason") == [("sales_history", "unreadable"), ("shelf", "no_column")]
     assert values(upsert_documents(spark, folder, folder), "id", "sales_history") == [
         ("a", [("2026-01-18", 995, None), ("2026-01-19", 1000, 5), ("2026-01-20", 1002, 2)]),
         ("b", [("2026-01-19", 1000, 0), ("2026-01-20", 1002, 2)]),
+        ("c", [("2026-01-19", 1000, 0), ("2026-01-20", 1002, 2)]),
     ]
 
 
