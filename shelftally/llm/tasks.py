@@ -50,6 +50,8 @@ def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iter
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The process lives on for other tasks, and would keep what this one needed at its peak.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 

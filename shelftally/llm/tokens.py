@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 200_000
 _LONGEST_REMEMBERED = 64
 _ENCODED_AT_ONCE = 2_000
 
