@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from shelftally.llm.columns import place_among, whole_text
 from shelftally.llm.round_robin import RoundRobin
-from shelftally.llm.tasks import blocks, bounds_of, map_batches, strings
+from shelftally.llm.tasks import binary_array, blocks, map_batches, strings
 from shelftally.llm.tokens import encoder
 from shelftally.sources.files import saved, staged
 
@@ -115,8 +115,7 @@ def _pieces(placed: DataFrame, turns: RoundRobin) -> DataFrame:
             stored = b"".join(block["ids"].to_pylist())
             ids = np.frombuffer(stored, f"<u{len(stored) // counts.sum()}").astype(_ID)
             # The pieces come in the order of the tokens, so their ids are consecutive slices of one buffer.
-            offsets = (bounds_of(pieces.length) * _ID.itemsize).astype(np.int32)
-            slices = pa.Array.from_buffers(pa.binary(), len(pieces.span), [None, *map(pa.py_buffer, (offsets, ids))])
+            slices = binary_array(ids, pieces.length).cast(pa.binary())
             owners = block.select(["doc_id", "source"]).take(pieces.span).columns
             yield [*owners, pieces.start, pieces.length, counts[pieces.span], pieces.window, pieces.offset, slices]
 

@@ -106,6 +106,12 @@ def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def binary_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of consecutive runs of the given numbers of values, without copying them."""
+    buffers = map(pa.py_buffer, (bounds_of(sizes) * values.itemsize, values))
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *buffers])
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after the other."""
     bounds = bounds_of(sizes)

@@ -10,9 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 200_000
-_LONGEST_REMEMBERED = 64
+from shelftally.llm.memo import Memo
+from shelftally.llm.tasks import binary_array
+
+_REMEMBERED_WORDS = 1 << 20
 _ENCODED_AT_ONCE = 2_000
+_WORDS_PER_LINE = 64
 
 _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isupper() or letter.islower())
 _MARKS = ".,;:!?)#$%&*"
@@ -40,8 +43,8 @@ class Encoder:
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._by_word = self._drops_white_space()
         self._by_stem = self._by_word and self._ignores_case_and_marks()
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._ends_word = self._word_end_flags()
+        self._recall = Memo(self._encode_words, _REMEMBERED_WORDS)
 
     def encode(self, texts: list[str], end_id: int) -> pa.Array:
         """The bytes of each text's ids, followed by ``end_id``."""
@@ -58,25 +61,38 @@ class Encoder:
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         distinct = words.dictionary_encode()
-        ids = self._recall(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return pa.array(ids, pa.large_binary()).take(distinct.indices)
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        """The ids of each word. A word is forgotten if it isn't used while the memory fills up once more."""
-        if len(self._recent) > _REMEMBERED_WORDS:
-            self._recent, self._older = {}, self._recent
-        known = list(map(self._recent.get, words))
-        found = {word: self._older.pop(word, None) for word, ids in zip(words, known) if ids is None}
-        new = [word for word, ids in found.items() if ids is None]
-        found.update(zip(new, self._encode_each(new)))
-        self._recent.update((word, ids) for word, ids in found.items() if len(word) <= _LONGEST_REMEMBERED)
-        return list(map(found.get, words, known))
+        return self._recall(distinct.dictionary).take(distinct.indices)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.and_(pc.utf8_is_alpha(words), pc.equal(pc.utf8_ltrim(words, _LETTERS), ""))
+        is_other = pc.invert(is_plain)
+        others = pa.array(self._encode_each(words.filter(is_other).to_pylist()), pa.large_binary())
+        ids = pc.replace_with_mask(pa.nulls(len(words), others.type), is_other, others)
+        return pc.replace_with_mask(ids, is_plain, self._encode_in_lines(words.filter(is_plain)))
+
+    def _encode_in_lines(self, plain_words: pa.Array) -> pa.Array:
+        """Encode many words of letters as one text, which is faster, if the ids then show where each of them ends."""
+        words = plain_words.to_numpy(zero_copy_only=False).tolist()
+        if words and self._ends_word.any():
+            starts = range(0, len(words), _WORDS_PER_LINE)
+            lines = (" ".join(words[start : start + _WORDS_PER_LINE]) for start in starts)
+            ids = np.frombuffer(b"".join(self._encode_each([line])[0] for line in lines), self.id_type)
+            ends = np.flatnonzero(self._ends_word[ids])
+            if len(ends) == len(words):
+                return binary_array(ids, np.diff(ends, prepend=-1))
+        return pa.array(self._encode_each(words), pa.large_binary())
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         batches = (texts[start : start + _ENCODED_AT_ONCE] for start in range(0, len(texts), _ENCODED_AT_ONCE))
         encoded = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
         return [array(self.id_type.char, encoding.ids).tobytes() for batch in encoded for encoding in batch]
 
+    def _word_end_flags(self) -> np.ndarray:
+        """For each id, whether the vocabulary marks its token as the last of a word."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        names = (self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size()))
+        return np.array([bool(suffix) and name.endswith(suffix) for name in names])
+
     def _drops_white_space(self) -> bool:
         words = ["One", "small", "probe,", "2", "'s", "é"]
         spaced = [gap + gap.join(words) + gap for gap in (" ", "  ", "\t", "\n", "\v", "\f", "\r")]

@@ -87,6 +87,17 @@ def test_ids_equal_those_of_the_tokenizer(name, monkeypatch):
         assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
+def test_words_of_every_latin_letter_and_length_keep_their_ids():
+    draw, letters = random.Random(3), [letter for letter in map(chr, range(256)) if letter.isalpha()]
+    words = [*letters, *("".join(draw.choices(letters, k=length)) for length in [*range(1, 40), 3000] * 20)]
+    texts = [" ".join(draw.choices(words, k=200)) for _ in range(30)]
+    path = tokenizer_file(recipe.TOKENIZER)
+    encoder, tokenizer = Encoder(path), Tokenizer.from_file(path)
+    for text in texts:
+        found = np.frombuffer(encoder.encode([text], 1)[0].as_py(), encoder.id_type)
+        assert found.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_every_window_has_the_target_mixture_across_partitions(spark, monkeypatch):
     monkeypatch.setattr(packing, "MOST_BROADCAST_STARTS", 0)
     sources = ("web", "web", "books", None, "rest")
