@@ -68,30 +68,33 @@ def apply_quality_rules(
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    ngrams = docs.select(F.explode(_ngram_buckets(whole_text(), buckets)).alias("bucket"))
-    counts = dict(ngrams.groupBy("bucket").count().collect())
+    """Tokens become rows before they are hashed, as Spark compiles expressions on rows but interprets lambdas."""
+    tokens = docs.select(_tokens(whole_text()).alias("tokens")).select("tokens", F.posexplode_outer("tokens"))
+    token, before = F.hash("col"), F.hash(F.get("tokens", F.col("pos") - 1))
+    hashes = F.array(token, F.when(F.col("pos") > 0, F.hash(before, token)))
+    ngrams = tokens.filter(F.col("pos").isNotNull()).select(F.explode(hashes).alias("hash"))
+    counts = dict(ngrams.groupBy(F.pmod("hash", F.lit(buckets))).count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of every token and of every two tokens in a row. Runs of punctuation are tokens too."""
-
-    def ngrams(hashes: Column) -> Column:
-        followers = F.slice(hashes, 2, F.size(hashes))
-        bigrams = F.transform(followers, lambda token, place: F.pmod(F.hash(hashes[place], token), F.lit(buckets)))
-        return F.concat(F.transform(hashes, lambda token: F.pmod(token, F.lit(buckets))), bigrams)
-
-    return let(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token)), ngrams)
+def _tokens(text: Column) -> Column:
+    """The words of a text and its runs of punctuation. Its n-grams are every token and every two in a row."""
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
 def _mean_ratio(text: Column, ratios: Sequence[float]) -> Column:
     table = constant(list(ratios), "array<double>")
 
-    def mean(ngrams: Column) -> Column:
-        total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-        return total / F.greatest(F.size(ngrams), F.lit(1))
+    def add(so_far: Column, ngram: Column) -> Column:
+        return so_far + table[F.pmod(ngram, F.lit(len(ratios)))]
+
+    def mean(unigrams: Column) -> Column:
+        followers = F.slice(unigrams, 2, F.size(unigrams))
+        bigrams = F.transform(followers, lambda token, place: F.hash(unigrams[place], token))
+        total = F.aggregate(F.concat(unigrams, bigrams), F.lit(0.0), add)
+        return total / F.greatest(2 * F.size(unigrams) - 1, F.lit(1))
 
-    return let(_ngram_buckets(text, len(ratios)), mean)
+    return let(F.transform(_tokens(text), lambda token: F.hash(token)), mean)
 
 
 def _duplicate_lines(text: Column) -> Column:
