@@ -27,6 +27,11 @@ def draw(seed: int | str, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
 
 
+def value_key(value: Column) -> Column:
+    """16 bytes that stand for a value's text in groups and joins, however long it is. Null has a key too."""
+    return F.coalesce(F.unhex(F.md5(value.cast("string"))), F.lit(bytes(16)))
+
+
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Each row as the struct ``row`` beside working columns, whose names then can't clash with its own."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in columns.items()))

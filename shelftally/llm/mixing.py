@@ -2,71 +2,68 @@
 
 Tokens are summed per cell, a combination of one value of each dimension. Iterative proportional fitting scales a
 factor per value until the cells add up to every target, and a cell's probability is the product of its factors, at
-most 1. A document is then kept if its hash falls below that probability, so no text is shuffled or repeated.
+most 1. The probabilities are joined to the rows, and a document is kept if its hash falls below that of its cell.
 
 Null is a value like any other. A document without tokens weighs nothing and is drawn like the rest of its cell.
 Repeated rows have the same hash and so stay or go together.
 Extra columns play no part, and an empty table gives no rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.llm.columns import boxed, constant, draw, place_among, whole_text
+from shelftally.llm.columns import boxed, constant, draw, place_among, value_key, whole_text
+from shelftally.llm.joins import Store, attach, scratch_tables
 from shelftally.llm.topics import Topics
-from shelftally.sources.files import staged
+from shelftally.sources.files import saved, staged
 
-MOST_CELLS = 1_000_000
+# Up to this many cells are raked in memory. More are raked by the same steps in Spark.
+MOST_LOCAL_CELLS = 1_000_000
 
 _SWEEPS = 300
 _TOLERANCE = 1e-4
+_SETTLED = 1e-9
 _RETREAT = 0.85
 _ATTEMPTS = 40
+_LARGEST_SCALE = 1e90
 
 
 @dataclass(frozen=True)
 class Tempered:
     """Target shares in proportion to a power of the present ones: 1 keeps them, and 0 makes them equal.
 
-    A value with too few tokens for its share gives all that it has. The values beyond the ``most_values``
-    largest count as one.
+    Every value has a share of its own. One with too few tokens for it gives all that it has.
     """
 
     power: float
-    most_values: int = 200
 
 
 Target = Tempered | Mapping[str | None, float]
 
 
-@dataclass(frozen=True)
-class Margin:
-    """The fit of one dimension. Each array has an entry per value, and a last one for all other values."""
-
-    values: list[str | None]
-    factors: np.ndarray
-    wanted_tokens: np.ndarray
-    expected_tokens: np.ndarray
-
-
 @dataclass(frozen=True)
 class Calibration:
-    """The fit of each dimension, and whether all targets are met. Contradictory targets can't be."""
+    """Each ``cell`` with its ``probability``, and whether all targets are met. Contradictory targets can't be."""
 
-    margins: dict[str, Margin]
+    dimensions: list[str]
+    cells: DataFrame
     converged: bool
 
     def probability(self) -> Column:
-        """The probability of keeping a row that has a column for each dimension."""
-        product = F.lit(1.0)
-        for name, margin in self.margins.items():
-            place = place_among(F.col(name).cast("string"), margin.values)
-            product *= constant(margin.factors.tolist(), "array<double>")[place]
-        return F.least(product, F.lit(1.0))
+        """The probability of keeping a row that has a column for each dimension. Null if its cell wasn't fitted."""
+        own = _cell([F.col(name).outer() for name in self.dimensions])
+        return self.cells.filter(F.col("cell") == own).select(F.max("probability")).scalar()
+
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """The rows with that ``probability``, by a join that stays even when one cell has most of them."""
+        keyed = rows.withColumn("cell", _cell([F.col(name) for name in self.dimensions]))
+        return attach(keyed, self.cells, "cell", "left").drop("cell")
 
 
 def calibrate(rows: DataFrame, targets: Mapping[str, Target], keep_share: float) -> Calibration:
@@ -77,26 +74,20 @@ def calibrate(rows: DataFrame, targets: Mapping[str, Target], keep_share: float)
     """
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must lie in (0, 1]")
-    names = list(targets)
-    weight = F.sum(F.greatest("tokens", F.lit(0))).cast("double").alias("tokens")
-    with staged(rows.groupBy(*(F.col(name).cast("string").alias(name) for name in names)).agg(weight)) as sums:
-        values = [_named_values(sums, name, targets[name]) for name in names]
-        places = [place_among(F.col(name), named).alias(name) for name, named in zip(names, values)]
-        table = sums.groupBy(*places).agg(weight).limit(MOST_CELLS + 1).toArrow()
-    if len(table) > MOST_CELLS:
-        raise ValueError(f"the targets make more than {MOST_CELLS} cells; let them name fewer values")
-    *cells, tokens = (column.to_numpy() for column in table.sort_by([(name, "ascending") for name in names]).columns)
-    supplies = [np.bincount(places, tokens, len(named) + 1) for places, named in zip(cells, values)]
-
-    def fit(budget: float) -> Calibration:
-        wanted = [_wanted_tokens(targets[name], supply, budget) for name, supply in zip(names, supplies)]
-        factors, expected = _rake(cells, tokens, wanted)
-        margins = dict(zip(names, map(Margin, values, factors, wanted, expected)))
-        return Calibration(margins, _largest_gap(wanted, expected) <= _TOLERANCE * budget)
-
-    budget = min([keep_share * tokens.sum(), *map(_largest_budget, targets.values(), supplies)])
-    attempts = (fit(budget * _RETREAT**attempt) for attempt in range(_ATTEMPTS))
-    return next((calibration for calibration in attempts if calibration.converged), None) or fit(budget)
+    keyed = {f"value{number}": target for number, target in enumerate(targets.values())}
+    with scratch_tables() as store:
+        cells = store(_cells(rows, list(targets), keyed))
+        count, total = cells.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0.0))).first()
+        stated = (_margin(cells, key, target) for key, target in keyed.items() if not isinstance(target, Tempered))
+        largest = min([keep_share * total, *map(_largest_budget, stated)])
+        rake = _local_rake(cells, keyed) if count <= MOST_LOCAL_CELLS else _spark_rake(cells, keyed, total, store)
+
+        for budget in (largest * _RETREAT**attempt for attempt in range(_ATTEMPTS)):
+            with rake(budget) as (gap, probabilities):
+                if gap <= _TOLERANCE * budget:
+                    return Calibration(list(targets), saved(probabilities()), True)
+        with rake(largest) as (_, probabilities):
+            return Calibration(list(targets), saved(probabilities()), False)
 
 
 def mixing_decisions(
@@ -106,30 +97,43 @@ def mixing_decisions(
 
     ``targets`` may name those three dimensions. Words stand for tokens.
     """
-    decided = _decided(docs, topics, targets, keep_share, seed)
-    return decided.select("row.doc_id", "source", "lang", "topic", "tokens", "probability", "kept")
+    rows = saved(_described(docs, topics, seed).select("row.doc_id", "source", "lang", "topic", "tokens", "lot"))
+    return _decided(rows, targets, keep_share).drop("lot")
 
 
 def mix_documents(
     docs: DataFrame, topics: Topics, targets: Mapping[str, Target], keep_share: float, seed: int = 0
 ) -> DataFrame:
     """The rows that ``mixing_decisions`` keeps."""
-    return _decided(docs, topics, targets, keep_share, seed).filter("kept").select("row.*")
+    return _decided(_described(docs, topics, seed), targets, keep_share).filter("kept").select("row.*")
 
 
-def _decided(docs: DataFrame, topics: Topics, targets: Mapping[str, Target], keep_share: float, seed: int) -> DataFrame:
+def _described(docs: DataFrame, topics: Topics, seed: int) -> DataFrame:
     about = topics.function(docs.sparkSession)(whole_text())
     rows = boxed(docs, source=F.col("source"), lang=F.col("lang"), about=about, lot=draw(seed, "doc_id", "text"))
-    rows = rows.withColumns({"topic": F.col("about.topic"), "tokens": F.col("about.words")})
-    rows = rows.withColumn("probability", calibrate(rows, targets, keep_share).probability())
+    return rows.withColumns({"topic": F.col("about.topic"), "tokens": F.col("about.words")})
+
+
+def _decided(rows: DataFrame, targets: Mapping[str, Target], keep_share: float) -> DataFrame:
+    rows = calibrate(rows, targets, keep_share).with_probability(rows)
     return rows.withColumn("kept", F.col("lot") < F.col("probability"))
 
 
-def _named_values(sums: DataFrame, name: str, target: Target) -> list[str | None]:
-    if not isinstance(target, Tempered):
-        return [None if value is None else str(value) for value in target]
-    largest = sums.groupBy(name).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), name)
-    return [row[name] for row in largest.limit(target.most_values).collect()]
+def _cell(values: Sequence[Column]) -> Column:
+    return F.concat(F.lit(b""), *map(value_key, values))
+
+
+def _cells(rows: DataFrame, names: Sequence[str], targets: Mapping[str, Target]) -> DataFrame:
+    """Each ``cell`` with its ``tokens``, the key of each of its values, and their shares where those are stated."""
+    values = (F.col(name).cast("string").alias(key) for name, key in zip(names, targets))
+    sums = rows.groupBy(*values).agg(F.sum(F.greatest("tokens", F.lit(0))).cast("double").alias("tokens"))
+    columns = {"cell": _cell([F.col(key) for key in targets])}
+    for key, target in targets.items():
+        columns[key] = value_key(F.col(key))
+        if not isinstance(target, Tempered):
+            place = place_among(F.col(key), [None if value is None else str(value) for value in target])
+            columns[f"{key}_share"] = constant(_shares(target).tolist(), "array<double>")[place]
+    return sums.withColumns(columns)
 
 
 def _shares(weights: Mapping[str | None, float]) -> np.ndarray:
@@ -139,17 +143,58 @@ def _shares(weights: Mapping[str | None, float]) -> np.ndarray:
     return shares / shares.sum()
 
 
-def _largest_budget(target: Target, supply: np.ndarray) -> float:
+def _margin(cells: DataFrame, key: str, target: Target) -> DataFrame:
+    """Each value of a dimension with its ``supply`` of tokens and the ``weight`` of its target."""
+    supply = F.sum("tokens")
+    weight = supply**target.power if isinstance(target, Tempered) else F.max(f"{key}_share")
+    return cells.groupBy(key).agg(supply.alias("supply"), F.when(supply > 0, weight).otherwise(0.0).alias("weight"))
+
+
+def _largest_budget(margin: DataFrame) -> float:
     """How many tokens can be kept before a value that the corpus has falls short of its stated share."""
-    if isinstance(target, Tempered):
-        return supply.sum()
-    shares = _shares(target) * (supply > 0)
-    return shares.sum() * (supply[shares > 0] / shares[shares > 0]).min() if shares.any() else 0.0
+    budget = F.sum("weight") * F.min(F.col("supply") / F.col("weight"))
+    return margin.filter(F.col("weight") > 0).agg(budget).first()[0] or 0.0
+
 
+def _local_rake(cells: DataFrame, targets: Mapping[str, Target]) -> Callable:
+    """A context for each budget, which gives the fit's gap and a function that makes its table of probabilities.
 
-def _wanted_tokens(target: Target, supply: np.ndarray, budget: float) -> np.ndarray:
+    The gap is the tokens that the worst dimension has in the wrong place, so that many small misses add up.
+    """
+    table = cells.toArrow().sort_by("cell")
+    tokens, margins = table["tokens"].to_numpy(), []
+    for key, target in targets.items():
+        places = table[key].combine_chunks().dictionary_encode().indices.to_numpy()
+        supply = np.bincount(places, tokens)
+        if isinstance(target, Tempered):
+            weights = supply**target.power
+        else:
+            weights = table[f"{key}_share"].to_numpy()[np.unique(places, return_index=True)[1]]
+        margins.append((places, supply, weights * (supply > 0)))
+
+    def expected(places: np.ndarray, scale: np.ndarray) -> np.ndarray:
+        return np.bincount(places, tokens * np.minimum(scale, 1))
+
+    @contextmanager
+    def rake(budget: float) -> Iterator[tuple[float, Callable[[], DataFrame]]]:
+        goals = [(places, _wanted_tokens(weights, supply, budget)) for places, supply, weights in margins]
+        scale = np.ones(len(tokens))
+        for _ in range(_SWEEPS):
+            for places, goal in goals:
+                now = expected(places, scale)
+                factors = np.divide(goal, now, out=np.ones(len(goal)), where=now > 0)
+                scale = np.minimum(scale * factors[places], _LARGEST_SCALE)
+            gap = max((np.abs(goal - expected(places, scale)).sum() / 2 for places, goal in goals), default=0.0)
+            if gap <= _SETTLED * tokens.sum():
+                break
+        fitted = pa.table({"cell": table["cell"], "probability": np.minimum(scale, 1)})
+        yield gap, lambda: cells.sparkSession.createDataFrame(fitted)
+
+    return rake
+
+
+def _wanted_tokens(weights: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
     """The budget shared by weight. What a value lacks for its share is shared among the others."""
-    weights = (supply**target.power if isinstance(target, Tempered) else _shares(target)) * (supply > 0)
     wanted, is_open = np.zeros(len(supply)), weights > 0
     while is_open.any():
         wanted[is_open] = (budget - wanted[~is_open].sum()) * weights[is_open] / weights[is_open].sum()
@@ -159,26 +204,44 @@ def _wanted_tokens(target: Target, supply: np.ndarray, budget: float) -> np.ndar
     return wanted
 
 
-def _rake(
-    cells: Sequence[np.ndarray], tokens: np.ndarray, wanted: Sequence[np.ndarray]
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The factors of each dimension's values, and the tokens that they are then expected to keep."""
-    factors = [np.ones(len(goal)) for goal in wanted]
-
-    def expected(dimension: int) -> np.ndarray:
-        probability = np.minimum(np.prod([factor[places] for factor, places in zip(factors, cells)], axis=0), 1)
-        return np.bincount(cells[dimension], tokens * probability, len(wanted[dimension]))
-
-    for _ in range(_SWEEPS):
-        for dimension, goal in enumerate(wanted):
-            now = expected(dimension)
-            scaled = factors[dimension] * np.divide(goal, now, out=np.ones(len(goal)), where=now > 0)
-            factors[dimension] = np.minimum(scaled, 1e30)
-        reached = list(map(expected, range(len(wanted))))
-        if _largest_gap(wanted, reached) <= 1e-9 * tokens.sum():
-            break
-    return factors, reached
-
-
-def _largest_gap(wanted: Sequence[np.ndarray], expected: Sequence[np.ndarray]) -> float:
-    return max((np.abs(goal - now).max() for goal, now in zip(wanted, expected)), default=0.0)
+def _spark_rake(cells: DataFrame, targets: Mapping[str, Target], total: float, store: Store) -> Callable:
+    """Like ``_local_rake``, but cells, values and factors all stay in Spark."""
+    margins = {key: store(_margin(cells, key, target)) for key, target in targets.items()}
+    probability, wanted, now = F.least("scale", F.lit(1.0)), F.col("wanted"), F.col("now")
+    factor = F.when(now > 0, wanted / now).otherwise(1.0).alias("factor")
+    scale = F.least(F.col("scale") * F.col("factor"), F.lit(_LARGEST_SCALE))
+    misplaced = F.sum(F.abs(wanted - now)) / 2
+
+    @contextmanager
+    def rake(budget: float) -> Iterator[tuple[float, Callable[[], DataFrame]]]:
+        goals = {key: _with_wanted_tokens(margin, budget) for key, margin in margins.items()}
+
+        def expected(key: str, rows: DataFrame) -> DataFrame:
+            return rows.groupBy(key).agg(F.sum(F.col("tokens") * probability).alias("now")).join(goals[key], key)
+
+        scaled = cells.withColumn("scale", F.lit(1.0))
+        with ExitStack() as latest:
+            for _ in range(_SWEEPS):
+                # The table of the sweep before goes once this one's is written.
+                with latest.pop_all(), scratch_tables() as hold:
+                    for key in goals:
+                        factors = hold(expected(key, scaled).select(key, factor))
+                        scaled = attach(scaled, factors, key).withColumn("scale", scale).drop("factor")
+                    scaled = latest.enter_context(staged(scaled))
+                gap = max((expected(key, scaled).agg(misplaced).first()[0] for key in goals), default=0.0)
+                if gap <= _SETTLED * total:
+                    break
+            yield gap, lambda: scaled.select("cell", probability.alias("probability"))
+
+    return rake
+
+
+def _with_wanted_tokens(margin: DataFrame, budget: float) -> DataFrame:
+    """``_wanted_tokens`` as the column ``wanted``: the tokens per weight rise until no further value falls short."""
+    supply, weight, level = F.col("supply"), F.col("weight"), 0.0
+    while True:
+        is_short = weight * level > supply
+        given, open_weight = margin.agg(F.sum(F.when(is_short, supply)), F.sum(F.when(~is_short, weight))).first()
+        if not open_weight or (raised := (budget - (given or 0)) / open_weight) <= level:
+            return margin.withColumn("wanted", F.least(supply, weight * level))
+        level = raised

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelftally.llm import mixing
 from shelftally.llm.mixing import Tempered, calibrate, mix_documents, mixing_decisions
 from shelftally.llm.topics import learn_topics
 from tests.llm.corpus import frame, prose
@@ -40,6 +41,27 @@ def test_contradictory_targets_are_reported(spark):
     assert not kept_tokens(spark, cells, {"source": {"web": 9, "books": 1}, "lang": {"en": 1, "de": 9}}, 0.2)[1]
 
 
+def test_every_source_of_a_long_tail_has_its_own_target(spark):
+    cells = [(f"source{key}", "en", 3500 if key < 200 else 30) for key in range(10_200)]
+    kept, converged = kept_tokens(spark, cells, {"source": Tempered(0.5)}, 0.6)
+    assert converged and (sum(kept[:200]) / 700_000, sum(kept[200:]) / 300_000) == pytest.approx((3 / 7, 1))
+
+
+def test_small_misses_of_many_sources_add_up(spark):
+    cells = [(f"source{key}", "en" if key % 2 else "de", 10) for key in range(4000)]
+    targets = {"source": Tempered(1), "lang": {"en": 6, "de": 4}}
+    assert not calibrate(spark.createDataFrame(cells, COLUMNS), targets, 0.2).converged
+
+
+def test_cells_that_exceed_memory_are_raked_alike_in_spark(spark, monkeypatch):
+    cells = [(str(key) if key else None, "en", 9000 + key if key < 50 else 2) for key in range(250)]
+    cells += [(source, "de", tokens + 1) for source, _, tokens in cells]
+    targets = {"lang": {"en": 1, "de": 1}, "source": Tempered(0.5)}
+    in_memory, _ = kept_tokens(spark, cells, targets, 0.3)
+    monkeypatch.setattr(mixing, "MOST_LOCAL_CELLS", 10)
+    assert kept_tokens(spark, cells, targets, 0.3) == (pytest.approx(in_memory, rel=1e-9), True)
+
+
 def test_a_sample_has_the_target_shares_in_any_partitioning(spark):
     themes = ("sea salt wave tide", "iron gear bolt rust")
     rows = [
