@@ -1,24 +1,32 @@
 """Coarse topics for a corpus that has no topic labels: k-means on hashed words.
 
 The directions in which languages differ are left out, as clusters would otherwise only find the languages.
+Every document's hashed words are stored once, and each mean is then a sum in Spark over all of them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.llm.columns import draw, whole_text
-from shelftally.llm.tasks import map_texts, text_function
+from shelftally.llm.columns import whole_text
+from shelftally.llm.tasks import blocks, map_batches, map_texts, text_function
 from shelftally.llm.words import DIGIT, LETTER, Words
+from shelftally.sources.files import staged
 
 _DIMENSION_BITS = 9
+_DIMENSIONS = 1 << _DIMENSION_BITS
 _SHORTEST_WORD = 5
 _STEPS = 20
 _MOST_LANGUAGES = 64
+_BLOCK_BYTES = 1 << 17
+
+# Vectors are summed as whole multiples of one over this, so that no sum depends on the order of the rows.
+_GRAIN = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -30,7 +38,7 @@ class Topics:
     def describe(self, texts: list[str]) -> pa.StructArray:
         """Each text's ``topic`` and its number of ``words``."""
         words = Words(texts, LETTER | DIGIT)
-        topics = _nearest(_vectors(words), self.centres).astype(np.int32)
+        topics = _nearest(_vectors(_counts(words)), self.centres).astype(np.int32)
         return pa.StructArray.from_arrays([topics, words.counts], ["topic", "words"])
 
     def function(self, spark: SparkSession) -> Callable[[Column], Column]:
@@ -39,32 +47,66 @@ class Topics:
 
 
 def learn_topics(docs: DataFrame, count: int = 8, sample_size: int = 4_000) -> Topics:
-    """Cluster about ``sample_size`` distinct texts, chosen by their hash."""
-    texts = docs.select(F.xxhash64("lang").alias("lang"), whole_text().alias("text"))
-    sample = texts.filter(draw("topics", "text") * docs.count() < sample_size).distinct()
-    rows = sorted(map_texts(sample.select(F.xxhash64("text").alias("place"), "*"), _packed, "vector binary").collect())
-    if not rows:
-        return Topics(np.zeros((1, 1 << _DIMENSION_BITS), np.float32))
-
-    vectors = np.array([np.frombuffer(row.vector, np.float32) for row in rows])
-    vectors = _without_languages(vectors, np.array([row.lang for row in rows]))
+    """Cluster all documents. The ``sample_size`` distinct texts of the lowest hashes give the starting centres."""
+    text = whole_text()
+    texts = docs.select(F.xxhash64(text).alias("place"), F.xxhash64("lang").alias("lang"), text.alias("text"))
+    with staged(map_texts(texts, _packed, "counts binary")) as rows:
+        last = rows.select("place").distinct().orderBy("place").limit(sample_size).agg(F.max("place")).first()[0]
+        if last is None:
+            return Topics(np.zeros((1, _DIMENSIONS), np.float32))
+
+        languages = _language_directions(rows)
+        sample = rows.filter(F.col("place") <= last).drop("lang").distinct().toArrow().sort_by("place")
+        centres = _starting_centres(_without(languages, _unpacked(sample["counts"].combine_chunks())), count)
+        for _ in range(_STEPS):
+            # The centres have no part along the languages, so that of a vector doesn't change which is nearest.
+            before, centres = centres, _without(languages, _cluster_means(rows, centres))
+            if np.array_equal(before, centres):
+                break
+    return Topics(centres)
+
+
+def _language_directions(rows: DataFrame) -> np.ndarray:
+    """A basis of the differences between the commonest languages. Each one takes a dimension from the topics."""
+    commonest = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(_MOST_LANGUAGES)
+    languages = pa.array([row.lang for row in commonest.collect()], pa.int64())
+    means = _means(rows, lambda block, _: pc.index_in(block["lang"], languages).fill_null(-1).to_numpy())
+    return np.linalg.qr((means[1:] - means[0]).T)[0]
+
+
+def _without(basis: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return vectors - vectors @ basis @ basis.T
+
+
+def _starting_centres(vectors: np.ndarray, count: int) -> np.ndarray:
     topics = np.arange(len(vectors)) % count
     for _ in range(_STEPS):
-        centres = _means(vectors, topics, np.unique(topics))
+        centres = np.array([vectors[topics == topic].mean(axis=0) for topic in np.unique(topics)])
         topics = _nearest(vectors, centres)
-    return Topics(centres)
+    return centres
 
 
-def _without_languages(vectors: np.ndarray, languages: np.ndarray) -> np.ndarray:
-    """The part of the vectors at right angles to the differences between the commonest languages."""
-    distinct, sizes = np.unique(languages, return_counts=True)
-    means = _means(vectors, languages, distinct[np.argsort(-sizes, kind="stable")[:_MOST_LANGUAGES]])
-    basis, _ = np.linalg.qr((means[1:] - means[0]).T)
-    return vectors - vectors @ basis @ basis.T
+def _cluster_means(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
+    return _means(rows.select("counts"), lambda _, vectors: _nearest(vectors, centres))
+
+
+def _means(rows: DataFrame, groups_of: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The mean vector of each group from 0 up that has rows, in the order of the groups."""
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        totals = {}
+        for block in blocks(batches, "counts", _BLOCK_BYTES):
+            vectors = _unpacked(block["counts"])
+            groups, grains = groups_of(block, vectors), (vectors * _GRAIN).astype(np.int32)
+            for group in np.unique(groups[groups >= 0]).tolist():
+                members = grains[groups == group]
+                totals[group] = totals.get(group, 0) + np.append(members.sum(axis=0, dtype=np.int64), len(members))
+        for group, total in totals.items():
+            yield [group * len(total) + np.arange(len(total)), total]
 
-def _means(vectors: np.ndarray, groups: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return np.array([vectors[groups == group].mean(axis=0) for group in wanted])
+    sums = map_batches(rows, work, "entry long, total long").groupBy("entry").agg(F.sum("total").alias("total"))
+    table = sums.toArrow().sort_by("entry")["total"].to_numpy().reshape(-1, _DIMENSIONS + 1)
+    return (table[:, :-1] / table[:, -1:] / _GRAIN).astype(np.float32)
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -73,16 +115,34 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _packed(texts: list[str]) -> list[list[bytes]]:
-    return [list(map(bytes, _vectors(Words(texts, LETTER | DIGIT))))]
+    """Each text's counts, in one byte each if they all fit and otherwise in four."""
+    counts = _counts(Words(texts, LETTER | DIGIT)).astype("<i4")
+    narrow = counts.astype("<i1")
+    fits = (narrow == counts).all(axis=1)
+    return [[(narrow if fit else counts)[row].tobytes() for row, fit in enumerate(fits)]]
 
 
-def _vectors(words: Words) -> np.ndarray:
-    """The square roots of the counts of each text's longer words, hashed with signs and scaled to length 1."""
+def _unpacked(packed: pa.Array) -> np.ndarray:
+    widths = pc.binary_length(packed).to_numpy() // _DIMENSIONS
+    counts = np.empty((len(packed), _DIMENSIONS), np.float32)
+    for width in np.unique(widths):
+        stored = b"".join(packed.filter(widths == width).to_numpy(zero_copy_only=False))
+        counts[widths == width] = np.frombuffer(stored, f"<i{width}").reshape(-1, _DIMENSIONS)
+    return _vectors(counts)
+
+
+def _counts(words: Words) -> np.ndarray:
+    """The counts of each text's longer words, hashed with signs."""
     is_long = words.lengths >= _SHORTEST_WORD
     hashes = words.hashes()[is_long].view(np.int64)
     cells = words.texts[is_long] << _DIMENSION_BITS | hashes & (1 << _DIMENSION_BITS) - 1
     counts = np.bincount(cells, np.sign(hashes), len(words.counts) << _DIMENSION_BITS).astype(np.float32)
-    return _unit((np.sign(counts) * np.sqrt(np.abs(counts))).reshape(len(words.counts), -1))
+    return counts.reshape(len(words.counts), -1)
+
+
+def _vectors(counts: np.ndarray) -> np.ndarray:
+    """The square roots of the counts with their signs, scaled to length 1."""
+    return _unit(np.copysign(np.sqrt(np.abs(counts)), counts))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
