@@ -19,17 +19,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelftally.llm.columns import place_among, whole_text
-from shelftally.llm.round_robin import RoundRobin
-from shelftally.llm.tasks import binary_array, blocks, map_batches, strings
+from shelftally.llm.columns import constant, place_among, value_key, whole_text
+from shelftally.llm.joins import attach, scratch_tables
+from shelftally.llm.round_robin import RoundRobin, Schedule, SharedQueue
+from shelftally.llm.tasks import binary_array, blocks, bounds_of, map_batches, strings
 from shelftally.llm.tokens import encoder
-from shelftally.sources.files import saved, staged
+from shelftally.sources.files import saved
 
-# Up to this many partitions times queues, 256 MiB, their starts are broadcast and no token is shuffled.
-MOST_BROADCAST_STARTS = 1 << 25
+# Up to this many partitions times their sources, the starts are broadcast and no token is shuffled.
+MOST_BROADCAST_STARTS = 1 << 21
 
 _ID = np.dtype("<u4")
 _BLOCK_BYTES = 3 << 20
+_BUCKETS = 4096
 
 
 def pack_documents(
@@ -47,24 +49,27 @@ def pack_documents(
 
     ``weights`` are the target proportions. When a source runs out, the others share its room, and sources without
     a weight come last. By default each source's target is its share of all tokens; then the sources with the most
-    documents have queues of their own, and the rest share the last of ``most_queues``.
+    tokens have queues of their own, and the rest take turns by their shares in the last of ``most_queues``.
+    A source that is due less than a token a window comes in pieces of about one token, spread over all windows.
     """
     if weights is not None and (len(weights) > window or any(not weight >= 0 for weight in weights.values())):
         raise ValueError("weights must not be negative, and a window needs a token for each of them")
     texts = docs.select("doc_id", F.col("source").cast("string"), whole_text().alias("text"))
-    named = _largest_sources(texts, min(most_queues, window) - 1) if weights is None else list(weights)
-    queues = range(len(named) + 1)
-    tokenized = saved(_tokenized(texts.withColumn("queue", place_among(F.col("source"), named)), tokenizer, end_id))
-    with staged(tokenized.groupBy("part", "queue").agg(F.sum("doc_tokens").alias("tokens"))) as lots:
-        totals = dict(lots.groupBy("queue").agg(F.sum("tokens")).collect())
-        starts = saved(_partition_starts(lots, len(queues)))
-    if starts.count() * len(queues) <= MOST_BROADCAST_STARTS:
+    tokenized = saved(_tokenized(texts.withColumn("key", value_key(F.col("source"))), tokenizer, end_id))
+    with scratch_tables() as store:
+        lots = store(tokenized.groupBy("part", "key", "source").agg(F.sum("doc_tokens").alias("tokens")))
+        sources = store(lots.groupBy("key", "source").agg(F.sum("tokens").alias("tokens")))
+        named = _largest_sources(sources, min(most_queues, window) - 1, window) if weights is None else list(weights)
+        sources = sources.select("key", "tokens", place_among(F.col("source"), named).alias("queue"))
+        totals = dict(sources.groupBy("queue").agg(F.sum("tokens")).collect())
+        starts = saved(attach(_partition_starts(lots), store(_members(sources, len(named))), "key"))
+    if starts.count() <= MOST_BROADCAST_STARTS:
         starts = F.broadcast(starts)
 
-    tokens = [totals.get(queue, 0) for queue in queues]
+    tokens = [totals.get(queue, 0) for queue in range(len(named) + 1)]
     turns = RoundRobin.plan(tokens, tokens if weights is None else [*weights.values(), 0], window)
-    position = F.col("starts")[F.col("queue")] + F.col("before")
-    return _pieces(tokenized.join(starts, "part").withColumn("position", position), turns)
+    placed = tokenized.join(starts, ["part", "key"]).withColumn("position", F.col("earlier") + F.col("before"))
+    return _pieces(placed, SharedQueue(turns, len(named), tokens[-1]))
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -77,48 +82,67 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
 
 
 def _tokenized(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Each text's ids, its partition as ``part``, and the tokens of its queue ``before`` it in that partition."""
+    """Each text's ids, its partition as ``part``, and the tokens of its source ``before`` it in that partition."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         coder, totals = encoder(tokenizer), Counter()
         for block in blocks(batches, "text", _BLOCK_BYTES):
             ids = coder.encode(strings(block["text"]), end_id)
             counts, before = pc.binary_length(ids).to_numpy() // coder.id_type.itemsize, []
-            for queue, count in zip(block["queue"].to_pylist(), counts.tolist()):
-                before.append(totals[queue])
-                totals[queue] += count
+            for key, count in zip(block["key"].to_pylist(), counts.tolist()):
+                before.append(totals[key])
+                totals[key] += count
             yield [*block.drop_columns("text").columns, counts, before, ids]
 
     schema = StructType([*texts.drop("text").schema, *StructType.fromDDL("doc_tokens long, before long, ids binary")])
     return map_batches(texts, work, schema).withColumn("part", F.spark_partition_id())
 
 
-def _largest_sources(texts: DataFrame, count: int) -> list[str | None]:
-    largest = texts.groupBy("source").count().orderBy(F.desc("count"), "source").limit(count)
+def _largest_sources(sources: DataFrame, count: int, window: int) -> list[str | None]:
+    """The sources with the most tokens, among those that are due a token in every window."""
+    total = sources.agg(F.sum("tokens")).first()[0] or 0
+    largest = sources.filter(F.col("tokens") >= total / window).orderBy(F.desc("tokens"), "source").limit(count)
     return [row.source for row in largest.collect()]
 
 
-def _partition_starts(lots: DataFrame, queues: int) -> DataFrame:
-    """For each partition, an array of the tokens that each queue has in earlier partitions."""
-    earlier = F.sum("tokens").over(Window.partitionBy("queue").orderBy("part")) - F.col("tokens")
-    entries = lots.select("part", F.struct("queue", earlier).alias("entry"))
-    known = entries.groupBy("part").agg(F.map_from_entries(F.collect_list("entry")).alias("known"))
-    starts = F.transform(F.sequence(F.lit(0), F.lit(queues - 1)), lambda queue: F.col("known")[queue])
-    return known.select("part", starts.alias("starts"))
+def _partition_starts(lots: DataFrame) -> DataFrame:
+    """For each source in each partition, the tokens that it has in ``earlier`` partitions."""
+    earlier = F.sum("tokens").over(Window.partitionBy("key").orderBy("part")) - F.col("tokens")
+    return lots.select("part", "key", earlier.alias("earlier"))
 
 
-def _pieces(placed: DataFrame, turns: RoundRobin) -> DataFrame:
+def _members(sources: DataFrame, shared: int) -> DataFrame:
+    """Each source's ``queue`` and, in the shared one, the running sum of tokens before it and after it.
+
+    The sum runs within buckets, so that no task sorts all sources.
+    """
+    tokens = F.when(F.col("queue") == shared, F.col("tokens")).otherwise(0)
+    rows = sources.withColumns({"tokens": tokens, "bucket": F.pmod(F.hash("key"), F.lit(_BUCKETS))})
+    sizes = dict(rows.groupBy("bucket").agg(F.sum("tokens")).collect())
+    firsts = constant(bounds_of([sizes.get(bucket, 0) for bucket in range(_BUCKETS)]).tolist(), "array<long>")
+    high = firsts[F.col("bucket")] + F.sum("tokens").over(Window.partitionBy("bucket").orderBy("key"))
+    return rows.select("key", "queue", (high - F.col("tokens")).alias("low"), high.alias("high"))
+
+
+def _pieces(placed: DataFrame, shared: SharedQueue) -> DataFrame:
+    def cut(block: pa.RecordBatch, schedule: Schedule, queues: np.ndarray) -> list:
+        counts = block["doc_tokens"].to_numpy()
+        pieces = schedule.cut(queues, block["position"].to_numpy(), counts)
+        stored = b"".join(block["ids"].to_pylist())
+        ids = np.frombuffer(stored, f"<u{len(stored) // counts.sum()}").astype(_ID)
+        # The pieces come in the order of the tokens, so their ids are consecutive slices of one buffer.
+        slices = binary_array(ids, pieces.length).cast(pa.binary())
+        owners = block.select(["doc_id", "source"]).take(pieces.span).columns
+        return [*owners, pieces.start, pieces.length, counts[pieces.span], pieces.window, pieces.offset, slices]
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in blocks(batches, "ids"):
-            queue, position, counts = (block[name].to_numpy() for name in ("queue", "position", "doc_tokens"))
-            pieces = turns.cut(queue, position, counts)
-            stored = b"".join(block["ids"].to_pylist())
-            ids = np.frombuffer(stored, f"<u{len(stored) // counts.sum()}").astype(_ID)
-            # The pieces come in the order of the tokens, so their ids are consecutive slices of one buffer.
-            slices = binary_array(ids, pieces.length).cast(pa.binary())
-            owners = block.select(["doc_id", "source"]).take(pieces.span).columns
-            yield [*owners, pieces.start, pieces.length, counts[pieces.span], pieces.window, pieces.offset, slices]
-
-    rows = placed.select("doc_id", "source", "queue", "position", "doc_tokens", "ids")
+            is_shared = block["queue"].to_numpy() == shared.queue
+            if len(own := block.filter(~is_shared)):
+                yield cut(own, shared.turns, own["queue"].to_numpy())
+            if len(rest := block.filter(is_shared)):
+                yield cut(rest, shared, np.column_stack([rest["low"], rest["high"]]))
+
+    rows = placed.select("doc_id", "source", "queue", "low", "high", "position", "doc_tokens", "ids")
     columns = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     return map_batches(rows, work, StructType([*rows.schema[:2], *StructType.fromDDL(columns)]))

@@ -8,8 +8,13 @@ whole token off its share.
 After ``k`` windows, the queues before a given one have therefore been served the whole part of ``k`` times their
 quanta. A task computes from that the exact deficits that reach its own documents, without replaying the windows
 of other partitions. When a queue runs dry, a new phase begins with the window shared among the rest.
+
+A quantum below one token is carried until it makes a token. Taking whole parts on both sides of such a queue could
+take back a token that it already has, so there the fractions are dealt by ``_dealt``, which never does. Such a
+queue and its neighbours can be a few tokens off their shares.
 """
 
+from abc import ABC, abstractmethod
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -34,13 +39,58 @@ class Pieces(NamedTuple):
     offset: np.ndarray
 
 
+class Schedule(ABC):
+    """Which tokens of each queue the ``window_count`` windows serve."""
+
+    window_count: int
+
+    def cut(self, queues: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Pieces:
+        """Where the windows put non-empty spans of tokens, each given by its queue and its start in that queue."""
+        anywhere = np.zeros_like(starts), np.full_like(starts, self.window_count - 1)
+        first, last = (self._window_of(queues, token, *anywhere) for token in (starts, starts + lengths - 1))
+        counts = np.minimum(last - first + 1, lengths)
+        span, window = np.repeat(np.arange(len(queues)), counts), ranges(first, counts)
+
+        # A span with fewer tokens than windows looks up each token, and so skips the windows that have none.
+        is_thin = (counts <= last - first)[span]
+        thin = span[is_thin]
+        token = starts[thin] + window[is_thin] - first[thin]
+        window[is_thin] = self._window_of(queues[thin], token, first[thin], last[thin])
+        is_new = (np.diff(span, prepend=-1) != 0) | (np.diff(window, prepend=-1) != 0)
+        span, window = span[is_new], window[is_new]
+
+        slot_start, slot_end, slot_offset = self.slot(queues[span], window)
+        start, end = np.maximum(slot_start, starts[span]), np.minimum(slot_end, (starts + lengths)[span])
+        pieces = span, start - starts[span], end - start, window, slot_offset + start - slot_start
+        return Pieces(*(values[end > start] for values in pieces))
+
+    @abstractmethod
+    def served(self, queue: np.ndarray, window: np.ndarray) -> np.ndarray:
+        """The tokens that a queue has been served by the end of a window."""
+
+    @abstractmethod
+    def slot(self, queue: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From which token of a queue to which a window serves it, and at which offset."""
+
+    def _window_of(self, queue: np.ndarray, token: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        while (low < high).any():
+            middle = (low + high) // 2
+            is_served = self.served(queue, middle) > token
+            low, high = np.where(is_served, low, middle + 1), np.where(is_served, middle, high)
+        return low
+
+
 @dataclass(frozen=True)
-class RoundRobin:
-    """For each phase: its first window, the tokens of each queue served before it, and the running sum of quanta."""
+class RoundRobin(Schedule):
+    """For each phase: its first window, the tokens of each queue served before it, and the running sum of quanta.
+
+    A mark of that sum ``is_fine`` if it borders on a quantum below one token.
+    """
 
     first_windows: np.ndarray
     served_before: np.ndarray
     marks: np.ndarray
+    is_fine: np.ndarray
     window_count: int
 
     @classmethod
@@ -49,52 +99,92 @@ class RoundRobin:
         totals, shares = np.array(tokens, np.int64), np.array(weights, float)
         served, windows, phases = np.zeros_like(totals), 0, []
         while (left := totals - served).any():
-            marks = bounds_of(_quanta(left, shares, window))
-            lengths = range(1, int(left.sum()) // window + 2)
-            length = bisect_left(lengths, True, key=lambda count: bool((np.diff(_whole(marks, count)) > left).any()))
-            phases.append((windows, served, marks))
-            served, windows = served + np.diff(_whole(marks, length)), windows + length
-        first_windows, served_before, marks = (np.array([phase[part] for phase in phases]) for part in range(3))
-        return cls(first_windows, served_before, marks, windows)
+            quanta = _quanta(left, shares, window)
+            marks, is_small = bounds_of(quanta), (quanta > 0) & (quanta < _TOKEN)
+            is_fine = np.isin(marks, [marks[:-1][is_small], marks[1:][is_small]])
 
-    def cut(self, queues: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Pieces:
-        """Where the windows put non-empty spans of tokens, each given by its queue and its start in that queue."""
-        first, last = self._window_of(queues, starts), self._window_of(queues, starts + lengths - 1)
-        span, window = np.repeat(np.arange(len(queues)), last - first + 1), ranges(first, last - first + 1)
-        slot_start, slot_end, slot_offset = self._slot(queues[span], window)
-        start, end = np.maximum(slot_start, starts[span]), np.minimum(slot_end, (starts + lengths)[span])
-        pieces = span, start - starts[span], end - start, window, slot_offset + start - slot_start
-        return Pieces(*(values[end > start] for values in pieces))
+            def served_in(count: int) -> np.ndarray:
+                return np.diff(_whole(marks, is_fine, count))
 
-    def _slot(self, queue: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """From which token of a queue to which a window serves it, and at which offset."""
+            lengths = range(1, int(left.sum()) // window + 2)
+            length = bisect_left(lengths, True, key=lambda count: bool((served_in(count) > left).any()))
+            phases.append((windows, served, marks, is_fine))
+            served, windows = served + served_in(length), windows + length
+        return cls(*(np.array([phase[part] for phase in phases]) for part in range(4)), windows)
+
+    def served(self, queue: np.ndarray, window: np.ndarray) -> np.ndarray:
+        phase, done = self._phase(window)
+        low, high = (self._reached(phase, mark, done + 1) for mark in (queue, queue + 1))
+        return self.served_before[phase, queue] + high - low
+
+    def slot(self, queue: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        phase, done = self._phase(window)
+        low, high = (self._reached(phase, mark, np.array([done, done + 1])) for mark in (queue, queue + 1))
+        return *(self.served_before[phase, queue] + high - low), low[1] - low[0]
+
+    def _phase(self, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         phase = self.first_windows.searchsorted(window, side="right") - 1
-        done, before = window - self.first_windows[phase], self.served_before[phase, queue]
-        low, high = self.marks[phase, queue], self.marks[phase, queue + 1]
-        start, end = (before + _whole(high, count) - _whole(low, count) for count in (done, done + 1))
-        return start, end, _whole(low, done + 1) - _whole(low, done)
+        return phase, window - self.first_windows[phase]
 
-    def _window_of(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
-        low, high = np.zeros_like(token), np.full_like(token, self.window_count - 1)
-        while (low < high).any():
-            middle = (low + high) // 2
-            is_served = self._slot(queue, middle)[1] > token
-            low, high = np.where(is_served, low, middle + 1), np.where(is_served, middle, high)
-        return low
+    def _reached(self, phase: np.ndarray, mark: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        return _whole(self.marks[phase, mark], self.is_fine[phase, mark], windows)
 
 
-def _whole(quanta: np.ndarray, windows: np.ndarray | int) -> np.ndarray:
+@dataclass(frozen=True)
+class SharedQueue(Schedule):
+    """A second round-robin, which deals the turns of one ``queue`` to its members by their shares of its ``tokens``.
+
+    A member is given as a pair: the tokens of the members before it, and those with its own added. No list of the
+    members is needed, so there can be any number.
+    """
+
+    turns: RoundRobin
+    queue: int
+    tokens: int
+
+    @property
+    def window_count(self) -> int:
+        return self.turns.window_count
+
+    def served(self, queue: np.ndarray, window: np.ndarray) -> np.ndarray:
+        low, high = _dealt(self.turns.served(np.full_like(window, self.queue), window), queue.T, self.tokens)
+        return high - low
+
+    def slot(self, queue: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        *turns, offset = self.turns.slot(np.full_like(window, self.queue), window)
+        low, high = (_dealt(np.array(turns), mark, self.tokens) for mark in queue.T)
+        return *(high - low), offset + low[1] - low[0]
+
+
+def _whole(quanta: np.ndarray, is_fine: np.ndarray, windows: np.ndarray | int) -> np.ndarray:
     """The whole tokens in so many quanta, computed in two parts so that nothing overflows."""
-    return windows * (quanta >> FRACTION_BITS) + (windows * (quanta & _TOKEN - 1) >> FRACTION_BITS)
+    fractions = quanta & _TOKEN - 1
+    carried = windows * fractions >> FRACTION_BITS
+    if is_fine.any():
+        carried = np.where(is_fine, _dealt(windows, fractions, _TOKEN), carried)
+    return windows * (quanta >> FRACTION_BITS) + carried
+
+
+def _dealt(turns: np.ndarray | int, mark: np.ndarray, places: int) -> np.ndarray:
+    """How many of the first turns go to the places below a mark, if turns alternate between halves at every level.
+
+    Each place has one turn before any has a second, and no mark is off its share by more than half a turn a level.
+    """
+    laps, turns = divmod(turns, places)
+    dealt = laps * mark
+    for _ in range(places.bit_length()):
+        is_upper = mark >= places >> 1
+        dealt, mark = dealt + is_upper * (turns >> 1), mark - is_upper * (places >> 1)
+        turns, places = turns + is_upper >> 1, places + is_upper >> 1
+    return dealt + turns * mark
 
 
 def _quanta(left: np.ndarray, weights: np.ndarray, window: int) -> np.ndarray:
-    """Share a window by weight, giving a queue with a weight at least one token, and none more than it has left."""
+    """Share a window by weight, giving no queue more than it has left."""
     most = np.minimum(left, window) * _TOKEN
-    least = np.minimum(most, (weights > 0) * _TOKEN)
 
     def at_scale(exponent: float) -> np.ndarray:
-        return np.clip(weights * 2.0**exponent, least, most).astype(np.int64)
+        return np.minimum(weights * 2.0**exponent, most).astype(np.int64)
 
     low, high = -500.0, 500.0
     for _ in range(64):

@@ -124,3 +124,24 @@ def test_small_sources_share_a_queue(spark):
     rows = [(key, prose(key, 9), None, "large" if key % 3 == 0 else str(key % 40)) for key in range(150)]
     pieces = pack_documents(frame(spark, rows).repartition(3), tokenizer_file(recipe.TOKENIZER), 1, 32, most_queues=3)
     assert_packed(recipe.with_checksums(pieces).collect(), table("documents", rows).to_pylist(), 32)
+
+
+def test_every_source_keeps_its_share_however_many_there_are(spark):
+    rows = [(key, prose(key, 8), None, str(key // 2)) for key in range(400)] + [(400, prose(0, 2000), None, "books")]
+    pieces = pack_documents(frame(spark, rows).repartition(3), tokenizer_file(recipe.TOKENIZER), 1, 256)
+    found = recipe.with_checksums(pieces).collect()
+    assert_packed(found, table("documents", rows).to_pylist(), 256)
+
+    served = defaultdict(lambda: np.zeros(max(piece.sequence_id for piece in found) + 1))
+    for piece in found:
+        served[piece.source][piece.sequence_id] += piece.length
+    progress = sum(served.values()).cumsum() / sum(piece.length for piece in found)
+    assert served["books"][:-1].all()
+    assert max(np.abs(own.cumsum() - progress * own.sum()).max() for own in served.values()) < 5
+
+
+def test_quanta_below_one_token_are_carried():
+    totals = [900_000, 40, 7, 0, 300, 124_000, 90]
+    served = windows_of(totals, totals, 512)
+    owed = np.outer(served.sum(axis=1).cumsum(), totals) / sum(totals)
+    assert served.sum(axis=0).tolist() == totals and np.abs(served.cumsum(axis=0) - owed).max() < 5
