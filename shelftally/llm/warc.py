@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from os.path import commonprefix
 from uuid import uuid4
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.llm.columns import draw
-from shelftally.llm.joins import attach_to_few, scratch_tables
+from shelftally.llm.joins import Store, attach_to_few, scratch_tables
 from shelftally.llm.tasks import BLOCK_BYTES, blocks, map_batches
 from shelftally.llm.warc_records import Page, info_member, page_member, read_records
 from shelftally.sources import files
@@ -35,7 +36,6 @@ _RECORD_COLUMNS = """
     payload_bytes long, payload_digest string, refers_to_record string, payload binary
 """
 _HEADER_BYTES = 500
-_SORTED_URL_CHARACTERS = 200
 _SAMPLES_PER_SHARD = 24
 
 
@@ -71,7 +71,7 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = Layout()) -> D
         large = index.filter(F.col("size") >= layout.revisit_bytes)
         copies = large.groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("copies"))
         originals = store(copies.filter(F.col("copies") > 1).drop("copies"))
-        bounds = _shard_bounds(index, layout)
+        bounds = _shard_bounds(index, layout, store)
         members = _members(attach_to_few(keyed, originals, "digest", "left"), bounds, layout.date)
         shards = members.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("key")
 
@@ -103,23 +103,36 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _keyed(pages: DataFrame) -> DataFrame:
-    """The pages with a sort ``key`` that only wholly equal rows share."""
+    """The pages with a ``key`` that sorts them by their whole URL, and that only wholly equal rows share."""
     page = F.struct(F.col("page_id").cast("long").alias("page_id"), F.make_valid_utf8("url").alias("url"))
     rows = pages.select(page.alias("page"), F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumns({"size": F.length("payload").cast("long"), "digest": F.unhex(F.sha1("payload"))})
-    url_start = F.substring(F.coalesce("page.url", F.lit("")), 1, _SORTED_URL_CHARACTERS).cast("binary")
+    # Two zero bytes end the URL, and one inside it is escaped, so a URL sorts before all that continue it.
+    url = F.replace(F.coalesce("page.url", F.lit("")), F.lit("\0"), F.lit("\0\1")).cast("binary")
     rest = F.unhex(F.md5(F.concat(F.to_json("page").cast("binary"), "digest")))
-    return rows.withColumn("key", F.concat(url_start, F.lit(b"\0"), rest))
+    return rows.withColumn("key", F.concat(url, F.lit(b"\0\0"), rest))
 
 
-def _shard_bounds(index: DataFrame, layout: Layout) -> list[bytes]:
+def _shard_bounds(index: DataFrame, layout: Layout, store: Store) -> list[bytes]:
     """Keys that cut the records into ranges of about equal size. Spark's own range sampling differs between runs."""
     weight = F.col("size") + _HEADER_BYTES
     total = index.agg(F.sum(weight)).first()[0] or 0
     shards = min(max(-(-total // layout.shard_bytes), layout.least_shards), layout.most_shards)
     drawn = index.filter(draw("shards", "key") * total < weight * (shards * _SAMPLES_PER_SHARD))
-    keys = sorted(drawn.select("key").distinct().toArrow()["key"].to_pylist())
-    return sorted({keys[len(keys) * shard // shards] for shard in range(1, shards)}) if keys else []
+    keys = store(drawn.select("key").distinct())
+    count = keys.count()
+    cuts = {count * shard // shards for shard in range(1, shards)}
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        """Of each key at a cut, only as much as tells it from the key before."""
+        before = b""
+        for place, key in enumerate(key for batch in batches for key in batch["key"].to_pylist()):
+            if place in cuts:
+                yield [[key[: len(commonprefix([before, key])) + 1]]]
+            before = key
+
+    bounds = map_batches(keys.coalesce(1).sortWithinPartitions("key"), work, "bound binary")
+    return sorted(bounds.toArrow()["bound"].to_pylist())
 
 
 def _members(pages: DataFrame, bounds: list[bytes], date: str) -> DataFrame:

@@ -52,6 +52,14 @@ def test_files_are_sorted_bounded_and_valid_for_any_reader(archive):
     assert urls == sorted(url.encode() for _, url, _ in PAGES)
 
 
+def test_urls_with_a_long_common_start_are_sorted_and_sharded(spark, tmp_path):
+    pages = [(key, f"https://site.example/{'path/' * 60}{key}", prose(key, 5)) for key in range(200)]
+    write_archive(frame(spark, pages, "pages"), str(tmp_path), SMALL_FILES)
+    records = sorted(read_archive(spark, str(tmp_path)).select("file", "offset", "url").collect())
+    assert [row.url for row in records] == sorted(url for _, url, _ in pages)
+    assert len({row.file.split("-")[1] for row in records}) == 4
+
+
 def test_a_rerun_writes_the_same_bytes_from_any_partitioning(spark, archive, tmp_path, monkeypatch, as_if_huge):
     pages = frame(spark, reversed(PAGES), "pages").repartition(7)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
