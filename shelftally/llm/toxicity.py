@@ -57,6 +57,7 @@ def train_toxicity_model(
 
     Up to about ``sample_size`` texts of each label take part, and each distinct text once. Null labels and ids are
     ignored, and an id with both labels is toxic. Without any labels, no text is found toxic.
+    Scores refer to the share of toxic texts among all labels, not to that in the sample.
     """
     with scratch_tables() as store:
         marked = labels.filter(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
@@ -71,7 +72,11 @@ def train_toxicity_model(
         share = (hashed.filter(F.col("label") == 1).count() + _USUAL_SHARE) / (hashed.count() + 1)
         terms = _screened_terms(store(_term_counts(hashed, share)), most_terms)
         bias = float(np.log(share / (1 - share)))
-        return ToxicityModel(terms, fit(store(_examples(hashed, terms)), len(terms), bias, training))
+        machine = fit(store(_examples(hashed, terms)), len(terms), bias, training)
+    # Sampling multiplied the odds by the ratio of the two labels' rates.
+    toxic_rate, clean_rate = (sample_size / max(count, sample_size) for count in (toxic, total - toxic))
+    machine.parameters[0, -1] -= np.log(toxic_rate / clean_rate)
+    return ToxicityModel(terms, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -88,6 +88,12 @@ def test_factors_learn_an_interaction_that_weights_cannot(spark, monkeypatch):
     assert again.machine.parameters == pytest.approx(model.machine.parameters)
 
 
+def test_scores_do_not_rise_when_only_the_clean_texts_are_sampled(spark):
+    docs = numbered(spark, [f"x{key}" for key in range(3000)])
+    labels = frame(spark, [(key, None, int(key % 10 == 0)) for key in range(3000)], "labels")
+    assert train_toxicity_model(docs, labels, sample_size=300).scores([""]) == pytest.approx([0.1], abs=0.03)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = train_toxicity_model(numbered(spark, ["some text"]), frame(spark, [], "labels"))
     assert model.scores(["some text", ""]) == pytest.approx([0.1, 0.1])
