@@ -82,3 +82,9 @@ def test_a_sample_has_the_target_shares_in_any_partitioning(spark):
         assert first / (first + second) == pytest.approx(0.5, abs=0.05)
     assert values(mix_documents(docs.repartition(3), topics, targets, 0.15), "doc_id") == values(sample, "doc_id")
     decisions.unpersist()
+
+
+def test_probabilities_of_many_cells_reach_their_rows_without_a_broadcast(spark, as_if_huge):
+    docs = frame(spark, [(key, prose(key, 10), "en", str(key) if key < 300 else None) for key in range(1000)])
+    kept = values(mix_documents(docs, learn_topics(docs, count=1), {"source": Tempered(0.5)}, 0.6), "doc_id")
+    assert kept[:300] == list(range(300)) and len(kept) == len(set(kept)) == pytest.approx(600, abs=40)
