@@ -15,10 +15,14 @@ SCHEMAS = {
     "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
+    "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
 }
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = ("row", "score", "kept", "hash", "doc", "words", "topic", "tokens", "ids", "lot", "_salt", "_page", "a.b")
+CLASHING = (
+    *("row", "score", "kept", "hash", "doc", "words", "topic", "tokens", "ids", "lot", "_salt", "_page", "a.b"),
+    *("cell", "probability", "found", "word", "n", "start", "width", "window"),
+)
 
 
 def prose(seed: object, words: int = 120, syllables: str = "ta ne ri so lu ka mi do ve pa the an") -> str:
@@ -51,7 +55,7 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
-    """Write all three tables, each with ``CLASHING`` extra columns."""
+    """Write all tables, each with ``CLASHING`` extra columns."""
     for name in SCHEMAS:
         rows = table(name, tables.get(name, ()))
         for column in CLASHING:
@@ -88,7 +92,18 @@ def write_odd_corpus(folder: Path) -> str:
         (8, "https://site.example/a b\r\nWARC-Type: revisit", None),
         (-9, "https://site.example/trà", "WARC/1.1\r\n\r\n" * 400_000),
     ]
-    return write_corpus(folder, documents=ordinary + odd + ordinary[5:7], labels=labels, pages=pages)
+    benchmark = [
+        *((key, prose(105)[:200].upper()) for key in (9, 10, 10)),
+        (1, None),
+        (2, " ?! "),
+        (3, "again, and"),
+        (4, "Ωμέγα İ 漢字"),
+        (5, "ωμέγα"),
+        (6, prose("huge", 2_000)),
+        (None, prose("unnamed")),
+    ]
+    documents = ordinary + odd + ordinary[5:7]
+    return write_corpus(folder, documents=documents, labels=labels, pages=pages, benchmark=benchmark)
 
 
 def stated_rows(folder: str, result: str) -> list[dict]:
