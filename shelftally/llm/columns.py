@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,17 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with only A to Z in lower case. Plain ASCII takes Spark's much faster ``lower``."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def row_key() -> Column:
+    """What finds a row again in the input, even if its id is null or repeated."""
+    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often the lambdas inside ``body`` use it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
