@@ -46,9 +46,13 @@ class BloomFilter:
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key surely isn't. Shuffles nothing."""
+        marked = self.marked(rows, key, "_found")
+        return marked.filter(F.col("_found")).drop("_found"), marked.filter(~F.col("_found")).drop("_found")
+
+    def marked(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """The rows with a column that says whether their key may be in the filter. Shuffles nothing."""
         paged = rows.join(F.broadcast(self.pages), _page(key, self.page_count) == F.col("_page"), "left")
-        found = F.coalesce(reduce(and_, map(_is_set, _bits(key))), F.lit(False))
-        return paged.filter(found).select(*rows.columns), paged.filter(~found).select(*rows.columns)
+        return paged.select(*rows.columns, F.coalesce(reduce(and_, map(_is_set, _bits(key))), F.lit(False)).alias(name))
 
     @classmethod
     def _folded(cls, cells: DataFrame, cell_pages: int) -> "BloomFilter":

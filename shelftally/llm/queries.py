@@ -1,8 +1,8 @@
 """Every corpus operator wired to a folder of tables, as ``query(spark, data_dir)``.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) for some of them,
-and ``pages`` (page_id, url, html). The ``.sql`` files beside this module state some results for DuckDB.
-A null id is never held out.
+``pages`` (page_id, url, html) and ``benchmark`` (item_id, text). The ``.sql`` files beside this module state some
+results for DuckDB. A null id is never held out.
 """
 
 from importlib.resources import files
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.llm import recipe
+from shelftally.llm.decontamination import find_leaks
 from shelftally.llm.exact_dedup import exact_duplicate_groups
 from shelftally.llm.joins import attach_to_few, salted_join
 from shelftally.llm.language_id import identify_languages, learn_languages
@@ -108,6 +109,19 @@ def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing_decisions(docs, learn_topics(docs), recipe.MIXTURE, recipe.KEEP_SHARE)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, with a digest of those items."""
+    leaks = find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    return leaks.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def sql_of(result: str) -> str:
     """The DuckDB statement in ``<result>.sql``."""
     return files(__package__).joinpath(f"{result}.sql").read_text(encoding="utf-8")

@@ -20,12 +20,14 @@ PER_DOCUMENT = (
     "predicted_languages",
     "quality_verdicts",
     "mixture_sample",
+    "benchmark_contamination",
 )
 STATED = {
     "exact_duplicates": "exact_duplicates",
     "archived_pages": "archived_pages",
     "license_report": "base_license_phrases",
     "quality_verdicts": "basic_text_counts",
+    "benchmark_contamination": "benchmark_contamination",
 }
 KINDS = ("sample", "odd", "empty")
 
