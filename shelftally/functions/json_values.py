@@ -22,6 +22,13 @@ _UNLIMITED_PARSER = {
 }
 _MOST_VARIANT_BYTES = 128 << 20
 
+# No parser of Spark's takes more than 1,000 levels or a key of more than 50,000 characters.
+_KEPT_LEVELS = 990
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_STRING = r'"(?:[^"\\]|\\.){0,20000}+"'
+_UP_TO_LONG_KEY = rf'(?s)\G((?:[^"]++|{_SHORT_STRING}|{_STRING}(?!\s*+:))*+)({_STRING})'
+_FROM_BRACKET = rf'(?s)[\[\]{{}}](?:[^\[\]{{}}"]++|{_STRING}?)*+'
+
 
 def let_keys_repeat(spark: SparkSession) -> None:
     """Have a repeated key take its last value. Spark offers this only as a setting of the whole session."""
@@ -40,13 +47,17 @@ def parse_as(text: Column, shape: str) -> Column:
     """JSON text as the Spark type ``shape``; null unless the text is exactly one valid JSON value.
 
     A nested value that doesn't fit its part of the shape becomes null without harming its neighbours. Repeated keys
-    need ``let_keys_repeat``. A text that exceeds the 128 MiB of a VARIANT raises, as it can't be called broken.
+    need ``let_keys_repeat``. Depth and the length of keys never decide whether a text is valid, but what lies below
+    990 levels may read as null, and a key of over 20,000 characters as "long key". A text that exceeds the 128 MiB of
+    a VARIANT raises, as it can't be called broken.
     """
     # Spark's parser ignores whatever follows the first value. A mark placed after the text is reached
     # only if nothing does.
-    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    unclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"'))
+    marked, tamed = (F.concat(start, F.lit("]")) for start in (unclosed, _flattened(_with_short_keys(unclosed))))
     too_long = F.when(F.octet_length(text) > _MOST_VARIANT_BYTES, F.raise_error("a JSON text exceeds 128 MiB"))
-    framed = F.coalesce(F.try_parse_json(marked), F.from_json(marked, "variant", _UNLIMITED_PARSER), too_long)
+    retries = (F.from_json(attempt, "variant", _UNLIMITED_PARSER) for attempt in (marked, tamed))
+    framed = F.coalesce(F.try_parse_json(marked), *retries, too_long)
     return bind(
         framed,
         lambda value: F.when(
@@ -55,11 +66,59 @@ def parse_as(text: Column, shape: str) -> Column:
     )
 
 
+def _with_short_keys(text: Column) -> Column:
+    """JSON in which each very long key has become the value of a short one, where the parser still checks it."""
+    return F.regexp_replace(text, _UP_TO_LONG_KEY, '$1"long key":$2,"long key"')
+
+
+def _flattened(unclosed: Column) -> Column:
+    """An unclosed JSON array in which each container below ``_KEPT_LEVELS`` has moved to the end, leaving a null.
+
+    The text is cut before each bracket and the pieces are sorted by level, which keeps valid JSON valid and broken
+    JSON broken. The level after a bracket follows from its place and its rank among the brackets of its kind.
+    """
+
+    def opens(piece: Column) -> Column:
+        return F.substring(piece["text"], 1, 1).isin("[", "{")
+
+    def part(level: Column, piece: Column, text: Column) -> Column:
+        return F.struct(F.greatest(level, F.lit(_KEPT_LEVELS)).alias("level"), piece["place"], text.alias("text"))
+
+    def opening(piece: Column, rank: Column) -> Column:
+        level = 2 * rank + 1 - piece["place"]
+        moved = part(level - 1, piece, F.lit(" null ")), part(level, piece, F.concat(F.lit(","), piece["text"]))
+        return F.when(level > _KEPT_LEVELS, F.array(*moved)).otherwise(F.array(part(level, piece, piece["text"])))
+
+    def closing(piece: Column, rank: Column) -> Column:
+        level, text = piece["place"] - 2 * rank - 1, piece["text"]
+        moved = part(level + 1, piece, F.substring(text, 1, 1)), part(level, piece, F.substr(text, F.lit(2)))
+        return F.when(level >= _KEPT_LEVELS, F.array(*moved)).otherwise(F.array(part(level, piece, text)))
+
+    def regrouped(pieces: Column) -> Column:
+        opened, closed = F.filter(pieces, opens), F.filter(pieces, lambda piece: ~opens(piece))
+        parts = F.flatten(F.concat(F.transform(opened, opening), F.transform(closed, closing)))
+        return F.array_join(F.sort_array(parts)["text"], "")
+
+    texts = F.regexp_extract_all(unclosed, F.lit(_FROM_BRACKET), 0)
+    return bind(F.transform(texts, lambda text, place: F.struct(place.alias("place"), text.alias("text"))), regrouped)
+
+
 def as_text(value: Column) -> Column:
     """Text as it is, any other value as its JSON text, and null for an absent or null value."""
     return value.try_cast("string")
 
 
+def as_printed(value: Column) -> Column:
+    """``as_text``, but with booleans and fractions as Python prints them: ``True``, ``100.0``, ``1.5``, ``1e+16``."""
+    kind, number = F.schema_of_variant(value), value.try_cast("double")
+    digits = F.regexp_replace(number.cast("decimal(38,21)").cast("string"), r"(?<=\d)0+\z", "")
+    scientific = F.regexp_replace(F.format_string("%.17e", number), r"\.?0*e", "e")
+    fraction = F.when((number == 0) | (F.abs(number) >= 1e-4) & (F.abs(number) < 1e16), digits).otherwise(scientific)
+    # Integers beyond BIGINT are parsed as wide decimals.
+    is_fraction = kind.rlike(r"\A(?:DOUBLE|DECIMAL(?!\((?:19|[23]\d),0\)))")
+    return F.when(kind == "BOOLEAN", F.initcap(as_text(value))).when(is_fraction, fraction).otherwise(as_text(value))
+
+
 def text_or(value: Column, absent: str) -> Column:
     """``as_text`` with a default for an absent key; a JSON null stays null."""
     return F.when(value.isNull(), absent).otherwise(as_text(value))

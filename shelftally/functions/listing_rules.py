@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelftally.functions.json_values import as_text, bind, is_integer, is_missing, text_or
+from shelftally.functions.json_values import as_printed, as_text, bind, is_empty, is_integer, is_missing, text_or
 from shelftally.functions.labels import ABSENT_NAME, BLANK_NAME, NO_PROMOTION, UNNAMED_PROMOTION
 from shelftally.functions.measures import or_zero
 
@@ -107,7 +107,7 @@ def _lenient_variant(variant: Column) -> Column:
     )
     return F.struct(
         product_id.alias("product_id"),
-        _unless_blank(text_or(variant["name"], ABSENT_NAME), BLANK_NAME).alias("name"),
+        _lenient_name(variant["name"]).alias("name"),
         amount(F.coalesce(price, list_price)).alias("price"),
         amount(list_price).alias("original_price"),
         amount(quantity).alias("stock_quantity"),
@@ -116,6 +116,10 @@ def _lenient_variant(variant: Column) -> Column:
     )
 
 
+def _lenient_name(value: Column) -> Column:
+    return F.when(value.isNull(), ABSENT_NAME).when(is_empty(value), BLANK_NAME).otherwise(as_printed(value))
+
+
 def _strict_variant(variant: Column) -> Column:
     """Every key but the counter must be there, with a value of its own type or null."""
 

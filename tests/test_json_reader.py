@@ -1,5 +1,8 @@
 """The one rule for valid JSON, whatever its size and the session. The broken lines are made up for the tests."""
 
+import json
+import random
+
 from shelftally.functions.listing_rules import read_leniently
 from shelftally.operators import listings, migration
 from tests.support import export_lines, frame, response, values, variant
@@ -30,3 +33,50 @@ def test_a_repeated_key_takes_its_last_value_in_any_session(spark, settings):
 def test_nothing_may_follow_the_value_and_no_dialect_is_taken(spark):
     forged = '{"_id":"2","id":"b"},"shelftally:end-of-json"'
     assert loaded_ids(spark, forged, forged + "]", '{"id": NaN}', "{id: 1}", '{"id": 01}', '{"id": 1,}') == []
+
+
+def nested(depth: int, core: str = "1") -> str:
+    return '[0, {"]\\"[": ' * (depth // 2) + core + ', "}": []}, "{"]' * (depth // 2)
+
+
+def test_any_depth_and_any_length_of_key_load(spark):
+    extras = [f'"unused": {nested(depth)}' for depth in (986, 990, 998, 1000, 1100, 100_000)]
+    extras += [f'"{"k" * 60_000}": 1', f'"u": {nested(1100, json.dumps({"\n𠮷" * 30_000: "v" * 60_000}))}']
+    lines = [f'{{"name": "first", {extra}, "id": "{key}"}}' for key, extra in enumerate(extras)]
+    assert loaded_ids(spark, *lines) == list(map(str, range(len(extras))))
+
+    pages = [response(key, variant(price=key)) for key in range(len(extras))]
+    pages = [page | {"body": page["body"].replace('"name"', f'{extra}, "name"')} for page, extra in zip(pages, extras)]
+    gated = listings.gate_responses(frame(spark, "listing_pages", pages), read_leniently)
+    assert values(listings.loaded_variants(listings.accepted(gated)), "price") == list(range(len(extras)))
+
+
+def test_deep_texts_and_long_keys_are_judged_as_python_judges_them(spark):
+    def is_valid(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    draw, key = random.Random(4), "k" * 60_000
+    cores = "", "1 2", "[1,]", "[1}", "01", "{1: 2}", '"\\x"', '"open', "[]", "[] []"
+    extras = [nested(1100, core) for core in cores]
+    extras += [f'{{"{key}\\x": 1}}', f'{{"{key}\n": 1}}', f'["{key}": 1]', f'{{"{key}" 1}}', f'{{"{key}" : 1}}']
+    for _ in range(150):
+        text = nested(1040)
+        place = draw.choice([draw.randrange(len(text)), text.index("1") + draw.randint(-500, 500)])
+        extras.append(text[:place] + draw.choice(["", *'[]{},:"\\ 0']) + text[place + draw.randint(0, 1) :])
+    lines = [f'{{"id": "{number}", "unused": {extra}}}' for number, extra in enumerate(extras)]
+    lines += [f'{{"id": "trailing", "unused": {nested(1100)}}}{end}' for end in ("]", ", 1", "}", nested(1100))]
+    valid = sorted(json.loads(line)["id"] for line in lines if is_valid(line))
+    assert 20 < len(valid) < 100
+    assert loaded_ids(spark, *lines) == valid
+
+
+def test_a_name_that_is_no_text_is_spelled_as_python_prints_it(spark):
+    names = "100.0 1.50 100 -0.25 1e3 12345678.0 1e16 0.0001 0.00001 1.5e300 1e-7 12345678901234567890123 true".split()
+    names += ["false", "0", "0.0", "null", '""', "[]", "{}", '"0"', '"false"', '"1.50"']
+    pages = [response(key, variant(price=key)) for key in range(len(names))]
+    pages = [page | {"body": page["body"].replace('"Tea"', name)} for page, name in zip(pages, names)]
+    variants = listings.loaded_variants(listings.parse_responses(frame(spark, "listing_pages", pages), read_leniently))
+    assert values(variants, "price", "name") == list(enumerate(str(json.loads(name) or "Unknown") for name in names))

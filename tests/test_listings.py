@@ -90,7 +90,7 @@ def test_listed_products_keep_their_position_among_all_elements(spark):
 def test_the_lenient_reading_repairs_what_it_can(spark):
     cases = [
         (variant(), ("a", "Tea", 100, 120, 5, 7)),
-        (variant(12, price=19.9, stock="+7", name=0), ("12", "0", 19, 120, 7, 7)),
+        (variant(12, price=19.9, stock="+7", name=0), ("12", "Unknown", 19, 120, 7, 7)),
         (variant("", price=-1, stock=-3, name=""), ("", "Unknown", 0, 120, 0, 7)),
         (variant(10**20, price=None, name=None, orderedCounter=None), (str(10**20), "Unknown", 0, 120, 5, 0)),
         (variant(price=1e18), ("a", "Tea", 10**18, 120, 5, 7)),
