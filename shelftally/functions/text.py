@@ -1,44 +1,17 @@
-"""Text matching that ignores case and accents, whether they are composed or not.
+"""Text matching that ignores case and accents, whether they are composed or not, by Spark's Unicode collation.
 
-The search text is turned into a pattern once, so rows are matched as they are, without being normalised.
+Like a database's, that collation also equates other variants of a letter, such as ``đ`` and ``d`` or ``ß`` and ``ss``.
 """
 
-import unicodedata
-from collections import defaultdict
-from functools import cache
-
 from pyspark.sql import Column
-
-# The Latin, Greek and Cyrillic letters, Vietnamese included, all lie below this code point.
-_ALPHABETS_END = 0x2000
-
-
-def _fold(text: str) -> str:
-    letters = unicodedata.normalize("NFD", text.lower()).replace("đ", "d")
-    return unicodedata.normalize("NFC", "".join(letter for letter in letters if not "\u0300" <= letter <= "\u036f"))
-
-
-@cache
-def _spellings() -> dict[str, str]:
-    """Every character that folds to a given plain letter."""
-    spellings = defaultdict(str)
-    for character in map(chr, range(_ALPHABETS_END)):
-        spellings[_fold(character)] += character
-    return dict(spellings)
-
-
-def _loose_pattern(text: str) -> str:
-    classes = (
-        "".join(f"\\x{{{ord(spelling):x}}}" for spelling in _spellings().get(letter, letter)) for letter in _fold(text)
-    )
-    return "".join(rf"[{members}][\u0300-\u036f]*+" for members in classes)
+from pyspark.sql import functions as F
 
 
 def contains_loosely(text: Column, keyword: str) -> Column:
     """Whether the text holds the literal keyword, ignoring case and accents."""
-    return text.rlike(_loose_pattern(keyword))
+    return F.contains(F.collate(text, "UNICODE_CI_AI"), F.lit(keyword))
 
 
 def equals_loosely(text: Column, wanted: str) -> Column:
     """Whether the text equals ``wanted``, ignoring case, accents and trailing spaces."""
-    return text.rlike(rf"\A{_loose_pattern(wanted.rstrip(' '))} *\z")
+    return F.collate(text, "UNICODE_CI_AI_RTRIM") == wanted
