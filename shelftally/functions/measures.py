@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EXACT = "decimal(38,0)"
+
 
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 for null."""

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 GRAINS = ("day", "week", "month", "year")
 
+# A history that is stored by day is read with its partition as this column.
+STORED_DAY = "stored_day"
+
 # How many parts of ``yyyy-MM-dd`` a label starts with.
 _DATE_PARTS = {"day": 3, "week": 1, "month": 2, "year": 1}
 

@@ -15,16 +15,19 @@ from shelftally.operators.frames import broadcast_if_short
 from shelftally.operators.upserts import dated
 from shelftally.sources.feeds import read_feed
 from shelftally.sources.files import staged
-from shelftally.sources.tables import ExtendDays, ReplaceDays, TableFolder, days_in
+from shelftally.sources.layouts import ByDay
+from shelftally.sources.tables import ExtendPartitions, ReplacePartitions, TableFolder, days_in
 
 ARCHIVE = "listing_pages"
 
+_LAYOUT = ByDay("json")
+
 
 def archive_responses(spark: SparkSession, landing: str, archive: str, dates: DateRange = ALL_TIME) -> DataFrame:
     """Archive the answered responses within the dates, replacing only their days. Returns the whole archive."""
     folder = TableFolder(spark, archive)
     responses = _answered(read_feed(spark, landing, "listing_pages", dates))
-    folder.publish({ARCHIVE: ReplaceDays(_filed(responses, days_in(responses)), "json", rebalance=False)})
+    folder.publish({ARCHIVE: ReplacePartitions(_filed(responses, days_in(responses)), _LAYOUT, deal=False)})
     return folder.read(ARCHIVE)
 
 
@@ -36,7 +39,7 @@ def extend_archive(folder: TableFolder, pages: DataFrame) -> None:
         if folder.has(ARCHIVE):
             known = scratch.enter_context(staged(folder.read(ARCHIVE, days).select("response_id")))
             responses = responses.join(broadcast_if_short(known), "response_id", "left_anti")
-        folder.publish({ARCHIVE: ExtendDays(_filed(responses, days), "json", rebalance=False)})
+        folder.publish({ARCHIVE: ExtendPartitions(_filed(responses, days), _LAYOUT, deal=False)})
 
 
 def _answered(pages: DataFrame) -> DataFrame:

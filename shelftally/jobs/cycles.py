@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftally.jobs.dashboards import refresh_sales_page
+from shelftally.jobs.dashboards import inventory_reports, refresh_sales_page, write_sales_page
 from shelftally.jobs.document_load import load_documents
-from shelftally.jobs.document_migration import clock_time, migrate_documents, migrate_store
-from shelftally.jobs.monitoring import LAST_CHECK, REPORT_TABLES, next_check
-from shelftally.operators.filters import DateRange
+from shelftally.jobs.document_migration import clock_time, flat_tables, migrate_documents, migrate_store
+from shelftally.jobs.monitoring import LAST_CHECK, next_check
+from shelftally.jobs.snapshot_load import derive_histories, load_listed_categories
+from shelftally.operators.filters import ALL_TIME, DateRange
 from shelftally.operators.migration import migrated_category_sales
 from shelftally.sources.tables import TableFolder
 
@@ -24,7 +25,7 @@ def migrate_and_refresh(
     The fingerprint is kept in the same step as the report, so a report that a stop prevented is made by the next run.
     """
     migrate_documents(spark, landing, tables, run_time)
-    source, page = _flat_tables(spark, tables), TableFolder(spark, output)
+    source, page = flat_tables(spark, tables), TableFolder(spark, output)
     page.write({LAST_CHECK: next_check(source, page)})
     if page.read(LAST_CHECK).first().changed:
         report = migrated_category_sales(source.read("products"), source.read("stock_history"))
@@ -44,15 +45,22 @@ def crawl_to_sales_page(
     dates.require_ends()
     load_documents(spark, landing, store)
     migrate_store(spark, store, tables)
-    _flat_tables(spark, tables)
+    flat_tables(spark, tables)
     return refresh_sales_page(spark, tables, output, dates)
 
 
-def _flat_tables(spark: SparkSession, tables: str) -> TableFolder:
-    """The migrated tables, which are created empty if there has never been anything to migrate."""
-    folder = TableFolder(spark, tables)
-    if missing := [name for name in REPORT_TABLES if not folder.has(name)]:
-        for name in missing:
-            folder.ensure(name)
-        folder.publish()
-    return folder
+def load_to_pages(
+    spark: SparkSession, landing: str, tables: str, output: str, dates: DateRange, load_dates: DateRange = ALL_TIME
+) -> DataFrame:
+    """Run the nightly load, derive the histories from the snapshots, and publish the sales and inventory pages.
+
+    ``dates`` are those of the sales page, and ``load_dates`` those of the responses to load. Both pages come from one
+    state of the tables and change together, or not at all if a stage fails. Returns the sales page's headline figures.
+    """
+    dates.require_ends()
+    load_listed_categories(spark, landing, tables, dates=load_dates)
+    source, page = TableFolder(spark, tables), TableFolder(spark, output)
+    derive_histories(source)
+    write_sales_page(source, page, dates)
+    page.publish(inventory_reports(source.read("products")))
+    return page.read("sales_headline")

@@ -27,8 +27,23 @@ def refresh_sales_page(
 
     ``category`` and ``keyword`` narrow every report but the category list; ``band`` narrows total revenue only.
     """
+    page = TableFolder(spark, output)
+    write_sales_page(TableFolder(spark, tables), page, dates, grain, category, keyword, band)
+    page.publish()
+    return page.read("sales_headline")
+
+
+def write_sales_page(
+    source: TableFolder,
+    page: TableFolder,
+    dates: DateRange,
+    grain: str = "day",
+    category: str | None = None,
+    keyword: str | None = None,
+    band: str | None = None,
+) -> None:
+    """Write the reports of ``refresh_sales_page`` without publishing them."""
     dates.require_ends()
-    source, page = TableFolder(spark, tables), TableFolder(spark, output)
     all_products, stock_history = source.read("products"), source.read("stock_history")
     products = matching(all_products, category, keyword).select("product_id", "name", "category", *segments.FEATURES)
 
@@ -37,7 +52,7 @@ def refresh_sales_page(
             "product_sales": sales.product_sales(products, stock_history, dates),
             "daily_revenue": sales.daily_revenue(products, stock_history, dates),
             "stock_history_list": histories.history_list(stock_history, products, dates),
-            "price_history_list": histories.history_list(source.read("price_history"), products, dates),
+            "price_history_list": histories.history_list(source.read_within("price_history", dates), products),
             "category_list": lambda: catalogue.category_list(all_products),
             "segment_model": lambda: segments.fit_segments(products),
         }
@@ -45,7 +60,7 @@ def refresh_sales_page(
     sold, daily = page.read("product_sales"), page.read("daily_revenue")
     kpis = sales.sales_kpis(sold, page.read("category_list"), category, band)
     analysis, sellers = sales.category_analysis(sold), rankings.best_sellers(sold)
-    page.publish(
+    page.write(
         {
             "sales_headline": _headline(kpis, daily, sellers),
             "top_category_revenue": sales.top_categories_with_other(daily, grain),
@@ -56,7 +71,6 @@ def refresh_sales_page(
             "category_overview": sales.category_overview(analysis),
         }
     )
-    return page.read("sales_headline")
 
 
 def _headline(kpis: DataFrame, daily: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -71,11 +85,14 @@ def _headline(kpis: DataFrame, daily: DataFrame, sellers: DataFrame) -> DataFram
 
 def refresh_inventory_page(spark: SparkSession, tables: str, output: str, status: str | None = None) -> DataFrame:
     """Publish the inventory detail, of one status if given, and the headline figures, which are returned."""
-    products, page = TableFolder(spark, tables).read("products"), TableFolder(spark, output)
-    page.publish(
-        {
-            "inventory_detail": catalogue.inventory_status(products, status),
-            "inventory_headline": catalogue.inventory_kpis(products),
-        }
-    )
+    page = TableFolder(spark, output)
+    page.publish(inventory_reports(TableFolder(spark, tables).read("products"), status))
     return page.read("inventory_headline")
+
+
+def inventory_reports(products: DataFrame, status: str | None = None) -> dict[str, DataFrame]:
+    """The tables of the inventory page."""
+    return {
+        "inventory_detail": catalogue.inventory_status(products, status),
+        "inventory_headline": catalogue.inventory_kpis(products),
+    }

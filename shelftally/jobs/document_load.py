@@ -1,5 +1,6 @@
-"""Loads into the store of product documents."""
+"""Loads into the store of product documents. Each reads and rewrites only the buckets of its own products."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,15 @@ from shelftally.functions.listing_rules import read_strictly
 from shelftally.jobs.archive import extend_archive
 from shelftally.jobs.quarantine import listing_quarantine
 from shelftally.operators import document_import, listings
+from shelftally.operators.daily import FEED_ORDER, usable
 from shelftally.operators.documents import apply_observations
 from shelftally.operators.filters import ALL_TIME, FULL_CRAWL, DateRange, PageRange
 from shelftally.session import concurrently
+from shelftally.sources.buckets import layout_for, open_buckets
 from shelftally.sources.feeds import read_feed
 from shelftally.sources.files import staged
 from shelftally.sources.schemas import SCHEMAS
-from shelftally.sources.tables import TableFolder
+from shelftally.sources.tables import Change, ReplaceTable, TableFolder
 
 DOCUMENTS = "product_documents"
 
@@ -50,7 +53,7 @@ def fold_responses(folder: TableFolder, landed: DataFrame, pages: PageRange) ->
         variants = listings.loaded_variants(listings.accepted(responses))
         folder.publish(
             {
-                DOCUMENTS: partial(apply_observations, folder.read(DOCUMENTS), variants, listings.LISTING_ORDER),
+                DOCUMENTS: partial(polled_documents, folder, variants, listings.LISTING_ORDER),
                 "load_report": partial(listings.volume_by_category, responses),
                 **listing_quarantine(folder, responses),
             }
@@ -58,6 +61,14 @@ def fold_responses(folder: TableFolder, landed: DataFrame, pages: PageRange) ->
     return folder.read("load_report")
 
 
+def polled_documents(
+    folder: TableFolder, polls: DataFrame, order: Sequence[str] = FEED_ORDER, skip_late: bool = False
+) -> Change:
+    """The buckets of the polled products, with the polls applied to their documents."""
+    stored = open_buckets(folder, DOCUMENTS, usable(polls).select("product_id"))
+    return stored.replaced_by(apply_observations(stored.rows, polls, order, skip_late))
+
+
 def import_documents(spark: SparkSession, landing: str, store: str) -> DataFrame:
     """Replace the store with the documents of an export, so that loads carry on from their histories.
 
@@ -68,7 +79,7 @@ def import_documents(spark: SparkSession, landing: str, store: str) -> DataFrame
     with staged(document_import.typed_lines(read_feed(spark, landing, "document_export"))) as lines:
         folder.publish(
             {
-                DOCUMENTS: document_import.last_versions(lines),
+                DOCUMENTS: ReplaceTable(document_import.last_versions(lines), layout_for(DOCUMENTS, lines.count())),
                 "rejected_lines": document_import.rejected_lines(lines),
                 "rejected_values": document_import.rejected_values(lines),
             }
@@ -80,14 +91,14 @@ def upsert_documents(spark: SparkSession, landing: str, store: str, dates: DateR
     """Apply the observation feed to the stored documents, resuming their histories, and return them."""
     folder = TableFolder(spark, store)
     folder.ensure(DOCUMENTS)
-    observations = read_feed(spark, landing, "observations", dates)
-    folder.publish({DOCUMENTS: apply_observations(folder.read(DOCUMENTS), observations)})
+    folder.publish({DOCUMENTS: partial(polled_documents, folder, read_feed(spark, landing, "observations", dates))})
     return folder.read(DOCUMENTS)
 
 
 def rebuild_documents(spark: SparkSession, landing: str, store: str) -> DataFrame:
     """Replace the store with documents built from the feed alone, in which late polls take their true place."""
-    folder = TableFolder(spark, store)
+    folder, polls = TableFolder(spark, store), read_feed(spark, landing, "observations")
     nothing = spark.createDataFrame([], SCHEMAS[DOCUMENTS]).limit(0)
-    folder.publish({DOCUMENTS: apply_observations(nothing, read_feed(spark, landing, "observations"))})
+    layout = layout_for(DOCUMENTS, polls.agg(F.approx_count_distinct("product_id")).first()[0])
+    folder.publish({DOCUMENTS: lambda: ReplaceTable(apply_observations(nothing, polls), layout)})
     return folder.read(DOCUMENTS)

@@ -1,18 +1,25 @@
-"""The full reload of the flat tables from the document export."""
+"""The full reload of the flat tables from the document export.
 
+Both histories are stored by day, so that a report on a date range opens only its days, and the products by key.
+"""
+
+from collections import Counter
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.operators import migration
 from shelftally.operators.migration import HISTORIES
 from shelftally.operators.upserts import with_audit_times
+from shelftally.sources.buckets import layout_for
 from shelftally.sources.feeds import read_feed, spread
-from shelftally.sources.files import staged
+from shelftally.sources.files import discarding_saved, staged
+from shelftally.sources.layouts import BY_DAY, in_day_order
 from shelftally.sources.schemas import SCHEMAS
-from shelftally.sources.tables import Append, TableFolder
+from shelftally.sources.tables import Append, ReplaceTable, TableFolder
 
+FLAT_TABLES = ("products", *HISTORIES)
 LOG = "migration_log"
 REJECTS = "migration_rejects"
 LAST_LINE = "last_export_line"
@@ -30,29 +37,61 @@ def migrate_documents(spark: SparkSession, landing: str, tables: str, run_time:
 
 def migrate_store(spark: SparkSession, store: str, tables: str, run_time: datetime | None = None) -> DataFrame:
     """Migrate the live document store as if it had been exported, and return the run's log row."""
-    export = migration.export_lines(TableFolder(spark, store).read("product_documents"))
-    return migrate_lines(TableFolder(spark, tables), spread(export), run_time)
+    with discarding_saved(spark):
+        export = migration.export_lines(TableFolder(spark, store).read("product_documents"))
+        return migrate_lines(TableFolder(spark, tables), spread(export), run_time)
 
 
 def migrate_lines(folder: TableFolder, export: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """``migrate_documents`` for numbered lines from any source."""
     run_no, now = folder.progress.get(LOG, 0) + 1, clock_time(folder.spark, run_time)
-    with staged(migration.unnest_export(export)) as records:
-        sizes = F.count("*"), F.count("product_id"), F.max("line_no")
-        lines, documents, last_line = records.filter("stage = 'document'").agg(*sizes).first()
-        products = migration.merge_product_versions(migration.product_versions(migration.loaded_documents(records)))
-        outputs = {"products": products, **history_outputs(records)}
-        if not lines:
-            return _stamped(migration.run_log(lines, documents, outputs), run_no, now).limit(0)
-        folder.write(outputs | {name: audited(folder, name, outputs[name], now) for name in ("products", *HISTORIES)})
-    log = migration.run_log(lines, documents, {name: folder.read(name) for name in outputs})
-    for name in ("products", *HISTORIES):
-        folder.ensure(name)
-    folder.progress |= {LOG: run_no, LAST_LINE: last_line}
+    source, is_line = Observation(), F.col("stage") == "document"
+    unnested = migration.unnest_export(export).observe(
+        source,
+        F.count_if(is_line).alias("lines"),
+        F.count_if(is_line & F.isnotnull("product_id")).alias("documents"),
+        F.count_if(~is_line).alias("entries"),
+        F.max("line_no").alias("last_line"),
+    )
+    with staged(unnested) as records:
+        read = Counter(source.get)
+        if not read["lines"]:
+            return _stamped(migration.run_log(folder.spark, 0, 0, Counter()), run_no, now).limit(0)
+        written = _replace_tables(folder, records, read["documents"], read["entries"], now)
+    log = migration.run_log(folder.spark, read["lines"], read["documents"], written)
+    folder.progress |= {LOG: run_no, LAST_LINE: read["last_line"]}
     folder.publish({LOG: Append(_stamped(log, run_no, now))})
     return folder.read(LOG).filter(F.col("run_no") == run_no)
 
 
+def _replace_tables(folder: TableFolder, records: DataFrame, documents: int, entries: int, now: Column) -> Counter:
+    """Write the flat tables and the rejects. Their rows are counted as they pass, after the last shuffle."""
+    products = migration.merge_product_versions(migration.product_versions(migration.loaded_documents(records)))
+    outputs, by_key = {"products": products, **history_outputs(records)}, layout_for("products", documents)
+    writes = {name: Observation() for name in outputs}
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        return rows.observe(writes[name], F.count("*").alias(name))
+
+    def replaced(name: str) -> ReplaceTable:
+        rows = audited(folder, name, outputs[name], now)
+        layout, dealt = (BY_DAY, in_day_order(rows, entries)) if name in HISTORIES else (by_key, by_key.dealt(rows))
+        return ReplaceTable(counted(name, dealt), layout, deal=False)
+
+    folder.write({REJECTS: counted(REJECTS, outputs[REJECTS]), **{name: replaced(name) for name in FLAT_TABLES}})
+    return sum((Counter(write.get) for write in writes.values()), Counter())
+
+
+def flat_tables(spark: SparkSession, tables: str) -> TableFolder:
+    """The migrated tables, which are created empty if there has never been anything to migrate."""
+    folder = TableFolder(spark, tables)
+    if missing := [name for name in FLAT_TABLES if not folder.has(name)]:
+        for name in missing:
+            folder.ensure(name)
+        folder.publish()
+    return folder
+
+
 def history_outputs(records: DataFrame) -> dict[str, DataFrame]:
     """The rows that unnested records add to both history tables and to the rejects."""
     histories = {name: migration.as_stored_history(migration.flat_history(records, name)) for name in HISTORIES}

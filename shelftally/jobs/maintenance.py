@@ -1,16 +1,21 @@
-"""Upkeep of the product and snapshot tables."""
+"""Upkeep of the stored tables."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftally.functions.periods import STORED_DAY
 from shelftally.jobs.snapshot_load import backfill
 from shelftally.operators import quality, snapshots
 from shelftally.operators.filters import QUICK_CRAWL, DateRange, PageRange
 from shelftally.operators.frames import stack
-from shelftally.sources.tables import Change, ReplaceDays, TableFolder, days_in
+from shelftally.sources.buckets import layout_for, open_buckets
+from shelftally.sources.layouts import in_day_order
+from shelftally.sources.schemas import SCHEMAS
+from shelftally.sources.tables import Change, ReplacePartitions, ReplaceTable, TableFolder, days_in
 
 AUDIT_COLUMNS = {
     "products": ("created_at", "updated_at"),
@@ -18,10 +23,37 @@ AUDIT_COLUMNS = {
     "price_snapshots": ("created_at",),
 }
 
-# Nulls on more days than this are repaired by rewriting the snapshot table whole, which also compacts it.
+KEYED_TABLES = ("products", "product_documents", "warehouse_products", "latest_days", "latest_stock", "crawl_index")
+DATED_TABLES = ("stock_history", "price_history", "stock_snapshots", "price_snapshots", "closed_days")
+
+# Nulls on more days than this are repaired by rewriting a plain snapshot table whole.
 _MOST_PATCHED_DAYS = 31
 
 
+def partition_tables(spark: SparkSession, tables: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Rewrite keyed tables into as many buckets as they now need, and dated ones by day. No row changes.
+
+    Run it on tables that came as plain Parquet, and again when they have grown severalfold. Returns the number of
+    partitions of each table, by default of all that the folder has.
+    """
+    folder, known = TableFolder(spark, tables), (*KEYED_TABLES, *DATED_TABLES)
+    if unknown := set(only or ()).difference(known):
+        raise ValueError(f"can't partition {', '.join(sorted(unknown))}; choose among {', '.join(known)}")
+
+    def partitioned(name: str) -> ReplaceTable:
+        rows = folder.read(name).drop(STORED_DAY)
+        if name in KEYED_TABLES:
+            return ReplaceTable(rows, layout_for(name, rows.count()))
+        return ReplaceTable(in_day_order(rows, rows.count()), deal=False)
+
+    names = only or [name for name in known if folder.has(name)]
+    for name in SCHEMAS.keys() & names:
+        folder.ensure(name)
+    folder.publish({name: partial(partitioned, name) for name in names})
+    sizes = [(name, len(folder.partitions(name))) for name in names]
+    return spark.createDataFrame(sizes, "table_name string, partitions int")
+
+
 def repair_audit_times(spark: SparkSession, tables: str, run_time: datetime) -> DataFrame:
     """Set null audit times to the time of the run, in all three tables or in none.
 
@@ -49,11 +81,12 @@ def _repair(folder: TableFolder, name: str, run_time: datetime) -> Change:
     rows = folder.read(name)
     broken = rows.filter(" OR ".join(f"{column} IS NULL" for column in filled))
     if name == "products":
-        return None if broken.isEmpty() else rows.withColumns(filled)
+        stored = open_buckets(folder, name, broken.select("product_id"))
+        return stored.replaced_by(stored.rows.withColumns(filled))
     days = days_in(broken)
-    if len(days) > _MOST_PATCHED_DAYS:
+    if len(days) > _MOST_PATCHED_DAYS and not folder.layout(name):
         return rows.withColumns(filled)
-    return ReplaceDays(folder.read(name, days).withColumns(filled)) if days else None
+    return ReplacePartitions(folder.read(name, days).withColumns(filled)) if days else None
 
 
 def maintain_snapshots(

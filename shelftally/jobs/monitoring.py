@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelftally.operators import histories, price_profiles, quality
 from shelftally.operators.filters import ALL_TIME, DateRange
 from shelftally.operators.frames import side_by_side, stack
+from shelftally.session import counting_session
 from shelftally.sources.tables import TableFolder
 
 LAST_CHECK = "last_check"
@@ -23,7 +24,7 @@ def check_health(spark: SparkSession, tables: str, output: str, dates: DateRange
 
     A missing table raises ``MissingTableError``, and an unreadable one a Spark error that names the file.
     """
-    source, report = TableFolder(spark, tables), TableFolder(spark, output)
+    source, report = TableFolder(counting_session(spark), tables), TableFolder(spark, output)
     rows = {name: source.read(name) for name in REPORT_TABLES}
     report.publish(
         {
@@ -61,7 +62,7 @@ def summarize_prices(spark: SparkSession, tables: str, output: str, dates: DateR
     ``price_profiles.monthly_profile`` answers any other range from the table ``price_summaries`` alone.
     """
     folder = TableFolder(spark, output)
-    summaries = price_profiles.daily_summaries(TableFolder(spark, tables).read("price_history").filter(dates.holds()))
+    summaries = price_profiles.daily_summaries(TableFolder(spark, tables).read_within("price_history", dates))
     if folder.has("price_summaries"):
         summaries = stack(summaries, folder.read("price_summaries").filter(~dates.holds()))
     folder.publish({"price_summaries": summaries})

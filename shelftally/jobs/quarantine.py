@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelftally.operators.listings import VARIANT_KEY, accepted, rejected_variants, skipped_pages
 from shelftally.operators.upserts import dated, replace_rows
-from shelftally.sources.tables import Change, ReplaceDays, TableFolder, days_in
+from shelftally.sources.tables import Change, ReplacePartitions, TableFolder, days_in
 
 
 def listing_quarantine(folder: TableFolder, responses: DataFrame) -> dict[str, Change]:
@@ -15,9 +15,11 @@ def listing_quarantine(folder: TableFolder, responses: DataFrame) -> dict[str, C
     Both tables are keyed, so a response that is loaded again isn't quarantined again.
     """
 
-    def add(name: str, found: DataFrame, key: Sequence[str]) -> ReplaceDays:
+    def add(name: str, found: DataFrame, key: Sequence[str]) -> ReplacePartitions:
         rows = dated(found)
-        return ReplaceDays(replace_rows(folder.read(name, days_in(rows)), rows, key) if folder.has(name) else rows)
+        if folder.has(name):
+            rows = replace_rows(folder.read(name, days_in(rows)), rows, key)
+        return ReplacePartitions(rows)
 
     return {
         "skipped_pages": lambda: add("skipped_pages", skipped_pages(responses), ["response_id"]),

@@ -1,10 +1,10 @@
 """Loads into the product table and the daily price and stock snapshots.
 
 A bad page or variant is quarantined as a row, so a failing category never stops the others. Only the
-snapshot days that a load has observations for are read and rewritten.
+snapshot days and the buckets of products that a load has observations for are read and rewritten.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.listing_rules import read_leniently
+from shelftally.jobs.crawl_index import responses_around
 from shelftally.jobs.quarantine import listing_quarantine
-from shelftally.operators import categories, listings, upserts
+from shelftally.operators import categories, listings, snapshots, upserts
 from shelftally.operators.daily import FEED_ORDER, PRODUCT_DAY, usable
 from shelftally.operators.filters import ALL_TIME, FULL_CRAWL, QUICK_CRAWL, DateRange, PageRange
 from shelftally.operators.frames import having_keys, stack
 from shelftally.operators.listings import LISTING_ORDER
+from shelftally.sources.buckets import open_buckets
 from shelftally.sources.feeds import read_feed
 from shelftally.sources.files import staged
-from shelftally.sources.tables import Amend, Change, ReplaceDays, TableFolder, days_in
+from shelftally.sources.layouts import in_day_order
+from shelftally.sources.tables import Change, ReplacePartitions, ReplaceTable, TableFolder, days_in
 
 SNAPSHOTS = ("price_snapshots", "stock_snapshots")
 TABLES = ("products", *SNAPSHOTS)
@@ -59,16 +62,16 @@ def backfill(
     slug: str | None = None,
     pages: PageRange = QUICK_CRAWL,
     target_date: date | None = None,
+    index: str | None = None,
 ) -> DataFrame:
     """Replay the responses observed within the dates, without rolling newer rows back.
 
-    A ``target_date`` books all of them on that day instead of their own. Returns the volume per category.
+    A ``target_date`` books all of them on that day instead of their own. With a crawl index, in the folder ``index``
+    or else in the landing folder, only the files of their crawls are opened. Returns the volume per category.
     """
     dates.require_ends()
-    landed = read_feed(spark, landing, "listing_pages")
-    if slug is not None:
-        landed = landed.filter(F.col("slug") == slug)
-    with staged(listings.parse_responses(listings.crawls_around(landed, dates), read_leniently, pages)) as parsed:
+    landed = responses_around(spark, landing, dates, slug, index)
+    with staged(listings.parse_responses(landed, read_leniently, pages)) as parsed:
         responses = listings.gate_stored(parsed).filter(dates.holds("observed_at"))
         return load_responses(TableFolder(spark, tables), responses, target_date)
 
@@ -114,28 +117,28 @@ def snapshot_changes(
     days = days_in(upserts.dated(accepted, target_date))
     variants = upserts.dated(listings.loaded_variants(accepted), target_date)
 
-    def merged_days(name: str) -> ReplaceDays:
-        return ReplaceDays(upserts.upsert_snapshots(folder.read(name, days), variants, LISTING_ORDER))
-
-    def merged_products() -> Change:
-        if not streaming:
-            return upserts.upsert_products(folder.read("products"), variants, LISTING_ORDER)
-        polled = having_keys(folder.read("products"), variants.select("product_id"))
-        return Amend(upserts.upsert_products(polled, variants, LISTING_ORDER, streaming), ["product_id"])
+    def merged_days(name: str) -> ReplacePartitions:
+        return ReplacePartitions(upserts.upsert_snapshots(folder.read(name, days), variants, LISTING_ORDER))
 
     return {
         **{name: partial(merged_days, name) for name in SNAPSHOTS},
-        "products": merged_products,
+        "products": partial(merged_products, folder, variants, LISTING_ORDER, streaming),
         **listing_quarantine(folder, responses),
     }
 
 
+def merged_products(folder: TableFolder, polls: DataFrame, order: Sequence[str], streaming: bool = False) -> Change:
+    """The buckets of the polled products, brought up to the dated polls. Stored buckets aren't shuffled."""
+    stored = open_buckets(folder, "products", polls.select("product_id"))
+    return stored.replaced_by(upserts.upsert_products(stored.rows, polls, order, streaming, stored.aligned))
+
+
 def merge_products(spark: SparkSession, landing: str, tables: str, dates: DateRange = ALL_TIME) -> DataFrame:
     """Bring the product table up to the last observation of each product in the feed, and return it."""
     folder = TableFolder(spark, tables)
     folder.ensure("products")
     observations = upserts.dated(usable(read_feed(spark, landing, "observations", dates), []))
-    folder.publish({"products": upserts.upsert_products(folder.read("products"), observations, FEED_ORDER)})
+    folder.publish({"products": merged_products(folder, observations, FEED_ORDER)})
     return folder.read("products")
 
 
@@ -162,5 +165,20 @@ def _merge_feed(folder: TableFolder, name: str, feed: DataFrame) -> tuple[list[d
     observations = upserts.dated(feed)
     days = days_in(observations)
     before = folder.read(name, days)
-    folder.publish({name: ReplaceDays(upserts.upsert_snapshots(before, observations, FEED_ORDER))})
+    folder.publish({name: ReplacePartitions(upserts.upsert_snapshots(before, observations, FEED_ORDER))})
     return days, before
+
+
+def derive_histories(folder: TableFolder) -> None:
+    """Publish the stock and price histories that the snapshots imply, by day, in place of any that the folder has."""
+
+    def derived(history: Callable[[DataFrame], DataFrame], name: str) -> ReplaceTable:
+        recorded = folder.read(name)
+        return ReplaceTable(in_day_order(history(recorded), recorded.count()), deal=False)
+
+    folder.publish(
+        {
+            "stock_history": partial(derived, snapshots.as_stock_history, "stock_snapshots"),
+            "price_history": partial(derived, snapshots.as_price_history, "price_snapshots"),
+        }
+    )

@@ -1,34 +1,78 @@
-"""The export of product documents to the nested warehouse table."""
+"""The export of product documents to the nested warehouse table.
 
-from functools import partial
+All documents of an id lie in one bucket of the store. The warehouse remembers which writes to the store it has seen,
+so an export reads only the buckets that were written since, and rewrites only the buckets of their ids.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.jobs.document_load import DOCUMENTS, fold_responses
 from shelftally.operators import categories
 from shelftally.operators.filters import ALL_TIME, DateRange, PageRange
+from shelftally.operators.frames import stack
 from shelftally.operators.warehouse import merge_documents, project_documents, rejected_documents
+from shelftally.sources.buckets import Buckets, open_buckets
 from shelftally.sources.feeds import read_feed, spread
 from shelftally.sources.files import staged
-from shelftally.sources.tables import TableFolder
+from shelftally.sources.tables import Change, TableFolder
 
 WAREHOUSE = "warehouse_products"
+REJECTED = "rejected_documents"
 FIRST_PAGE = PageRange(1, 1)
 
+_LAST_EXPORT = "last_export"
+
 
 def export_documents(spark: SparkSession, store: str, warehouse: str) -> DataFrame:
     """Merge all documents into the warehouse table, quarantining those it can't take, and return the table.
 
     A missing table is created. One with any other schema stops the job before it writes.
     """
+
+    def merged(stored: Buckets, projected: DataFrame) -> Change:
+        return lambda: stored.replaced_by(merge_documents(stored.rows, projected))
+
     folder = TableFolder(spark, warehouse)
-    folder.ensure(WAREHOUSE, exact=True)
-    with staged(project_documents(spread(TableFolder(spark, store).read(DOCUMENTS)))) as projected:
-        merged = partial(merge_documents, folder.read(WAREHOUSE), projected)
-        folder.publish({WAREHOUSE: merged, "rejected_documents": rejected_documents(projected)})
+    write_export(TableFolder(spark, store), folder, merged)
+    folder.publish()
     return folder.read(WAREHOUSE)
 
 
+def write_export(store: TableFolder, folder: TableFolder, merged: Callable[[Buckets, DataFrame], Change]) -> None:
+    """Write, without publishing, the quarantine and what ``merged`` makes of stored buckets and projected documents."""
+    folder.ensure(WAREHOUSE, exact=True)
+    buckets = _unexported_buckets(store, folder)
+    if buckets == []:
+        return
+    with staged(project_documents(spread(store.read(DOCUMENTS, buckets)))) as projected:
+        rejected = rejected_documents(projected)
+        if buckets is not None:
+            rejected = stack(rejected, folder.read(REJECTED).join(projected, "mongo_id", "left_anti"))
+        stored = open_buckets(folder, WAREHOUSE, projected.filter("reason IS NULL").select("row.id"))
+        folder.write({WAREHOUSE: merged(stored, projected), REJECTED: rejected})
+    folder.progress[_LAST_EXPORT] = {DOCUMENTS: _writes(store, DOCUMENTS), WAREHOUSE: _writes(folder, WAREHOUSE)}
+
+
+def _unexported_buckets(store: TableFolder, folder: TableFolder) -> list[str] | None:
+    """The buckets of the store that the warehouse may differ from, or None if it may differ anywhere."""
+    last = folder.progress.get(_LAST_EXPORT, {})
+    seen, exported = set(last.get(DOCUMENTS, ())), _writes(folder, WAREHOUSE)
+    if seen.isdisjoint(_writes(store, DOCUMENTS)) or not exported or exported != last[WAREHOUSE]:
+        return None
+    return [bucket for bucket, (path,) in store.partitions(DOCUMENTS).items() if _write_id(path) not in seen]
+
+
+def _writes(folder: TableFolder, name: str) -> list[str]:
+    """The writes that make up a table. None are named if it has plain files, which can change unnoticed."""
+    return sorted(set(map(_write_id, folder.locations(name)))) if folder.is_partitioned(name) else []
+
+
+def _write_id(partition: str) -> str:
+    return partition.split("/")[-2]
+
+
 def crawl_to_warehouse(
     spark: SparkSession,
     landing: str,

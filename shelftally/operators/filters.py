@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.labels import ANY_CATEGORY, PRICE_BANDS, price_band
-from shelftally.functions.periods import day_of
+from shelftally.functions.periods import STORED_DAY, day_of
 from shelftally.functions.text import contains_loosely, equals_loosely
 
 
@@ -27,6 +27,14 @@ class DateRange:
             inside &= day_of(moment) <= day_of(F.lit(self.end.isoformat()))
         return inside
 
+    def within(self, history: DataFrame) -> DataFrame:
+        """The rows whose ``date`` is in range. If they are stored by day, Spark opens no file of any other day."""
+        return history.filter(self.holds(STORED_DAY if STORED_DAY in history.columns else "date"))
+
+    def includes(self, day: str) -> bool:
+        """Whether a day written as ``yyyy-MM-dd`` is in range."""
+        return str(self.start or day) <= day <= str(self.end or day)
+
     def require_ends(self) -> None:
         """Raise unless the range is closed."""
         if self.start is None or self.end is None:

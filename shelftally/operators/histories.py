@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.labels import display_name
+from shelftally.functions.measures import EXACT, or_zero, total
 from shelftally.operators.filters import ALL_TIME, DateRange
 from shelftally.operators.frames import stack, top, top_per
 from shelftally.operators.skew import join_products
@@ -34,7 +35,7 @@ def with_display_name(rows: DataFrame, products: DataFrame) -> DataFrame:
 def history_list(history: DataFrame, products: DataFrame, dates: DateRange = ALL_TIME) -> DataFrame:
     """Every stock movement or recorded price of the given products within the dates, newest first."""
     values = [column for column in (*MOVEMENTS, *PRICES) if column in history.columns]
-    named = join_products(history.filter(dates.holds()), _names(products))
+    named = join_products(dates.within(history), _names(products))
     return named.select("id", "product_id", "product_name", *values, "date").orderBy(*_newest_first())
 
 
@@ -47,19 +48,38 @@ def _change_summary(rows: DataFrame, products: DataFrame, *counts: Column) -> Da
 
 def price_change_summary(price_history: DataFrame, products: DataFrame, dates: DateRange) -> DataFrame:
     """Per product, how many prices were recorded within the dates, changed or not, and the first and last time."""
-    return _change_summary(price_history.filter(dates.holds()), products)
+    return _change_summary(dates.within(price_history), products)
 
 
 def stock_change_summary(stock_history: DataFrame, products: DataFrame, dates: DateRange) -> DataFrame:
     """Per product, how often stock moved within the dates. One movement can be both a receipt and an issue."""
     return _change_summary(
-        stock_history.filter(dates.holds()).filter(_MOVED),
+        dates.within(stock_history).filter(_MOVED),
         products,
         F.count_if(F.col("stock_increased") > 0).alias("import_count"),
         F.count_if(F.col("stock_decreased") > 0).alias("export_count"),
     )
 
 
+def range_summary(products: DataFrame, stock_history: DataFrame, price_history: DataFrame) -> DataFrame:
+    """Per product with rows in either history: their numbers and span, its units out and their current value.
+
+    Migrated numbers can be as large as a BIGINT allows, so the sums are decimals.
+    """
+    movements = stock_history.selectExpr("product_id", "date", "true AS is_stock", "stock_decreased")
+    records = stack(movements, price_history.selectExpr("product_id", "date", "false AS is_stock"))
+    summary = records.groupBy("product_id").agg(
+        F.count_if("is_stock").alias("stock_records"),
+        F.count_if(~F.col("is_stock")).alias("price_records"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        total(F.col("stock_decreased").cast(EXACT)).alias("units"),
+    )
+    priced = summary.join(products.select("product_id", "category", "price"), "product_id", "left")
+    revenue = or_zero(F.col("units") * F.col("price")).alias("revenue")
+    return priced.select("product_id", "category", *summary.columns[1:], revenue)
+
+
 def recent_prices(
     price_history: DataFrame, products: DataFrame, product_id: str | None = None, limit: int = RECENT_ROWS
 ) -> DataFrame:
@@ -89,7 +109,7 @@ def price_history_sample(
     price_history: DataFrame, products: DataFrame, dates: DateRange, limit: int = SAMPLE_ROWS
 ) -> DataFrame:
     """The first few recorded prices within the dates, to check by eye."""
-    first = price_history.filter(dates.holds()).orderBy("id").limit(limit)
+    first = dates.within(price_history).orderBy("id").limit(limit)
     # The limit bounds the broadcast, which spares a shuffle of the products.
     theirs = products.join(F.broadcast(first), "product_id", "left_semi")
     return with_display_name(first, theirs).select("id", "product_id", "product_name", "date", *PRICES)

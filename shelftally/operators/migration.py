@@ -5,13 +5,14 @@ Cleaning and unnesting need no shuffle. Only the product rows are grouped, to me
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.cleaning import clean_number, clean_timestamp
 from shelftally.functions.export_rules import PRODUCT_KEYS, TEXT_WIDTH, product_columns, whole_values
 from shelftally.functions.json_values import as_text, is_empty, is_missing, let_keys_repeat, parse_as, text_or
-from shelftally.operators.frames import numbered, stack, with_costly_column
+from shelftally.functions.measures import EXACT
+from shelftally.operators.frames import numbered, with_costly_column
 
 HISTORIES = ("stock_history", "price_history")
 
@@ -19,8 +20,6 @@ _PRODUCT_IDS = ("mongo_id", "original_id")
 _PRODUCT_VALUES = ("category", "name", "price", "promotion", "date", "original_price", "stock_quantity", "total_sold")
 PRODUCT_COLUMNS = ("product_id", *_PRODUCT_IDS, *_PRODUCT_VALUES)
 
-_EXACT = "decimal(38,0)"
-
 # What the ``first`` and ``second`` amount of an entry are in each history.
 _AMOUNTS = {"stock_history": ("stock_increased", "stock_decreased"), "price_history": ("price", "original_price")}
 _ENTRIES = """array<struct<
@@ -166,7 +165,7 @@ def migrated_category_sales(products: DataFrame, stock_history: DataFrame) -> Da
 def _sales_sums(units: str) -> list[Column]:
     return [
         F.count("date").alias("sale_rows"),
-        F.sum(F.col(units).cast(_EXACT)).alias("units"),
+        F.sum(F.col(units).cast(EXACT)).alias("units"),
         F.min("date").alias("first_sale"),
         F.max("date").alias("last_sale"),
     ]
@@ -179,8 +178,8 @@ def _sales_by_category(products: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("products"),
             F.sum("sale_rows").alias("sale_rows"),
-            F.sum("units").cast(_EXACT).alias("total_sold"),
-            F.sum(F.col("units") * F.col("now.price")).cast(_EXACT).alias("total_revenue"),
+            F.sum("units").cast(EXACT).alias("total_sold"),
+            F.sum(F.col("units") * F.col("now.price")).cast(EXACT).alias("total_revenue"),
             F.min("first_sale").alias("first_sale"),
             F.max("last_sale").alias("last_sale"),
         )
@@ -188,35 +187,29 @@ def _sales_by_category(products: DataFrame) -> DataFrame:
 
 
 def as_stored_history(rows: DataFrame) -> DataFrame:
-    """Flat history rows with the ``id`` that the reports list them by, which follows the export's order.
-
-    Each file is sorted by date, so that a report on a date range can skip most of it.
-    """
+    """Flat history rows with the ``id`` that the reports list them by, which follows the export's order."""
     # A line is limited to 128 MiB, which is fewer than 2^24 dated entries.
     row_id = F.shiftleft("line_no", 24).bitwiseOR(F.col("entry_pos"))
-    return rows.select(row_id.alias("id"), "*").sortWithinPartitions("date")
+    return rows.select(row_id.alias("id"), "*")
 
 
-def run_log(lines: int, documents_read: int, written: Mapping[str, DataFrame]) -> DataFrame:
-    """The log row of a migration, from the size of its source and the tables that it wrote.
+def run_log(spark: SparkSession, lines: int, documents_read: int, written: Mapping[str, int]) -> DataFrame:
+    """The log row of a migration, from the size of its source and the number of rows that it wrote to each table.
 
     ``lines_not_stored`` reconciles the two: it counts the lines that were broken or repeated a document.
     """
-    counted = {
-        "products_stored": "products",
-        "stock_records": "stock_history",
-        "price_records": "price_history",
-        "errors": "migration_rejects",
+    counts = {
+        "total_processed": lines,
+        "products_migrated": documents_read,
+        "products_stored": written["products"],
+        "stock_records": written["stock_history"],
+        "price_records": written["price_history"],
+        "errors": written["migration_rejects"],
+        "skipped_duplicates": 0,
     }
-    tagged = stack(*(written[table].select(F.lit(name).alias("counter")) for name, table in counted.items()))
-    counts = tagged.agg(
-        F.lit(lines).cast("bigint").alias("total_processed"),
-        F.lit(documents_read).cast("bigint").alias("products_migrated"),
-        *(F.count_if(F.col("counter") == name).alias(name) for name in counted),
-    )
-    return counts.withColumns(
+    row = spark.range(1, numPartitions=1).select(*(F.lit(n).cast("bigint").alias(name) for name, n in counts.items()))
+    return row.withColumns(
         {
-            "skipped_duplicates": F.lit(0).cast("bigint"),
             "status": F.when(F.col("errors") == 0, "SUCCESS").otherwise("PARTIAL"),
             "notes": F.format_string("Migration completed with %d errors and 0 duplicates skipped", "errors"),
             "lines_not_stored": F.col("total_processed") - F.col("products_stored"),

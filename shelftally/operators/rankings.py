@@ -3,12 +3,31 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelftally.functions.periods import STORED_DAY
+from shelftally.operators.filters import DateRange
 from shelftally.operators.frames import top, top_per
+from shelftally.operators.sales import product_sales
 
 LIST_LENGTH = 10
 SLOW_SELLER_MOST_SALES = 10
 
 
+def ranked_sales(
+    products: DataFrame, stock_history: DataFrame, dates: DateRange, limit: int, by_category: bool = False
+) -> DataFrame:
+    """``product_sales`` as far as lists of best sellers need them.
+
+    Other days matter only to a list that never-sold products must fill up. Of a history that is stored by day, they
+    are read only if there is such a list.
+    """
+    if STORED_DAY in stock_history.columns:
+        sold = product_sales(products, dates.within(stock_history))
+        lists = sold.dropna(subset="category").groupBy("category") if by_category else sold
+        if lists.agg(F.count_if(F.col("sale_rows") > 0).alias("sellers")).filter(F.col("sellers") < limit).isEmpty():
+            return sold
+    return product_sales(products, stock_history, dates)
+
+
 def _candidates(sold: DataFrame) -> DataFrame:
     """Products that sold in the range or have never sold. Those that sold only at other times don't compete."""
     competing = sold.filter("sale_rows > 0 OR all_sale_rows = 0")

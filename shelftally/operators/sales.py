@@ -63,7 +63,7 @@ def product_sales(products: DataFrame, stock_history: DataFrame, dates: DateRang
 
 def daily_revenue(products: DataFrame, stock_history: DataFrame, dates: DateRange = ALL_TIME) -> DataFrame:
     """``sale_rows``, ``units`` and ``revenue`` for each ``date`` and ``category`` with a sale."""
-    sold = sales(stock_history).filter(dates.holds()).select("product_id", day_of("date").alias("date"), "units")
+    sold = sales(dates.within(stock_history)).select("product_id", day_of("date").alias("date"), "units")
     return (
         join_products(sold, products.select("product_id", "category", "price"))
         .groupBy("date", "category")

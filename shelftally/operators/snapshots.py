@@ -39,6 +39,24 @@ def stock_changes(snapshots: DataFrame) -> DataFrame:
     ).drop("previous")
 
 
+def as_stock_history(snapshots: DataFrame) -> DataFrame:
+    """Each known level as the movement that the reports read. A product's first one moves nothing."""
+    moves = ["stock_increased", "stock_decreased"]
+    return _as_history(stock_changes(snapshots).fillna(0, moves), moves)
+
+
+def as_price_history(snapshots: DataFrame) -> DataFrame:
+    """Each day's prices as the record that the reports read."""
+    return _as_history(snapshots, ["price", "original_price"])
+
+
+def _as_history(days: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Rows dated midnight. The ``id`` is a hash of product and day, so a row keeps it when others are added."""
+    midnight = F.col("date").cast("timestamp_ntz")
+    key = F.xxhash64("product_id", "date").alias("id"), "product_id", midnight.alias("date")
+    return days.select(*key, *values, F.lit("").alias("note"), midnight.alias("created_at"))
+
+
 def recent_start(as_of: date, days: int = RECENT_DAYS) -> date:
     """The first day that ``recent_level_changes`` needs."""
     return as_of - timedelta(days=days)

@@ -72,12 +72,17 @@ def upsert_snapshots(snapshots: DataFrame, observations: DataFrame, order: Seque
 
 
 def upsert_products(
-    products: DataFrame, observations: DataFrame, order: Sequence[str], streaming: bool = False
+    products: DataFrame,
+    observations: DataFrame,
+    order: Sequence[str],
+    streaming: bool = False,
+    aligned: Callable[[DataFrame], DataFrame] = lambda incoming: incoming,
 ) -> DataFrame:
     """Bring the product table up to each product's last dated observation. A new one is created at its first.
 
     A stream's batches come in any order, so when ``streaming``, new products are marked in the column ``STREAMED``.
-    Only the ``created_at`` of those moves back when an earlier observation arrives.
+    Only the ``created_at`` of those moves back when an earlier observation arrives. ``aligned`` deals the incoming
+    rows into the buckets of the stored ones, if they have any.
     """
     rows = observations.selectExpr("product_id", *_PRODUCT_VALUES, *order, "CAST(date AS TIMESTAMP_NTZ) AS date")
     newest = latest(rows, ["product_id"], order, created_at=F.min("observed_at"))
@@ -89,7 +94,7 @@ def upsert_products(
             "created_at": lambda first_seen: F.least("created_at", F.when(F.col(STREAMED), first_seen)),
             STREAMED: lambda _: F.col(STREAMED),
         }
-    return upsert(products, incoming, ["product_id"], ["updated_at", *order[1:]], kept)
+    return upsert(products, aligned(incoming), ["product_id"], ["updated_at", *order[1:]], kept)
 
 
 def with_audit_times(
@@ -115,3 +120,16 @@ def with_action(after: DataFrame, before: DataFrame, keys: Sequence[str]) -> Dat
     old = F.col("old")
     action = F.when(old.isNull(), "inserted").when(old == values, "unchanged").otherwise("updated")
     return compared.select(*after.columns, action.alias("action"))
+
+
+def row_changes(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
+    """Each new or different ``row`` with its ``action`` and, in name order, its ``changed_columns``.
+
+    Nulls agree with each other, nested values compare whole, and an inserted row has no changed columns.
+    """
+    row, old = F.col("row"), F.col("old")
+    sides = after.select(key, F.struct("*").alias("row")), before.select(key, F.struct("*").alias("old"))
+    differing = (F.when(old.isNotNull() & ~row[name].eqNullSafe(old[name]), name) for name in sorted(after.columns))
+    changes = sides[0].join(sides[1], key, "left").withColumn("changed_columns", F.array_compact(F.array(*differing)))
+    action = F.when(old.isNull(), "inserted").otherwise("updated").alias("action")
+    return changes.filter(old.isNull() | (F.size("changed_columns") > 0)).select("row", action, "changed_columns")

@@ -70,6 +70,12 @@ def merge_documents(warehouse: DataFrame, projected: DataFrame) -> DataFrame:
     return stack(exported, warehouse.join(staying, "id", "left_semi"))
 
 
+def exported_rows(projected: DataFrame) -> DataFrame:
+    """The warehouse rows that ``merge_documents`` takes from the projected documents, one for each id."""
+    accepted = projected.filter(F.col("reason").isNull())
+    return accepted.groupBy("row.id").agg(F.max_by("row", "mongo_id").alias("row")).select("row.*")
+
+
 def warehouse_drift(documents: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Per id, whether the warehouse row is ``current``, ``stale``, ``missing`` or an ``orphan``."""
 

@@ -9,6 +9,7 @@ from shelftally.jobs.dashboards import refresh_sales_page
 from shelftally.operators import rankings, sales
 from shelftally.operators.filters import ALL_TIME, DateRange, matching
 from shelftally.plans.workspace import REPORT_DATES, read, working_copy
+from shelftally.sources.tables import TableFolder
 
 
 def _inputs(
@@ -19,8 +20,8 @@ def _inputs(
     keyword: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The matching products, and the stock movements within the dates."""
-    products, stock_history = read(spark, data_dir, "products", "stock_history")
-    return matching(products, category, keyword), stock_history.filter(dates.holds())
+    folder = TableFolder(spark, data_dir)
+    return matching(folder.read("products"), category, keyword), folder.read_within("stock_history", dates)
 
 
 def sales_dashboard_refresh(spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES) -> DataFrame:
@@ -102,7 +103,7 @@ def best_sellers(
     limit: int = rankings.LIST_LENGTH,
 ) -> DataFrame:
     """The products that sold the most units in a date range."""
-    sold = sales.product_sales(*_inputs(spark, data_dir, ALL_TIME, category, keyword), dates)
+    sold = rankings.ranked_sales(*_inputs(spark, data_dir, ALL_TIME, category, keyword), dates, limit)
     return rankings.best_sellers(sold, limit)
 
 
@@ -121,7 +122,8 @@ def best_sellers_by_category(
     spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES, limit: int = rankings.LIST_LENGTH
 ) -> DataFrame:
     """The best sellers of every category at once, and how many of them really sold."""
-    return rankings.best_sellers_by_category(sales.product_sales(*_inputs(spark, data_dir), dates), limit)
+    sold = rankings.ranked_sales(*_inputs(spark, data_dir), dates, limit, by_category=True)
+    return rankings.best_sellers_by_category(sold, limit)
 
 
 def slow_sellers(

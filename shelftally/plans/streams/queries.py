@@ -42,7 +42,7 @@ def stream_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     output = working_copy(spark, data_dir)
     deliveries = in_order(*read(spark, data_dir, "observations"), "seq")
     replay(deliveries, lambda feed: reports.stream_daily_history(spark, feed, output))
-    return read(spark, output, "daily_history")[0]
+    return reports.read_daily_history(spark, output)
 
 
 def stream_inventory_status(spark: SparkSession, data_dir: str) -> DataFrame:

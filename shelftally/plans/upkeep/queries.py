@@ -11,6 +11,7 @@ from shelftally.operators import quality, snapshots
 from shelftally.operators.filters import DateRange
 from shelftally.operators.frames import stack
 from shelftally.plans.workspace import AS_OF, BACKFILL_DATES, PROFILED_DATES, RUN_TIME, read, working_copy
+from shelftally.session import counting_session
 from shelftally.sources.database import Database
 from shelftally.sources.schemas import SCHEMAS
 from shelftally.sources.tables import TableFolder
@@ -40,7 +41,7 @@ def database_health_check(spark: SparkSession, data_dir: str, dates: DateRange =
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows of each feed and table of the shop, including every log and quarantine that a job wrote."""
-    folder = TableFolder(spark, data_dir)
+    folder = TableFolder(counting_session(spark), data_dir)
     names = [name for name in folder.names() if name in SCHEMAS or folder.is_published(name)]
     if not names:
         return spark.createDataFrame([], "table_name string, row_count bigint")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,14 +23,29 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Only the newer of Spark's two Parquet readers takes over aggregates.
+_PUSHED_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, plus the caller's own."""
     return SparkSession.builder.appName("shelftally").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A twin of a session in which Parquet answers counts from its footers. The session itself stays as it is."""
+    twin = spark.newSession()
+    for name, value in (spark.conf.getAll | _PUSHED_COUNTS).items() - twin.conf.getAll.items():
+        twin.conf.set(name, value)
+    return twin
+
+
 def concurrently(spark: SparkSession, calls: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Make independent calls at once, so that their Spark jobs share the cluster. Waits for all, even if one raises."""
     with ThreadPoolExecutor(max(len(calls), 1)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(call)) for name, call in calls.items()}
+        targets = {name: inheritable_thread_target(spark)(call) for name, call in calls.items()}
+        running = {name: pool.submit(copy_context().run, target) for name, target in targets.items()}
     return {name: call.result() for name, call in running.items()}

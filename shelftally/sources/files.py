@@ -2,15 +2,16 @@
 
 import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SAVED: list[str] = []
+_SAVED: ContextVar[list[str]] = ContextVar("saved", default=[])
 
 
 def _locate(spark: SparkSession, path: str):
@@ -109,17 +110,36 @@ def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def saved(rows: DataFrame) -> DataFrame:
     """The rows written to shared scratch space and read back: computed once, and safe from lost executors."""
     path = scratch_folder(rows.sparkSession, "rows")
-    _SAVED.append(path)
+    _SAVED.get().append(path)
     return _write_and_read(rows, path)
 
 
+def saved_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``saved`` for the rows that a function builds. What it saved on the way is removed once they are written."""
+    path = scratch_folder(spark, "rows")
+    _SAVED.get().append(path)
+    with discarding_saved(spark):
+        return _write_and_read(build(), path)
+
+
 def discard_saved(spark: SparkSession) -> None:
     """Remove all that this process has ``saved``. Call it once no result that was built on those rows is needed."""
-    while _SAVED:
-        system, location = _locate(spark, _SAVED.pop())
+    while paths := _SAVED.get():
+        system, location = _locate(spark, paths.pop())
         system.delete(location, True)
 
 
+@contextmanager
+def discarding_saved(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block what it has ``saved``, and nothing that was saved before or by other threads."""
+    outer = _SAVED.set([])
+    try:
+        yield
+    finally:
+        discard_saved(spark)
+        _SAVED.reset(outer)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``saved``, for the length of a block."""

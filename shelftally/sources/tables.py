@@ -3,10 +3,10 @@
 Spark can't overwrite files that it is reading, and a job that stops while overwriting leaves half a table.
 So jobs write into new subfolders, and then publish one small file that says which subfolders are current::
 
-    shop/products.parquet                         a plain table, read until a job publishes another
-    shop/products/<write id>/                     a whole table, or rows appended to it
-    shop/price_snapshots/<write id>/day=<date>/   one replaced day
-    shop/product_documents/<write id>/            the rows that one batch of a stream changed
+    shop/products.parquet                         a plain table, read until jobs have replaced its rows
+    shop/migration_log/<write id>/                a whole table, or rows appended to it
+    shop/price_snapshots/<write id>/day=<date>/   one partition of a table that is kept by day
+    shop/products/<write id>/bucket=<number>/     one partition of a table that is kept by key
     shop/_published/0000000007.json               the current subfolders of every table
 
 Files are never changed or removed, so a reader keeps the state that it opened. A folder takes one writing
@@ -14,7 +14,7 @@ job at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -22,17 +22,16 @@ from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from shelftally.operators.frames import latest, stack
+from shelftally.operators.filters import DateRange
+from shelftally.operators.frames import stack
 from shelftally.session import concurrently
 from shelftally.sources import files
+from shelftally.sources.layouts import BY_DAY, ByDay, ByKey, Layout
 from shelftally.sources.schemas import SCHEMAS
 
-MOST_AMENDMENTS = 8
-
-_FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(LookupError):
@@ -45,59 +44,56 @@ class SchemaMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table that isn't kept by day."""
+    """Rows to add to a table, outside any partitions that it has."""
 
     rows: DataFrame
 
 
 @dataclass(frozen=True)
-class ReplaceDays:
-    """The whole new content of the days that occur in its ``date`` column. Other days stay untouched.
+class ReplacePartitions:
+    """The whole new content of the partitions that its rows fall in. Others stay untouched.
 
-    Rebalancing costs a shuffle, but gathers a small day into one file and splits a large one evenly.
+    To ``deal`` the rows costs a shuffle. Without it, each task writes a file for each partition that it has rows of.
     """
 
     rows: DataFrame
-    file_format: str = "parquet"
-    rebalance: bool = True
+    layout: Layout = BY_DAY
+    deal: bool = True
 
 
-class ExtendDays(ReplaceDays):
-    """Rows to add to the days of a table that has always been kept by day."""
+class ExtendPartitions(ReplacePartitions):
+    """Rows to add to the partitions that they fall in."""
 
 
-@dataclass(frozen=True)
-class Amend:
-    """Rows that replace those with the same keys. Only they are written; readers lay them over the table.
-
-    After ``MOST_AMENDMENTS`` they are all folded in, ``by_day`` into their days and otherwise into a new table.
-    So they are before a change of any other kind.
-    """
-
-    rows: DataFrame
-    keys: Sequence[str]
-    by_day: bool = False
+class ReplaceTable(ReplacePartitions):
+    """The whole new content of a table, in partitions. Nothing is left of the earlier one."""
 
 
 # A bare DataFrame replaces its table and None leaves it alone. A function is called in its table's own
 # thread, which suits a change that runs Spark jobs to be worked out.
-Change = DataFrame | Append | ReplaceDays | Amend | None | Callable[[], "Change"]
+Change = DataFrame | Append | ReplacePartitions | None | Callable[[], "Change"]
 
 
 @dataclass(frozen=True)
 class _Table:
-    """Where a table's rows are: a day listed in ``days`` in its own folders, all other rows in ``folders``."""
+    """Where a table's rows are: in its ``partitions``, and in ``folders`` unless their partition was ``replaced``."""
 
     schema: dict
     folders: list[str] = field(default_factory=list)
-    days: dict[str, list[str]] = field(default_factory=dict)
-    file_format: str = "parquet"
-    amendments: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
-
-    def __post_init__(self) -> None:
-        # Earlier versions of the library published a day's one folder as plain text.
-        self.days.update({day: [folders] for day, folders in self.days.items() if isinstance(folders, str)})
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+    replaced: list[str] = field(default_factory=list)
+    layout: Layout | None = None
+
+    @classmethod
+    def of(cls, state: dict) -> "_Table":
+        if "days" not in state:
+            layout = state["layout"]
+            return cls(**state | {"layout": layout and (ByKey if "keys" in layout else ByDay)(**layout)})
+        # Earlier versions of the library knew only days as partitions.
+        if state.get("amendments"):
+            raise SchemaMismatchError("an earlier version's stream amended this table; rewrite it with that version")
+        days = {day: [found] if isinstance(found, str) else found for day, found in state["days"].items()}
+        return cls(state["schema"], state["folders"], days, list(days), ByDay(state["file_format"]) if days else None)
 
 
 class TableFolder:
@@ -106,13 +102,13 @@ class TableFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = files.absolute(spark, str(path))
-        self.progress: dict[str, int] = {}
+        self.progress: dict = {}
         self._tables: dict[str, _Table] = {}
         self._version = 0
         if newest := files.last_match(spark, f"{self.path}/_published/*.json"):
             state = json.loads(files.read_text(spark, f"{self.path}/_published/{newest}"))
             self.progress = state["progress"]
-            self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
+            self._tables = {name: _Table.of(table) for name, table in state["tables"].items()}
             self._version = int(newest.removesuffix(".json"))
 
     def names(self) -> list[str]:
@@ -128,15 +124,41 @@ class TableFolder:
         """Whether a job wrote the table, as opposed to its lying in the folder as plain Parquet."""
         return name in self._tables
 
-    def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
-        """A table or, for one with a ``date`` column, just the given days of it."""
-        return self._read_days(self._find(name, SCHEMAS.get(name)), days)
+    def is_partitioned(self, name: str) -> bool:
+        """Whether all rows of the table lie in partitions."""
+        return name in self._tables and not self._tables[name].folders
 
-    def read_since(self, name: str, start: date) -> DataFrame:
-        """A table from a day on. The folders of earlier days aren't opened."""
+    def layout(self, name: str) -> Layout | None:
+        """How the table is partitioned, if at all."""
+        return self._find(name).layout
+
+    def partitions(self, name: str) -> dict[str, list[str]]:
+        """The paths of the folders of each partition that has any."""
+        return {value: list(map(self._resolve, folders)) for value, folders in self._find(name).partitions.items()}
+
+    def locations(self, name: str) -> list[str]:
+        """The paths of all folders, or of the one file, that hold the table's rows."""
         table = self._find(name, SCHEMAS.get(name))
-        later_days = [day for day in table.days if day >= start.isoformat()]
-        return self._read(table, f"date >= DATE '{start}'", later_days)
+        return list(map(self._resolve, chain(table.folders, *table.partitions.values())))
+
+    def read(self, name: str, partitions: Collection | None = None, layout: Layout = BY_DAY) -> DataFrame:
+        """A table, or just some of its days or buckets. Those of a plain table are found by the given layout."""
+        wanted = None if partitions is None else set(map(str, partitions))
+        return stack(*self._scans(self._find(name, SCHEMAS.get(name)), wanted, layout))
+
+    def read_within(self, name: str, dates: DateRange) -> DataFrame:
+        """The rows of a table with a ``date`` in the range. The folders of other days aren't even listed."""
+        table = self._find(name, SCHEMAS.get(name))
+        inside = {day: folders for day, folders in table.partitions.items() if dates.includes(day)}
+        return dates.within(stack(*self._scans(replace(table, partitions=inside))))
+
+    def read_since(self, name: str, start: date) -> DataFrame:
+        """A table from a day on."""
+        return self.read_within(name, DateRange(start))
+
+    def scans(self, name: str) -> list[DataFrame]:
+        """What ``read`` puts together. Each of these still knows the file that a row comes from."""
+        return self._scans(self._find(name, SCHEMAS.get(name)))
 
     def ensure(self, name: str, schema: StructType | None = None, exact: bool = False) -> None:
         """Make a table ready for changes: create it empty if it is missing, else check it.
@@ -176,12 +198,8 @@ class TableFolder:
         """A copy of some tables that can be changed freely. It shares their files until then, so it costs no scan."""
         copy = TableFolder(self.spark, path)
         for name, table in concurrently(self.spark, {name: partial(self._find, name) for name in names}).items():
-            copy._tables[name] = replace(
-                table,
-                folders=[self._resolve(folder) for folder in table.folders],
-                days={day: list(map(self._resolve, folders)) for day, folders in table.days.items()},
-                amendments=[self._resolve(folder) for folder in table.amendments],
-            )
+            partitions = {value: list(map(self._resolve, folders)) for value, folders in table.partitions.items()}
+            copy._tables[name] = replace(table, folders=list(map(self._resolve, table.folders)), partitions=partitions)
         copy.publish()
         return copy
 
@@ -189,7 +207,7 @@ class TableFolder:
         """Subfolders of superseded or unfinished writes, for a retention job to expire."""
         unused = []
         for name, table in self._tables.items():
-            used = {folder.split("/day=")[0] for folder in chain(table.folders, table.amendments, *table.days.values())}
+            used = {*table.folders, *(folder.rpartition("/")[0] for folder in chain(*table.partitions.values()))}
             written = [f"{name}/{child}" for child in files.children(self.spark, f"{self.path}/{name}")]
             unused += [self._resolve(folder) for folder in written if folder not in used]
         return unused
@@ -205,69 +223,53 @@ class TableFolder:
     def _resolve(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.path}/{folder}"
 
-    def _read_days(self, table: _Table, days: Collection[date] | None) -> DataFrame:
-        if days is None:
-            return self._read(table, "true", table.days)
-        wanted = {day.isoformat() for day in days}
-        if wanted <= table.days.keys():
-            table = replace(table, folders=[])
-        return self._read(table, _dated(wanted), wanted & table.days.keys())
-
-    def _read(self, table: _Table, condition: str, days: Collection[str]) -> DataFrame:
-        """The rows that meet a condition on their date. ``days`` lists those of them with folders of their own."""
-        rows = self._scan(table, table.folders).filter(f"{condition} AND NOT {_dated(days)}")
-        if days:
-            rows = rows.unionByName(self._scan(table, [folder for day in sorted(days) for folder in table.days[day]]))
-        if not table.amendments:
-            return rows
-        layers = [self._scan(table, [folder]).filter(condition) for folder in table.amendments]
-        changes = stack(*(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)))
-        newest = latest(changes, table.keys, ["_layer"]) if len(layers) > 1 else changes
-        return stack(rows.join(changes.select(*table.keys), table.keys, "left_anti"), newest).select(*rows.columns)
-
-    def _scan(self, table: _Table, folders: Collection[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table.schema))
-        paths = [self._resolve(folder) for folder in folders]
-        rows = reader.load(paths, table.file_format, **_FORMAT_OPTIONS[table.file_format])
-        return rows if paths else rows.limit(0)
+    def _scans(self, table: _Table, wanted: set[str] | None = None, layout: Layout = BY_DAY) -> list[DataFrame]:
+        schema, layout, scans = StructType.fromJson(table.schema), table.layout or layout, []
+        chosen = [folders for value, folders in table.partitions.items() if wanted is None or value in wanted]
+        if chosen:
+            scans += layout.scans(self.spark, schema, list(map(self._resolve, chain(*chosen))))
+        plain = table.folders if wanted is None or wanted.difference(table.replaced) else []
+        if plain or not scans:
+            rows = self.spark.read.schema(schema).parquet(*map(self._resolve, plain))
+            if wanted is not None:
+                rows = rows.filter(layout.among(sorted(wanted.difference(table.replaced))))
+            elif table.replaced:
+                rows = rows.filter(~layout.among(table.replaced))
+            rows = layout.conformed(rows) if table.layout else rows
+            scans.append(rows if plain else rows.limit(0))
+        return scans
 
     def _write(self, name: str, change: Change) -> _Table:
         if callable(change):
-            change = change()
+            with files.discarding_saved(self.spark):
+                return self._write(name, change())
         if change is None:
             return self._find(name)
-        if isinstance(change, DataFrame):
-            return self._changed(name, _Table(change.schema.jsonValue()), Append(change))
-        table = self._find(name) if self.has(name) else _Table(change.rows.schema.jsonValue())
-        if table.amendments and not isinstance(change, Amend):
-            table = self._write(name, self._read_days(table, None))
-        return self._changed(name, table, change)
-
-    def _changed(self, name: str, table: _Table, change: Append | ReplaceDays | Amend) -> _Table:
-        folder = f"{name}/{uuid4().hex}"
-        if isinstance(change, ReplaceDays):
-            days = table.days | self._write_days(folder, table, change)
-            return replace(table, days=days, file_format=change.file_format)
-        change.rows.write.parquet(self._resolve(folder))
-        if isinstance(change, Append) or not (table.folders or table.days):
-            return replace(table, folders=[*table.folders, folder])
-        amended = replace(table, amendments=[*table.amendments, folder], keys=list(change.keys))
-        if len(amended.amendments) <= MOST_AMENDMENTS:
-            return amended
-        if not change.by_day:
-            return self._write(name, self._read_days(amended, None))
-        days = days_in(self._scan(amended, amended.amendments))
-        return self._changed(name, replace(amended, amendments=[]), ReplaceDays(self._read_days(amended, days)))
-
-    def _write_days(self, folder: str, table: _Table, change: ReplaceDays) -> dict[str, list[str]]:
-        rows = change.rows.hint("rebalance", "date") if change.rebalance else change.rows
-        writer = rows.withColumn("day", F.col("date")).write.partitionBy("day")
-        writer.save(self._resolve(folder), change.file_format, **_FORMAT_OPTIONS[change.file_format])
-        written = [child for child in files.children(self.spark, self._resolve(folder)) if child.startswith("day=")]
-        # Parsing each name refuses rows without a date before they can be published.
-        days = [str(date.fromisoformat(child.removeprefix("day="))) for child in written]
-        earlier = table.days if isinstance(change, ExtendDays) else {}
-        return {day: [*earlier.get(day, []), f"{folder}/day={day}"] for day in days}
+        is_whole, folder = isinstance(change, DataFrame | ReplaceTable), f"{name}/{uuid4().hex}"
+        rows = change if isinstance(change, DataFrame) else change.rows
+        table = _Table(rows.schema.jsonValue()) if is_whole or not self.has(name) else self._find(name)
+        if isinstance(change, ReplacePartitions):
+            return self._write_partitions(folder, table, change)
+        if table.replaced:
+            raise ValueError(f"table {name} in {self.path} is only partly partitioned, so nothing can be appended")
+        rows.write.parquet(self._resolve(folder))
+        return replace(table, folders=[*table.folders, folder])
+
+    def _write_partitions(self, folder: str, table: _Table, change: ReplacePartitions) -> _Table:
+        layout, path = change.layout, self._resolve(folder)
+        layout.write(layout.dealt(change.rows) if change.deal else change.rows, path)
+        written = {child.split("=")[1]: child for child in files.children(self.spark, path) if "=" in child}
+        if _NULL_PARTITION in written:
+            raise ValueError(f"rows without a date can't be kept by day in {path}")
+        extends = isinstance(change, ExtendPartitions)
+        earlier = table.partitions if extends else {}
+        partitions = {value: [*earlier.get(value, []), f"{folder}/{child}"] for value, child in written.items()}
+        table = replace(table, partitions=table.partitions | partitions, layout=layout)
+        if extends or not table.folders:
+            return table
+        replaced = sorted({*table.replaced, *written})
+        is_all = isinstance(layout, ByKey) and len(replaced) == layout.buckets
+        return replace(table, folders=[], replaced=[]) if is_all else replace(table, replaced=replaced)
 
 
 def days_in(rows: DataFrame) -> list[date]:
@@ -275,11 +277,6 @@ def days_in(rows: DataFrame) -> list[date]:
     return [row.date for row in rows.select("date").distinct().collect()]
 
 
-def _dated(days: Collection[str]) -> str:
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return f"date IN ({listed})" if days else "false"
-
-
 def _leaf_types(kind: DataType, path: str = "") -> dict[str, str]:
     """The type of every plain value within a type, by a path such as ``price_history[].date``."""
     if isinstance(kind, ArrayType):

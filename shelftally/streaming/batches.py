@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelftally.sources.files import discarding_saved
 from shelftally.sources.tables import TableFolder
 
 
@@ -39,7 +40,8 @@ def apply_batches(
             raise RuntimeError(f"the checkpoint of {name} is at batch {number}, but its tables are at {applied}")
         if number == applied:
             return
-        write(batch, folder)
+        with discarding_saved(batch.sparkSession):
+            write(batch, folder)
         folder.progress[name] = number
         folder.publish()
 

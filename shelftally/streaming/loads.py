@@ -1,21 +1,23 @@
 """The batch loads as streams. Each watches a folder in which files of its feed arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructType
 
 from shelftally.jobs import snapshot_load
-from shelftally.jobs.document_load import DOCUMENTS
+from shelftally.jobs.document_load import DOCUMENTS, polled_documents
 from shelftally.jobs.document_migration import LAST_LINE, clock_time, history_outputs
 from shelftally.operators import migration
-from shelftally.operators.documents import document_updates, updated_documents
 from shelftally.operators.filters import FULL_CRAWL, PageRange
 from shelftally.operators.frames import having_keys, stack
 from shelftally.operators.upserts import STREAMED, with_audit_times
+from shelftally.sources.buckets import open_buckets
 from shelftally.sources.feeds import number_lines, read_feed_stream, read_line_stream, spread
 from shelftally.sources.files import staged
 from shelftally.sources.schemas import INT, LONG, SCHEMAS, record
-from shelftally.sources.tables import Amend, Append, TableFolder
+from shelftally.sources.tables import Append, TableFolder
 from shelftally.streaming.batches import CATCH_UP, Pace, apply_batches
 
 
@@ -47,14 +49,12 @@ def stream_snapshots(
 def stream_documents(spark: SparkSession, feed: str, store: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the product documents current from observations that arrive in ``seq`` order.
 
-    Late ones are ignored until the next rebuild. A batch writes only the documents that it changes.
+    Late ones are ignored until the next rebuild. A batch reads and rewrites only the buckets of its products.
     """
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
         folder.ensure(DOCUMENTS, _with_position(DOCUMENTS, record(last_seq=LONG)))
-        documents = having_keys(folder.read(DOCUMENTS), batch.selectExpr("product_id AS id"))
-        with staged(document_updates(documents, batch, skip_late=True)) as updates:
-            folder.write({DOCUMENTS: Amend(updated_documents(documents, updates), ["mongo_id"])})
+        folder.write({DOCUMENTS: partial(polled_documents, folder, batch, skip_late=True)})
 
     stream = read_feed_stream(spark, feed, "observations", pace.max_files)
     return apply_batches(stream, store, "documents", write, pace)
@@ -65,7 +65,9 @@ def stream_migration(
 ) -> StreamingQuery:
     """Migrate numbered export lines, arriving in any order, into new flat tables or those of a full migration.
 
-    With ``json_lines``, the feed is plain JSON-lines files, whose lines are numbered as they arrive.
+    With ``json_lines``, the feed is plain JSON-lines files, whose lines are numbered as they arrive. A batch would
+    leave a tiny file in every day, so its history rows are appended in files sorted by date instead, until the next
+    full migration or ``partition_tables`` files them.
     """
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
@@ -76,13 +78,15 @@ def stream_migration(
         with staged(migration.unnest_export(spread(batch))) as records:
             versions = migration.product_versions(migration.loaded_documents(records))
             folder.ensure("products", _with_position("products", record(first_line=LONG, last_line=LONG)))
-            old = having_keys(folder.read("products"), versions.select("product_id"))
+            stored = open_buckets(folder, "products", versions.select("product_id"))
+            old = having_keys(stored.rows, versions.select("product_id"))
             merged = migration.merge_product_versions(stack(versions, old.select(*versions.columns)))
             products = with_audit_times(merged, old, "product_id", migration.PRODUCT_COLUMNS, now)
             added = history_outputs(records)
-            added |= {name: added[name].withColumn("created_at", now) for name in migration.HISTORIES}
+            for name in migration.HISTORIES:
+                added[name] = added[name].withColumn("created_at", now).sortWithinPartitions("date")
             changes = {name: Append(rows) for name, rows in added.items()}
-            folder.write({"products": Amend(products, ["product_id"]), **changes})
+            folder.write({"products": stored.with_rows(products, "product_id"), **changes})
 
     if json_lines:
         stream = read_line_stream(spark, feed, pace.max_files)

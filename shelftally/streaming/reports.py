@@ -1,45 +1,64 @@
-"""Reports that follow a feed. Each watches a folder in which Parquet files of that feed arrive."""
+"""Reports that follow a feed. Each watches a folder in which Parquet files of that feed arrive.
 
-from pyspark.sql import DataFrame, SparkSession
+State is a table of one narrow row per product, kept in buckets. A batch opens only the buckets of its products, and
+their other rows pass from file to file without a shuffle.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelftally.functions.labels import stock_status
 from shelftally.operators import daily, sales
-from shelftally.operators.daily import DAILY_COLUMNS, FEED_ORDER, PRODUCT_DAY, READINGS
+from shelftally.operators.daily import DAILY_COLUMNS, FEED_ORDER, READINGS
+from shelftally.operators.filters import ALL_TIME, DateRange
 from shelftally.operators.frames import having_keys, latest, stack
+from shelftally.sources.buckets import open_buckets
 from shelftally.sources.feeds import read_feed_stream
 from shelftally.sources.files import staged
 from shelftally.sources.schemas import LONG, TEXT, record
-from shelftally.sources.tables import Amend, TableFolder
+from shelftally.sources.tables import ExtendPartitions, TableFolder
 from shelftally.streaming.batches import CATCH_UP, Pace, apply_batches
 
 _PRODUCT = ("product_id",)
 
 
 def stream_daily_history(spark: SparkSession, feed: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep the table ``daily_history`` of sales, stock movements and prices current from observations.
+    """Keep daily sales, stock movements and prices current from observations, for ``read_daily_history``.
 
-    They arrive in ``seq`` order, and late ones are ignored. The state is the table ``latest_days``, with each
-    product's last daily row. Spark's own per-key state would hand all polls of a pinned product to one task.
-    A batch writes only the rows that it changes, in both tables.
+    They arrive in ``seq`` order, and late ones are ignored. So only a product's last day can still change. Those rows
+    are the state, ``latest_days``, and each is added to ``closed_days`` once a later day follows it. Spark's own
+    per-key state would hand all polls of a pinned product to one task.
     """
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
         polls, state = daily.on_time(daily.feed_timelines(batch)), None
-        if folder.has("latest_days"):
-            state = having_keys(folder.read("latest_days"), batch.select(*_PRODUCT))
+        if not (resumes := folder.has("latest_days")):
+            folder.ensure("latest_days", daily.daily_history(polls).schema)
+        stored = open_buckets(folder, "latest_days", batch.select(*_PRODUCT))
+        if resumes:
+            state = having_keys(stored.rows, batch.select(*_PRODUCT))
             applied = state.selectExpr("product_id", "observed_at AS last_observed_at", "seq AS last_seq")
             polls = daily.after(polls, applied)
         with staged(daily.daily_history(polls, resume_from=state)) as changed:
-            rows = Amend(changed.select(*DAILY_COLUMNS), PRODUCT_DAY, by_day=True)
-            folder.write({"daily_history": rows, "latest_days": Amend(latest(changed, _PRODUCT, FEED_ORDER), _PRODUCT)})
+            next_day = F.lead("date").over(Window.partitionBy(*_PRODUCT).orderBy(*FEED_ORDER))
+            days = (stack(state, changed) if resumes else changed).withColumn("is_closed", next_day > F.col("date"))
+            closed = ExtendPartitions(days.filter("is_closed").select(*DAILY_COLUMNS))
+            last = stored.with_rows(latest(changed, _PRODUCT, FEED_ORDER), *_PRODUCT)
+            folder.write({"closed_days": closed, "latest_days": last})
 
     stream = daily.usable(read_feed_stream(spark, feed, "observations", pace.max_files))
     stream = stream.select("product_id", *FEED_ORDER, *READINGS, "price", "original_price")
     return apply_batches(stream, output, "daily_history", write, pace)
 
 
+def read_daily_history(spark: SparkSession, output: str, dates: DateRange = ALL_TIME) -> DataFrame:
+    """One row per product and day of what ``stream_daily_history`` has published so far."""
+    folder = TableFolder(spark, output)
+    last_days = dates.within(folder.read("latest_days")).select(*DAILY_COLUMNS)
+    return stack(folder.read_within("closed_days", dates), last_days)
+
+
 def stream_inventory(spark: SparkSession, feed: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the table ``inventory_counts``, by category and stock status, current from observations in any order.
 
@@ -50,12 +69,13 @@ def stream_inventory(spark: SparkSession, feed: str, output: str, pace: Pace = C
     def write(batch: DataFrame, folder: TableFolder) -> None:
         folder.ensure("latest_stock", batch.schema)
         folder.ensure("inventory_counts", record(category=TEXT, status=TEXT, products=LONG, total_stock=LONG))
-        old = having_keys(folder.read("latest_stock"), batch.select(*_PRODUCT))
+        stored = open_buckets(folder, "latest_stock", batch.select(*_PRODUCT))
+        old = having_keys(stored.rows, batch.select(*_PRODUCT))
         with staged(latest(stack(old, batch), _PRODUCT, FEED_ORDER)) as new:
             moves = stack(folder.read("inventory_counts"), _as_counts(old, -1), _as_counts(new, 1))
             sums = [F.sum(column).cast("bigint").alias(column) for column in ("products", "total_stock")]
             counts = moves.groupBy("category", "status").agg(*sums).filter(F.col("products") > 0)
-            folder.write({"inventory_counts": counts, "latest_stock": Amend(new, _PRODUCT)})
+            folder.write({"inventory_counts": counts, "latest_stock": stored.with_rows(new, *_PRODUCT)})
 
     polls = daily.usable(read_feed_stream(spark, feed, "observations", pace.max_files), ["stock_quantity"])
     stream = polls.select("product_id", "category", "stock_quantity", *FEED_ORDER)

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import json
+import os
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
@@ -102,3 +103,25 @@ def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of some columns: tuples, or plain values for one column."""
     found = [tuple(row) for row in rows.select(*columns).orderBy(*range(1, len(columns) + 1)).collect()]
     return found if len(columns) > 1 else [value for (value,) in found]
+
+
+def final_plan(rows: DataFrame, capsys) -> str:
+    """The physical plan that a DataFrame runs with."""
+    rows.collect()
+    capsys.readouterr()
+    rows.explain()
+    return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
+def spoil(files: Iterable[Path]) -> int:
+    """Make files unreadable without changing their size or time, so that a job fails if it opens one. Counts them."""
+    states = {file: file.stat() for file in files}
+    for file, state in states.items():
+        file.write_bytes(bytes(state.st_size))
+        os.utime(file, ns=(state.st_atime_ns, state.st_mtime_ns))
+    return len(states)
+
+
+def bucket_files(folder: Path) -> set[Path]:
+    """The data files of all buckets that were ever written to the tables of a folder."""
+    return set(folder.glob("*/*/bucket=*/*.parquet"))

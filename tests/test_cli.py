@@ -1,6 +1,7 @@
 """The command line."""
 
 import inspect
+from contextvars import ContextVar
 from datetime import date
 
 import pytest
@@ -18,7 +19,7 @@ from tests.support import poll, values, write_tables
 @pytest.fixture
 def main(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    monkeypatch.setattr(files, "_SAVED", [])
+    monkeypatch.setattr(files, "_SAVED", ContextVar("saved", default=[]))
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 

@@ -4,7 +4,6 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.functions.listing_rules import read_leniently
@@ -19,7 +18,7 @@ from shelftally.plans.sql_files import load_sql
 from shelftally.plans.workspace import read
 from shelftally.sources.feeds import read_feed
 from shelftally.sources.files import saved
-from tests.support import assert_same_rows, duckdb_rows, frame, response, values, variant
+from tests.support import assert_same_rows, duckdb_rows, final_plan, frame, response, values, variant
 
 QUERIES = named_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
@@ -29,14 +28,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMet
 def plan_of(capsys, settings):
     """The plan that a DataFrame ran with, if no table is small enough to broadcast."""
     settings(NO_BROADCASTS)
-
-    def run(rows: DataFrame) -> str:
-        rows.collect()
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
-
-    return run
+    return lambda rows: final_plan(rows, capsys)
 
 
 def test_dates_and_columns_reach_the_scan(spark, shop, plan_of):
@@ -88,6 +80,13 @@ def test_results_are_the_same_if_nothing_is_short_enough_to_broadcast(spark, sho
     assert_same_rows(QUERIES[name](spark, shop), duckdb_rows(shop, load_sql(name)))
 
 
+def test_parquet_answers_counts_from_its_footers_and_the_session_stays_as_it_is(spark, shop, plan_of):
+    before = spark.conf.getAll
+    counts = QUERIES["table_counts"](spark, shop)
+    assert plan_of(counts).count("PushedAggregation: [COUNT(*)]") == counts.count() == 12
+    assert spark.conf.getAll == before
+
+
 def test_the_folded_categories_need_one_scan_of_the_movements(spark, shop, plan_of):
     assert plan_of(QUERIES["top_categories_with_other"](spark, shop)).count("stock_history.parquet") == 1
 

@@ -5,16 +5,30 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from shelftally.functions.labels import LOW_STOCK, OUT_OF_STOCK
 from shelftally.jobs.document_load import upsert_documents
 from shelftally.jobs.document_migration import migrate_documents
+from shelftally.sources.layouts import ByKey
 from shelftally.sources.tables import TableFolder
 from shelftally.streaming import loads, reports
 from shelftally.streaming.batches import Pace
 from shelftally.streaming.replay import in_any_order, in_order
 from tests.brute_force import awkward_feed, daily_rows, new_documents, punctual_polls
-from tests.support import assert_same_rows, at, export_lines, poll, response, values, variant, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    bucket_files,
+    export_lines,
+    final_plan,
+    poll,
+    response,
+    spoil,
+    values,
+    variant,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -50,10 +64,10 @@ def overlapping_batches(feed: list[dict]) -> list[list[dict]]:
     return [feed[:first], feed[first - 40 : second], feed[second - 1 :]]
 
 
-def test_streamed_daily_history_equals_brute_force(deliver, any_cut):
+def test_streamed_daily_history_equals_brute_force(spark, deliver, any_cut):
     feed = awkward_feed(21)
     output = deliver(reports.stream_daily_history, "observations", *overlapping_batches(feed))
-    assert_same_rows(output.read("daily_history"), daily_rows(punctual_polls(feed)))
+    assert_same_rows(reports.read_daily_history(spark, output.path), daily_rows(punctual_polls(feed)))
 
 
 def test_streamed_documents_equal_brute_force(deliver, any_cut):
@@ -93,14 +107,29 @@ def test_a_streamed_product_is_created_at_its_first_poll_in_any_order(deliver, t
 
 
 @pytest.mark.parametrize("start", [reports.stream_daily_history, reports.stream_inventory, loads.stream_documents])
-def test_a_batch_of_one_product_writes_few_rows(spark, tmp_path, start):
+def test_a_batch_of_one_product_reads_and_writes_one_bucket(spark, tmp_path, settings, monkeypatch, capsys, start):
     feed, output = tmp_path / "feed", tmp_path / "output"
     write_tables(feed / "all", observations=[poll(key, "2026-01-15", product_id=str(key)) for key in range(2000)])
     start(spark, str(feed), str(output)).awaitTermination()
-    before = set(output.rglob("*.parquet"))
+    before, state = set(output.rglob("*.parquet")), bucket_files(output)
+    (own,) = (file for file in state if any("7" in column.to_pylist() for column in pq.read_table(file).columns[:2]))
+    assert spoil(state - {own}) == 15
+
+    plans, write = [], ByKey.write
+
+    def watched(layout: ByKey, rows: DataFrame, path: str) -> None:
+        plans.append(final_plan(rows, capsys))
+        write(layout, rows, path)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(ByKey, "write", watched)
     write_tables(feed / "one", observations=[poll(2000, "2026-01-15 10:00", stock=3, product_id="7")])
     start(spark, str(feed), str(output)).awaitTermination()
-    assert 1 <= sum(pq.read_metadata(file).num_rows for file in set(output.rglob("*.parquet")) - before) <= 3
+    (rewritten,) = bucket_files(output) - state
+    assert pq.read_metadata(rewritten).num_rows == pq.read_metadata(own).num_rows
+    assert sum(pq.read_metadata(file).num_rows for file in set(output.rglob("*.parquet")) - before - {rewritten}) <= 2
+    if start is not loads.stream_documents:
+        assert "Exchange" not in plans[0].partition("FileScan")[0]
 
 
 def test_export_lines_may_arrive_in_any_order_and_load_once(deliver):

@@ -12,7 +12,7 @@ from shelftally.operators import frames
 from shelftally.sources.feeds import read_feed, read_lines
 from shelftally.sources.files import scratch_folder, staged
 from shelftally.sources.schemas import LONG, SCHEMAS, TEXT, record
-from shelftally.sources.tables import Append, MissingTableError, ReplaceDays, SchemaMismatchError, TableFolder
+from shelftally.sources.tables import Append, MissingTableError, ReplacePartitions, SchemaMismatchError, TableFolder
 from tests.support import frame, values, write_tables
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 1, day) for day in (12, 13, 14))
@@ -69,7 +69,7 @@ def test_replacing_days_leaves_other_days_and_the_original_alone(spark, tmp_path
     given = write_tables(tmp_path / "given", stock_snapshots=[level(MONDAY, 1), level(TUESDAY, 2)])
     copy = TableFolder(spark, given).copy_to(tmp_path / "copy", ["stock_snapshots"])
     for rows in ([level(TUESDAY, 20), level(WEDNESDAY, 30)], [level(WEDNESDAY, 31)], []):
-        copy.publish({"stock_snapshots": ReplaceDays(frame(spark, "stock_snapshots", rows))})
+        copy.publish({"stock_snapshots": ReplacePartitions(frame(spark, "stock_snapshots", rows))})
 
     assert values(copy.read("stock_snapshots"), "stock_quantity") == [1, 20, 31]
     assert values(copy.read("stock_snapshots", [MONDAY, WEDNESDAY]), "stock_quantity") == [1, 31]
@@ -82,8 +82,9 @@ def test_replacing_days_leaves_other_days_and_the_original_alone(spark, tmp_path
 
 
 def test_a_day_without_a_date_is_refused(spark, tmp_path):
+    undated = frame(spark, "stock_snapshots", [level(None, 1)])
     with pytest.raises(ValueError):
-        TableFolder(spark, tmp_path).publish({"levels": ReplaceDays(frame(spark, "stock_snapshots", [level(None, 1)]))})
+        TableFolder(spark, tmp_path).publish({"levels": ReplacePartitions(undated)})
     assert not TableFolder(spark, tmp_path).has("levels")
 
 
