@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelftally.jobs import (
     archive,
+    changed_rows,
+    crawl_index,
     cycles,
     dashboards,
     database_copy,
@@ -21,6 +23,7 @@ from shelftally.jobs import (
     document_migration,
     maintenance,
     monitoring,
+    range_reports,
     response_import,
     segment_model,
     snapshot_load,
@@ -38,6 +41,7 @@ JOBS = {
     "load-snapshots": snapshot_load.load_listed_categories,
     "load-counted": snapshot_load.load_counted_categories,
     "backfill": snapshot_load.backfill,
+    "index-crawls": crawl_index.index_crawls,
     "merge-products": snapshot_load.merge_products,
     "merge-prices": snapshot_load.merge_price_snapshots,
     "merge-stock": snapshot_load.merge_stock_snapshots,
@@ -49,14 +53,19 @@ JOBS = {
     "rebuild-documents": document_load.rebuild_documents,
     "export-warehouse": warehouse_export.export_documents,
     "crawl-to-warehouse": warehouse_export.crawl_to_warehouse,
+    "update-changed": changed_rows.update_changed_rows,
+    "change-log": changed_rows.read_change_log,
     "migrate": document_migration.migrate_documents,
     "migrate-store": document_migration.migrate_store,
     "migrate-and-refresh": cycles.migrate_and_refresh,
     "crawl-to-sales-page": cycles.crawl_to_sales_page,
+    "load-to-pages": cycles.load_to_pages,
+    "range-report": range_reports.report_range,
     "sales-page": dashboards.refresh_sales_page,
     "inventory-page": dashboards.refresh_inventory_page,
     "repair": maintenance.repair_audit_times,
     "maintain": maintenance.maintain_snapshots,
+    "partition-tables": maintenance.partition_tables,
     "check-health": monitoring.check_health,
     "check-change": monitoring.check_for_change,
     "summarize-prices": monitoring.summarize_prices,
@@ -68,6 +77,7 @@ JOBS = {
     "stream-documents": loads.stream_documents,
     "stream-migration": loads.stream_migration,
     "stream-daily-history": reports.stream_daily_history,
+    "daily-history": reports.read_daily_history,
     "stream-inventory": reports.stream_inventory,
     "stream-revenue": reports.stream_revenue,
 }
@@ -103,6 +113,7 @@ def _database(url: str) -> Database:
 # How the parameters that aren't plain text are written.
 _OPTIONS = {
     "dates": {"type": _dates, "metavar": "[START]..[END]"},
+    "load_dates": {"type": _dates, "metavar": "[START]..[END]"},
     "pages": {"type": _pages, "metavar": "FIRST..[LAST]"},
     "pace": {"type": _pace, "metavar": "[INTERVAL][,MAX_FILES]"},
     "database": {"type": _database, "metavar": "JDBC_URL"},
@@ -115,6 +126,7 @@ _OPTIONS = {
     "days": {"type": int},
     "limit": {"type": int},
     "grains": {"nargs": "+"},
+    "only": {"nargs": "+", "metavar": "TABLE"},
     "product_ids": {"nargs": "+"},
     "include_partial": {"action": "store_true"},
 }

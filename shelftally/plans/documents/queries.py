@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.jobs import cycles, document_load, warehouse_export
+from shelftally.jobs import changed_rows, cycles, document_load, warehouse_export
 from shelftally.jobs.document_load import DOCUMENTS
 from shelftally.jobs.warehouse_export import WAREHOUSE
 from shelftally.operators import warehouse
@@ -55,6 +55,16 @@ def crawl_to_dashboard(spark: SparkSession, data_dir: str, dates: DateRange = CR
     return counted.join(sold.select("product_id", "units"), "product_id").withColumn("revenue", F.expr("units * price"))
 
 
+def changed_rows_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log after two updates of all three tables: nearly all polls, then one category's of the last day."""
+    tables = working_copy(spark, data_dir, "products", DOCUMENTS, WAREHOUSE)
+    (polls,) = read(spark, data_dir, "observations")
+    is_last = (F.col("category") == "tra-va-ca-phe") & DateRange(CRAWLED_DATES.end).holds("observed_at")
+    for batch in (~is_last, is_last):
+        changed_rows.apply_polls(polls.filter(batch), tables)
+    return changed_rows.read_change_log(spark, tables)
+
+
 def warehouse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the export would refuse, and why: those to repair before the warehouse falls behind."""
     return warehouse.rejected_documents(warehouse.project_documents(*read(spark, data_dir, DOCUMENTS)))

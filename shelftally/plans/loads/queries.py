@@ -5,13 +5,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftally.jobs import snapshot_load
+from shelftally.functions.measures import or_zero
+from shelftally.jobs import cycles, snapshot_load
+from shelftally.jobs.crawl_index import index_responses, indexed_crawls
 from shelftally.jobs.snapshot_load import TABLES
 from shelftally.operators import listings, snapshots
 from shelftally.operators.filters import DateRange
 from shelftally.operators.frames import stack
 from shelftally.operators.upserts import with_action
-from shelftally.plans.workspace import AS_OF, BACKFILL_DATES, read, working_copy
+from shelftally.plans.workspace import AS_OF, BACKFILL_DATES, CRAWLED_DATES, read, working_copy
 from shelftally.sources.feeds import read_feed
 from shelftally.sources.files import saved
 from shelftally.sources.tables import TableFolder
@@ -58,6 +60,31 @@ def nightly_incremental_load(spark: SparkSession, data_dir: str, as_of: date = A
     return stack(*reports).select("run_no", "product_id", "action", *values)
 
 
+def nightly_load_to_dashboard(spark: SparkSession, data_dir: str, dates: DateRange = CRAWLED_DATES) -> DataFrame:
+    """Take responses through the snapshots and their histories to both pages; returns each product's part in them."""
+    tables, pages = working_copy(spark, data_dir, *TABLES), working_copy(spark, data_dir)
+    cycles.load_to_pages(spark, data_dir, tables, pages, dates)
+    folder, (inventory, sold) = TableFolder(spark, tables), read(spark, pages, "inventory_detail", "product_sales")
+    records = stack(
+        folder.read_within("price_history", dates).selectExpr("product_id", "1 AS price_records"),
+        folder.read_within("stock_history", dates).selectExpr("product_id", "stock_increased AS units_in"),
+        sold.selectExpr("product_id", "units AS units_out"),
+    )
+    amounts = ["price_records", "units_in", "units_out"]
+    sums = records.groupBy("product_id").agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    products = inventory.select("product_id", "category", "price", "stock_quantity", "status")
+    revenue = or_zero(F.col("units_out") * F.col("price"))
+    return products.join(sums, "product_id", "left").fillna(0, amounts).withColumn("revenue", revenue)
+
+
+def crawl_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index of all landed crawls, built as if they were under way: from their first pages, then from the rest."""
+    index, landed = working_copy(spark, data_dir), read_feed(spark, data_dir, "listing_pages")
+    for part in ("page = 1", "page != 1"):
+        index_responses(TableFolder(spark, index), landed.filter(part))
+    return indexed_crawls(TableFolder(spark, index))
+
+
 def counted_category_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first pages of every captured crawl; returns its advertised count beside what was loaded."""
     return snapshot_load.load_counted_categories(spark, data_dir, working_copy(spark, data_dir, *TABLES))

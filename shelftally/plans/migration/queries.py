@@ -1,13 +1,25 @@
 """The migration of the document export, whole and step by step."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelftally.functions.export_rules import NUMBERS
-from shelftally.jobs.document_migration import REJECTS, migrate_documents
+from shelftally.jobs.document_migration import REJECTS, flat_tables, migrate_documents
+from shelftally.jobs.range_reports import report_range
 from shelftally.operators import migration
-from shelftally.plans.workspace import stored, working_copy
+from shelftally.operators.filters import DateRange
+from shelftally.operators.frames import stack
+from shelftally.plans.workspace import PROFILED_DATES, REPORT_DATES, stored, working_copy
 from shelftally.sources.feeds import read_feed
 
+_REQUESTS = {
+    "week": DateRange(date(2025, 12, 1), date(2025, 12, 7)),
+    "month": PROFILED_DATES,
+    "open": DateRange(REPORT_DATES.start),
+}
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.documents(read_feed(spark, data_dir, "document_export"))
@@ -23,6 +35,15 @@ def document_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.drop("run_no", "migration_date", "lines_not_stored")
 
 
+def migration_to_range_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the export once, then report on a week, a month and an open range, each from its own days alone."""
+    tables = working_copy(spark, data_dir)
+    migrate_documents(spark, data_dir, tables)
+    flat_tables(spark, tables)
+    reports = {name: report_range(spark, tables, dates) for name, dates in _REQUESTS.items()}
+    return stack(*(rows.select(F.lit(name).alias("range_name"), "*") for name, rows in reports.items()))
+
+
 def document_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable product id for every exported document."""
     return _documents(spark, data_dir).select("line_no", "mongo_id", "original_id", "product_id")
