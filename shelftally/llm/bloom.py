@@ -18,7 +18,8 @@ MOST_PAGES = 1 << 16
 _PAGE_BITS = 1 << 15
 _PROBES = 3
 _BITS_PER_SET_BIT = 16
-_COUNTERS_PER_ROW = 64
+_COUNTERS_PER_ROW = 4096
+_ALL_COUNTERS = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -27,22 +28,29 @@ class BloomFilter:
 
     pages: DataFrame
     page_count: int
+    counters: int = _ALL_COUNTERS
 
     @classmethod
     def of_keys(cls, rows: DataFrame, key: str) -> "BloomFilter":
         """A filter of all keys of a stored table."""
-        return cls._folded(rows.select(_cells(key, MOST_PAGES)), MOST_PAGES)
+        return cls._of_counters(rows.select(_counter(key, _ALL_COUNTERS)), _ALL_COUNTERS)
 
     @classmethod
     def of_repeated_keys(cls, rows: DataFrame, key: str) -> "BloomFilter":
-        """A filter of the keys that occur more than once.
+        """A filter of the keys that occur more than once in a stored table.
 
-        Every row adds to a few counters of a sparse counting filter that grows with the table. Each task sums its
-        own counts first, so a frequent key costs no more than a rare one. The counters above 1 become the bits.
+        Each task fills its own counting filter, whose counters stop at "seen twice". It is far too large to be anything
+        but sparse, so it travels as one list of counters for each shard. The shards are merged, and the counters that
+        were seen twice become the bits. A frequent key costs no more there than two rows a task.
         """
-        counter_pages = _pages_for(rows.count() * _COUNTERS_PER_ROW)
-        counters = rows.select(_cells(key, counter_pages)).groupBy("cell").count()
-        return cls._folded(saved(counters.filter(F.col("count") > 1).select("cell")), counter_pages)
+        counters = _COUNTERS_PER_ROW * max(rows.count(), 1)
+        shard = F.col("counter") % (4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        own = rows.select(_counter(key, counters), F.spark_partition_id().alias("task")).withColumn("shard", shard)
+        lists = own.groupBy("task", "shard").agg(F.sort_array(F.collect_list("counter")).alias("seen"))
+        twice_at_most = F.filter("seen", lambda counter, place: ~counter.eqNullSafe(F.get("seen", place - 2)))
+        merged = lists.select("shard", twice_at_most.alias("seen")).repartition("shard")
+        counts = merged.select("shard", F.explode_outer("seen").alias("counter")).groupBy("shard", "counter").count()
+        return cls._of_counters(saved(counts.filter(F.col("count") > 1).select("counter")), counters)
 
     def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key surely isn't. Shuffles nothing."""
@@ -51,34 +59,31 @@ class BloomFilter:
 
     def marked(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """The rows with a column that says whether their key may be in the filter. Shuffles nothing."""
-        paged = rows.join(F.broadcast(self.pages), _page(key, self.page_count) == F.col("_page"), "left")
-        return paged.select(*rows.columns, F.coalesce(reduce(and_, map(_is_set, _bits(key))), F.lit(False)).alias(name))
+        counter = _counter(key, self.counters)
+        paged = rows.join(F.broadcast(self.pages), _page(counter, self.page_count) == F.col("_page"), "left")
+        found = F.coalesce(reduce(and_, map(_is_set, _bits(counter))), F.lit(False))
+        return paged.select(*rows.columns, found.alias(name))
 
     @classmethod
-    def _folded(cls, cells: DataFrame, cell_pages: int) -> "BloomFilter":
-        """Lay the pages of the set cells over each other until no more are left than their number needs."""
-        page_count = min(_pages_for(cells.count() * _BITS_PER_SET_BIT), cell_pages, MOST_PAGES)
-        page = F.expr(f"cell div {_PAGE_BITS}") % page_count
-        bitmap = F.bitmap_construct_agg(F.col("cell") % _PAGE_BITS).alias("bitmap")
-        bitmaps = cells.groupBy(page.alias("_page")).agg(bitmap)
-        return cls(saved(bitmaps.select("_page", _as_words(F.col("bitmap")).alias("_words"))), page_count)
+    def _of_counters(cls, held: DataFrame, counters: int) -> "BloomFilter":
+        page_count = min(held.count() * _PROBES * _BITS_PER_SET_BIT // _PAGE_BITS + 1, MOST_PAGES)
+        counter = F.col("counter")
+        bits = held.select(_page(counter, page_count).alias("_page"), F.explode(F.array(*_bits(counter))).alias("bit"))
+        bitmaps = bits.groupBy("_page").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+        return cls(saved(bitmaps.select("_page", _as_words(F.col("bitmap")).alias("_words"))), page_count, counters)
 
 
-def _pages_for(bits: int) -> int:
-    """A power of two, so that a key's page in a smaller filter follows from its page in a larger one."""
-    return 1 << (bits // _PAGE_BITS).bit_length()
+def _counter(key: str, counters: int) -> Column:
+    """Which of so many counters a key has. Its page and bits follow from that."""
+    return F.pmod(F.xxhash64(key), F.lit(counters)).alias("counter")
 
 
-def _page(key: str, page_count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(page_count))
+def _page(counter: Column, page_count: int) -> Column:
+    return F.pmod(F.xxhash64(counter), F.lit(page_count))
 
 
-def _bits(key: str) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(probe)), F.lit(_PAGE_BITS)) for probe in range(_PROBES)]
-
-
-def _cells(key: str, page_count: int) -> Column:
-    return F.explode(F.array(*(_page(key, page_count) * _PAGE_BITS + bit for bit in _bits(key)))).alias("cell")
+def _bits(counter: Column) -> list[Column]:
+    return [F.pmod(F.xxhash64(counter, F.lit(probe)), F.lit(_PAGE_BITS)) for probe in range(_PROBES)]
 
 
 def _as_words(bitmap: Column) -> Column:

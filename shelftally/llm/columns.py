@@ -14,9 +14,9 @@ def whole_text() -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """The text with only A to Z in lower case. Plain ASCII takes Spark's much faster ``lower``."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    """The text with only A to Z in lower case. Spark's much faster ``lower`` serves where it does the same."""
+    is_plain = (F.octet_length(text) == F.length(text)) | (F.lower(text) == text)
+    return F.when(is_plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def row_key() -> Column:

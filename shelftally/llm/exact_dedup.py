@@ -8,12 +8,12 @@ equal. Of equal texts the longest original stays; then the smallest ``doc_id``,
 Extra columns play no part, and an empty table gives no rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm.bloom import BloomFilter
-from shelftally.llm.columns import boxed, whole_text
-from shelftally.llm.joins import salt_count
+from shelftally.llm.columns import row_key, whole_text
+from shelftally.llm.joins import attach, without_losers
 from shelftally.sources.files import saved
 
 
@@ -22,45 +22,29 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Exactly one row of a group is ``kept``, even if that row is repeated.
     """
-    hashed = docs.select("doc_id", F.length(whole_text()).alias("length"), _text_hash().alias("hash"))
-    rows = saved(hashed.withColumn("row_id", F.monotonically_increasing_id()))
-    suspects, singles = BloomFilter.of_repeated_keys(rows, "hash").split(rows, "hash")
-
-    claim = F.struct(*_precedence(F.col("length")), "row_id")
-    alone = singles.withColumns({"keeper": claim, "group_size": F.lit(1).cast("long")})
-    return (
-        _with_group(suspects, claim)
-        .unionByName(alone)
-        .select(
-            "doc_id",
-            F.col("keeper.doc_id").alias("keep_id"),
-            "group_size",
-            (F.col("keeper.row_id") == F.col("row_id")).alias("kept"),
-            F.lower(F.hex("hash")).alias("text_sha256"),
-        )
-    )
+    suspects, singles = _verdicts(docs)
+    keep_id, digest = F.col("keeper.doc_id").alias("keep_id"), F.lower(F.hex("hash")).alias("text_sha256")
+    return suspects.unionByName(singles).select("doc.doc_id", keep_id, "group_size", "kept", digest)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The one row that stays of each text. Each task sends on only its best copy, however many it has."""
-    rows = boxed(docs, hash=_text_hash(), claim=F.struct(*_precedence(F.length(whole_text())), F.xxhash64("text")))
-    suspects, singles = BloomFilter.of_repeated_keys(rows, "hash").split(rows, "hash")
-    keepers = suspects.groupBy("hash").agg(F.min_by("row", "claim").alias("row"))
-    return singles.select("row").union(keepers.select("row")).select("row.*")
+    """The one row that stays of each text. Each text is normalised and digested once."""
+    suspects, _ = _verdicts(docs)
+    return without_losers(docs, suspects)
 
 
-def _with_group(suspects: DataFrame, claim: Column) -> DataFrame:
-    """Add the ``keeper`` and ``group_size`` of each row's text. Only summaries of a group's salted parts meet."""
-    salted = suspects.withColumn("salt", F.pmod(F.xxhash64("row_id"), F.lit(salt_count(suspects))))
-    parts = salted.groupBy("hash", "salt").agg(F.min(claim).alias("keeper"), F.count("*").alias("group_size"))
-    group = Window.partitionBy("hash")
-    totals = parts.withColumns({"keeper": F.min("keeper").over(group), "group_size": F.sum("group_size").over(group)})
-    return salted.join(totals, ["hash", "salt"]).drop("salt")
+def _verdicts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be repeated and those that aren't, each with its ``keeper``, ``group_size`` and ``kept``."""
+    hashed = docs.select(row_key().alias("doc"), F.length(whole_text()).alias("length"), _text_hash().alias("hash"))
+    rows = saved(hashed.withColumn("row_id", F.monotonically_increasing_id()))
+    suspects, singles = BloomFilter.of_repeated_keys(rows, "hash").split(rows, "hash")
+
+    claim = F.struct(-F.col("length"), F.col("doc.doc_id").isNull(), "doc", "row_id")
+    groups = saved(suspects.groupBy("hash").agg(F.min(claim).alias("best"), F.count("*").alias("group_size")))
+    grouped, alone = attach(suspects, groups, "hash"), singles.withColumns({"best": claim, "group_size": F.lit(1)})
+    verdict = {"keeper": F.col("best.doc"), "kept": F.col("best.row_id") == F.col("row_id")}
+    return grouped.withColumns(verdict), alone.withColumns(verdict)
 
 
 def _text_hash() -> Column:
     return F.unhex(F.sha2(F.regexp_replace(whole_text(), r"\s+", ""), 256))
-
-
-def _precedence(length: Column) -> list[Column]:
-    return [(-length).alias("shortness"), F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id")]

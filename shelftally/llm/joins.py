@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm.bloom import BloomFilter
+from shelftally.llm.columns import boxed, row_key
 from shelftally.operators import frames, skew
-from shelftally.sources.files import staged
+from shelftally.sources.files import saved, staged
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -39,6 +40,21 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner")
     return _join_around(_busy_keys(rows, key), rows, facts, key, how)
 
 
+def without_losers(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows that are ``kept``, by verdicts that give each row's ``doc`` key and that of its ``keeper``.
+
+    A keeper may lose to its own twin, a row with the same key, and then stays once. Hardly any other row that stays
+    is shuffled.
+    """
+    is_twin = (F.col("doc") == F.col("keeper")).alias("is_twin")
+    losers = saved(verdicts.filter(~F.col("kept")).select("doc", is_twin).distinct())
+    rows = attach_to_few(boxed(docs, doc=row_key()), losers, "doc", "left")
+    kept = rows.filter(F.col("is_twin").isNull())
+    if not losers.filter("is_twin").isEmpty():
+        kept = kept.union(rows.filter("is_twin").dropDuplicates(["doc"]).select(*kept.columns))
+    return kept.select("row.*")
+
+
 def salt_count(rows: DataFrame) -> int:
     """Into how many parts a busy key is split: enough for hashing to spread them evenly over the partitions."""
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
