@@ -8,8 +8,9 @@ which includes all empty ones, are merged first and take part once. The rest mee
 2. A bucket whose other members then still lie in several classes could hide more links. Similar texts must share
    one of their rarest shingles, so only such texts of different classes are aligned, a few partners at a time.
 
-No bucket is capped, gathered in a task or expanded into all its pairs, and no link within a bucket is lost. Only many
-texts that share their rarest shingles, and still all just miss each other, take time that grows with their square.
+No pair is aligned twice, and none before a finer sketch has shown that its passages stand in much the same order. No
+bucket is capped, gathered in a task or expanded into all its pairs. Only many texts that share their rarest shingles,
+and still all miss each other, have a number of sketches to compare that grows with their square.
 
 The smallest ``doc_id`` of a class stays, null last. If that row is repeated, only one of its copies does.
 Extra columns play no part, and an empty table gives no rows.
@@ -23,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftally.llm.columns import boxed, whole_text
+from shelftally.llm.columns import row_key, whole_text
 from shelftally.llm.components import connected_components
-from shelftally.llm.joins import Store, attach, attach_to_few, salted_join, scratch_tables
-from shelftally.llm.order_minhash import OrderMinHash, word_sequences
+from shelftally.llm.joins import Store, attach, attach_to_few, salted_join, scratch_tables, without_losers
+from shelftally.llm.order_minhash import OrderMinHash, word_sequences, worded
 from shelftally.llm.tasks import blocks, map_batches, map_texts
 from shelftally.sources.files import saved
 
@@ -47,23 +48,12 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """The one row that stays of each class. Hardly any text that stays is shuffled."""
-    is_twin = (F.col("doc") == F.col("keeper")).alias("is_twin")
-    losers = saved(_verdicts(docs, method).filter(~F.col("kept")).select("doc", is_twin).distinct())
-    rows = attach_to_few(boxed(docs, doc=_doc()), losers, "doc", "left")
-    kept = rows.filter(F.col("is_twin").isNull())
-    if not losers.filter("is_twin").isEmpty():
-        kept = kept.union(rows.filter("is_twin").dropDuplicates(["doc"]).select(*kept.columns))
-    return kept.select("row.*")
-
-
-def _doc() -> Column:
-    """What finds a row again in the input, even if its id is null or repeated."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+    return without_losers(docs, _verdicts(docs, method))
 
 
 def _verdicts(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     """Every row's ``doc`` with the ``keeper`` of its class, the ``class_size`` and whether it is ``kept``."""
-    docs = docs.select(_doc().alias("doc"), whole_text().alias("text"))
+    docs = docs.select(row_key().alias("doc"), whole_text().alias("text"))
     rows = saved(_sketches(docs, method).withColumn("row_id", F.monotonically_increasing_id()))
     claim = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc", "row_id")
     with scratch_tables() as store:
@@ -89,20 +79,22 @@ def _classes(docs: DataFrame, texts: DataFrame, method: OrderMinHash, store: Sto
     spokes = store(_bucket_spokes(texts, store))
     candidates = spokes.select(F.explode(F.array("node", "centre.node")).alias("node")).distinct()
     wanted = store(texts.join(candidates, "node").select("claim.doc", "node"))
-    words = store(_words(attach_to_few(docs, wanted, "doc").select("node", "text")).dropDuplicates(["node"]))
+    words = store(_words(attach_to_few(docs, wanted, "doc").select("node", "text"), method).dropDuplicates(["node"]))
 
     sizes_fit = method.is_enough(F.least("size", "centre.size"), F.col("size"), F.col("centre.size"))
-    pairs = spokes.filter(sizes_fit).select("node", F.col("centre.node").alias("other"))
-    classes = connected_components(_verified(store(pairs.distinct()), words, method), store)
+    tried = _screened(spokes.filter(sizes_fit).select(*_ends("centre.node")).distinct(), words, method, store)
+    classes = connected_components(_verified(tried, words, method), store)
 
     placed = _with_class(spokes.select("bucket", "node"), classes, "node", "class")
     mixed = store(placed.groupBy("bucket").agg(_is_mixed()).filter("is_mixed").select("bucket"))
     unsettled = store(attach(placed, mixed, "bucket").select("node", "class").distinct())
-    holders = store(_rare_shingle_holders(attach(words, unsettled, "node"), method, store))
+    holders = store(_rare_shingle_holders(attach(words.drop("screen"), unsettled, "node"), method, store))
     met, reach = 0, FIRST_REACH
     while not (visitors := _outsiders(holders.filter(F.col("parts") > met), classes)).isEmpty():
         hosts = _with_class(holders.filter(F.col("parts") > met), classes, "node", "class")
-        links = store(_verified(store(_meetings(visitors, hosts, met, reach, method)), words, method))
+        untried = _meetings(visitors, hosts, met, reach, method).join(tried, ["node", "other"], "left_anti")
+        pairs = _screened(untried, words, method, store)
+        links, tried = store(_verified(pairs, words, method)), tried.union(pairs)
         if not links.isEmpty():
             classes = connected_components(classes.union(links), store)
         met, reach = reach, reach * REACH_GROWTH
@@ -154,8 +146,24 @@ def _meetings(visitors: DataFrame, hosts: DataFrame, met: int, reach: int, metho
     hosts = hosts.select("shingle", home.alias("part"), F.struct("node", "class", "size", "at_most").alias("host"))
     could_match = method.is_enough(F.least("at_most", "host.at_most"), F.col("size"), F.col("host.size"))
     pairs = visits.join(hosts, ["shingle", "part"]).filter((F.col("class") != F.col("host.class")) & could_match)
-    ends = F.least("node", "host.node").alias("node"), F.greatest("node", "host.node").alias("other")
-    return pairs.select(*ends).distinct()
+    return pairs.select(*_ends("host.node")).distinct()
+
+
+def _ends(partner: str) -> tuple[Column, Column]:
+    """A pair of ``node`` and its partner, the same whichever of the two found it."""
+    return F.least("node", partner).alias("node"), F.greatest("node", partner).alias("other")
+
+
+def _screened(pairs: DataFrame, words: DataFrame, method: OrderMinHash, store: Store) -> DataFrame:
+    """A stored table of the pairs that their finer sketches, if both have one, don't rule out."""
+    equal_keys = F.array_size(F.array_intersect("screen", "other_screen"))
+    both = _with_both(store(pairs), words, "screen")
+    return store(both.filter(F.coalesce(equal_keys >= method.least_screen_keys, F.lit(True))).select("node", "other"))
+
+
+def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    values = texts.select("node", column)
+    return salted_join(salted_join(pairs, values, "node"), values.toDF("other", f"other_{column}"), "other")
 
 
 def _with_class(rows: DataFrame, classes: DataFrame, node: str, name: str) -> DataFrame:
@@ -168,19 +176,24 @@ def _is_mixed() -> Column:
 
 def _sketches(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     def sketch(texts: list[str]) -> list[list]:
-        sequences = word_sequences(texts)
-        labelled = [method.labelled_shingles(words.astype(_WORD)) for words in sequences]
-        fingerprints = [blake2b(words, digest_size=16).digest() for words in sequences]
-        return [fingerprints, list(map(len, labelled)), list(map(method.keys, labelled))]
+        rows = []
+        for words, spelling in worded(texts):
+            labelled = method.labelled_shingles(words.astype(_WORD))
+            # A text that is shorter than a shingle resembles only its equals, which the fingerprint finds.
+            keys = method.keys(labelled) if len(words) >= method.shingle_words else []
+            rows.append((blake2b(spelling, digest_size=16).digest(), len(labelled), keys))
+        return list(map(list, zip(*rows)))
 
     return map_texts(docs, sketch, "fingerprint binary, size long, keys array<long>")
 
 
-def _words(docs: DataFrame) -> DataFrame:
+def _words(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     def encode(texts: list[str]) -> list[list]:
-        return [[words.astype(_WORD).tobytes() for words in word_sequences(texts)]]
+        sequences = [words.astype(_WORD) for words in word_sequences(texts)]
+        screens = [method.screen_keys(method.labelled_shingles(words)) for words in sequences]
+        return [[words.tobytes() for words in sequences], screens]
 
-    return map_texts(docs, encode, "words binary")
+    return map_texts(docs, encode, "words binary, screen array<int>")
 
 
 def _shingles(words: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -200,8 +213,7 @@ def _verified(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataF
             verdicts = map(method.are_similar, _decoded(batch["words"]), _decoded(batch["other_words"]))
             yield batch.select(["node", "other"]).filter(pa.array(verdicts, pa.bool_())).columns
 
-    both = salted_join(salted_join(pairs, words, "node"), words.toDF("other", "other_words"), "other")
-    return map_batches(both, work, "node long, other long")
+    return map_batches(_with_both(pairs, words, "words"), work, "node long, other long")
 
 
 def _decoded(column: pa.Array) -> Iterator[np.ndarray]:

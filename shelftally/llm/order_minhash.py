@@ -1,8 +1,10 @@
 """Order MinHash sketches (Marçais et al., "Locality-sensitive hashing for the edit distance")."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column
@@ -13,6 +15,12 @@ from shelftally.llm.words import DIGIT, LETTER, Words, ngram_hashes, scramble
 _RANKS_AT_ONCE = 1 << 20
 _ROUNDING = 1e-6
 
+# A text of at least this many shingles has a finer sketch too, which a pair at the threshold fails this rarely.
+_SCREENED_SHINGLES = 64
+_SCREEN_SAMPLES = 128
+_SCREEN_PICKS = 5
+_SCREEN_MISSES = 1e-6
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -63,6 +71,18 @@ class OrderMinHash:
         in_text_order = labelled[np.sort(np.concatenate(lowest), axis=1)]
         return (in_text_order @ self._place_factors[:picks] + self._rankings).view(np.int64)
 
+    def screen_keys(self, labelled: np.ndarray) -> np.ndarray | None:
+        """A finer sketch, to tell candidates whose passages stand in another order. Short texts are just aligned."""
+        return self._screen.keys(labelled).astype(np.int32) if len(labelled) >= _SCREENED_SHINGLES else None
+
+    @cached_property
+    def least_screen_keys(self) -> int:
+        """How many of their ``screen_keys`` similar texts all but surely share: a low quantile of a binomial."""
+        shared = math.ceil(self.threshold * _SCREENED_SHINGLES - 1)
+        equal, keys = math.comb(shared, _SCREEN_PICKS) / math.comb(_SCREENED_SHINGLES, _SCREEN_PICKS), _SCREEN_SAMPLES
+        chances = (math.comb(keys, count) * equal**count * (1 - equal) ** (keys - count) for count in range(keys))
+        return sum(tail < _SCREEN_MISSES for tail in accumulate(chances))
+
     def are_similar(self, words: np.ndarray, other_words: np.ndarray) -> bool:
         """Verify a pair by aligning its shingles."""
         first, second = self.shingles(words), self.shingles(other_words)
@@ -73,6 +93,10 @@ class OrderMinHash:
         """Whether so many matches reach the threshold for texts of so many shingles."""
         return matches >= (size + other_size - matches) * self.threshold - _ROUNDING
 
+    @cached_property
+    def _screen(self) -> "OrderMinHash":
+        return replace(self, samples=_SCREEN_SAMPLES, picks=_SCREEN_PICKS)
+
     @cached_property
     def _rankings(self) -> np.ndarray:
         return scramble(np.arange(self.samples)) | np.uint64(1)
@@ -84,6 +108,14 @@ class OrderMinHash:
 
 def word_sequences(texts: list[str]) -> list[np.ndarray]:
     """For each text, the hashes of its lower-cased runs of letters and digits or, if it has none, of other signs."""
+    return [hashes for hashes, _ in worded(texts)]
+
+
+def worded(texts: list[str]) -> Iterator[tuple[np.ndarray, bytes]]:
+    """For each text, its ``word_sequences`` entry and those words spelled out."""
     words = Words(texts, LETTER | DIGIT)
-    sequences = np.split(words.hashes(), words.bounds[1:-1])
-    return [hashes if len(hashes) or not text else Words([text]).hashes() for text, hashes in zip(texts, sequences)]
+    for text, hashes, spelling in zip(texts, np.split(words.hashes(), words.bounds[1:-1]), words.spellings()):
+        if text and not spelling:
+            signs = Words([text])
+            hashes, (spelling,) = signs.hashes(), signs.spellings()
+        yield hashes, spelling

@@ -3,6 +3,7 @@
 import sys
 import unicodedata
 from functools import cache, cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -71,7 +72,7 @@ class Words:
 
     def __init__(self, texts: list[str], made_of: int = VISIBLE):
         self._points, text_bounds = code_points(texts)
-        self._kinds = characters().kinds[self._points]
+        self._kinds, self._made_of = characters().kinds[self._points], made_of
         edges = np.flatnonzero(np.diff(self._kinds & made_of != 0, prepend=False))
         self._starts = edges[::2]
         self.lengths = edges[1::2] - self._starts
@@ -91,9 +92,14 @@ class Words:
     def hashes(self, most_characters: int | None = None) -> np.ndarray:
         """A 64-bit hash of each lower-cased word, or of its first characters."""
         lengths = self.lengths if most_characters is None else np.minimum(self.lengths, most_characters)
-        turned = self._running_hash[self._starts + lengths] ^ self._running_hash[self._starts]
-        turns = (self._starts & 63).astype(np.uint64)
-        return scramble((turned >> turns | turned << (64 - turns & 63)) + lengths.astype(np.uint64))
+        return scramble(self._running_hash[self._starts + lengths] - self._running_hash[self._starts])
+
+    def spellings(self) -> list[bytes]:
+        """Each text's lower-cased words in UTF-8, with a space after each."""
+        is_inside = self._kinds & self._made_of != 0
+        folded = np.where(is_inside, characters().lower[self._points], np.uint32(ord(" ")))
+        spelled = folded[is_inside | np.roll(is_inside, 1)].astype("<u4").tobytes().decode("utf-32-le")
+        return [spelled[start:end].encode() for start, end in pairwise(bounds_of(self.lengths + 1)[self.bounds])]
 
     def count(self, marked: np.ndarray) -> np.ndarray:
         """For each text, how many of its words are marked."""
@@ -101,12 +107,17 @@ class Words:
 
     @cached_property
     def _running_hash(self) -> np.ndarray:
-        """The exclusive or of all characters before each place, each rotated by its own place (a cyclic polynomial)."""
+        """The sum of the hashes of all characters before each place, each times a factor for its place in its word.
+
+        The factors are unrelated to each other, so no pattern of repeats cancels out.
+        """
+        steps = np.ones(len(self._points), np.int32)
+        steps[:1] = 0
+        steps[self._starts] -= np.diff(self._starts, prepend=0)
+        places = steps.cumsum(out=steps)
+        factors = scramble(~np.arange(places.max(initial=0) + 1)) | np.uint64(1)
         running = np.zeros(len(self._points) + 1, np.uint64)
-        turns = np.arange(_HASHED_AT_ONCE, dtype=np.uint64) & np.uint64(63)
-        back = 64 - turns & 63
         for start in range(0, len(self._points), _HASHED_AT_ONCE):
-            hashes = characters().hashes.take(self._points[start : start + _HASHED_AT_ONCE])
-            size = len(hashes)
-            running[start + 1 : start + 1 + size] = hashes << turns[:size] | hashes >> back[:size]
-        return np.bitwise_xor.accumulate(running, out=running)
+            part = slice(start, start + _HASHED_AT_ONCE)
+            running[1:][part] = characters().hashes.take(self._points[part]) * factors.take(places[part])
+        return running.cumsum(out=running)

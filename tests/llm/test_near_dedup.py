@@ -2,6 +2,7 @@
 
 import random
 import re
+from hashlib import sha256
 from itertools import combinations
 
 import numpy as np
@@ -98,6 +99,32 @@ def test_classes_equal_brute_force(spark):
     ]
 
 
+def test_long_words_that_repeat_themselves_stay_apart_and_reordered_pages_are_rarely_aligned(spark, monkeypatch):
+    aligned, verified = [], near_dedup._verified
+
+    def recorded(pairs, words, method):
+        aligned.extend(map(frozenset, pairs.collect()))
+        return verified(pairs, words, method)
+
+    monkeypatch.setattr(near_dedup, "_verified", recorded)
+    doubled_digests = [sha256(seed).hexdigest() * 2 for seed in (b"one", b"other")]
+    texts = ["a" * 128, "b" * 128, "漢字" * 64, *doubled_digests, "ha" * 640, "no" * 640]
+    texts += [f"{word} " * 8 for word in texts]
+    draw, paragraphs = random.Random(2), [prose(key, 40) for key in range(12)]
+    texts += ["\n".join(draw.sample(paragraphs, 12)) for _ in range(300)]
+    assert values(near_duplicate_classes(numbered(spark, texts)), "class_id") == list(range(len(texts)))
+    assert len(aligned) == len(set(aligned)) < 300 * 299 / 2 / 10
+
+
+def test_the_finer_sketch_lets_pairs_at_the_threshold_pass():
+    for key in range(300):
+        length = 4 + 45 * (2 + key % 8)
+        text = prose(key, length)
+        pair = word_sequences([text, edited(text, range(20, length, 45))])
+        first, second = (METHOD.screen_keys(METHOD.labelled_shingles(words)) for words in pair)
+        assert METHOD.are_similar(*pair) and len(np.intersect1d(first, second)) >= METHOD.least_screen_keys > 10
+
+
 def test_crowded_buckets_lose_no_link_on_the_ways_for_large_tables(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(near_dedup, "HOLDERS_PER_PART", 2)
     monkeypatch.setattr(near_dedup, "FIRST_REACH", 1)
