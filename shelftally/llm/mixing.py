@@ -4,34 +4,38 @@ Tokens are summed per cell, a combination of one value of each dimension. Iterat
 factor per value until the cells add up to every target, and a cell's probability is the product of its factors, at
 most 1. The probabilities are joined to the rows, and a document is kept if its hash falls below that of its cell.
 
-Null is a value like any other. A document without tokens weighs nothing and is drawn like the rest of its cell.
-Repeated rows have the same hash and so stay or go together.
+Targets can conflict, as when every source has one language. The share of tokens to keep is then held, and tempered
+targets give way. A stated target that can't be met is an error.
+
+Null is a value like any other. A document without tokens weighs nothing and is drawn like the rest of its cell, and
+one that is equally near two topics has the first. Repeated rows have the same hash and so stay or go together.
 Extra columns play no part, and an empty table gives no rows.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+import warnings
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.llm.columns import boxed, constant, draw, place_among, value_key, whole_text
-from shelftally.llm.joins import Store, attach, scratch_tables
+from shelftally.llm.columns import boxed, constant, draw, place_among, value_key
+from shelftally.llm.joins import attach
+from shelftally.llm.raking import LocalRake, SparkRake, with_wanted_tokens
 from shelftally.llm.topics import Topics
-from shelftally.sources.files import saved, staged
+from shelftally.operators.frames import stack
+from shelftally.sources.files import saved
 
 # Up to this many cells are raked in memory. More are raked by the same steps in Spark.
 MOST_LOCAL_CELLS = 1_000_000
 
-_SWEEPS = 300
 _TOLERANCE = 1e-4
-_SETTLED = 1e-9
-_RETREAT = 0.85
-_ATTEMPTS = 40
-_LARGEST_SCALE = 1e90
+
+
+class UnmetTargetError(ValueError):
+    """The corpus can't fill a stated target."""
 
 
 @dataclass(frozen=True)
@@ -49,45 +53,73 @@ Target = Tempered | Mapping[str | None, float]
 
 @dataclass(frozen=True)
 class Calibration:
-    """Each ``cell`` with its ``probability``, and whether all targets are met. Contradictory targets can't be."""
+    """Each cell's probability for a ``budget`` of tokens, and the dimensions whose targets that leaves ``unmet``."""
 
-    dimensions: list[str]
+    targets: Mapping[str, Target]
+    budget: float
     cells: DataFrame
-    converged: bool
+    probabilities: DataFrame
+    unmet: list[str]
+
+    @property
+    def converged(self) -> bool:
+        """Whether all targets are met."""
+        return not self.unmet
 
     def probability(self) -> Column:
         """The probability of keeping a row that has a column for each dimension. Null if its cell wasn't fitted."""
-        own = _cell([F.col(name).outer() for name in self.dimensions])
-        return self.cells.filter(F.col("cell") == own).select(F.max("probability")).scalar()
+        own = _cell([F.col(name).outer() for name in self.targets])
+        return self.probabilities.filter(F.col("cell") == own).select(F.max("probability")).scalar()
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
-        """The rows with that ``probability``, by a join that stays even when one cell has most of them."""
-        keyed = rows.withColumn("cell", _cell([F.col(name) for name in self.dimensions]))
-        return attach(keyed, self.cells, "cell", "left").drop("cell")
+        """The rows with that ``probability`` in place of any own, by a join that stays even if one cell has most."""
+        keyed = boxed(rows, cell=_cell([F.col(name) for name in self.targets]))
+        row = F.col("row").withField("probability", F.col("probability"))
+        return attach(keyed, self.probabilities, "cell", "left").select(row.alias("row")).select("row.*")
+
+    def shares(self) -> DataFrame:
+        """For each ``value`` of each ``dimension``: its ``target`` and its ``achieved`` share of the budget."""
+        fitted = self.cells.join(self.probabilities, "cell")
+
+        def of_dimension(name: str, key: str) -> DataFrame:
+            wanted = with_wanted_tokens(_margin(self.cells, key, self.targets[name]), self.budget)
+            kept = fitted.groupBy(key, f"{key}_text").agg(F.sum(F.col("tokens") * F.col("probability")).alias("kept"))
+            shares = (F.try_divide(tokens, F.lit(self.budget)) for tokens in ("wanted", "kept"))
+            found = kept.join(wanted, key).select(F.lit(name), f"{key}_text", *shares)
+            return found.toDF("dimension", "value", "target", "achieved")
+
+        return stack(*(of_dimension(name, key) for name, key in _keys(self.targets).items()))
 
 
-def calibrate(rows: DataFrame, targets: Mapping[str, Target], keep_share: float) -> Calibration:
+def calibrate(rows: DataFrame, targets: Mapping[str, Target], keep_share: float, shrink: bool = False) -> Calibration:
     """Rake the ``tokens`` of all rows to a target for each of some columns, keeping ``keep_share`` of the tokens.
 
-    A target is ``Tempered``, or else maps values to weights; values that it leaves out get nothing. If the corpus
-    can't fill the targets at that size, fewer tokens are kept until it can.
+    A target is ``Tempered``, or else states weights for values; values that it leaves out get nothing. If a value
+    has too few tokens for its stated share, that raises ``UnmetTargetError``, unless the sample may ``shrink`` to fit.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must lie in (0, 1]")
-    keyed = {f"value{number}": target for number, target in enumerate(targets.values())}
-    with scratch_tables() as store:
-        cells = store(_cells(rows, list(targets), keyed))
-        count, total = cells.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0.0))).first()
-        stated = (_margin(cells, key, target) for key, target in keyed.items() if not isinstance(target, Tempered))
-        largest = min([keep_share * total, *map(_largest_budget, stated)])
-        rake = _local_rake(cells, keyed) if count <= MOST_LOCAL_CELLS else _spark_rake(cells, keyed, total, store)
-
-        for budget in (largest * _RETREAT**attempt for attempt in range(_ATTEMPTS)):
-            with rake(budget) as (gap, probabilities):
-                if gap <= _TOLERANCE * budget:
-                    return Calibration(list(targets), saved(probabilities()), True)
-        with rake(largest) as (_, probabilities):
-            return Calibration(list(targets), saved(probabilities()), False)
+    keys, cells = _keys(targets), saved(_cells(rows, targets))
+    margins = {key: _margin(cells, key, targets[name]) for name, key in keys.items()}
+    stated = {name: key for name, key in keys.items() if not isinstance(targets[name], Tempered)}
+    count, total = cells.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0.0))).first()
+    budget = keep_share * total
+    for name, key in stated.items():
+        largest = _largest_budget(margins[key])
+        if largest < (1 - _TOLERANCE) * budget and not shrink:
+            raise UnmetTargetError(f"the target for {name} lets only {largest / total:.2%} of the tokens be kept")
+        budget = min(budget, largest)
+
+    with ExitStack() as latest:
+        is_small = count <= MOST_LOCAL_CELLS
+        rake = LocalRake(cells, margins, budget) if is_small else SparkRake(cells, margins, budget, latest)
+        rake.fit(margins)
+        unmet = []
+        if rake.gap(margins) > _TOLERANCE * budget:
+            rake.compromise(margins)
+            rake.fit(stated.values())
+            unmet = [name for name, key in keys.items() if rake.gap([key]) > _TOLERANCE * budget]
+        return Calibration(targets, budget, cells, saved(rake.probabilities()), unmet)
 
 
 def mixing_decisions(
@@ -95,7 +127,8 @@ def mixing_decisions(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens``, ``probability`` and ``kept``.
 
-    ``targets`` may name those three dimensions. Words stand for tokens.
+    ``targets`` may name those three dimensions. Words stand for tokens. Tempered targets that had to give way are
+    named in a warning, and ``calibrate`` on the result tells by how much.
     """
     rows = saved(_described(docs, topics, seed).select("row.doc_id", "source", "lang", "topic", "tokens", "lot"))
     return _decided(rows, targets, keep_share).drop("lot")
@@ -109,27 +142,36 @@ def mix_documents(
 
 
 def _described(docs: DataFrame, topics: Topics, seed: int) -> DataFrame:
-    about = topics.function(docs.sparkSession)(whole_text())
-    rows = boxed(docs, source=F.col("source"), lang=F.col("lang"), about=about, lot=draw(seed, "doc_id", "text"))
-    return rows.withColumns({"topic": F.col("about.topic"), "tokens": F.col("about.words")})
+    rows = boxed(docs, source=F.col("source"), lang=F.col("lang"), text=F.col("text"), lot=draw(seed, "doc_id", "text"))
+    return topics.assign(rows).drop("text").withColumnRenamed("words", "tokens")
 
 
 def _decided(rows: DataFrame, targets: Mapping[str, Target], keep_share: float) -> DataFrame:
-    rows = calibrate(rows, targets, keep_share).with_probability(rows)
-    return rows.withColumn("kept", F.col("lot") < F.col("probability"))
+    calibration = calibrate(rows, targets, keep_share)
+    if stated := [name for name in calibration.unmet if not isinstance(targets[name], Tempered)]:
+        raise UnmetTargetError(f"the corpus can't meet the target for {', '.join(stated)} beside the other stated ones")
+    if calibration.unmet:
+        warnings.warn(f"the targets for {', '.join(calibration.unmet)} conflict and were relaxed", stacklevel=3)
+    return calibration.with_probability(rows).withColumn("kept", F.col("lot") < F.col("probability"))
+
+
+def _keys(targets: Mapping[str, Target]) -> dict[str, str]:
+    """The column that stands for each dimension in the table of cells."""
+    return {name: f"value{number}" for number, name in enumerate(targets)}
 
 
 def _cell(values: Sequence[Column]) -> Column:
     return F.concat(F.lit(b""), *map(value_key, values))
 
 
-def _cells(rows: DataFrame, names: Sequence[str], targets: Mapping[str, Target]) -> DataFrame:
-    """Each ``cell`` with its ``tokens``, the key of each of its values, and their shares where those are stated."""
-    values = (F.col(name).cast("string").alias(key) for name, key in zip(names, targets))
+def _cells(rows: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
+    """Each ``cell`` with its ``tokens``, the key and text of each of its values, and their shares if stated."""
+    keys = _keys(targets)
+    values = (F.col(name).cast("string").alias(key) for name, key in keys.items())
     sums = rows.groupBy(*values).agg(F.sum(F.greatest("tokens", F.lit(0))).cast("double").alias("tokens"))
-    columns = {"cell": _cell([F.col(key) for key in targets])}
-    for key, target in targets.items():
-        columns[key] = value_key(F.col(key))
+    columns = {"cell": _cell([F.col(key) for key in keys.values()])}
+    for key, target in zip(keys.values(), targets.values()):
+        columns |= {key: value_key(F.col(key)), f"{key}_text": F.col(key)}
         if not isinstance(target, Tempered):
             place = place_among(F.col(key), [None if value is None else str(value) for value in target])
             columns[f"{key}_share"] = constant(_shares(target).tolist(), "array<double>")[place]
@@ -154,94 +196,3 @@ def _largest_budget(margin: DataFrame) -> float:
     """How many tokens can be kept before a value that the corpus has falls short of its stated share."""
     budget = F.sum("weight") * F.min(F.col("supply") / F.col("weight"))
     return margin.filter(F.col("weight") > 0).agg(budget).first()[0] or 0.0
-
-
-def _local_rake(cells: DataFrame, targets: Mapping[str, Target]) -> Callable:
-    """A context for each budget, which gives the fit's gap and a function that makes its table of probabilities.
-
-    The gap is the tokens that the worst dimension has in the wrong place, so that many small misses add up.
-    """
-    table = cells.toArrow().sort_by("cell")
-    tokens, margins = table["tokens"].to_numpy(), []
-    for key, target in targets.items():
-        places = table[key].combine_chunks().dictionary_encode().indices.to_numpy()
-        supply = np.bincount(places, tokens)
-        if isinstance(target, Tempered):
-            weights = supply**target.power
-        else:
-            weights = table[f"{key}_share"].to_numpy()[np.unique(places, return_index=True)[1]]
-        margins.append((places, supply, weights * (supply > 0)))
-
-    def expected(places: np.ndarray, scale: np.ndarray) -> np.ndarray:
-        return np.bincount(places, tokens * np.minimum(scale, 1))
-
-    @contextmanager
-    def rake(budget: float) -> Iterator[tuple[float, Callable[[], DataFrame]]]:
-        goals = [(places, _wanted_tokens(weights, supply, budget)) for places, supply, weights in margins]
-        scale = np.ones(len(tokens))
-        for _ in range(_SWEEPS):
-            for places, goal in goals:
-                now = expected(places, scale)
-                factors = np.divide(goal, now, out=np.ones(len(goal)), where=now > 0)
-                scale = np.minimum(scale * factors[places], _LARGEST_SCALE)
-            gap = max((np.abs(goal - expected(places, scale)).sum() / 2 for places, goal in goals), default=0.0)
-            if gap <= _SETTLED * tokens.sum():
-                break
-        fitted = pa.table({"cell": table["cell"], "probability": np.minimum(scale, 1)})
-        yield gap, lambda: cells.sparkSession.createDataFrame(fitted)
-
-    return rake
-
-
-def _wanted_tokens(weights: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
-    """The budget shared by weight. What a value lacks for its share is shared among the others."""
-    wanted, is_open = np.zeros(len(supply)), weights > 0
-    while is_open.any():
-        wanted[is_open] = (budget - wanted[~is_open].sum()) * weights[is_open] / weights[is_open].sum()
-        if not (is_short := wanted > supply).any():
-            break
-        wanted[is_short], is_open = supply[is_short], is_open & ~is_short
-    return wanted
-
-
-def _spark_rake(cells: DataFrame, targets: Mapping[str, Target], total: float, store: Store) -> Callable:
-    """Like ``_local_rake``, but cells, values and factors all stay in Spark."""
-    margins = {key: store(_margin(cells, key, target)) for key, target in targets.items()}
-    probability, wanted, now = F.least("scale", F.lit(1.0)), F.col("wanted"), F.col("now")
-    factor = F.when(now > 0, wanted / now).otherwise(1.0).alias("factor")
-    scale = F.least(F.col("scale") * F.col("factor"), F.lit(_LARGEST_SCALE))
-    misplaced = F.sum(F.abs(wanted - now)) / 2
-
-    @contextmanager
-    def rake(budget: float) -> Iterator[tuple[float, Callable[[], DataFrame]]]:
-        goals = {key: _with_wanted_tokens(margin, budget) for key, margin in margins.items()}
-
-        def expected(key: str, rows: DataFrame) -> DataFrame:
-            return rows.groupBy(key).agg(F.sum(F.col("tokens") * probability).alias("now")).join(goals[key], key)
-
-        scaled = cells.withColumn("scale", F.lit(1.0))
-        with ExitStack() as latest:
-            for _ in range(_SWEEPS):
-                # The table of the sweep before goes once this one's is written.
-                with latest.pop_all(), scratch_tables() as hold:
-                    for key in goals:
-                        factors = hold(expected(key, scaled).select(key, factor))
-                        scaled = attach(scaled, factors, key).withColumn("scale", scale).drop("factor")
-                    scaled = latest.enter_context(staged(scaled))
-                gap = max((expected(key, scaled).agg(misplaced).first()[0] for key in goals), default=0.0)
-                if gap <= _SETTLED * total:
-                    break
-            yield gap, lambda: scaled.select("cell", probability.alias("probability"))
-
-    return rake
-
-
-def _with_wanted_tokens(margin: DataFrame, budget: float) -> DataFrame:
-    """``_wanted_tokens`` as the column ``wanted``: the tokens per weight rise until no further value falls short."""
-    supply, weight, level = F.col("supply"), F.col("weight"), 0.0
-    while True:
-        is_short = weight * level > supply
-        given, open_weight = margin.agg(F.sum(F.when(is_short, supply)), F.sum(F.when(~is_short, weight))).first()
-        if not open_weight or (raised := (budget - (given or 0)) / open_weight) <= level:
-            return margin.withColumn("wanted", F.least(supply, weight * level))
-        level = raised

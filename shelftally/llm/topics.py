@@ -1,7 +1,8 @@
 """Coarse topics for a corpus that has no topic labels: k-means on hashed words.
 
-The directions in which languages differ are left out, as clusters would otherwise only find the languages.
-Every document's hashed words are stored once, and each mean is then a sum in Spark over all of them.
+Each text is first moved by the difference between its language's mean and that of all texts, as clusters would
+otherwise only find the languages. Every document's hashed words are stored once, and each mean is then a sum in Spark
+over all of them.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,72 +11,124 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.llm.columns import whole_text
+from shelftally.llm.columns import constant, whole_text
+from shelftally.llm.joins import Store, attach, salted_join, scratch_tables
 from shelftally.llm.tasks import blocks, map_batches, map_texts, text_function
 from shelftally.llm.words import DIGIT, LETTER, Words
-from shelftally.sources.files import staged
+from shelftally.sources.files import saved
+
+# The shifts of this many of the commonest languages are sent to every task. Those of the others are joined to rows.
+MOST_SENT_SHIFTS = 256
 
 _DIMENSION_BITS = 9
 _DIMENSIONS = 1 << _DIMENSION_BITS
 _SHORTEST_WORD = 5
 _STEPS = 20
-_MOST_LANGUAGES = 64
 _BLOCK_BYTES = 1 << 17
+_SUMS_AT_ONCE = 1024
+
+# Clustering ends once the centres' mean squared move is less than this. A text's vector has length 1.
+_SETTLED = 1e-4
 
 # Vectors are summed as whole multiples of one over this, so that no sum depends on the order of the rows.
 _GRAIN = 1 << 24
 
+Vectors = Callable[[pa.RecordBatch], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Topics:
-    """A point in the space of hashed words for each topic. A text without longer words lies at the origin."""
+    """A point in the space of hashed words for each topic, and each language's own ``leanings`` to those points."""
 
     centres: np.ndarray
+    leanings: DataFrame
 
-    def describe(self, texts: list[str]) -> pa.StructArray:
-        """Each text's ``topic`` and its number of ``words``."""
-        words = Words(texts, LETTER | DIGIT)
-        topics = _nearest(_vectors(_counts(words)), self.centres).astype(np.int32)
-        return pa.StructArray.from_arrays([topics, words.counts], ["topic", "words"])
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Rows with ``text`` and ``lang``, with their number of ``words`` and nearest ``topic``, the first on a tie."""
+        centres = self.centres
 
-    def function(self, spark: SparkSession) -> Callable[[Column], Column]:
-        """``describe`` as a function of a text column."""
-        return text_function(spark, self.describe, "struct<topic: int, words: long>")
+        def describe(texts: list[str]) -> pa.StructArray:
+            words = Words(texts, LETTER | DIGIT)
+            nearness = _as_lists(_nearness(_vectors(_counts(words)), centres))
+            return pa.StructArray.from_arrays([nearness, words.counts], ["nearness", "words"])
+
+        about = text_function(rows.sparkSession, describe, "struct<nearness: array<float>, words: long>")(whole_text())
+        keyed = rows.withColumns({"_about": about, "_lang": F.xxhash64("lang")})
+        nearness = F.coalesce(F.zip_with("_about.nearness", "_leaning", lambda own, its: own - its), "_about.nearness")
+        topic = (F.array_position(nearness, F.array_max(nearness)) - 1).cast("int")
+        leaning = attach(keyed, self.leanings.toDF("_lang", "_leaning"), "_lang", "left")
+        return leaning.withColumns({"topic": topic, "words": F.col("_about.words")}).drop("_about", "_lang", "_leaning")
 
 
 def learn_topics(docs: DataFrame, count: int = 8, sample_size: int = 4_000) -> Topics:
     """Cluster all documents. The ``sample_size`` distinct texts of the lowest hashes give the starting centres."""
-    text = whole_text()
-    texts = docs.select(F.xxhash64(text).alias("place"), F.xxhash64("lang").alias("lang"), text.alias("text"))
-    with staged(map_texts(texts, _packed, "counts binary")) as rows:
+    text, lang = whole_text().alias("text"), F.xxhash64("lang").alias("lang")
+    texts = docs.select(F.xxhash64(text, lang).alias("place"), lang, text)
+    with scratch_tables() as store:
+        rows = store(map_texts(texts, _packed, "counts binary"))
         last = rows.select("place").distinct().orderBy("place").limit(sample_size).agg(F.max("place")).first()[0]
         if last is None:
-            return Topics(np.zeros((1, _DIMENSIONS), np.float32))
+            nothing = docs.sparkSession.createDataFrame([], "lang long, leaning array<float>")
+            return Topics(np.zeros((1, _DIMENSIONS), np.float32), nothing)
 
-        languages = _language_directions(rows)
-        sample = rows.filter(F.col("place") <= last).drop("lang").distinct().toArrow().sort_by("place")
-        centres = _starting_centres(_without(languages, _unpacked(sample["counts"].combine_chunks())), count)
+        shifts = store(_language_shifts(rows, store))
+        rows, shifted = _with_shifts(rows, shifts, store)
+        sample = rows.filter(F.col("place") <= last).distinct().toArrow().sort_by("place")
+        centres = _starting_centres(np.concatenate(list(map(shifted, sample.to_batches()))), count)
         for _ in range(_STEPS):
-            # The centres have no part along the languages, so that of a vector doesn't change which is nearest.
-            before, centres = centres, _without(languages, _cluster_means(rows, centres))
-            if np.array_equal(before, centres):
+            before, centres = centres, _cluster_means(rows, shifted, centres)
+            if before.shape == centres.shape and ((before - centres) ** 2).sum(axis=1).mean() < _SETTLED:
                 break
-    return Topics(centres)
+        return Topics(centres, saved(_leanings(shifts, centres)))
+
+
+def _language_shifts(rows: DataFrame, store: Store) -> DataFrame:
+    """Each ``lang`` with its number of ``texts`` and the ``shift`` of their mean from that of all texts."""
+    sums = store(_sums(rows, lambda block: _unpacked(block["counts"]), lambda block, _: block["lang"].to_numpy()))
+    (overall,) = _means(sums.groupBy(F.lit(0).alias("group"), "entry").agg(F.sum("total").alias("total")))
+    lists = sums.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("entry", "total")))["total"].alias("totals"))
+    texts, means = F.col("totals")[_DIMENSIONS], constant(overall.tolist(), "array<double>")
+    shift = F.zip_with(F.slice("totals", 1, _DIMENSIONS), means, lambda total, mean: total / texts / _GRAIN - mean)
+    return lists.select("group", texts, shift.cast("array<float>")).toDF("lang", "texts", "shift")
+
+
+def _with_shifts(rows: DataFrame, shifts: DataFrame, store: Store) -> tuple[DataFrame, Vectors]:
+    """The rows, and a function that gives the shifted vectors of a block of them."""
+    sent = shifts.orderBy(F.desc("texts"), "lang").limit(MOST_SENT_SHIFTS).toArrow()
+    languages, matrix = sent["lang"].combine_chunks(), _as_matrix(sent["shift"].combine_chunks())
+    if len(sent) == MOST_SENT_SHIFTS:
+        others = shifts.filter(~F.col("lang").isin(languages.to_pylist())).drop("texts")
+        rows = store(salted_join(rows, others, "lang", "left"))
+
+    def shifted(block: pa.RecordBatch) -> np.ndarray:
+        places = pc.index_in(block["lang"], languages).fill_null(-1).to_numpy()
+        own = matrix[places]
+        if (places < 0).any():
+            own[places < 0] = _as_matrix(block["shift"])
+        return _unpacked(block["counts"]) - own
+
+    return rows, shifted
 
 
-def _language_directions(rows: DataFrame) -> np.ndarray:
-    """A basis of the differences between the commonest languages. Each one takes a dimension from the topics."""
-    commonest = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(_MOST_LANGUAGES)
-    languages = pa.array([row.lang for row in commonest.collect()], pa.int64())
-    means = _means(rows, lambda block, _: pc.index_in(block["lang"], languages).fill_null(-1).to_numpy())
-    return np.linalg.qr((means[1:] - means[0]).T)[0]
+def _leanings(shifts: DataFrame, centres: np.ndarray) -> DataFrame:
+    """How much nearer to each centre a language's texts seem for its shift alone."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            yield [batch["lang"], _as_lists(np.einsum("ld,cd->lc", _as_matrix(batch["shift"]), centres))]
+
+    return map_batches(shifts, work, "lang long, leaning array<float>")
+
+
+def _as_matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, _DIMENSIONS)
 
 
-def _without(basis: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    return vectors - vectors @ basis @ basis.T
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
 def _starting_centres(vectors: np.ndarray, count: int) -> np.ndarray:
@@ -86,32 +139,48 @@ def _starting_centres(vectors: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def _cluster_means(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
-    return _means(rows.select("counts"), lambda _, vectors: _nearest(vectors, centres))
+def _cluster_means(rows: DataFrame, vectors_of: Vectors, centres: np.ndarray) -> np.ndarray:
+    return _means(_sums(rows.drop("place"), vectors_of, lambda _, vectors: _nearest(vectors, centres)))
 
 
-def _means(rows: DataFrame, groups_of: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The mean vector of each group from 0 up that has rows, in the order of the groups."""
+def _sums(rows: DataFrame, vectors_of: Vectors, groups_of: Callable[..., np.ndarray]) -> DataFrame:
+    """The ``total`` of each ``entry`` of the vectors of each ``group``. One further entry counts its rows."""
+
+    def listed(totals: dict[int, np.ndarray]) -> Iterator[list]:
+        while totals:
+            group, total = totals.popitem()
+            yield [np.full(len(total), group), np.arange(len(total)), total]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         totals = {}
         for block in blocks(batches, "counts", _BLOCK_BYTES):
-            vectors = _unpacked(block["counts"])
+            vectors = vectors_of(block)
             groups, grains = groups_of(block, vectors), (vectors * _GRAIN).astype(np.int32)
-            for group in np.unique(groups[groups >= 0]).tolist():
+            for group in np.unique(groups).tolist():
                 members = grains[groups == group]
                 totals[group] = totals.get(group, 0) + np.append(members.sum(axis=0, dtype=np.int64), len(members))
-        for group, total in totals.items():
-            yield [group * len(total) + np.arange(len(total)), total]
+            if len(totals) > _SUMS_AT_ONCE:
+                yield from listed(totals)
+        yield from listed(totals)
+
+    parts = map_batches(rows, work, "group long, entry long, total long")
+    return parts.groupBy("group", "entry").agg(F.sum("total").alias("total"))
+
 
-    sums = map_batches(rows, work, "entry long, total long").groupBy("entry").agg(F.sum("total").alias("total"))
-    table = sums.toArrow().sort_by("entry")["total"].to_numpy().reshape(-1, _DIMENSIONS + 1)
-    return (table[:, :-1] / table[:, -1:] / _GRAIN).astype(np.float32)
+def _means(sums: DataFrame) -> np.ndarray:
+    """The mean vector of each of a few groups, in their order."""
+    table = sums.toArrow().sort_by([("group", "ascending"), ("entry", "ascending")])
+    totals = table["total"].to_numpy().reshape(-1, _DIMENSIONS + 1)
+    return (totals[:, :-1] / totals[:, -1:] / _GRAIN).astype(np.float32)
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return _nearness(vectors, centres).argmax(axis=1)
+
+
+def _nearness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Sums each row by itself, so that rounding, and with it a text's topic, doesn't depend on its block."""
-    return (np.einsum("td,cd->tc", vectors, centres) - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+    return np.einsum("td,cd->tc", vectors, centres) - (centres**2).sum(axis=1) / 2
 
 
 def _packed(texts: list[str]) -> list[list[bytes]]:

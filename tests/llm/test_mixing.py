@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelftally.llm import mixing
-from shelftally.llm.mixing import Tempered, calibrate, mix_documents, mixing_decisions
+from shelftally.llm import mixing, raking, recipe
+from shelftally.llm.mixing import Tempered, UnmetTargetError, calibrate, mix_documents, mixing_decisions
 from shelftally.llm.topics import learn_topics
 from tests.llm.corpus import frame, prose
 from tests.support import values
@@ -14,9 +14,9 @@ COLUMNS = "source string, lang string, tokens long"
 CELLS = [("web", "en", 8000), ("web", "de", 1000), ("books", "en", 600), ("books", "de", 400), (None, "en", 500)]
 
 
-def kept_tokens(spark, cells: list[tuple], targets: dict, keep_share: float) -> tuple[list[float], bool]:
+def kept_tokens(spark, cells: list[tuple], targets: dict, keep_share: float, **options) -> tuple[list[float], bool]:
     rows = spark.createDataFrame(cells, COLUMNS)
-    calibration = calibrate(rows, targets, keep_share)
+    calibration = calibrate(rows, targets, keep_share, **options)
     kept = {row[:2]: row.tokens * row.p for row in rows.withColumn("p", calibration.probability()).collect()}
     return [kept[cell[:2]] for cell in cells], calibration.converged
 
@@ -29,8 +29,64 @@ def test_raking_meets_all_margins_and_keeps_the_odds_ratio(spark):
     assert web_en * books_de / (web_de * books_en) == pytest.approx(8000 * 400 / (1000 * 600))
 
 
-def test_a_scarce_value_shrinks_a_stated_mixture_but_not_a_tempered_one(spark):
-    stated, converged = kept_tokens(spark, CELLS, {"source": {"web": 1, None: 1}}, 0.9)
+def test_probabilities_equal_those_of_plain_raking(spark):
+    targets = {"source": {"web": 0.7, "books": 0.2, None: 0.1}, "lang": {"en": 0.75, "de": 0.25}}
+    scales = dict.fromkeys(CELLS, 1.0)
+    for _ in range(500):
+        for place, shares in enumerate(targets.values()):
+            for value, share in shares.items():
+                cells = [cell for cell in CELLS if cell[place] == value]
+                factor = share * 0.4 * 10_500 / sum(cell[2] * min(scales[cell], 1) for cell in cells)
+                scales |= {cell: scales[cell] * factor for cell in cells}
+    expected = [cell[2] * min(scale, 1) for cell, scale in scales.items()]
+    assert kept_tokens(spark, CELLS, targets, 0.4) == (pytest.approx(expected), True)
+
+
+@pytest.mark.parametrize("strays", [0, 100, 1000])
+def test_sources_of_one_language_keep_the_asked_share_and_show_what_gave_way(spark, strays):
+    languages = ["en"] * 16 + ["de", "de", "fr", "es"]
+    sizes = [1_000_000, *[100_000] * 19]
+    cells = [(str(key), languages[key], size) for key, size in enumerate(sizes)]
+    cells += [(str(key), lang, strays) for key in range(20) for lang in set(languages) - {languages[key]}]
+    rows = spark.createDataFrame(cells, COLUMNS)
+    calibration = calibrate(rows, {name: recipe.MIXTURE[name] for name in ("source", "lang")}, 0.6)
+    kept = calibration.with_probability(rows).collect()
+    assert sum(row.tokens * row.probability for row in kept) == pytest.approx(0.6 * sum(row.tokens for row in kept))
+    assert calibration.unmet == ["source", "lang"] and min(row.probability for row in kept) > 0.1
+    assert 0.001 < max(abs(row.target - row.achieved) for row in calibration.shares().collect()) < 0.05
+
+
+def test_a_stated_target_holds_while_a_tempered_one_gives_way_also_in_spark(spark, monkeypatch):
+    monkeypatch.setattr(raking, "_PATIENCE", 1)
+    monkeypatch.setattr(raking, "_RELAXED_SWEEPS", 2)
+    cells = [("web", "en", 900), ("news", "en", 100), ("books", "de", 500)]
+    targets = {"lang": {"en": 1, "de": 1}, "source": Tempered(0)}
+    in_memory, converged = kept_tokens(spark, cells, targets, 0.2)
+    assert not converged and (sum(in_memory), in_memory[2]) == pytest.approx((300, 150)) and in_memory[1] > 15
+    monkeypatch.setattr(mixing, "MOST_LOCAL_CELLS", 1)
+    assert kept_tokens(spark, cells, targets, 0.2) == (pytest.approx(in_memory), False)
+
+
+def test_a_sample_warns_of_relaxed_targets_and_refuses_unmet_stated_ones(spark):
+    docs = frame(spark, [(key, prose(key, 12), *[str(key % 4 == 0)] * 2) for key in range(800)])
+    topics = learn_topics(docs, count=1)
+    with pytest.warns(UserWarning, match="source, lang conflict"):
+        sample = mix_documents(docs, topics, {"source": Tempered(0), "lang": Tempered(1)}, 0.4)
+    assert sample.count() == pytest.approx(320, abs=40)
+    with pytest.raises(UnmetTargetError, match="target for source"):
+        mix_documents(docs, topics, {"source": {"True": 1, "False": 3}, "lang": {"True": 1, "False": 1}}, 0.4)
+
+
+def test_rows_keep_a_column_named_cell_and_get_one_probability(spark):
+    rows = spark.createDataFrame(CELLS, COLUMNS).withColumns({"cell": F.lit("own"), "probability": F.lit(7)})
+    found = calibrate(rows, {"lang": Tempered(1)}, 0.5).with_probability(rows)
+    assert found.columns == rows.columns and values(found, "cell", "probability") == [("own", pytest.approx(0.5))] * 5
+
+
+def test_a_scarce_value_shrinks_a_stated_mixture_only_on_request_and_a_tempered_one_never(spark):
+    with pytest.raises(UnmetTargetError, match="only 9.52%"):
+        kept_tokens(spark, CELLS, {"source": {"web": 1, None: 1}}, 0.9)
+    stated, converged = kept_tokens(spark, CELLS, {"source": {"web": 1, None: 1}}, 0.9, shrink=True)
     assert converged and (stated[0] + stated[1], stated[4]) == pytest.approx((500, 500))
     tempered, converged = kept_tokens(spark, CELLS, {"source": Tempered(0)}, 0.5)
     assert converged and (tempered[0] + tempered[1], *tempered[2:]) == pytest.approx((3750, 600, 400, 500))

@@ -1,10 +1,14 @@
 """Topics are fitted on all documents, however few give the starting centres."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from shelftally.llm import topics
 from shelftally.llm.topics import learn_topics
 from tests.llm.corpus import frame, numbered, prose
+from tests.support import values
 
 
 def test_a_centre_is_the_mean_of_all_documents(spark):
@@ -16,9 +20,18 @@ def test_a_centre_is_the_mean_of_all_documents(spark):
     assert np.abs(alone[1]).max() == pytest.approx((300 / 301) ** 0.5)
 
 
-def test_a_language_of_one_document_is_left_out_in_any_partitioning(spark):
-    rows = [*((key, prose(key, 20), "en") for key in range(300)), (300, "glacier", "is")]
-    common, rare = (learn_topics(frame(spark, part), count=1).centres[0] for part in (rows[:300], rows[300:]))
-    centres = learn_topics(frame(spark, rows), count=1, sample_size=20).centres
-    assert centres @ (common - rare) == pytest.approx(0, abs=1e-6)
-    assert np.array_equal(learn_topics(frame(spark, rows).repartition(3), count=1, sample_size=20).centres, centres)
+def test_topics_cut_across_any_number_of_languages_in_any_partitioning(spark, monkeypatch):
+    def text(key: int) -> str:
+        return f"{('harbour', 'engine')[key % 2]} {prose(key, 2)} " + f"tongue{key // 20} speech{key // 400} " * 20
+
+    docs = frame(spark, [(key, text(key), f"language {key // 20}") for key in range(2001)])
+    learned = learn_topics(docs, count=2, sample_size=300)
+    found = [topic for _, topic in values(learned.assign(docs), "doc_id", "topic")]
+    assert abs(np.corrcoef(found, np.arange(2001) % 2)[0, 1]) > 0.95
+    monkeypatch.setattr(topics, "MOST_SENT_SHIFTS", 3)
+    assert np.array_equal(learn_topics(docs.repartition(3), count=2, sample_size=300).centres, learned.centres)
+
+
+def test_the_first_topic_wins_a_tie(spark):
+    twins = replace(learn_topics(frame(spark, [])), centres=np.ones((3, 512), np.float32))
+    assert values(twins.assign(numbered(spark, ["harbour lights", None])), "topic", "words") == [(0, 0), (0, 2)]
