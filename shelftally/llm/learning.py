@@ -35,6 +35,12 @@ class SparseRows(NamedTuple):
         bounds = cells.searchsorted(np.arange(row_count + 1) << 31)
         return cls(bounds, (cells & (1 << 31) - 1).astype(np.int32), counts.astype(np.float32))
 
+    @classmethod
+    def of_sets(cls, lists: pa.ListArray) -> "SparseRows":
+        """Rows that have each of their listed features with the amount 1."""
+        features = lists.flatten().to_numpy()
+        return cls(bounds_of(lists.value_lengths().to_numpy()), features, np.ones(len(features), np.float32))
+
     @property
     def rows(self) -> np.ndarray:
         """The row of each entry."""
@@ -54,7 +60,11 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """How a machine is fitted. The penalties are per example; ``l1`` drives useless parameters to exactly 0."""
+    """How a machine is fitted. The penalties are per example; ``l1`` drives useless parameters to exactly 0.
+
+    Each step overlooks the share ``dropout`` of the features, so that one which usually comes with others learns to
+    count by itself. Half of the examples stay whole, as those that are scored will be.
+    """
 
     rank: int = 0
     passes: int = 3
@@ -64,6 +74,7 @@ class Training:
     factor_rate: float = 0.1
     l1: float = 0.0
     factor_l2: float = 0.0
+    dropout: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -100,14 +111,15 @@ def fit(examples: DataFrame, feature_count: int, bias: float, training: Training
     """Learn from a stored, bounded table of ``FEATURE_COLUMNS`` and a ``label`` from 0 to 1.
 
     Starts from the given bias, which is all there is without examples. The result doesn't depend on the order or
-    the partitioning of the examples.
+    the partitioning of the examples. They are dealt by all their columns, so those with few features need a further
+    one that tells them apart, or each shard would see other patterns.
     """
     parameters = np.random.default_rng(0).normal(0, 0.01, (1 + training.rank, feature_count + 1))
     parameters[0, :-1], parameters[0, -1] = 0, bias
     machine = Machine(parameters)
     entries = examples.agg(F.sum(F.size("features") + 1)).first()[0]
     if entries:
-        placed = examples.withColumn("place", F.xxhash64("features", "amounts", "label"))
+        placed = examples.withColumn("place", F.xxhash64(*examples.columns))
         shards = placed.withColumn("shard", F.pmod("place", F.lit(entries // _ENTRIES_PER_SHARD + 1)))
         evidence = np.zeros_like(parameters)
         for number in range(training.passes):
@@ -144,9 +156,14 @@ def _descend(
     parameters, squares = start.parameters.copy(), evidence.copy()
     rates = np.array([training.rate, *[training.factor_rate] * training.rank])[:, None]
     size = min(training.batch_size, len(labels))
-    order = np.random.default_rng(seed).permutation(len(labels))
+    draw = np.random.default_rng(seed)
+    order = draw.permutation(len(labels))
     for batch in np.resize(order, (max(training.steps_per_pass, -(-len(labels) // size)), size)):
-        gradient = Machine(parameters).gradient(examples.take(batch), labels[batch])
+        seen = examples.take(batch)
+        if training.dropout:
+            shares = draw.choice([0, 2 * training.dropout], size)[seen.rows]
+            seen = seen._replace(amounts=seen.amounts * (draw.random(len(shares)) >= shares))
+        gradient = Machine(parameters).gradient(seen, labels[batch])
         gradient[1:] += training.factor_l2 * parameters[1:]
         squares += gradient**2
         # The constant keeps one faint gradient from moving a rare feature a whole step.

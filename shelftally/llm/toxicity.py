@@ -4,12 +4,15 @@ A term is a lower-cased word or its first few letters, so that unseen inflection
 a weight, each term has a few factors whose products score pairs of terms. The machine can therefore learn that an
 insult is toxic only together with the mention of a group, which no sum of single weights can say.
 
+Most terms would only help to memorise examples, so their parameters stay at 0. Every term is tested for leaving 0, with
+no limit on their number: first by itself against the labels, and then in pairs against what those weights get wrong.
+
 Only presence counts, so a long text doesn't dilute what is in it. A text without words gets the bias alone.
 Every row is judged by itself, whatever its id or extra columns, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm.columns import draw, whole_text
+from shelftally.llm.interactions import interacting_terms
 from shelftally.llm.joins import attach_to_few, scratch_tables
 from shelftally.llm.learning import FEATURE_COLUMNS, Machine, SparseRows, Training, fit
 from shelftally.llm.tasks import bounds_of, map_batches, map_texts, text_function
 from shelftally.llm.words import DIGIT, LETTER, Words
+from shelftally.sources.files import staged
 
-STEM_LENGTHS = (4, 6)
-TRAINING = Training(rank=4, passes=3, l1=1e-5, factor_l2=1e-3)
+STEM_LENGTHS = range(3, 8)
+TRAINING = Training(rank=4, passes=3, l1=1e-5, factor_l2=1e-3, dropout=0.2)
 
-# Terms enter the machine if their G statistic against the label reaches this, or if they are among the commonest.
+# A term matters by itself if its G statistic against the label reaches this.
 _LEAST_ASSOCIATION = 12.0
-_COMMON_TERMS = 32
 
 # The share of toxic texts that is assumed before any label is seen.
 _USUAL_SHARE = 0.1
@@ -47,11 +51,7 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    sample_size: int = 40_000,
-    most_terms: int = 20_000,
-    training: Training = TRAINING,
+    docs: DataFrame, labels: DataFrame, sample_size: int = 40_000, training: Training = TRAINING
 ) -> ToxicityModel:
     """Learn from the texts that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
@@ -70,13 +70,15 @@ def train_toxicity_model(
         hashed = map_texts(texts, lambda block: _hashed_terms(block).to_arrow()[:1], "terms array<int>")
         hashed = store(hashed.distinct())
         share = (hashed.filter(F.col("label") == 1).count() + _USUAL_SHARE) / (hashed.count() + 1)
-        terms = _screened_terms(store(_term_counts(hashed, share)), most_terms)
         bias = float(np.log(share / (1 - share)))
-        machine = fit(store(_examples(hashed, terms)), len(terms), bias, training)
+        weights_only = replace(training, rank=0, passes=1, dropout=0.0)
+        additive = _fitted(hashed, _listed(_associated_terms(hashed, share)), bias, weights_only)
+        paired = _listed(interacting_terms(_errors(hashed, additive), store))
+        model = _fitted(hashed, np.union1d(additive.terms, paired), bias, training)
     # Sampling multiplied the odds by the ratio of the two labels' rates.
     toxic_rate, clean_rate = (sample_size / max(count, sample_size) for count in (toxic, total - toxic))
-    machine.parameters[0, -1] -= np.log(toxic_rate / clean_rate)
-    return ToxicityModel(terms, machine)
+    model.machine.parameters[0, -1] -= np.log(toxic_rate / clean_rate)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -102,27 +104,34 @@ def _known(hashed: SparseRows, terms: np.ndarray) -> SparseRows:
     return SparseRows(bounds_of(is_known)[hashed.bounds], places[is_known], np.ones(is_known.sum(), np.float32))
 
 
-def _examples(hashed: DataFrame, terms: np.ndarray) -> DataFrame:
+def _fitted(hashed: DataFrame, terms: np.ndarray, bias: float, training: Training) -> ToxicityModel:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            yield [batch["label"], batch["hash"], *_known(SparseRows.of_sets(batch["terms"]), terms).to_arrow()]
+
+    marked = hashed.withColumn("hash", F.xxhash64("terms"))
+    with staged(map_batches(marked, work, f"label double, hash long, {FEATURE_COLUMNS}")) as examples:
+        return ToxicityModel(terms, fit(examples, len(terms), bias, training))
+
+
+def _errors(hashed: DataFrame, model: ToxicityModel) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            lists = batch["terms"]
-            found = SparseRows(bounds_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy(), None)
-            yield [batch["label"], *_known(found, terms).to_arrow()]
+            scores = model.machine.probabilities(_known(SparseRows.of_sets(batch["terms"]), model.terms))
+            yield [batch["terms"], scores - batch["label"].to_numpy()]
 
-    return map_batches(hashed, work, f"label double, {FEATURE_COLUMNS}")
+    return map_batches(hashed, work, "terms array<int>, error double")
 
 
-def _term_counts(hashed: DataFrame, toxic_share: float) -> DataFrame:
+def _associated_terms(hashed: DataFrame, toxic_share: float) -> DataFrame:
     occurrences = hashed.select("label", F.explode("terms").alias("term"))
     counts = occurrences.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-    return counts.filter(F.col("texts") > 1).withColumn("association", _association(toxic_share))
+    return counts.filter((F.col("texts") > 1) & (_association(toxic_share) >= _LEAST_ASSOCIATION))
 
 
-def _screened_terms(counts: DataFrame, most_terms: int) -> np.ndarray:
-    """The terms worth a feature. Most are too rare to tell anything, and would only help to memorise examples."""
-    telling = counts.filter(F.col("association") >= _LEAST_ASSOCIATION).orderBy(F.desc("association"), "term")
-    common = counts.orderBy(F.desc("texts"), "term").limit(_COMMON_TERMS)
-    return np.array(sorted({row.term for row in telling.limit(most_terms).collect() + common.collect()}), np.int32)
+def _listed(found: DataFrame) -> np.ndarray:
+    """The sorted terms. They are a small part of those of the sample, which bounds their number."""
+    return np.unique(found.select("term").toArrow()["term"].to_numpy())
 
 
 def _association(toxic_share: float) -> Column:

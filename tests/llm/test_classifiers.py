@@ -9,10 +9,15 @@ import pytest
 from shelftally.llm import learning, toxicity
 from shelftally.llm.labellers import ABSTAIN, LabelModel
 from shelftally.llm.learning import Machine, SparseRows
-from shelftally.llm.quality_classifier import train_quality_classifier
+from shelftally.llm.quality_classifier import (
+    QualityClassifier,
+    drop_low_quality,
+    score_quality,
+    train_quality_classifier,
+)
 from shelftally.llm.quality_rules import apply_quality_rules, log_likelihood_ratios
 from shelftally.llm.toxicity import train_toxicity_model
-from tests.llm.corpus import frame, numbered, prose
+from tests.llm.corpus import frame, numbered, prose, stored_rows
 from tests.support import values
 
 INSULTS, GROUPS = ("grobble", "snivvet", "wuzzock"), ("zorbians", "quellfolk", "yibbers")
@@ -88,6 +93,34 @@ def test_factors_learn_an_interaction_that_weights_cannot(spark, monkeypatch):
     assert again.machine.parameters == pytest.approx(model.machine.parameters)
 
 
+def test_factors_learn_pairs_of_uncommon_words_in_ordinary_prose(spark, data_root):
+    draw = random.Random(6)
+    marks = ["".join(draw.choices("bcfgjkqvwxz", k=7)) for _ in range(16)]
+    sample = sorted({row["text"] for row in stored_rows(data_root / "sf0.1", "documents")})
+    pairs = [(draw.randrange(8), draw.randrange(8, 16)) for _ in range(6000)]
+    texts = [f"{marks[one]} {text} {marks[other]}" for text, (one, other) in zip(draw.sample(sample, 6000), pairs)]
+    truth = [sum(pair) % 2 for pair in pairs]
+    docs, labels = numbered(spark, texts[:4800]), frame(spark, zip(range(4800), [None] * 4800, truth), "labels")
+
+    def accuracy(rank: int) -> float:
+        model = train_toxicity_model(docs, labels, training=replace(toxicity.TRAINING, rank=rank))
+        return ((model.scores(texts[4800:]) >= 0.5) == truth[4800:]).mean()
+
+    assert accuracy(toxicity.TRAINING.rank) > 0.95 and accuracy(0) < 0.6
+
+
+def test_a_score_right_at_the_threshold_passes(spark):
+    docs = numbered(spark, ["some text"])
+    undecided = toxicity.ToxicityModel(np.zeros(0, np.int32), Machine(np.zeros((1, 1))))
+    assert toxicity.score_toxicity(docs, undecided).collect() == [(0, 0.5, 1)]
+    classifier = QualityClassifier(None, Machine(np.zeros((1, 65_537))))
+    assert score_quality(docs, classifier).collect() == [(0, 0.5, True)]
+    assert drop_low_quality(docs, classifier).count() == 1
+    ratios = log_likelihood_ratios(docs, docs, 64)
+    (score,) = values(apply_quality_rules(docs, ratios), "log_ratio")
+    assert values(apply_quality_rules(docs, ratios, threshold=score, least_words=1), "kept") == [True]
+
+
 def test_scores_do_not_rise_when_only_the_clean_texts_are_sampled(spark):
     docs = numbered(spark, [f"x{key}" for key in range(3000)])
     labels = frame(spark, [(key, None, int(key % 10 == 0)) for key in range(3000)], "labels")
