@@ -2,7 +2,7 @@
 
 Each source is a queue of tokens in the order of the input, and deficit round-robin fills the sequences from these
 queues. Texts are tokenized once and stored. Only each partition's token counts are then shuffled, to tell it where
-its documents stand in their queues.
+its documents stand in their queues. The same rows in other partitions therefore give another, equally valid layout.
 
 Every token lands in exactly one piece, and only the last sequence has padding. A null or empty text is its end
 token alone, a null source is a source of its own, and a repeated row is packed as often as it occurs.
@@ -40,7 +40,7 @@ def pack_documents(
     end_id: int,
     window: int = 2048,
     weights: Mapping[str | None, float] | None = None,
-    most_queues: int = 128,
+    least_piece: int = 64,
 ) -> DataFrame:
     """One row for each piece of a document in a sequence of ``window`` tokens.
 
@@ -48,10 +48,12 @@ def pack_documents(
     ``offset`` in the sequence, and ``ids`` as little-endian 32-bit integers.
 
     ``weights`` are the target proportions. When a source runs out, the others share its room, and sources without
-    a weight come last. By default each source's target is its share of all tokens; then the sources with the most
-    tokens have queues of their own, and the rest take turns by their shares in the last of ``most_queues``.
-    A source that is due less than a token a window comes in pieces of about one token, spread over all windows.
+    a weight come last. By default each source's target is its share of all tokens. A source that is then due less
+    than ``least_piece`` tokens a window waits until it is owed that many. However many sources there are, the pieces
+    number at most the documents plus about ``window / least_piece`` for each sequence.
     """
+    if least_piece < 1:
+        raise ValueError("a piece has at least one token")
     if weights is not None and (len(weights) > window or any(not weight >= 0 for weight in weights.values())):
         raise ValueError("weights must not be negative, and a window needs a token for each of them")
     texts = docs.select("doc_id", F.col("source").cast("string"), whole_text().alias("text"))
@@ -59,7 +61,7 @@ def pack_documents(
     with scratch_tables() as store:
         lots = store(tokenized.groupBy("part", "key", "source").agg(F.sum("doc_tokens").alias("tokens")))
         sources = store(lots.groupBy("key", "source").agg(F.sum("tokens").alias("tokens")))
-        named = _largest_sources(sources, min(most_queues, window) - 1, window) if weights is None else list(weights)
+        named = _large_sources(sources, least_piece / window) if weights is None else list(weights)
         sources = sources.select("key", "tokens", place_among(F.col("source"), named).alias("queue"))
         totals = dict(sources.groupBy("queue").agg(F.sum("tokens")).collect())
         starts = saved(attach(_partition_starts(lots), store(_members(sources, len(named))), "key"))
@@ -69,7 +71,7 @@ def pack_documents(
     tokens = [totals.get(queue, 0) for queue in range(len(named) + 1)]
     turns = RoundRobin.plan(tokens, tokens if weights is None else [*weights.values(), 0], window)
     placed = tokenized.join(starts, ["part", "key"]).withColumn("position", F.col("earlier") + F.col("before"))
-    return _pieces(placed, SharedQueue(turns, len(named), tokens[-1]))
+    return _pieces(placed, SharedQueue(turns, len(named), tokens[-1], least_piece))
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -98,11 +100,11 @@ def _tokenized(texts: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return map_batches(texts, work, schema).withColumn("part", F.spark_partition_id())
 
 
-def _largest_sources(sources: DataFrame, count: int, window: int) -> list[str | None]:
-    """The sources with the most tokens, among those that are due a token in every window."""
+def _large_sources(sources: DataFrame, share: float) -> list[str | None]:
+    """The sources with at least a share of all tokens, which bounds their number. The others share one queue."""
     total = sources.agg(F.sum("tokens")).first()[0] or 0
-    largest = sources.filter(F.col("tokens") >= total / window).orderBy(F.desc("tokens"), "source").limit(count)
-    return [row.source for row in largest.collect()]
+    large = sources.filter(F.col("tokens") >= total * share).collect()
+    return [row.source for row in sorted(large, key=lambda row: (-row.tokens, row.key))]
 
 
 def _partition_starts(lots: DataFrame) -> DataFrame:

@@ -40,24 +40,32 @@ class Pieces(NamedTuple):
 
 
 class Schedule(ABC):
-    """Which tokens of each queue the ``window_count`` windows serve."""
+    """Which tokens of each queue the ``window_count`` windows serve, as a rule ``least_turn`` or more at once."""
 
     window_count: int
+    least_turn: int = 1
 
     def cut(self, queues: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Pieces:
         """Where the windows put non-empty spans of tokens, each given by its queue and its start in that queue."""
         anywhere = np.zeros_like(starts), np.full_like(starts, self.window_count - 1)
         first, last = (self._window_of(queues, token, *anywhere) for token in (starts, starts + lengths - 1))
-        counts = np.minimum(last - first + 1, lengths)
-        span, window = np.repeat(np.arange(len(queues)), counts), ranges(first, counts)
-
-        # A span with fewer tokens than windows looks up each token, and so skips the windows that have none.
-        is_thin = (counts <= last - first)[span]
-        thin = span[is_thin]
-        token = starts[thin] + window[is_thin] - first[thin]
-        window[is_thin] = self._window_of(queues[thin], token, first[thin], last[thin])
-        is_new = (np.diff(span, prepend=-1) != 0) | (np.diff(window, prepend=-1) != 0)
-        span, window = span[is_new], window[is_new]
+        is_dense = (last - first) * self.least_turn < lengths
+        counts = (last - first + 1) * is_dense
+        visits = [np.stack([np.repeat(np.arange(len(queues)), counts), ranges(first, counts)])]
+
+        # A span with fewer turns than windows looks up each turn, and so skips the windows that have none.
+        counts = -(-lengths // self.least_turn) * ~is_dense
+        span = np.repeat(np.arange(len(queues)), counts)
+        token = starts[span] + ranges(np.zeros_like(counts), counts) * self.least_turn
+        stop = np.minimum(token + self.least_turn, (starts + lengths)[span])
+        while len(span):
+            window = self._window_of(queues[span], token, first[span], last[span])
+            visits.append(np.stack([span, window]))
+            token = self.served(queues[span], window)
+            span, token, stop = np.stack([span, token, stop])[:, token < stop]
+        visits = np.hstack(visits)
+        visits = visits[:, np.lexsort(visits[::-1])]
+        span, window = visits[:, np.diff(visits, prepend=-1).any(axis=0)]
 
         slot_start, slot_end, slot_offset = self.slot(queues[span], window)
         start, end = np.maximum(slot_start, starts[span]), np.minimum(slot_end, (starts + lengths)[span])
@@ -134,6 +142,9 @@ class RoundRobin(Schedule):
 class SharedQueue(Schedule):
     """A second round-robin, which deals the turns of one ``queue`` to its members by their shares of its ``tokens``.
 
+    A member is served only when it is owed ``least_turn`` tokens, and carries a smaller deficit on. It is never off its
+    share by more than that many tokens for each binary digit of the number of turns.
+
     A member is given as a pair: the tokens of the members before it, and those with its own added. No list of the
     members is needed, so there can be any number.
     """
@@ -141,20 +152,37 @@ class SharedQueue(Schedule):
     turns: RoundRobin
     queue: int
     tokens: int
+    least_turn: int = 1
 
     @property
     def window_count(self) -> int:
         return self.turns.window_count
 
     def served(self, queue: np.ndarray, window: np.ndarray) -> np.ndarray:
-        low, high = _dealt(self.turns.served(np.full_like(window, self.queue), window), queue.T, self.tokens)
+        low, high = self._below(self.turns.served(np.full_like(window, self.queue), window), queue.T)
         return high - low
 
     def slot(self, queue: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         *turns, offset = self.turns.slot(np.full_like(window, self.queue), window)
-        low, high = (_dealt(np.array(turns), mark, self.tokens) for mark in queue.T)
+        low, high = (self._below(np.array(turns), mark) for mark in queue.T)
         return *(high - low), offset + low[1] - low[0]
 
+    def _below(self, served: np.ndarray, mark: np.ndarray) -> np.ndarray:
+        """How many of the queue's first tokens go to the members below a mark.
+
+        Their tokens are cut into places of a turn each. Neighbours share the place of a mark, and a short last place
+        has the last turn.
+        """
+        size = self.least_turn
+        whole = self.tokens // size * size
+        (turns, begun), (place, inside) = (divmod(np.minimum(tokens, whole), size) for tokens in (served, mark))
+        below, through, next_below, next_through = (
+            _dealt(turns + more, place + further, max(whole // size, 1)) for more in (0, 1) for further in (0, 1)
+        )
+        finished = below * size + (through - below) * inside
+        under_way = np.where(next_below > below, begun, (next_through > through) * np.minimum(begun, inside))
+        return finished + under_way + np.maximum(np.minimum(served, mark) - whole, 0)
+
 
 def _whole(quanta: np.ndarray, is_fine: np.ndarray, windows: np.ndarray | int) -> np.ndarray:
     """The whole tokens in so many quanta, computed in two parts so that nothing overflows."""

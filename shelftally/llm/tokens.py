@@ -8,7 +8,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from shelftally.llm.memo import Memo
 from shelftally.llm.tasks import binary_array
@@ -35,6 +34,9 @@ class Encoder:
     """
 
     def __init__(self, path: str):
+        # Only packing needs this package, so the other operators can be imported without it.
+        from tokenizers import Tokenizer
+
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)

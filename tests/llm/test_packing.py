@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from shelftally.llm import packing, recipe, tokens
 from shelftally.llm.packing import assemble_sequences, pack_documents
-from shelftally.llm.round_robin import RoundRobin
+from shelftally.llm.round_robin import RoundRobin, SharedQueue
 from shelftally.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpus import frame, prose, table
 
@@ -122,13 +122,13 @@ def test_every_window_has_the_target_mixture_across_partitions(spark, monkeypatc
 
 def test_small_sources_share_a_queue(spark):
     rows = [(key, prose(key, 9), None, "large" if key % 3 == 0 else str(key % 40)) for key in range(150)]
-    pieces = pack_documents(frame(spark, rows).repartition(3), tokenizer_file(recipe.TOKENIZER), 1, 32, most_queues=3)
+    pieces = pack_documents(frame(spark, rows).repartition(3), tokenizer_file(recipe.TOKENIZER), 1, 32, least_piece=8)
     assert_packed(recipe.with_checksums(pieces).collect(), table("documents", rows).to_pylist(), 32)
 
 
 def test_every_source_keeps_its_share_however_many_there_are(spark):
     rows = [(key, prose(key, 8), None, str(key // 2)) for key in range(400)] + [(400, prose(0, 2000), None, "books")]
-    pieces = pack_documents(frame(spark, rows).repartition(3), tokenizer_file(recipe.TOKENIZER), 1, 256)
+    pieces = pack_documents(frame(spark, rows).repartition(3), tokenizer_file(recipe.TOKENIZER), 1, 256, least_piece=1)
     found = recipe.with_checksums(pieces).collect()
     assert_packed(found, table("documents", rows).to_pylist(), 256)
 
@@ -145,3 +145,21 @@ def test_quanta_below_one_token_are_carried():
     served = windows_of(totals, totals, 512)
     owed = np.outer(served.sum(axis=1).cumsum(), totals) / sum(totals)
     assert served.sum(axis=0).tolist() == totals and np.abs(served.cumsum(axis=0) - owed).max() < 5
+
+
+@pytest.mark.parametrize("sources, least_turn", [(1, 64), (3, 5000), (40, 7), (5000, 64)])
+def test_small_sources_wait_for_whole_turns(sources, least_turn):
+    sizes = np.random.default_rng(sources).integers(1, 1500, sources)
+    totals, marks = [int(sizes.sum()) // 2, int(sizes.sum())], np.column_stack([sizes.cumsum() - sizes, sizes.cumsum()])
+    turns = RoundRobin.plan(totals, totals, 2048)
+    pieces = SharedQueue(turns, 1, totals[1], least_turn).cut(marks, np.zeros_like(sizes), sizes)
+    assert len(pieces.span) <= sources + turns.window_count * (2048 / least_turn + 1)
+    assert sources < 40 or np.median(pieces.length) >= least_turn
+
+    served = pieces.start + pieces.length
+    assert (marks[pieces.span, 0] + served == pieces.length.cumsum()).all()
+    first, _, offset = turns.slot(np.ones_like(pieces.window), pieces.window)
+    place = first + pieces.offset - offset
+    assert np.array_equal(np.sort(place), np.sort(np.append(place + pieces.length, 0))[:-1])
+    owed = (place + pieces.length) * sizes[pieces.span] / totals[1]
+    assert np.abs(served - owed).max() <= least_turn * max((totals[1] // least_turn).bit_length(), 1)
