@@ -9,71 +9,118 @@ every text if nothing was learned.
 Every row is judged by itself, whatever its id or extra columns, and an empty table gives no rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelftally.llm.columns import draw, whole_text
+from shelftally.llm.columns import draw, row_key, whole_text
+from shelftally.llm.joins import salted_join
 from shelftally.llm.suffix_automaton import PADDING, SuffixAutomaton
 from shelftally.llm.tasks import blocks, bounds_of, map_batches, map_groups, strings
 from shelftally.llm.words import LETTER, characters, code_points
+from shelftally.operators.frames import stack
+from shelftally.sources.files import saved
 
 UNDETERMINED = "und"
 
+# An automaton takes a few megabytes. More languages than this are scored in several passes.
+LANGUAGES_AT_ONCE = 32
+
 _PASSAGE_CHARACTERS = 500
 _OVERSAMPLING = 4
 
-# A parse starts afresh after this many bytes, so that all stretches of all texts can advance in step.
+# Texts are cut into stretches of this many bytes, so that all stretches of all texts can advance in step.
 _STRETCH_BYTES = 512
 _BLOCK_BYTES = 6 << 20
 
+# So many more bits, about those of a phrase, halve a language's odds.
+_HALVING_BITS = 24
+
+
+class StoredAutomata(Mapping[str, SuffixAutomaton]):
+    """Automata that stay in tables of the shared folder until one is asked for."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self._tables = tables
+
+    def __getitem__(self, lang: str) -> SuffixAutomaton:
+        (row,) = self._tables[lang].filter(F.col("lang") == lang).collect()
+        sources, targets = np.frombuffer(row.sources, np.int32), np.frombuffer(row.targets, np.int32)
+        return SuffixAutomaton(row.length, sources, np.frombuffer(row.symbols, np.uint8), targets)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
 
-def learn_languages(
-    labelled: DataFrame, reference_characters: int = 100_000, most_languages: int = 256
-) -> dict[str, SuffixAutomaton]:
+    def __len__(self) -> int:
+        return len(self._tables)
+
+
+def learn_languages(labelled: DataFrame, reference_characters: int = 100_000) -> StoredAutomata:
     """An automaton for each ``lang``, of about ``reference_characters`` in distinct passages drawn from all its texts.
 
-    Rows without a language or without letters are ignored. More than ``most_languages`` raise a ``ValueError``.
+    Rows without a language or without letters are ignored.
     """
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     texts = texts.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    volumes = texts.groupBy("lang").agg(F.sum(F.length("text"))).limit(most_languages + 1).collect()
-    if len(volumes) > most_languages:
-        raise ValueError(f"the labels name more than {most_languages} languages")
+    volumes = texts.groupBy("lang").agg(F.sum(F.length("text"))).collect()
 
-    automata, rates = {}, {lang: _OVERSAMPLING * reference_characters / volume for lang, volume in volumes}
+    tables, rates = {}, {lang: _OVERSAMPLING * reference_characters / volume for lang, volume in volumes}
     while rates:
         passages = _reference_passages(texts, rates, reference_characters)
         schema = "lang string, drawn long, length long, sources binary, symbols binary, targets binary"
-        built = map_groups(passages, "lang", _automaton_row, schema).collect()
-        for row in built:
-            sources, targets = np.frombuffer(row.sources, np.int32), np.frombuffer(row.targets, np.int32)
-            automata[row.lang] = SuffixAutomaton(row.length, sources, np.frombuffer(row.symbols, np.uint8), targets)
+        built = saved(map_groups(passages, "lang", _automaton_row, schema))
+        drawn = dict(built.select("lang", "drawn").collect())
+        tables |= dict.fromkeys(drawn, built)
         # A language that consists mostly of copies has fewer distinct passages than its volume suggests.
-        filled = {row.lang for row in built if row.drawn >= reference_characters}
-        rates = {lang: rate * _OVERSAMPLING**2 for lang, rate in rates.items() if rate < 1 and lang not in filled}
-    return dict(sorted(automata.items()))
+        short = (lang for lang, rate in rates.items() if rate < 1 and drawn.get(lang, 0) < reference_characters)
+        rates = {lang: rates[lang] * _OVERSAMPLING**2 for lang in short}
+    return StoredAutomata(tables)
 
 
-def identify_languages(docs: DataFrame, automata: dict[str, SuffixAutomaton]) -> DataFrame:
+def identify_languages(docs: DataFrame, automata: Mapping[str, SuffixAutomaton]) -> DataFrame:
     """For every row: ``doc_id``, ``lang_pred``, a ``score`` from 0 to 1 and the winner's ``bits_per_byte``.
 
-    The score is the winner's share when each further phrase halves a language's odds.
+    The score is the winner's share when each further phrase about halves a language's odds.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(automata.items())))
+    texts = docs.select(row_key().alias("doc"), F.when(whole_text().rlike(r"\p{L}"), whole_text()).alias("text"))
+    groups = list(batched(sorted(automata), LANGUAGES_AT_ONCE)) or [()]
+    winners, *others = (_winners(texts, {lang: automata[lang] for lang in group}) for group in groups)
+    if others:
+        winners = salted_join(winners.select("doc"), saved(_best_of(stack(winners, *others))), "doc")
+    return winners.select("doc.doc_id", "lang_pred", "score", F.try_divide("bits", "size").alias("bits_per_byte"))
+
+
+def _winners(texts: DataFrame, automata: dict[str, SuffixAutomaton]) -> DataFrame:
+    """A stored table of each text's best language among some, with its ``score`` among those and its ``bits``."""
+    shared = texts.sparkSession.sparkContext.broadcast(automata)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in blocks(batches, "text", _BLOCK_BYTES):
             letters = [text for part in blocks([block], "text") for text in _letters(strings(part["text"]))]
-            yield [block["doc_id"], *_identify(letters, shared.value)]
+            yield [block["doc"], *_identify(letters, shared.value)]
+
+    results = StructType.fromDDL("lang_pred string, score double, bits double, size long")
+    winners = saved(map_batches(texts, work, StructType([texts.schema[0], *results])))
+    shared.destroy()
+    return winners
+
 
-    texts = docs.select("doc_id", F.when(whole_text().rlike(r"\p{L}"), whole_text()).alias("text"))
-    results = StructType.fromDDL("lang_pred string, score double, bits_per_byte double")
-    return map_batches(texts, work, StructType([texts.schema[0], *results]))
+def _best_of(winners: DataFrame) -> DataFrame:
+    """For each ``doc``, the winner among those of the groups, scored against the languages of all."""
+    entry = F.struct("bits", "lang_pred", "size", "score")
+    ranked = winners.groupBy("doc").agg(F.sort_array(F.collect_set(entry)).alias("ranked"))
+    best = F.col("ranked")[0]
+
+    def with_odds(odds: Column, group: Column) -> Column:
+        return odds + F.try_divide(2 ** ((best["bits"] - group["bits"]) / _HALVING_BITS), group["score"])
+
+    score = F.coalesce(1 / F.aggregate("ranked", F.lit(0.0), with_odds), F.lit(0.0))
+    return ranked.select("doc", best.withField("score", score).alias("best")).select("doc", "best.*")
 
 
 def _reference_passages(texts: DataFrame, rates: dict[str, float], reference_characters: int) -> DataFrame:
@@ -106,20 +153,24 @@ def _letters(texts: list[str]) -> list[bytes]:
     return [b" " + line.rstrip(b" ") + b" " if line else b"" for line in lines]
 
 
-def _identify(texts: list[bytes], automata: dict[str, SuffixAutomaton]) -> list:
-    if not automata:
-        return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts), pa.float64())]
-    sizes = np.array(list(map(len, texts)))
-    stretches = -(-sizes // _STRETCH_BYTES)
+def phrase_counts(texts: list[bytes], automata: Iterable[SuffixAutomaton]) -> np.ndarray:
+    """For each automaton and text, the number of phrases in a greedy parse of the whole text."""
+    stretches = [-(-len(text) // _STRETCH_BYTES) for text in texts]
     padded = b"".join(text.ljust(count * _STRETCH_BYTES, bytes([PADDING])) for text, count in zip(texts, stretches))
     lanes = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, _STRETCH_BYTES).T)
-
     bounds = bounds_of(stretches)
-    phrases = np.array([np.diff(bounds_of(automaton.count_phrases(lanes))[bounds]) for automaton in automata.values()])
+    continued = np.setdiff1d(np.arange(bounds[-1]), bounds)
+    return np.array([np.diff(bounds_of(automaton.count_phrases(lanes, continued))[bounds]) for automaton in automata])
+
+
+def _identify(texts: list[bytes], automata: dict[str, SuffixAutomaton]) -> list:
+    sizes = np.array(list(map(len, texts)))
+    if not automata:
+        return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts), pa.float64()), sizes]
     # A phrase costs a pointer into the reference and a length, or else a byte spelled out.
     phrase_bits = np.log2([automaton.length + 1 for automaton in automata.values()]) + 8
-    bits = phrases * phrase_bits[:, None]
+    bits = phrase_counts(texts, automata.values()) * phrase_bits[:, None]
     least = bits.min(axis=0)
-    shares = 1 / np.exp2((least - bits) / phrase_bits.mean()).sum(axis=0)
+    shares = 1 / sum(np.exp2((least - bits) / _HALVING_BITS))
     names = np.array([*automata, UNDETERMINED], object)[np.where(sizes > 0, bits.argmin(axis=0), -1)]
-    return [names, np.where(sizes > 0, shares, 0.0), pa.array(least / np.maximum(sizes, 1), mask=sizes == 0)]
+    return [names, np.where(sizes > 0, shares, 0.0), least, sizes]

@@ -1,11 +1,14 @@
 """Suffix automata, and greedy parsing of many texts at once into phrases that a reference text contains."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 PADDING = 0
 
+_RUN_UP = 96
+
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
@@ -45,16 +48,34 @@ class SuffixAutomaton:
         sources, symbols, targets = table.reshape(-1, 3).T
         return cls(len(reference), sources.copy(), symbols.astype(np.uint8), targets.copy())
 
-    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """For each column of bytes, into how many longest substrings of the reference it falls, from the top.
+    def count_phrases(self, lanes: np.ndarray, continued: Sequence[int] = ()) -> np.ndarray:
+        """For each column of bytes, how many longest substrings of the reference begin in it, parsed from the top.
 
-        A byte that the reference lacks is a phrase by itself, and ``PADDING`` is none.
+        A byte that the reference lacks is a phrase by itself, and ``PADDING`` is none. The ``continued`` columns carry
+        on the parse of the one before them. All columns advance in step, so theirs starts from a guess, made from the
+        last bytes before them. It is nearly always right, and a column whose guess was wrong is parsed again alone.
         """
         moves, columns = self._moves()
-        state, phrases = np.zeros(lanes.shape[1], np.int32), np.zeros(lanes.shape[1], np.int32)
-        for symbols in lanes:
-            state = moves.take((state >> 1) + columns.take(symbols))
-            phrases += state & 1
+
+        def parse(rows: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            phrases = np.zeros_like(state)
+            for symbols in rows:
+                state = moves.take(state + columns.take(symbols))
+                phrases += state & 1
+                state >>= 1
+            return state, phrases
+
+        starts, continued = np.zeros(lanes.shape[1], np.int32), np.asarray(continued, int)
+        starts[continued] = parse(lanes[-_RUN_UP:], starts)[0][continued - 1]
+        ends, phrases = parse(lanes, starts)
+        table, starts, ends = memoryview(moves), starts.tolist(), ends.tolist()
+        for lane in continued.tolist():
+            if (state := ends[lane - 1]) != starts[lane]:
+                count = 0
+                for column in columns.take(lanes[:, lane]).tolist():
+                    move = table[state + column]
+                    state, count = move >> 1, count + (move & 1)
+                ends[lane], phrases[lane] = state, count
         return phrases
 
     def _moves(self) -> tuple[np.ndarray, np.ndarray]:

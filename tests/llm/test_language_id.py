@@ -1,14 +1,15 @@
 """Cross-parsing against a plain search for substrings, and on languages that are made up for the tests."""
 
 import random
+from itertools import takewhile
 
 import numpy as np
-import pytest
 
-from shelftally.llm.language_id import identify_languages, learn_languages
+from shelftally.llm import language_id
+from shelftally.llm.language_id import identify_languages, learn_languages, phrase_counts
 from shelftally.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import frame, numbered, prose
-from tests.support import values
+from tests.support import assert_same_rows, values
 
 SYLLABLES = {"open": "ta ne ri so lu", "closed": "at en ir os ul", "greek": "λα μο νι ση", "han": "山 川 田 水"}
 
@@ -16,7 +17,7 @@ SYLLABLES = {"open": "ta ne ri so lu", "closed": "at en ir os ul", "greek": "λ
 def phrases_by_search(text: bytes, reference: bytes) -> int:
     count = 0
     while text:
-        longest = max((length for length in range(1, len(text) + 1) if text[:length] in reference), default=1)
+        longest = max(takewhile(lambda length: text[:length] in reference, range(1, len(text) + 1)), default=1)
         text, count = text[longest:], count + 1
     return count
 
@@ -32,6 +33,25 @@ def test_phrases_are_the_longest_substrings():
         assert automaton.targets.max(initial=0) <= 2 * length
 
 
+def test_long_texts_have_the_phrases_of_one_greedy_parse():
+    reference = (prose("reference", 2000) + "abc" * 100).encode()
+    texts = [prose(key, 150 * key).encode() for key in range(12)] + [reference[100:5000], b"abc" * 3000, b"z" * 1024]
+    expected = [phrases_by_search(text, reference) for text in texts]
+    assert phrase_counts(texts, [SuffixAutomaton.of(reference)]).tolist() == [expected] and expected[-3] == 1
+
+
+def test_three_hundred_languages_are_scored_alike_in_groups_and_at_once(spark, monkeypatch):
+    scripts = {f"lang{key}": " ".join(chr(0x4E00 + 2 * key + place) for place in range(4)) for key in range(300)}
+    automata = dict(learn_languages(frame(spark, [(0, prose(0, 60, signs), lang) for lang, signs in scripts.items()])))
+    rows = [*enumerate(prose(1, 12, signs) for signs in scripts.values()), *[(300, chr(0x4E10)), (301, None)] * 2]
+    results = []
+    for at_once in (110, 300):
+        monkeypatch.setattr(language_id, "LANGUAGES_AT_ONCE", at_once)
+        results.append(identify_languages(frame(spark, rows), automata))
+    assert_same_rows(*results)
+    assert values(results[0], "doc_id", "lang_pred")[:300] == list(enumerate(scripts))
+
+
 def test_unequal_references_and_many_copies_mislead_nothing_and_whole_texts_count(spark):
     volumes = {"open": 200, "closed": 2, "greek": 5}
     rows = [(0, prose(key, 100, SYLLABLES[lang]), lang) for lang, count in volumes.items() for key in range(count)]
@@ -44,9 +64,7 @@ def test_unequal_references_and_many_copies_mislead_nothing_and_whole_texts_coun
     assert [lang for _, lang in values(predicted, "doc_id", "lang_pred")] == [*SYLLABLES, "closed", "und", "und"]
 
 
-def test_a_tie_goes_to_the_first_name_and_too_many_languages_raise(spark):
+def test_a_tie_goes_to_the_first_name(spark):
     docs = frame(spark, [(1, "same text", "b"), (2, "same text", "a")])
     assert values(identify_languages(docs, learn_languages(docs)), "lang_pred", "score") == [("a", 0.5)] * 2
     assert values(identify_languages(docs, {}), "lang_pred", "score") == [("und", 0.0)] * 2
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        learn_languages(docs, most_languages=1)
