@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)`` and learns what it needs from the documents that reach it. All but the last
 return the rows that they keep with their columns unchanged, extra ones included. Null and empty texts go at the first
 stage and repeated rows at the second; null ids, languages and sources pass. An empty table stays empty throughout.
+Texts of any length are read whole. On a tie, a score at the threshold passes and the copy with the smallest id stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from shelftally.llm.mixing import mix_documents
 from shelftally.llm.near_dedup import drop_near_duplicates
 from shelftally.llm.quality_classifier import drop_low_quality, train_quality_classifier
 from shelftally.llm.topics import learn_topics
-from shelftally.sources.files import saved
+from shelftally.sources.files import discarding_saved, saved_alone
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +53,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
+    """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read back.
+
+    A stage's own tables go as soon as its result is written, and only the last result is left at the end.
+    """
     *filters, (_, last) = STAGES
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     with scratch_tables() as store:
         for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
-        return saved(last(spark, docs, sf_dir))
+            with discarding_saved(spark):
+                docs = store(stage(spark, docs, sf_dir))
+        return saved_alone(spark, lambda: last(spark, docs, sf_dir))
