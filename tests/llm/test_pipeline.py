@@ -1,6 +1,9 @@
 """The stages from raw documents to packed sequences."""
 
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -24,7 +27,15 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
         kept.append(values(docs, "doc_id"))
     assert kept[:3] == [list(range(170)), list(range(160)), list(range(150))]
     assert 70 < len(kept[3]) < 110
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     assert_packed(corpus_pipeline.run(spark, folder).collect(), docs.collect(), 2048)
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_only_packing_needs_the_tokenizers_package():
+    without_it = "import sys; sys.modules['tokenizers'] = None; import corpus_pipeline, shelftally.llm.queries"
+    subprocess.run([sys.executable, "-c", without_it], cwd=Path(corpus_pipeline.__file__).parent, check=True)
 
 
 @pytest.mark.parametrize("kind", ["odd", "empty"])
@@ -32,8 +43,11 @@ def test_every_stage_takes_odd_input_and_keeps_its_columns(spark, corpora, kind)
     docs = spark.read.parquet(f"{corpora[kind]}/documents.parquet")
     given = docs.collect()
     with ThreadPoolExecutor() as pool:
+        whole_run = pool.submit(corpus_pipeline.run, spark, corpora[kind])
         *filtered, pieces = pool.map(lambda stage: saved(stage[1](spark, docs, corpora[kind])), corpus_pipeline.STAGES)
     assert_packed(pieces.collect(), given, 2048)
+    packed = set(values(whole_run.result(), "doc_id"))
+    assert bool(packed) == bool(given) and packed <= {row.doc_id for row in given} - {1, 2, 3}
     for result in filtered:
         assert result.dtypes == docs.dtypes and set(CLASHING) < set(result.columns)
         assert set(result.collect()) <= set(given)

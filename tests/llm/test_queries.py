@@ -7,6 +7,7 @@ from zlib import crc32
 import pytest
 
 from shelftally.llm import queries
+from tests.llm import plain
 from tests.llm.corpus import stated_rows, stored_rows
 from tests.llm.test_packing import assert_packed
 from tests.support import assert_same_rows
@@ -68,6 +69,13 @@ def test_query_matches_its_sql(result, corpora, name, kind):
     assert_same_rows([{column: row[column] for column in expected[0]} for row in result(name, kind)], expected)
 
 
+@pytest.mark.parametrize("kind", KINDS[:2])
+@pytest.mark.parametrize("name", ["exact_duplicates", "archived_pages", "license_report", "quality_verdicts"])
+def test_query_matches_plain_python(result, corpora, name, kind):
+    expected = list(getattr(plain, name)(stored_rows(corpora[kind], "pages" if "pages" in name else "documents")))
+    assert_same_rows([{column: row[column] for column in expected[0]} for row in result(name, kind)], expected)
+
+
 @pytest.mark.parametrize("kind", KINDS)
 def test_every_token_is_packed_once(result, corpora, kind):
     assert_packed(result("packed_pieces", kind), stored_rows(corpora[kind], "documents"), 2048)
@@ -91,6 +99,13 @@ def test_toxicity_of_held_out_documents(result, corpora):
     assert outcomes[0, 1] <= 1 and outcomes[1, 1] > outcomes[1, 0]
 
 
+def test_nine_in_ten_held_out_toxic_documents_are_found_in_the_larger_sample(spark, data_root):
+    scores = by_id(queries.toxicity_scores(spark, str(data_root / "sf0.1")).filter("held_out").collect())
+    labels = [row for row in stored_rows(data_root / "sf0.1", "labels") if row["doc_id"] in scores]
+    outcomes = Counter((row["toxic"], scores[row["doc_id"]].predicted) for row in labels)
+    assert outcomes[1, 1] >= 9 * outcomes[1, 0] and outcomes[0, 0] >= 99 * outcomes[0, 1]
+
+
 def test_languages_of_held_out_documents(result, corpora):
     predicted = by_id(result("predicted_languages", "sample"))
     assert all(row.held_out == (crc32(str(key).encode()) % 4 == 2) for key, row in predicted.items())
