@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftally.llm.bloom import BloomFilter
-from shelftally.llm.columns import boxed, lower_ascii, row_key, value_key, whole_text
+from shelftally.llm.columns import boxed, row_key, value_key, whole_text
 from shelftally.llm.joins import attach, attach_to_few, salted_join, scratch_tables
 from shelftally.operators.frames import with_costly_column
 from shelftally.sources.files import saved
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x80-\xFF]++"
 _ROUNDING = 1e-9
 
 
@@ -100,7 +100,13 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> tuple[D
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    return with_costly_column(rows, "words", F.regexp_extract_all(lower_ascii(whole_text()), F.lit(_WORD), 0))
+    """Add the ``words``, in a form that serves only to compare them.
+
+    Each byte of UTF-8 is read as a Latin-1 letter, so that the fast ``lower`` can stand in for ``translate``. Beyond
+    A to Z it then changes only the first byte of two-byte sequences, which their length still tells from all others.
+    """
+    lowered = F.lower(F.decode(whole_text().cast("binary"), "ISO-8859-1"))
+    return with_costly_column(rows, "words", F.regexp_extract_all(lowered, F.lit(_WORD), 0))
 
 
 def _windows(benchmark: DataFrame, rule: Containment) -> DataFrame:
