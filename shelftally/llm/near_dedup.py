@@ -190,8 +190,7 @@ def _sketches(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 def _words(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     def encode(texts: list[str]) -> list[list]:
         sequences = [words.astype(_WORD) for words in word_sequences(texts)]
-        screens = [method.screen_keys(method.labelled_shingles(words)) for words in sequences]
-        return [[words.tobytes() for words in sequences], screens]
+        return [[words.tobytes() for words in sequences], list(map(method.screen_keys, sequences))]
 
     return map_texts(docs, encode, "words binary, screen array<int>")
 

@@ -15,8 +15,9 @@ from shelftally.llm.words import DIGIT, LETTER, Words, ngram_hashes, scramble
 _RANKS_AT_ONCE = 1 << 20
 _ROUNDING = 1e-6
 
-# A text of at least this many shingles has a finer sketch too, which a pair at the threshold fails this rarely.
+# A text with this number and share of distinct shingles has a finer sketch too. Similar pairs fail it very rarely.
 _SCREENED_SHINGLES = 64
+_SCREENED_SHARE = 0.95
 _SCREEN_SAMPLES = 128
 _SCREEN_PICKS = 5
 _SCREEN_MISSES = 1e-6
@@ -71,9 +72,15 @@ class OrderMinHash:
         in_text_order = labelled[np.sort(np.concatenate(lowest), axis=1)]
         return (in_text_order @ self._place_factors[:picks] + self._rankings).view(np.int64)
 
-    def screen_keys(self, labelled: np.ndarray) -> np.ndarray | None:
-        """A finer sketch, to tell candidates whose passages stand in another order. Short texts are just aligned."""
-        return self._screen.keys(labelled).astype(np.int32) if len(labelled) >= _SCREENED_SHINGLES else None
+    def screen_keys(self, words: np.ndarray) -> np.ndarray | None:
+        """A finer sketch, to tell candidates whose passages stand in another order.
+
+        Short texts have none and are just aligned. So are repetitive ones, in which an edit shifts later labels.
+        """
+        shingles = self.shingles(words)
+        if len(np.unique(shingles)) < max(_SCREENED_SHINGLES, _SCREENED_SHARE * len(shingles)):
+            return None
+        return self._screen.keys(self.labelled_shingles(words)).astype(np.int32)
 
     @cached_property
     def least_screen_keys(self) -> int:

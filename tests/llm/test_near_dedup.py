@@ -121,8 +121,9 @@ def test_the_finer_sketch_lets_pairs_at_the_threshold_pass():
         length = 4 + 45 * (2 + key % 8)
         text = prose(key, length)
         pair = word_sequences([text, edited(text, range(20, length, 45))])
-        first, second = (METHOD.screen_keys(METHOD.labelled_shingles(words)) for words in pair)
+        first, second = map(METHOD.screen_keys, pair)
         assert METHOD.are_similar(*pair) and len(np.intersect1d(first, second)) >= METHOD.least_screen_keys > 10
+    assert METHOD.screen_keys(*word_sequences([prose("refrain") * 5])) is None
 
 
 def test_crowded_buckets_lose_no_link_on_the_ways_for_large_tables(spark, as_if_huge, monkeypatch):
