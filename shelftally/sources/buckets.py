@@ -68,9 +68,9 @@ def open_buckets(folder: TableFolder, name: str, keys: DataFrame) -> Buckets:
     arriving, touched = keys.dropna().agg(F.approx_count_distinct(key), F.collect_set(layout.bucket_of(key))).first()
     if (needed := layout_for(name, arriving)).buckets >= _OUTGROWN * layout.buckets:
         return Buckets(folder.read(name), needed, needed.buckets)
-    rows, stored = folder.read(name, touched, layout), folder.partitions(name)
-    folders = [path for bucket in map(str, touched) for path in stored.get(bucket, [])]
-    if folder.is_partitioned(name) or len(folders) == len(touched):
-        if (bucketed := layout.bucketed_scan(folder.spark, rows.schema, folders)) is not None:
-            return Buckets(bucketed, layout, len(touched), in_place=True)
-    return Buckets(rows, layout, len(touched))
+    rows, bucketed = folder.read(name, touched, layout), None
+    if folder.is_partitioned(name):
+        stored = folder.partitions(name)
+        folders = [path for bucket in touched for path in stored.get(str(bucket), [])]
+        bucketed = layout.bucketed_scan(folder.spark, rows.schema, folders)
+    return Buckets(rows if bucketed is None else bucketed, layout, len(touched), in_place=bucketed is not None)

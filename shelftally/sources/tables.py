@@ -149,8 +149,10 @@ class TableFolder:
     def read_within(self, name: str, dates: DateRange) -> DataFrame:
         """The rows of a table with a ``date`` in the range. The folders of other days aren't even listed."""
         table = self._find(name, SCHEMAS.get(name))
-        inside = {day: folders for day, folders in table.partitions.items() if dates.includes(day)}
-        return dates.within(stack(*self._scans(replace(table, partitions=inside))))
+        if isinstance(table.layout, ByDay):
+            inside = {day: folders for day, folders in table.partitions.items() if dates.includes(day)}
+            table = replace(table, partitions=inside)
+        return dates.within(stack(*self._scans(table)))
 
     def read_since(self, name: str, start: date) -> DataFrame:
         """A table from a day on."""
