@@ -1,7 +1,10 @@
 """The learned scorers on texts that they haven't seen. The insults and groups are made up for the tests."""
 
 import random
+import re
 from dataclasses import replace
+from itertools import combinations, product
+from math import prod
 
 import numpy as np
 import pytest
@@ -17,6 +20,7 @@ from shelftally.llm.quality_classifier import (
 )
 from shelftally.llm.quality_rules import apply_quality_rules, log_likelihood_ratios
 from shelftally.llm.toxicity import train_toxicity_model
+from shelftally.llm.words import Words
 from tests.llm.corpus import frame, numbered, prose, stored_rows
 from tests.support import values
 
@@ -52,6 +56,16 @@ def test_the_label_model_recovers_accuracies_and_beats_a_majority():
     assert ((model.posterior(votes) > 0.5) == truth).mean() > (majority == truth).mean() + 0.03
 
 
+def test_the_posterior_label_is_bayes_rule_over_the_votes():
+    patterns = np.array(list(product(range(3), repeat=4)))
+    model = LabelModel.estimate(patterns, np.random.default_rng(2).integers(1, 50, len(patterns)))
+    expected = []
+    for votes in patterns:
+        bad, good = (model.shares[label] * prod(model.habits[range(4), votes, label]) for label in (0, 1))
+        expected.append(good / (good + bad))
+    assert model.posterior(patterns) == pytest.approx(expected)
+
+
 def test_weak_labels_teach_the_scorer_every_kind_of_junk(spark):
     corpus = [junk(key // 6) if key % 6 == 0 else prose(key) for key in range(360)]
     classifier = train_quality_classifier(numbered(spark, corpus), sample_size=250)
@@ -76,6 +90,21 @@ def test_the_machine_equals_its_definition_and_its_gradient_the_slope():
     assert Machine(parameters).gradient(row, np.ones(1)).ravel() == pytest.approx(slopes, abs=1e-4)
 
 
+def test_a_toxicity_score_sums_the_distinct_terms_and_their_pairs():
+    def terms_of(text: str) -> set[str]:
+        words = re.findall(r"\w+", text.lower())
+        return {word[:length] for word in words for length in (*toxicity.STEM_LENGTHS, None)}
+
+    known = sorted(terms_of(prose("known", 100)))
+    parameters = np.random.default_rng(3).normal(0, 0.1, (3, len(known) + 1))
+    hashes = (Words([" ".join(known)]).hashes() >> np.uint64(33)).astype(np.int32)
+    for text in (prose(key, 5 * key) for key in range(12)):
+        held = [column for term, column in zip(known, parameters.T) if term in terms_of(text)]
+        pairs = sum(one[1:] @ other[1:] for one, other in combinations(held, 2))
+        odds = np.exp(parameters[0, -1] + sum(column[0] for column in held) + pairs)
+        assert toxicity.ToxicityModel(hashes, Machine(parameters)).scores([text]) == pytest.approx([odds / (1 + odds)])
+
+
 def test_factors_learn_an_interaction_that_weights_cannot(spark, monkeypatch):
     monkeypatch.setattr(learning, "_ENTRIES_PER_SHARD", 4_000)
     remarks = [remark(key) for key in range(2000)]
