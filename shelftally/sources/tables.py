@@ -51,7 +51,7 @@ class Append:
 
 @dataclass(frozen=True)
 class ReplacePartitions:
-    """The whole new content of the partitions that its rows fall in. Others stay untouched.
+    """The whole new content of the partitions that its rows fall in, and of any ``cleared``. Others stay untouched.
 
     To ``deal`` the rows costs a shuffle. Without it, each task writes a file for each partition that it has rows of.
     """
@@ -59,12 +59,17 @@ class ReplacePartitions:
     rows: DataFrame
     layout: Layout = BY_DAY
     deal: bool = True
+    cleared: Collection[str] = ()
 
 
 class ExtendPartitions(ReplacePartitions):
     """Rows to add to the partitions that they fall in."""
 
 
+class FileLooseRows(ExtendPartitions):
+    """Rows to add to the partitions that they fall in, in place of all that the table has outside partitions."""
+
+
 class ReplaceTable(ReplacePartitions):
     """The whole new content of a table, in partitions. Nothing is left of the earlier one."""
 
@@ -158,6 +163,10 @@ class TableFolder:
         """A table from a day on."""
         return self.read_within(name, DateRange(start))
 
+    def read_loose(self, name: str) -> DataFrame:
+        """The rows of a table that lie in no partition."""
+        return stack(*self._scans(replace(self._find(name, SCHEMAS.get(name)), partitions={})))
+
     def scans(self, name: str) -> list[DataFrame]:
         """What ``read`` puts together. Each of these still knows the file that a row comes from."""
         return self._scans(self._find(name, SCHEMAS.get(name)))
@@ -266,10 +275,13 @@ class TableFolder:
         extends = isinstance(change, ExtendPartitions)
         earlier = table.partitions if extends else {}
         partitions = {value: [*earlier.get(value, []), f"{folder}/{child}"] for value, child in written.items()}
-        table = replace(table, partitions=table.partitions | partitions, layout=layout)
+        kept = {value: folders for value, folders in table.partitions.items() if value not in change.cleared}
+        table = replace(table, partitions=kept | partitions, layout=layout)
+        if isinstance(change, FileLooseRows):
+            return replace(table, folders=[], replaced=[])
         if extends or not table.folders:
             return table
-        replaced = sorted({*table.replaced, *written})
+        replaced = sorted({*table.replaced, *written, *change.cleared})
         is_all = isinstance(layout, ByKey) and len(replaced) == layout.buckets
         return replace(table, folders=[], replaced=[]) if is_all else replace(table, replaced=replaced)
 
