@@ -19,6 +19,7 @@ from shelftally.jobs import (
     cycles,
     dashboards,
     database_copy,
+    derived_histories,
     document_load,
     document_migration,
     maintenance,
@@ -45,6 +46,7 @@ JOBS = {
     "merge-products": snapshot_load.merge_products,
     "merge-prices": snapshot_load.merge_price_snapshots,
     "merge-stock": snapshot_load.merge_stock_snapshots,
+    "derive-histories": derived_histories.refresh_histories,
     "archive": archive.archive_responses,
     "import-responses": response_import.import_responses,
     "import-documents": document_load.import_documents,

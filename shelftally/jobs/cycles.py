@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.jobs.dashboards import inventory_reports, refresh_sales_page, write_sales_page
+from shelftally.jobs.derived_histories import derive_histories
 from shelftally.jobs.document_load import load_documents
 from shelftally.jobs.document_migration import clock_time, flat_tables, migrate_documents, migrate_store
 from shelftally.jobs.monitoring import LAST_CHECK, next_check
-from shelftally.jobs.snapshot_load import derive_histories, load_listed_categories
+from shelftally.jobs.snapshot_load import load_listed_categories
 from shelftally.operators.filters import ALL_TIME, DateRange
 from shelftally.operators.migration import migrated_category_sales
 from shelftally.sources.tables import TableFolder

@@ -14,6 +14,7 @@ from shelftally.operators.filters import ALL_TIME, DateRange, PageRange
 from shelftally.operators.frames import stack
 from shelftally.operators.warehouse import merge_documents, project_documents, rejected_documents
 from shelftally.sources.buckets import Buckets, open_buckets
+from shelftally.sources.derived import Derivation
 from shelftally.sources.feeds import read_feed, spread
 from shelftally.sources.files import staged
 from shelftally.sources.tables import Change, TableFolder
@@ -43,7 +44,8 @@ def export_documents(spark: SparkSession, store: str, warehouse: str) -> DataFra
 def write_export(store: TableFolder, folder: TableFolder, merged: Callable[[Buckets, DataFrame], Change]) -> None:
     """Write, without publishing, the quarantine and what ``merged`` makes of stored buckets and projected documents."""
     folder.ensure(WAREHOUSE, exact=True)
-    buckets = _unexported_buckets(store, folder)
+    export = Derivation(store, DOCUMENTS, folder, WAREHOUSE, _LAST_EXPORT)
+    buckets = export.stale_partitions()
     if buckets == []:
         return
     with staged(project_documents(spread(store.read(DOCUMENTS, buckets)))) as projected:
@@ -52,25 +54,7 @@ def write_export(store: TableFolder, folder: TableFolder, merged: Callable[[Buck
             rejected = stack(rejected, folder.read(REJECTED).join(projected, "mongo_id", "left_anti"))
         stored = open_buckets(folder, WAREHOUSE, projected.filter("reason IS NULL").select("row.id"))
         folder.write({WAREHOUSE: merged(stored, projected), REJECTED: rejected})
-    folder.progress[_LAST_EXPORT] = {DOCUMENTS: _writes(store, DOCUMENTS), WAREHOUSE: _writes(folder, WAREHOUSE)}
-
-
-def _unexported_buckets(store: TableFolder, folder: TableFolder) -> list[str] | None:
-    """The buckets of the store that the warehouse may differ from, or None if it may differ anywhere."""
-    last = folder.progress.get(_LAST_EXPORT, {})
-    seen, exported = set(last.get(DOCUMENTS, ())), _writes(folder, WAREHOUSE)
-    if seen.isdisjoint(_writes(store, DOCUMENTS)) or not exported or exported != last[WAREHOUSE]:
-        return None
-    return [bucket for bucket, (path,) in store.partitions(DOCUMENTS).items() if _write_id(path) not in seen]
-
-
-def _writes(folder: TableFolder, name: str) -> list[str]:
-    """The writes that make up a table. None are named if it has plain files, which can change unnoticed."""
-    return sorted(set(map(_write_id, folder.locations(name)))) if folder.is_partitioned(name) else []
-
-
-def _write_id(partition: str) -> str:
-    return partition.split("/")[-2]
+    export.note()
 
 
 def crawl_to_warehouse(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelftally.functions.measures import total
 from shelftally.functions.periods import period_label
 from shelftally.operators.filters import DateRange
+from shelftally.operators.frames import latest
 
 RECENT_DAYS = 7
 
@@ -45,6 +46,11 @@ def as_stock_history(snapshots: DataFrame) -> DataFrame:
     return _as_history(stock_changes(snapshots).fillna(0, moves), moves)
 
 
+def levels_before(snapshots: DataFrame, day: date) -> DataFrame:
+    """Each product's last known level before a day, which is all that later movements need of earlier snapshots."""
+    return latest(_known_levels(snapshots).filter(~DateRange(day).holds()), ["product_id"], ["date"])
+
+
 def as_price_history(snapshots: DataFrame) -> DataFrame:
     """Each day's prices as the record that the reports read."""
     return _as_history(snapshots, ["price", "original_price"])
