@@ -9,7 +9,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelftally.functions.periods import STORED_DAY
 from shelftally.operators import migration
+from shelftally.operators.frames import stack
 from shelftally.operators.migration import HISTORIES
 from shelftally.operators.upserts import with_audit_times
 from shelftally.sources.buckets import layout_for
@@ -17,13 +19,16 @@ from shelftally.sources.feeds import read_feed, spread
 from shelftally.sources.files import discarding_saved, staged
 from shelftally.sources.layouts import BY_DAY, in_day_order
 from shelftally.sources.schemas import SCHEMAS
-from shelftally.sources.tables import Append, ReplaceTable, TableFolder
+from shelftally.sources.tables import Append, Change, FileLooseRows, ReplaceTable, TableFolder
 
 FLAT_TABLES = ("products", *HISTORIES)
 LOG = "migration_log"
 REJECTS = "migration_rejects"
 LAST_LINE = "last_export_line"
 
+# A history has at most so many rows outside its days, which every ranged report has to open.
+MOST_LOOSE_ROWS = 2_000_000
+
 
 def migrate_documents(spark: SparkSession, landing: str, tables: str, run_time: datetime | None = None) -> DataFrame:
     """Replace the product, stock history, price history and reject tables, and return the run's log row.
@@ -98,6 +103,18 @@ def history_outputs(records: DataFrame) -> dict[str, DataFrame]:
     return {**histories, REJECTS: migration.rejects(records)}
 
 
+def added_history(folder: TableFolder, name: str, rows: DataFrame) -> Change:
+    """The change that adds rows of any days to a history, and rewrites no day that it has.
+
+    A few rows would leave a tiny file in every day, so they wait in files sorted by date. Once too many have gathered,
+    they are filed together. No row is written more than twice.
+    """
+    loose = stack(rows, folder.read_loose(name).drop(STORED_DAY)) if folder.has(name) else rows
+    if (count := loose.count()) <= MOST_LOOSE_ROWS:
+        return Append(rows.sortWithinPartitions("date"))
+    return FileLooseRows(in_day_order(loose, count), deal=False)
+
+
 def audited(folder: TableFolder, name: str, rows: DataFrame, now: Column) -> DataFrame:
     """The new content of a flat table with its audit times."""
     columns = SCHEMAS[name].names

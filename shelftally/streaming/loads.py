@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from shelftally.jobs import snapshot_load
 from shelftally.jobs.document_load import DOCUMENTS, polled_documents
-from shelftally.jobs.document_migration import LAST_LINE, clock_time, history_outputs
+from shelftally.jobs.document_migration import LAST_LINE, REJECTS, added_history, clock_time, history_outputs
 from shelftally.operators import migration
 from shelftally.operators.filters import FULL_CRAWL, PageRange
 from shelftally.operators.frames import having_keys, stack
@@ -65,9 +65,8 @@ def stream_migration(
 ) -> StreamingQuery:
     """Migrate numbered export lines, arriving in any order, into new flat tables or those of a full migration.
 
-    With ``json_lines``, the feed is plain JSON-lines files, whose lines are numbered as they arrive. A batch would
-    leave a tiny file in every day, so its history rows are appended in files sorted by date instead, until the next
-    full migration or ``partition_tables`` files them.
+    With ``json_lines``, the feed is plain JSON-lines files, whose lines are numbered as they arrive. History rows
+    are filed by day as soon as enough of them have gathered, so ranged reports stay cheap however long it runs.
     """
 
     def write(batch: DataFrame, folder: TableFolder) -> None:
@@ -83,10 +82,10 @@ def stream_migration(
             merged = migration.merge_product_versions(stack(versions, old.select(*versions.columns)))
             products = with_audit_times(merged, old, "product_id", migration.PRODUCT_COLUMNS, now)
             added = history_outputs(records)
+            changes = {"products": stored.with_rows(products, "product_id"), REJECTS: Append(added[REJECTS])}
             for name in migration.HISTORIES:
-                added[name] = added[name].withColumn("created_at", now).sortWithinPartitions("date")
-            changes = {name: Append(rows) for name, rows in added.items()}
-            folder.write({"products": stored.with_rows(products, "product_id"), **changes})
+                changes[name] = partial(added_history, folder, name, added[name].withColumn("created_at", now))
+            folder.write(changes)
 
     if json_lines:
         stream = read_line_stream(spark, feed, pace.max_files)

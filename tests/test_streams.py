@@ -8,8 +8,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from shelftally.functions.labels import LOW_STOCK, OUT_OF_STOCK
+from shelftally.jobs import document_migration
 from shelftally.jobs.document_load import upsert_documents
 from shelftally.jobs.document_migration import migrate_documents
+from shelftally.jobs.range_reports import report_range
+from shelftally.operators.filters import DateRange
 from shelftally.sources.layouts import ByKey
 from shelftally.sources.tables import TableFolder
 from shelftally.streaming import loads, reports
@@ -151,6 +154,18 @@ def test_a_stream_carries_on_from_a_full_migration(spark, tmp_path):
     assert values(folder.read("stock_history"), "line_no") == [1, 2]
 
 
+def test_streamed_history_is_filed_by_day_once_enough_has_gathered(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(document_migration, "MOST_LOOSE_ROWS", 3)
+    moves = [{"date": f"2025-09-0{day} 23:59:59", "stock_decreased": day} for day in (5, 6)]
+    lines = export_lines(*({"id": "a", "price": 10, "stock_history": moves} for _ in range(5)))
+    output = deliver(loads.stream_migration, "document_export", lines[:1], lines[1:2], lines[2:4], lines[4:])
+    assert values(output.read("stock_history"), "line_no") == sorted([1, 2, 3, 4, 5] * 2)
+    assert values(output.read_loose("stock_history"), "line_no") == [5, 5]
+    assert [len(writes) for writes in output.partitions("stock_history").values()] == [2, 2]
+    assert spoil((tmp_path / "output").glob("stock_history/*/day=2025-09-05/*.parquet"))
+    assert values(report_range(spark, output.path, DateRange(date(2025, 9, 6))), "units", "revenue") == [(30, 300)]
+
+
 def test_a_batch_load_and_the_document_stream_can_take_turns(spark, tmp_path):
     feed = [poll(seq, f"2026-01-15 1{seq}:00", sold=seq * 10, stock=9 - seq) for seq in range(3)]
     store, landed = str(tmp_path / "store"), tmp_path / "feed"
