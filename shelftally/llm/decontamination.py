@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftally.llm.bloom import BloomFilter
-from shelftally.llm.columns import boxed, row_key, value_key, whole_text
+from shelftally.llm.columns import boxed, let, row_key, value_key, whole_text
 from shelftally.llm.joins import attach, attach_to_few, salted_join, scratch_tables
-from shelftally.operators.frames import with_costly_column
+from shelftally.operators.frames import stack, with_costly_column
 from shelftally.sources.files import saved
 
 _WORD = r"[a-z0-9\x80-\xFF]++"
+_BETWEEN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _ROUNDING = 1e-9
 
 
@@ -80,6 +81,50 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment =
     return rows.filter(F.col("leaks").isNull()).select("row.*")
 
 
+def mask_leaks(docs: DataFrame, benchmark: DataFrame, rule: Containment = VERBATIM, mask: str = "[…]") -> DataFrame:
+    """All rows, with the ``mask`` in place of each span from its first letter to its last. Nothing else changes.
+
+    This saves a book that quotes one question. The default mask counts as a word, so what stood on both sides of a span
+    can't join into a new verbatim occurrence. Hardly any text is shuffled but those that leak.
+    """
+    _, occurrences, _ = _search(docs, benchmark, rule)
+    spans = saved(_spans(occurrences).select("doc", "spans"))
+    likely, clean = BloomFilter.of_keys(spans, "doc").split(boxed(docs, doc=row_key()), "doc")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_masked(F.col("row.text"), mask))
+    masked = salted_join(likely, spans, "doc", "left").select(F.col("row").withField("text", text).alias("row"))
+    return masked.union(clean.select("row")).select("row.*")
+
+
+def leaked_items(docs: DataFrame, benchmark: DataFrame, rule: Containment = VERBATIM) -> DataFrame:
+    """For every ``item_id`` with words: its ``n_windows``, the ``n_leaked`` of them and the ``n_docs`` that hold any.
+
+    It tells which items can't test a model that has already seen the corpus. Repeated windows and rows count once.
+    """
+    _, occurrences, owners = _search(docs, benchmark, rule)
+    named = owners.filter(F.col("item_id").isNotNull())
+    quoting = salted_join(occurrences.select("doc", "window").distinct(), named, "window")
+    counted = {
+        "n_windows": named,
+        "n_leaked": named.join(occurrences.select("window").distinct(), "window"),
+        "n_docs": quoting.select("item_id", "doc").distinct(),
+    }
+    marks = stack(*(rows.select("item_id", F.lit(True).alias(name)) for name, rows in counted.items()))
+    return marks.groupBy("item_id").agg(*(F.count(name).alias(name) for name in counted))
+
+
+def _masked(text: Column, mask: str) -> Column:
+    """The text with its ``spans`` masked. After a leading space, gaps and words take turns: word i is part 2i + 1."""
+
+    def outside(parts: Column) -> Column:
+        firsts = F.array_prepend(F.col("spans.end"), 0)
+        lasts = F.array_append(F.col("spans.start"), F.size(parts))
+        return F.zip_with(firsts, lasts, lambda first, last: F.slice(parts, 2 * first + 1, 2 * (last - first) + 1))
+
+    gap_or_word = F.lit(f"[{_BETWEEN_WORDS}]++|[^{_BETWEEN_WORDS}]++")
+    kept = let(F.regexp_extract_all(F.concat(F.lit(" "), text), gap_or_word, 0), outside)
+    return F.substr(F.array_join(F.transform(kept, lambda parts: F.array_join(parts, "")), mask), F.lit(2))
+
+
 def _search(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Three stored tables: every row's ``n_words``, the verified occurrences, and the items that own each window."""
     owned = saved(_windows(benchmark, rule))

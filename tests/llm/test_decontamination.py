@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.llm import decontamination
-from shelftally.llm.decontamination import VERBATIM, Containment, drop_contaminated, find_leaks
+from shelftally.llm.decontamination import (
+    VERBATIM,
+    Containment,
+    drop_contaminated,
+    find_leaks,
+    leaked_items,
+    mask_leaks,
+)
 from tests.llm.corpus import edited, frame, numbered, prose
 from tests.support import assert_same_rows, values
 
@@ -105,6 +112,52 @@ def test_an_edited_item_is_found_whole_by_a_lower_threshold(spark):
     assert values(loose, "doc_id", "spans") == [(0, [(24, 84)]), (1, [])]
 
 
+def test_masked_texts_equal_brute_force(spark):
+    texts, items = awkward_corpus()
+    expected = []
+    for words, leaks in zip(map(str.split, texts), brute_force_leaks(texts, items, VERBATIM)):
+        for span in reversed(leaks["spans"]):
+            words[span["start"] : span["end"]] = ["[…]"]
+        expected.append(" ".join(words))
+    masked = mask_leaks(numbered(spark, texts), benchmark(spark, items))
+    assert values(masked, "doc_id", "text") == [*enumerate(expected)]
+    assert not any(row["n_hit"] for row in brute_force_leaks(expected, items, VERBATIM))
+
+
+def test_masking_keeps_all_marks_and_spaces_around_a_span(spark, as_if_huge):
+    masked = {
+        '\n"Trà 🔥 XANH!"  A_b\0': '\n"$1!"  A_b\0',
+        "trà-🔥\r\nxanh or trà 🔥 xanh": "$1 or $1",
+        "trà trà 🔥 xanh 🔥 xanh": "trà $1 🔥 xanh",
+        "TRÀ 🔥 xanh ": "TRÀ 🔥 xanh ",
+    }
+    docs, items = frame(spark, [(0, text) for text in masked] * 25), benchmark(spark, ["trà 🔥 xanh"])
+    assert values(mask_leaks(docs, items, mask="$1"), "text") == sorted([*masked.values()] * 25)
+
+
+def test_leaked_items_equal_brute_force(spark):
+    texts, items = awkward_corpus()
+    items += ["never quoted anywhere"]
+    expected = []
+    for item_id, words in enumerate(map(str.split, items)):
+        windows = {" ".join(words[start : start + 10]) for start in range(max(len(words) - 9, 1))}
+        hits = [(window, key) for window in windows for key, text in enumerate(texts) if f" {window} " in f" {text} "]
+        expected.append((item_id, len(windows), len({window for window, _ in hits}), len({key for _, key in hits})))
+    found = leaked_items(frame(spark, [*enumerate(texts)] * 2), benchmark(spark, items))
+    assert values(found, "item_id", "n_windows", "n_leaked", "n_docs") == expected
+
+
+@pytest.mark.parametrize("texts, items", [("odd", "odd"), ("odd", "empty"), ("empty", "odd")])
+def test_odd_rows_are_masked_and_odd_items_counted(spark, corpora, texts, items):
+    docs = spark.read.parquet(f"{corpora[texts]}/documents.parquet")
+    questions = spark.read.parquet(f"{corpora[items]}/benchmark.parquet")
+    before, after = docs.collect(), mask_leaks(docs, questions).collect()
+    assert {row.doc_id for row in set(after) - set(before)} == ({None, 5, 7, 8, 105} if texts == items else set())
+    assert_same_rows(*([row.asDict() | {"text": row.text is None} for row in rows] for rows in (after, before)))
+    quoted = {key: int(texts == "odd" and key != 5) for key in (3, 4, 5, 6, 9, 10) if items == "odd"}
+    assert dict(values(leaked_items(docs, questions), "item_id", "n_docs")) == quoted
+
+
 @pytest.mark.parametrize("items, leaking", [("odd", {None, 5, 7, 8, 105}), ("empty", set())])
 def test_clean_rows_stay_with_their_columns(spark, corpora, items, leaking):
     docs = spark.read.parquet(f"{corpora['odd']}/documents.parquet")
