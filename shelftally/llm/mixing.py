@@ -123,27 +123,41 @@ def calibrate(rows: DataFrame, targets: Mapping[str, Target], keep_share: float,
 
 
 def mixing_decisions(
-    docs: DataFrame, topics: Topics, targets: Mapping[str, Target], keep_share: float, seed: int = 0
+    docs: DataFrame,
+    topics: Topics,
+    targets: Mapping[str, Target],
+    keep_share: float,
+    seed: int = 0,
+    tokenizer: str | None = None,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens``, ``probability`` and ``kept``.
 
-    ``targets`` may name those three dimensions. Words stand for tokens. Tempered targets that had to give way are
-    named in a warning, and ``calibrate`` on the result tells by how much.
+    ``targets`` may name those three dimensions. Tempered ones that had to give way are named in a warning, and
+    ``calibrate`` on the result tells by how much.
+
+    With the path of a ``tokenizer``, the shares are those of the very ids that get packed. Without, words stand for
+    tokens, which is cheaper but gives too much room to a language whose words fall into many tokens.
     """
-    rows = saved(_described(docs, topics, seed).select("row.doc_id", "source", "lang", "topic", "tokens", "lot"))
+    described = _described(docs, topics, seed, tokenizer)
+    rows = saved(described.select("row.doc_id", "source", "lang", "topic", "tokens", "lot"))
     return _decided(rows, targets, keep_share).drop("lot")
 
 
 def mix_documents(
-    docs: DataFrame, topics: Topics, targets: Mapping[str, Target], keep_share: float, seed: int = 0
+    docs: DataFrame,
+    topics: Topics,
+    targets: Mapping[str, Target],
+    keep_share: float,
+    seed: int = 0,
+    tokenizer: str | None = None,
 ) -> DataFrame:
     """The rows that ``mixing_decisions`` keeps."""
-    return _decided(_described(docs, topics, seed), targets, keep_share).filter("kept").select("row.*")
+    return _decided(_described(docs, topics, seed, tokenizer), targets, keep_share).filter("kept").select("row.*")
 
 
-def _described(docs: DataFrame, topics: Topics, seed: int) -> DataFrame:
+def _described(docs: DataFrame, topics: Topics, seed: int, tokenizer: str | None) -> DataFrame:
     rows = boxed(docs, source=F.col("source"), lang=F.col("lang"), text=F.col("text"), lot=draw(seed, "doc_id", "text"))
-    return topics.assign(rows).drop("text").withColumnRenamed("words", "tokens")
+    return topics.assign(rows, tokenizer).drop("text")
 
 
 def _decided(rows: DataFrame, targets: Mapping[str, Target], keep_share: float) -> DataFrame:

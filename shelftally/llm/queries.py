@@ -20,6 +20,7 @@ from shelftally.llm.mixing import mixing_decisions
 from shelftally.llm.near_dedup import near_duplicate_classes
 from shelftally.llm.quality_classifier import score_quality, train_quality_classifier
 from shelftally.llm.quality_rules import apply_quality_rules, log_likelihood_ratios
+from shelftally.llm.tokens import tokenizer_file
 from shelftally.llm.topics import learn_topics
 from shelftally.llm.toxicity import score_toxicity, train_toxicity_model
 from shelftally.llm.warc import read_archive, write_archive
@@ -105,8 +106,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability, and whether it is drawn, in a sample with flatter sources, languages and topics."""
-    docs = _read(spark, data_dir, "documents")
-    return mixing_decisions(docs, learn_topics(docs), recipe.MIXTURE, recipe.KEEP_SHARE)
+    docs, tokenizer = _read(spark, data_dir, "documents"), tokenizer_file(recipe.TOKENIZER)
+    return mixing_decisions(docs, learn_topics(docs), recipe.MIXTURE, recipe.KEEP_SHARE, tokenizer=tokenizer)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

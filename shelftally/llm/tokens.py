@@ -34,7 +34,7 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        # Only packing needs this package, so the other operators can be imported without it.
+        # Only work on tokens needs this package, so all operators can be imported without it.
         from tokenizers import Tokenizer
 
         # Spark already runs a task on every core.
@@ -61,6 +61,10 @@ class Encoder:
             ids = pa.array(self._encode_each(texts), pa.large_binary())
         return pc.binary_join_element_wise(ids, end, nothing)
 
+    def count(self, texts: list[str]) -> np.ndarray:
+        """How many ids ``encode`` gives each text."""
+        return pc.binary_length(self.encode(texts, 0)).to_numpy() // self.id_type.itemsize
+
     def _word_ids(self, words: pa.Array) -> pa.Array:
         distinct = words.dictionary_encode()
         return self._recall(distinct.dictionary).take(distinct.indices)

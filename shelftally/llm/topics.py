@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelftally.llm.columns import constant, whole_text
 from shelftally.llm.joins import Store, attach, salted_join, scratch_tables
 from shelftally.llm.tasks import blocks, map_batches, map_texts, text_function
+from shelftally.llm.tokens import encoder
 from shelftally.llm.words import DIGIT, LETTER, Words
 from shelftally.sources.files import saved
 
@@ -29,6 +30,7 @@ _SHORTEST_WORD = 5
 _STEPS = 20
 _BLOCK_BYTES = 1 << 17
 _SUMS_AT_ONCE = 1024
+_ABOUT = "struct<nearness: array<float>, words: long, tokens: long>"
 
 # Clustering ends once the centres' mean squared move is less than this. A text's vector has length 1.
 _SETTLED = 1e-4
@@ -46,21 +48,26 @@ class Topics:
     centres: np.ndarray
     leanings: DataFrame
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Rows with ``text`` and ``lang``, with their number of ``words`` and nearest ``topic``, the first on a tie."""
+    def assign(self, rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
+        """Rows with ``text`` and ``lang``, with their number of ``words`` and nearest ``topic``, the first on a tie.
+
+        ``tokens`` counts the ids that packing with the ``tokenizer`` gives a text, its end included, or else its words.
+        """
         centres = self.centres
 
         def describe(texts: list[str]) -> pa.StructArray:
             words = Words(texts, LETTER | DIGIT)
             nearness = _as_lists(_nearness(_vectors(_counts(words)), centres))
-            return pa.StructArray.from_arrays([nearness, words.counts], ["nearness", "words"])
+            tokens = words.counts if tokenizer is None else encoder(tokenizer).count(texts)
+            return pa.StructArray.from_arrays([nearness, words.counts, tokens], ["nearness", "words", "tokens"])
 
-        about = text_function(rows.sparkSession, describe, "struct<nearness: array<float>, words: long>")(whole_text())
+        about = text_function(rows.sparkSession, describe, _ABOUT)(whole_text())
         keyed = rows.withColumns({"_about": about, "_lang": F.xxhash64("lang")})
         nearness = F.coalesce(F.zip_with("_about.nearness", "_leaning", lambda own, its: own - its), "_about.nearness")
         topic = (F.array_position(nearness, F.array_max(nearness)) - 1).cast("int")
         leaning = attach(keyed, self.leanings.toDF("_lang", "_leaning"), "_lang", "left")
-        return leaning.withColumns({"topic": topic, "words": F.col("_about.words")}).drop("_about", "_lang", "_leaning")
+        sizes = {name: F.col("_about")[name] for name in ("words", "tokens")}
+        return leaning.withColumns({"topic": topic, **sizes}).drop("_about", "_lang", "_leaning")
 
 
 def learn_topics(docs: DataFrame, count: int = 8, sample_size: int = 4_000) -> Topics:

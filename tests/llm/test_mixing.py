@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelftally.llm import mixing, raking, recipe
 from shelftally.llm.mixing import Tempered, UnmetTargetError, calibrate, mix_documents, mixing_decisions
+from shelftally.llm.tokens import tokenizer_file
 from shelftally.llm.topics import learn_topics
 from tests.llm.corpus import frame, prose
 from tests.support import values
@@ -140,6 +142,27 @@ def test_a_sample_has_the_target_shares_in_any_partitioning(spark):
     decisions.unpersist()
 
 
+def test_a_tokenizer_weighs_each_text_by_the_ids_that_packing_gives_it(spark, corpora):
+    docs, path = spark.read.parquet(f"{corpora['odd']}/documents.parquet"), tokenizer_file(recipe.TOKENIZER)
+    plain = Tokenizer.from_file(path)
+    expected = [len(plain.encode(text or "", add_special_tokens=False)) + 1 for text in values(docs, "text")]
+    decisions = mixing_decisions(docs, learn_topics(docs, count=1), {"source": Tempered(0.5)}, 0.6, tokenizer=path)
+    assert values(decisions, "tokens") == sorted(expected)
+
+
+def test_packed_tokens_meet_the_targets_however_long_the_words_of_a_source_are(spark):
+    sounds = {"short": "a", "long": "zqx vkj wfp"}
+    docs = frame(spark, [(key, prose(key, 20, sounds[name]), "aa", name) for key in range(1500) for name in sounds])
+    topics, even = learn_topics(docs, count=1), {"source": dict.fromkeys(sounds, 1)}
+
+    def smaller_share(tokenizer: str | None) -> float:
+        pieces = recipe.pack(mix_documents(docs, topics, even, 0.3, tokenizer=tokenizer))
+        smaller, larger = values(pieces.groupBy("source").agg(F.sum("length").alias("tokens")), "tokens")
+        return smaller / (smaller + larger)
+
+    assert smaller_share(None) < 0.3 < 0.47 < smaller_share(tokenizer_file(recipe.TOKENIZER))
+
+
 def test_probabilities_of_many_cells_reach_their_rows_without_a_broadcast(spark, as_if_huge):
     docs = frame(spark, [(key, prose(key, 10), "en", str(key) if key < 300 else None) for key in range(1000)])
     kept = values(mix_documents(docs, learn_topics(docs, count=1), {"source": Tempered(0.5)}, 0.6), "doc_id")

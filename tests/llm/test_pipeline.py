@@ -33,7 +33,7 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert len(set(shared.iterdir()) - before) == 1
 
 
-def test_only_packing_needs_the_tokenizers_package():
+def test_all_stages_import_without_the_tokenizers_package():
     without_it = "import sys; sys.modules['tokenizers'] = None; import corpus_pipeline, shelftally.llm.queries"
     subprocess.run([sys.executable, "-c", without_it], cwd=Path(corpus_pipeline.__file__).parent, check=True)
 
