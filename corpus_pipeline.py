@@ -14,6 +14,7 @@ from shelftally.llm.joins import scratch_tables
 from shelftally.llm.mixing import mix_documents
 from shelftally.llm.near_dedup import drop_near_duplicates
 from shelftally.llm.quality_classifier import drop_low_quality, train_quality_classifier
+from shelftally.llm.tokens import tokenizer_file
 from shelftally.llm.topics import learn_topics
 from shelftally.sources.files import discarding_saved, saved_alone
 
@@ -34,8 +35,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample with the standard shares of sources, languages and topics."""
-    return mix_documents(docs, learn_topics(docs), recipe.MIXTURE, recipe.KEEP_SHARE)
+    """A sample whose tokens, once packed, have the standard shares of sources, languages and topics."""
+    tokenizer = tokenizer_file(recipe.TOKENIZER)
+    return mix_documents(docs, learn_topics(docs), recipe.MIXTURE, recipe.KEEP_SHARE, tokenizer=tokenizer)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
