@@ -33,7 +33,7 @@ _MOST_PATCHED_DAYS = 31
 def partition_tables(spark: SparkSession, tables: str, only: Sequence[str] | None = None) -> DataFrame:
     """Rewrite keyed tables into as many buckets as they now need, and dated ones by day. No row changes.
 
-    Run it on tables that came as plain Parquet, and again when they have grown severalfold. Returns the number of
+    Run it on tables that came as plain Parquet; loads add buckets by themselves as a table grows. Returns the number of
     partitions of each table, by default of all that the folder has.
     """
     folder, known = TableFolder(spark, tables), (*KEYED_TABLES, *DATED_TABLES)

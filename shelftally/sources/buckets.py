@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftally.operators.frames import stack
+from shelftally.sources import files
 from shelftally.sources.layouts import ByKey
 from shelftally.sources.tables import Change, ReplacePartitions, ReplaceTable, TableFolder
 
@@ -13,7 +14,7 @@ FEWEST_BUCKETS = 16
 FLAT_ROWS_PER_BUCKET = 500_000
 NESTED_ROWS_PER_BUCKET = 20_000
 
-# A load that brings this many times the rows that a table's buckets were made for deals the table afresh.
+# A table is dealt afresh once it, or a load, needs this many times its buckets. Growth then rewrites a row only rarely.
 _OUTGROWN = 4
 
 # Documents are found by their product's id, which may be null or repeated.
@@ -61,12 +62,14 @@ def open_buckets(folder: TableFolder, name: str, keys: DataFrame) -> Buckets:
     """The buckets of an existing table that hold some keys, given as one column that may repeat them.
 
     No file of any other bucket is listed or opened. A plain table gains its buckets one by one, as they are replaced.
+    Only a table that has outgrown its buckets is opened whole, so that the change deals it into more of them.
     """
     layout = folder.layout(name) or layout_for(name, folder.read(name).count())
     key = keys[0]
     # There are no more of these numbers than the table has buckets.
     arriving, touched = keys.dropna().agg(F.approx_count_distinct(key), F.collect_set(layout.bucket_of(key))).first()
-    if (needed := layout_for(name, arriving)).buckets >= _OUTGROWN * layout.buckets:
+    if _outgrows(name, layout, most := max(arriving, _crowding_keys(folder, name, layout, touched))):
+        needed = layout_for(name, most)
         return Buckets(folder.read(name), needed, needed.buckets)
     rows, bucketed = folder.read(name, touched, layout), None
     if folder.is_partitioned(name):
@@ -74,3 +77,21 @@ def open_buckets(folder: TableFolder, name: str, keys: DataFrame) -> Buckets:
         folders = [path for bucket in touched for path in stored.get(str(bucket), [])]
         bucketed = layout.bucketed_scan(folder.spark, rows.schema, folders)
     return Buckets(rows if bucketed is None else bucketed, layout, len(touched), in_place=bucketed is not None)
+
+
+def _outgrows(name: str, layout: ByKey, keys: int) -> bool:
+    return layout_for(name, keys).buckets >= _OUTGROWN * layout.buckets
+
+
+def _crowding_keys(folder: TableFolder, name: str, layout: ByKey, touched: list[int]) -> int:
+    """About how many keys a table has, going by one touched bucket, or 0 if that is too small to be crowded.
+
+    Hashing gives each bucket the same share of the distinct keys, however often one of them is repeated.
+    """
+    stored = folder.partitions(name)
+    paths = next(filter(None, (stored.get(str(bucket)) for bucket in sorted(touched))), [])
+    # A distinct key takes a byte or more, so the size of the files spares a small table the count.
+    if not _outgrows(name, layout, sum(files.size(folder.spark, path) for path in paths) * layout.buckets):
+        return 0
+    keys = folder.spark.read.parquet(*paths).agg(F.approx_count_distinct(F.coalesce(*layout.keys))).first()[0]
+    return keys * layout.buckets

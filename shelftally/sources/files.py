@@ -39,6 +39,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last in sorted order of the names that a glob pattern matches, if any."""
     system, location = _locate(spark, pattern)

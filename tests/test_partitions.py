@@ -148,6 +148,27 @@ def test_a_load_that_outgrows_the_buckets_makes_more(spark, tmp_path, monkeypatc
     assert TableFolder(spark, tables).layout("products").buckets == 64
 
 
+def test_a_table_that_grows_by_small_loads_gains_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "FLAT_ROWS_PER_BUCKET", 100)
+    folder, counts = TableFolder(spark, tmp_path), []
+    folder.ensure("products")
+    for rows in (products(2400), products(4800)[2400:], products(1, 2), products(1, 3)):
+        changed = frame(spark, "products", rows)
+        stored = open_buckets(folder, "products", changed.select("product_id"))
+        folder.publish({"products": stored.with_rows(changed, "product_id")})
+        counts.append((stored.count, folder.layout("products").buckets))
+    assert counts == [(16, 16), (16, 16), (64, 64), (1, 64)]
+    assert_same_rows(folder.read("products").select("product_id", "price"), products(1, 3) + products(4800)[1:])
+
+
+def test_a_bucket_that_one_repeated_key_has_swollen_makes_no_more(spark, tmp_path, monkeypatch):
+    tables = write_tables(tmp_path, product_documents=[{"mongo_id": str(key), "id": "a"} for key in range(500)])
+    partition_tables(spark, tables)
+    monkeypatch.setattr(buckets, "NESTED_ROWS_PER_BUCKET", 10)
+    stored = open_buckets(TableFolder(spark, tables), "product_documents", spark.sql("SELECT 'a' AS id"))
+    assert (stored.count, stored.layout.buckets) == (1, 16)
+
+
 def test_days_that_an_earlier_version_published_are_still_read(spark, tmp_path):
     levels = [{"product_id": "a", "date": day, "stock_quantity": 1} for day in DAYS[:2]]
     day = f"stock_snapshots/write/day={DAYS[0]}"
