@@ -26,6 +26,7 @@ from shelftally.jobs import (
     monitoring,
     range_reports,
     response_import,
+    sales_rollup,
     segment_model,
     snapshot_load,
     warehouse_export,
@@ -63,6 +64,7 @@ JOBS = {
     "crawl-to-sales-page": cycles.crawl_to_sales_page,
     "load-to-pages": cycles.load_to_pages,
     "range-report": range_reports.report_range,
+    "roll-up-sales": sales_rollup.roll_up_sales,
     "sales-page": dashboards.refresh_sales_page,
     "inventory-page": dashboards.refresh_inventory_page,
     "repair": maintenance.repair_audit_times,

@@ -9,6 +9,7 @@ from shelftally.jobs.derived_histories import derive_histories
 from shelftally.jobs.document_load import load_documents
 from shelftally.jobs.document_migration import clock_time, flat_tables, migrate_documents, migrate_store
 from shelftally.jobs.monitoring import LAST_CHECK, next_check
+from shelftally.jobs.sales_rollup import update_monthly_sales
 from shelftally.jobs.snapshot_load import load_listed_categories
 from shelftally.operators.filters import ALL_TIME, DateRange
 from shelftally.operators.migration import migrated_category_sales
@@ -62,6 +63,7 @@ def load_to_pages(
     load_listed_categories(spark, landing, tables, dates=load_dates)
     source, page = TableFolder(spark, tables), TableFolder(spark, output)
     derive_histories(source)
+    update_monthly_sales(source)
     write_sales_page(source, page, dates)
     page.publish(inventory_reports(source.read("products")))
     return page.read("sales_headline")

@@ -7,6 +7,7 @@ raises and the page keeps its last whole set.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftally.jobs.sales_rollup import stored_monthly_sales
 from shelftally.operators import catalogue, histories, rankings, sales, segments
 from shelftally.operators.filters import DateRange, matching
 from shelftally.operators.frames import side_by_side
@@ -26,6 +27,7 @@ def refresh_sales_page(
     """Publish every report of the sales page and return its headline figures.
 
     ``category`` and ``keyword`` narrow every report but the category list; ``band`` narrows total revenue only.
+    Where ``roll_up_sales`` has summed the history, no day outside the dates is opened.
     """
     page = TableFolder(spark, output)
     write_sales_page(TableFolder(spark, tables), page, dates, grain, category, keyword, band)
@@ -49,7 +51,7 @@ def write_sales_page(
 
     page.write(
         {
-            "product_sales": sales.product_sales(products, stock_history, dates),
+            "product_sales": sales.product_sales(products, stock_history, dates, stored_monthly_sales(source)),
             "daily_revenue": sales.daily_revenue(products, stock_history, dates),
             "stock_history_list": histories.history_list(stock_history, products, dates),
             "price_history_list": histories.history_list(source.read_within("price_history", dates), products),

@@ -13,19 +13,24 @@ SLOW_SELLER_MOST_SALES = 10
 
 
 def ranked_sales(
-    products: DataFrame, stock_history: DataFrame, dates: DateRange, limit: int, by_category: bool = False
+    products: DataFrame,
+    stock_history: DataFrame,
+    dates: DateRange,
+    limit: int,
+    by_category: bool = False,
+    monthly: DataFrame | None = None,
 ) -> DataFrame:
     """``product_sales`` as far as lists of best sellers need them.
 
     Other days matter only to a list that never-sold products must fill up. Of a history that is stored by day, they
-    are read only if there is such a list.
+    are read only if there is such a list, and never if its ``monthly_sales`` are given.
     """
-    if STORED_DAY in stock_history.columns:
+    if monthly is None and STORED_DAY in stock_history.columns:
         sold = product_sales(products, dates.within(stock_history))
         lists = sold.dropna(subset="category").groupBy("category") if by_category else sold
         if lists.agg(F.count_if(F.col("sale_rows") > 0).alias("sellers")).filter(F.col("sellers") < limit).isEmpty():
             return sold
-    return product_sales(products, stock_history, dates)
+    return product_sales(products, stock_history, dates, monthly)
 
 
 def _candidates(sold: DataFrame) -> DataFrame:

@@ -49,15 +49,41 @@ def sales_fact(products: DataFrame, stock_history: DataFrame) -> DataFrame:
     )
 
 
-def product_sales(products: DataFrame, stock_history: DataFrame, dates: DateRange = ALL_TIME) -> DataFrame:
-    """Every product with ``units`` and ``sale_rows`` within the dates, and ``all_units`` and ``all_sale_rows``."""
-    sums = {
-        "units": F.sum(F.when(dates.holds(), F.col("units"))),
-        "sale_rows": F.count_if(dates.holds()),
-        "all_units": F.sum("units"),
-        "all_sale_rows": F.count("*"),
-    }
-    sold = sales(stock_history).groupBy("product_id").agg(*(value.alias(name) for name, value in sums.items()))
+def monthly_sales(stock_history: DataFrame) -> DataFrame:
+    """``units`` and ``sale_rows`` per product and month, whose first day is the ``date``.
+
+    Bit d of ``selling_days`` marks a sale on day d, so that parts of a month combine without counting a day twice.
+    """
+    day_bit = F.expr("shiftleft(1L, day(date))")
+    return (
+        sales(stock_history)
+        .groupBy("product_id", F.trunc(day_of("date"), "month").alias("month"))
+        .agg(F.sum("units").alias("units"), F.count("*").alias("sale_rows"), F.bit_or(day_bit).alias("selling_days"))
+        .withColumnRenamed("month", "date")
+    )
+
+
+def product_sales(
+    products: DataFrame, stock_history: DataFrame, dates: DateRange = ALL_TIME, monthly: DataFrame | None = None
+) -> DataFrame:
+    """Every product with ``units`` and ``sale_rows`` within the dates, and ``all_units`` and ``all_sale_rows``.
+
+    Given the history's ``monthly_sales``, it reads no movement outside the dates, and none at all without dates.
+    """
+    if monthly is None:
+        rows = sales(stock_history)
+        sums = {
+            "units": F.sum(F.when(dates.holds(), F.col("units"))),
+            "sale_rows": F.count_if(dates.holds()),
+            "all_units": F.sum("units"),
+            "all_sale_rows": F.count("*"),
+        }
+    else:
+        ranged = monthly if dates == ALL_TIME else sales(dates.within(stock_history)).withColumn("sale_rows", F.lit(1))
+        all_time = monthly.selectExpr("product_id", "units AS all_units", "sale_rows AS all_sale_rows")
+        rows = stack(ranged.select("product_id", "units", "sale_rows"), all_time)
+        sums = {name: F.sum(name) for name in rows.drop("product_id").columns}
+    sold = rows.groupBy("product_id").agg(*(value.alias(name) for name, value in sums.items()))
     return products.join(sold, "product_id", "left").fillna(0, list(sums))
 
 
@@ -146,12 +172,17 @@ def sales_kpis(sold: DataFrame, products: DataFrame, category: str | None = None
     return figures.withColumn("no_sales", (F.col("product_count") > 0) & (F.col("total_sold") == 0))
 
 
-def sales_summary(products: DataFrame, stock_history: DataFrame) -> DataFrame:
-    """All-time units, revenue and selling days of every product, highest revenue first."""
+def sales_summary(products: DataFrame, stock_history: DataFrame, monthly: DataFrame | None = None) -> DataFrame:
+    """All-time units, revenue and selling days of every product, highest revenue first.
+
+    Given the history's ``monthly_sales``, it reads no movement.
+    """
     sold = (
-        sales(stock_history)
+        (monthly_sales(stock_history) if monthly is None else monthly)
+        .groupBy("product_id", "date")
+        .agg(F.sum("units").alias("units"), F.bit_count(F.bit_or("selling_days")).alias("days"))
         .groupBy("product_id")
-        .agg(F.sum("units").alias("units"), F.count_distinct(day_of("date")).alias("days"))
+        .agg(F.sum("units").alias("units"), F.sum("days").alias("days"))
     )
     return (
         products.join(sold, "product_id", "left")

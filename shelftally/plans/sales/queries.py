@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftally.functions.periods import GRAINS
 from shelftally.jobs.dashboards import refresh_sales_page
+from shelftally.jobs.maintenance import partition_tables
+from shelftally.jobs.sales_rollup import roll_up_sales, stored_monthly_sales
 from shelftally.operators import rankings, sales
 from shelftally.operators.filters import ALL_TIME, DateRange, matching
 from shelftally.plans.workspace import REPORT_DATES, read, working_copy
@@ -24,6 +26,10 @@ def _inputs(
     return matching(folder.read("products"), category, keyword), folder.read_within("stock_history", dates)
 
 
+def _monthly(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    return stored_monthly_sales(TableFolder(spark, data_dir))
+
+
 def sales_dashboard_refresh(spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES) -> DataFrame:
     """Publish every report of the sales page; returns its headline figures."""
     return refresh_sales_page(spark, data_dir, working_copy(spark, data_dir), dates)
@@ -103,7 +109,8 @@ def best_sellers(
     limit: int = rankings.LIST_LENGTH,
 ) -> DataFrame:
     """The products that sold the most units in a date range."""
-    sold = rankings.ranked_sales(*_inputs(spark, data_dir, ALL_TIME, category, keyword), dates, limit)
+    inputs = _inputs(spark, data_dir, ALL_TIME, category, keyword)
+    sold = rankings.ranked_sales(*inputs, dates, limit, monthly=_monthly(spark, data_dir))
     return rankings.best_sellers(sold, limit)
 
 
@@ -122,7 +129,8 @@ def best_sellers_by_category(
     spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES, limit: int = rankings.LIST_LENGTH
 ) -> DataFrame:
     """The best sellers of every category at once, and how many of them really sold."""
-    sold = rankings.ranked_sales(*_inputs(spark, data_dir), dates, limit, by_category=True)
+    inputs = _inputs(spark, data_dir)
+    sold = rankings.ranked_sales(*inputs, dates, limit, by_category=True, monthly=_monthly(spark, data_dir))
     return rankings.best_sellers_by_category(sold, limit)
 
 
@@ -140,14 +148,29 @@ def slow_sellers(
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time units, revenue and selling days of every product."""
-    return sales.sales_summary(*_inputs(spark, data_dir))
+    return sales.sales_summary(*_inputs(spark, data_dir), _monthly(spark, data_dir))
+
+
+def rolled_up_sales(spark: SparkSession, data_dir: str, dates: DateRange = REPORT_DATES) -> DataFrame:
+    """File the stock history by day and sum it by month; returns each product's sales in the dates and in all.
+
+    The all-time figures come from the stored sums alone.
+    """
+    tables = working_copy(spark, data_dir, "products", "stock_history")
+    partition_tables(spark, tables, ["stock_history"])
+    roll_up_sales(spark, tables)
+    inputs, monthly = _inputs(spark, tables), _monthly(spark, tables)
+    sold = sales.product_sales(*inputs, dates, monthly)
+    figures = sold.select("product_id", "category", "price", "units", "sale_rows", "all_units", "all_sale_rows")
+    return figures.join(sales.sales_summary(*inputs, monthly).select("product_id", "days_sold"), "product_id")
 
 
 def category_analysis(
     spark: SparkSession, data_dir: str, category: str | None = None, keyword: str | None = None
 ) -> DataFrame:
     """All-time revenue, units and product counts per category."""
-    return sales.category_analysis(sales.product_sales(*_inputs(spark, data_dir, ALL_TIME, category, keyword)))
+    inputs = _inputs(spark, data_dir, ALL_TIME, category, keyword)
+    return sales.category_analysis(sales.product_sales(*inputs, monthly=_monthly(spark, data_dir)))
 
 
 def category_overview(
