@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelftally.functions.measures import or_zero
 from shelftally.jobs import cycles, snapshot_load
 from shelftally.jobs.crawl_index import index_responses, indexed_crawls
-from shelftally.jobs.snapshot_load import TABLES
+from shelftally.jobs.derived_histories import refresh_histories
+from shelftally.jobs.maintenance import partition_tables
+from shelftally.jobs.snapshot_load import SNAPSHOTS, TABLES
 from shelftally.operators import listings, snapshots
 from shelftally.operators.filters import DateRange
 from shelftally.operators.frames import stack
@@ -77,6 +79,22 @@ def nightly_load_to_dashboard(spark: SparkSession, data_dir: str, dates: DateRan
     return products.join(sums, "product_id", "left").fillna(0, amounts).withColumn("revenue", revenue)
 
 
+def history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive both histories, merge the observations into the snapshots, and derive again from the first changed day.
+
+    Returns each product's movement and prices by day.
+    """
+    tables = working_copy(spark, data_dir, *SNAPSHOTS)
+    partition_tables(spark, tables)
+    refresh_histories(spark, tables)
+    snapshot_load.merge_stock_snapshots(spark, data_dir, tables)
+    snapshot_load.merge_price_snapshots(spark, data_dir, tables)
+    refresh_histories(spark, tables)
+    key, (moves, prices) = ["product_id", "date"], read(spark, tables, "stock_history", "price_history")
+    moves = moves.select(*key, "stock_increased", "stock_decreased")
+    return moves.join(prices.select(*key, "price", "original_price"), key, "full")
+
+
 def crawl_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of all landed crawls, built as if they were under way: from their first pages, then from the rest."""
     index, landed = working_copy(spark, data_dir), read_feed(spark, data_dir, "listing_pages")
