@@ -10,6 +10,7 @@ often as it occurs. Extra columns play no part, and an empty table gives no rows
 """
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftally.llm.columns import draw, lower_ascii, whole_text
-from shelftally.llm.joins import Store, attach, scratch_tables
+from shelftally.llm.bloom import BloomFilter
+from shelftally.llm.columns import boxed, draw, let, lower_ascii, row_key, whole_text
+from shelftally.llm.joins import Store, attach, salted_join, scratch_tables
 from shelftally.llm.sorted_scan import within_one_edit
 from shelftally.llm.tasks import map_batches
 from shelftally.operators.frames import stack
@@ -58,6 +60,49 @@ def group_spellings(occurrences: DataFrame, min_length: int = 7, min_count: int
     return _with_roots(words, min_count, commonest, ratio).select("word", "form", "root", "n", "n_near", "form_n")
 
 
+def respell(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """All rows, with each word that ``groups`` lists under another ``root`` replaced by that root.
+
+    A rare word may be right although a common one is near it, so filter the rows of ``group_spellings`` first, by ``n``
+    or against a dictionary. A root takes on the word's capitals A to Z: all of them, or the first. Nothing else
+    changes, a null text stays null, and hardly any text is shuffled but those that change.
+    """
+    words = F.posexplode(F.regexp_extract_all(whole_text(), F.lit(f"{_LATIN_LETTER}++"), 0))
+    placed = docs.select(row_key().alias("doc"), words.alias("place", "written"))
+    with scratch_tables() as store:
+        variants = groups.filter(F.col("root") != F.col("word"))
+        variants = store(variants.groupBy("word").agg(F.min("root").alias("root")))
+        worded = placed.withColumn("word", lower_ascii(F.col("written")))
+        suspects = store(BloomFilter.of_keys(variants, "word").split(worded, "word")[0])
+        edit = F.struct("place", _cased_like(F.col("written"), F.col("root")).alias("root"))
+        by_text = salted_join(suspects, variants, "word").groupBy("doc")
+        edits = saved(by_text.agg(F.sort_array(F.collect_set(edit)).alias("edits")))
+    likely, clean = BloomFilter.of_keys(edits, "doc").split(boxed(docs, doc=row_key()), "doc")
+    text = F.when(F.col("edits").isNull(), F.col("row.text")).otherwise(_edited(F.col("row.text")))
+    changed = salted_join(likely, edits, "doc", "left").select(F.col("row").withField("text", text).alias("row"))
+    return changed.union(clean.select("row")).select("row.*")
+
+
+def _cased_like(written: Column, root: Column) -> Column:
+    capitals = F.translate(root, ascii_lowercase, ascii_uppercase)
+    initial = F.when(written.rlike("^[A-Z]"), F.overlay(root, F.left(capitals, F.lit(1)), 1, 1)).otherwise(root)
+    return F.when(written.rlike("[A-Z]") & ~written.rlike("[a-z]"), capitals).otherwise(initial)
+
+
+def _edited(text: Column) -> Column:
+    """The text with its ``edits`` made. After a leading space, gaps and words take turns: word i is part 2i + 1."""
+
+    def between(parts: Column) -> Column:
+        replaced = F.transform("edits.place", lambda place: 2 * place + 1)
+        befores, afters = F.array_prepend(replaced, -1), F.array_append(replaced, F.size(parts))
+        return F.zip_with(befores, afters, lambda before, after: F.slice(parts, before + 2, after - before - 1))
+
+    word_or_gap = F.lit(f"{_LATIN_LETTER}++|[^{_LATIN_LETTER}]++")
+    kept = let(F.regexp_extract_all(F.concat(F.lit(" "), text), word_or_gap, 0), between)
+    pieces = F.zip_with(kept, F.col("edits.root"), lambda parts, root: F.concat_ws("", parts, root))
+    return F.substr(F.array_join(pieces, ""), F.lit(2))
+
+
 def _with_roots(words: DataFrame, rarest: int, commonest: int, ratio: int) -> DataFrame:
     """Add the ``root``. Counts grow by the ratio at each step, so the joins are few and ever smaller."""
     if rarest * ratio > commonest:

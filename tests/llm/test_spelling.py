@@ -1,6 +1,7 @@
 """The scan of sorted words, and the groups of spellings that it finds, against brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelftally.llm import spelling
 from shelftally.llm.sorted_scan import within_one_edit
-from shelftally.llm.spelling import group_spellings, word_occurrences
+from shelftally.llm.spelling import group_spellings, respell, word_occurrences
 from shelftally.sources.files import saved
 from tests.llm.corpus import numbered
 from tests.support import assert_same_rows, values
@@ -120,3 +121,37 @@ def test_odd_rows(spark, corpora, kind):
     docs = spark.read.parquet(f"{corpora[kind]}/documents.parquet")
     words = word_occurrences(docs)
     assert_same_rows(group_spellings(words), brute_force_groups(Counter(words.toArrow()["word"].to_pylist())))
+
+
+def test_respelling_keeps_capitals_and_all_between_the_words(spark):
+    # The typing errors are made up for the test.
+    texts = {
+        "receive " * 200: "receive " * 200,
+        "receeive " * 17: "receive " * 17,
+        "Receeive,\tRECEEIVE\n\n𠮷receeive2": "Receive,\tRECEIVE\n\n𠮷receive2",
+        " receeeive receeives receeiveé-receeeive": " receive receeives receeiveé-receive",
+        "": "",
+        None: None,
+    }
+    docs = numbered(spark, texts)
+    mended = respell(docs, group_spellings(word_occurrences(docs)))
+    assert [text for _, text in values(mended, "doc_id", "text")] == list(texts.values())
+
+
+@pytest.mark.parametrize("kind", ["odd", "empty"])
+def test_respelling_odd_rows_equals_plain_replacement(spark, corpora, as_if_huge, kind):
+    clashing = dict.fromkeys(("row", "doc", "word", "root", "place", "written", "edits"), F.lit(1))
+    docs = spark.read.parquet(f"{corpora[kind]}/documents.parquet").withColumns(clashing)
+    roots = {word: f"re{word}" for word in values(word_occurrences(docs).select("word").distinct(), "word")[::3]}
+
+    def replaced(found: re.Match) -> str:
+        written = found[0].encode()
+        if not (root := roots.get(written.lower().decode(), "").encode()):
+            return found[0]
+        return (root.upper() if written.isupper() else root.capitalize() if written[:1].isupper() else root).decode()
+
+    rows = [row.asDict() for row in docs.collect()]
+    expected = [row | {"text": row["text"] and re.sub("[A-Za-zÀ-ÿ]+", replaced, row["text"])} for row in rows]
+    groups = spark.createDataFrame([*roots.items()] * 2 + [(None, "a"), ("a", None)], "word string, root string")
+    assert expected != rows or kind == "empty"
+    assert_same_rows(respell(docs, groups), expected)
