@@ -8,6 +8,7 @@ from shelftally.operators.filters import ALL_TIME, DateRange
 from shelftally.operators.frames import number_blocks
 from shelftally.sources import files
 from shelftally.sources.schemas import SCHEMAS
+from shelftally.sources.small_files import read_small_files
 from shelftally.sources.tables import TableFolder
 
 # Feeds that may land as plain text instead of a table: the file or folder name, and the column for a line.
@@ -60,7 +61,7 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     The slug may be percent-encoded, and a run that isn't a number is hashed to one. A response's time is that of its
     file on the session's clock. Its id follows from its run, slug, page and body, so it survives copying.
     """
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json").load(path)
+    found = read_small_files(spark, path, "*.json")
     run, slug, page = (F.regexp_extract("path", _RESPONSE_FILE, group) for group in (1, 2, 3))
     responses = found.filter(F.col("path").rlike(_RESPONSE_FILE)).select(
         F.coalesce(run.try_cast("bigint"), F.xxhash64(run)).alias("run_id"),

@@ -31,6 +31,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``absolute`` with special characters escaped, as libraries other than Hadoop expect."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
     system, location = _locate(spark, path)
