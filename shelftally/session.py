@@ -37,10 +37,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def counting_session(spark: SparkSession) -> SparkSession:
     """A twin of a session in which Parquet answers counts from its footers. The session itself stays as it is."""
-    twin = spark.newSession()
-    for name, value in (spark.conf.getAll | _PUSHED_COUNTS).items() - twin.conf.getAll.items():
-        twin.conf.set(name, value)
-    return twin
+    # A session that was joined may hold settings, such as its checkpoint folder, that ``conf.set`` refuses to copy.
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), _PUSHED_COUNTS)
 
 
 def concurrently(spark: SparkSession, calls: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelftally.functions.listing_rules import read_leniently
@@ -16,6 +17,7 @@ from shelftally.operators.warehouse import merge_documents, project_documents
 from shelftally.plans.index import named_queries
 from shelftally.plans.sql_files import load_sql
 from shelftally.plans.workspace import read
+from shelftally.session import counting_session
 from shelftally.sources.feeds import read_feed
 from shelftally.sources.files import saved
 from tests.support import assert_same_rows, duckdb_rows, final_plan, frame, response, values, variant
@@ -87,6 +89,15 @@ def test_parquet_answers_counts_from_its_footers_and_the_session_stays_as_it_is(
     assert spark.conf.getAll == before
 
 
+def test_counts_keep_the_settings_of_a_session_that_was_joined(spark, tmp_path):
+    original = spark.conf.get("spark.checkpoint.dir")
+    try:
+        joined = SparkSession.builder.config("spark.checkpoint.dir", str(tmp_path)).getOrCreate()
+        assert counting_session(joined).conf.get("spark.checkpoint.dir") == str(tmp_path)
+    finally:
+        SparkSession.builder.config("spark.checkpoint.dir", original).getOrCreate()
+
+
 def test_the_folded_categories_need_one_scan_of_the_movements(spark, shop, plan_of):
     assert plan_of(QUERIES["top_categories_with_other"](spark, shop)).count("stock_history.parquet") == 1
 
