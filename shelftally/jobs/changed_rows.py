@@ -86,7 +86,7 @@ def apply_polls(polls: DataFrame, tables: str, store: str | None = None, warehou
         stored = open_buckets(folders[DOCUMENTS], DOCUMENTS, usable(polls).select("product_id"))
         updates = saved(document_updates(stored.rows, polls))
         before = having_keys(stored.rows, updates.select("mongo_id"))
-        folders[DOCUMENTS].write({DOCUMENTS: rewritten(DOCUMENTS, updated_documents(stored.rows, updates), before)})
+        folders[DOCUMENTS].write({DOCUMENTS: rewritten(DOCUMENTS, updated_documents(before, updates), before)})
         write_export(folders[DOCUMENTS], folders[WAREHOUSE], exported)
 
     with discarding_saved(spark):

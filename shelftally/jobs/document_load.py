@@ -10,8 +10,8 @@ from shelftally.functions.listing_rules import read_strictly
 from shelftally.jobs.archive import extend_archive
 from shelftally.jobs.quarantine import listing_quarantine
 from shelftally.operators import document_import, listings
-from shelftally.operators.daily import FEED_ORDER, usable
-from shelftally.operators.documents import apply_observations
+from shelftally.operators.daily import FEED_ORDER
+from shelftally.operators.documents import apply_observations, prepare_polls
 from shelftally.operators.filters import ALL_TIME, FULL_CRAWL, DateRange, PageRange
 from shelftally.session import concurrently
 from shelftally.sources.buckets import layout_for, open_buckets
@@ -65,8 +65,9 @@ def polled_documents(
     folder: TableFolder, polls: DataFrame, order: Sequence[str] = FEED_ORDER, skip_late: bool = False
 ) -> Change:
     """The buckets of the polled products, with the polls applied to their documents."""
-    stored = open_buckets(folder, DOCUMENTS, usable(polls).select("product_id"))
-    return stored.replaced_by(apply_observations(stored.rows, polls, order, skip_late))
+    prepared = prepare_polls(polls, order, skip_late)
+    stored = open_buckets(folder, DOCUMENTS, prepared.closing.select("product_id"))
+    return stored.replaced_by(apply_observations(stored.rows, prepared))
 
 
 def import_documents(spark: SparkSession, landing: str, store: str) -> DataFrame:

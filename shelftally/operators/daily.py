@@ -160,16 +160,19 @@ def late(polls: Timelines) -> Timelines:
     return _with_first_overtaker(polls).filter(F.expr("~_overtaker < seq"))
 
 
-def on_time(polls: Timelines) -> Timelines:
-    """The polls of a feed that aren't late. Streams apply only these."""
-    return _with_first_overtaker(polls).filter(F.expr("_overtaker IS NULL OR ~_overtaker >= seq"))
+def on_time(polls: Timelines, arrivals: DataFrame | None = None) -> Timelines:
+    """The polls of a feed that aren't late. Streams apply only these.
+
+    Stored ``arrivals``, with the least ``seq`` of each piece, save a scan of the polls.
+    """
+    return _with_first_overtaker(polls, arrivals).filter(F.expr("_overtaker IS NULL OR ~_overtaker >= seq"))
 
 
-def _with_first_overtaker(polls: Timelines) -> Timelines:
+def _with_first_overtaker(polls: Timelines, arrivals: DataFrame | None = None) -> Timelines:
     """Add the least ``seq`` among the product's later polls, with its bits flipped to make it a maximum."""
     # Looking back from the end of time, instead of along arrival order, uses the same pieces as the daily
     # history, so that both share one shuffle.
-    return polls.with_running_max("_overtaker", F.bitwise_not("seq"), backwards=True)
+    return polls.with_running_max("_overtaker", F.bitwise_not("seq"), backwards=True, summary=arrivals)
 
 
 def after(polls: Timelines, applied: DataFrame) -> Timelines:

@@ -5,6 +5,7 @@ calendar and not with how often its product is polled.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from shelftally.functions.measures import fall, or_zero, rise
 from shelftally.functions.periods import period_label
 from shelftally.operators import frames
 from shelftally.operators.daily import DAILY_VALUES, FEED_ORDER, after, daily_history, on_time, usable
-from shelftally.operators.timelines import cut_timelines
+from shelftally.operators.timelines import PIECE, Timelines, cut_timelines
 from shelftally.sources.files import saved
 
 _POLLED_FIELDS = (
@@ -35,8 +36,30 @@ _ENTRY_FIELDS = {
 _MONGO_ID_LENGTH = 24
 
 
+@dataclass(frozen=True)
+class Polls:
+    """The ``timelines`` to apply, and ``closing``: any of the usable observations that include each product's last."""
+
+    timelines: Timelines
+    closing: DataFrame
+
+
+def prepare_polls(observations: DataFrame, order: Sequence[str] = FEED_ORDER, skip_late: bool = False) -> Polls:
+    """The usable observations, ready to be applied. ``skip_late`` ignores those that arrived out of order.
+
+    Finding those takes a summary of each piece. It is stored with the piece's last poll, so that the same pass also
+    tells which products were polled and what their latest state is.
+    """
+    polls = cut_timelines(usable(observations), order)
+    if not skip_late:
+        return Polls(polls, usable(observations))
+    fields = polls.as_read.select(*PIECE, *_POLLED_FIELDS, *order)
+    closing = saved(frames.latest(fields, PIECE, order, first_seq=F.min("seq")))
+    return Polls(on_time(polls, closing.selectExpr(*PIECE, "first_seq AS seq")), closing)
+
+
 def apply_observations(
-    documents: DataFrame, observations: DataFrame, order: Sequence[str] = FEED_ORDER, skip_late: bool = False
+    documents: DataFrame, observations: DataFrame | Polls, order: Sequence[str] = FEED_ORDER, skip_late: bool = False
 ) -> DataFrame:
     """The documents after the usable observations are applied, with a new document for each unknown product.
 
@@ -44,22 +67,25 @@ def apply_observations(
     applying once. If the documents have a ``last_seq`` column, it is kept too and tells polls at one time apart.
     Of several documents with one id, the one with the smallest ``mongo_id`` is updated. Fields that aren't
     polled keep their values, in history entries as well. ``skip_late`` ignores polls that arrived out of order.
+    Prepared ``Polls`` have both that and their ``order`` settled already.
     """
     updates = saved(document_updates(documents, observations, order, skip_late))
-    if updates.count() > frames.MOST_BROADCAST_ROWS:
+    ids = updates.select("mongo_id")
+    few = frames.broadcast_if_short(ids)
+    if few is ids:
+        # With too many ids to broadcast, all documents are shuffled anyway.
         return _updated(documents, updates, "full")
-    untouched = documents.join(F.broadcast(updates.select("mongo_id")), "mongo_id", "left_anti")
-    return untouched.unionByName(updated_documents(documents, updates))
+    untouched, touched = (documents.join(few, "mongo_id", how) for how in ("left_anti", "left_semi"))
+    return untouched.unionByName(updated_documents(touched, updates))
 
 
-def updated_documents(documents: DataFrame, updates: DataFrame) -> DataFrame:
-    """Only the documents that stored ``document_updates`` change or start. If they are few, no other is shuffled."""
-    touched = documents.join(frames.broadcast_if_short(updates.select("mongo_id")), "mongo_id", "left_semi")
+def updated_documents(touched: DataFrame, updates: DataFrame) -> DataFrame:
+    """Only the documents that ``document_updates`` change or start. All ``touched`` are shuffled, so give no others."""
     return _updated(touched, updates, "right")
 
 
 def document_updates(
-    documents: DataFrame, observations: DataFrame, order: Sequence[str] = FEED_ORDER, skip_late: bool = False
+    documents: DataFrame, observations: DataFrame | Polls, order: Sequence[str] = FEED_ORDER, skip_late: bool = False
 ) -> DataFrame:
     """What ``apply_observations`` does to each document, worked out without reading any stored history."""
     owners = (
@@ -68,10 +94,10 @@ def document_updates(
         .agg(F.min(F.struct("mongo_id", *_position(documents))).alias("owner"))
         .select("product_id", "owner.*")
     )
-    polls = cut_timelines(usable(observations), order)
-    fresh = after(on_time(polls) if skip_late else polls, owners.drop("mongo_id"))
+    polls = observations if isinstance(observations, Polls) else prepare_polls(observations, order, skip_late)
+    fresh = after(polls.timelines, owners.drop("mongo_id"))
     # The texts take their own path, reduced within each task, instead of travelling with every poll.
-    last = frames.latest(usable(observations).select("product_id", *_POLLED_FIELDS, *order), ["product_id"], order)
+    last = frames.latest(polls.closing.select("product_id", *_POLLED_FIELDS, *fresh.order), ["product_id"], fresh.order)
     return _updates(daily_history(fresh), last, owners)
 
 

@@ -36,9 +36,11 @@ class Timelines:
 
     ``order`` names a timestamp column and then the columns that break its ties. ``cut_pieces`` lists the
     pieces of the busy products, and is ``None`` if no product is busy. ``busy`` names them, unless all are cut.
+    ``as_read`` has all given rows with their pieces before any shuffle, for summaries that each task reduces first.
     """
 
     rows: DataFrame
+    as_read: DataFrame
     order: Sequence[str]
     cut_pieces: DataFrame | None
     busy: Sequence[str] = ()
@@ -63,10 +65,13 @@ class Timelines:
         salted = per_product.join(self.cut_pieces, "product_id", "left").fillna({"piece": UNCUT})
         return replace(self, rows=self.rows.join(salted, list(PIECE), "left"))
 
-    def with_running_max(self, name: str, value: Column, backwards: bool = False) -> "Timelines":
+    def with_running_max(
+        self, name: str, value: Column, backwards: bool = False, summary: DataFrame | None = None
+    ) -> "Timelines":
         """Add the greatest ``value`` among the product's earlier rows, or its later ones; null if there is none.
 
         With a struct that starts with the order columns, that is the nearest earlier row that has a value.
+        A stored ``summary``, in which each piece has the same greatest value as in the rows, saves a scan of those.
         """
         direction = F.desc if backwards else F.asc
 
@@ -77,7 +82,8 @@ class Timelines:
             return replace(self, rows=self.rows.withColumn(name, F.max(value).over(so_far(["product_id"], self.order))))
         # Naming the busy products lets this second scan skip the row groups without them.
         is_cut = F.col("product_id").isin(self.busy) if self.busy else F.lit(True)
-        peaks = self.rows.filter(is_cut).groupBy(*PIECE).agg(F.max(value).alias("peak"))
+        source = self.rows if summary is None else summary
+        peaks = source.filter(is_cut).groupBy(*PIECE).agg(F.max(value).alias("peak"))
         carried = peaks.select(*PIECE, F.max("peak").over(so_far(["product_id"], ["piece"])).alias("_carried"))
         running = F.greatest(F.max(value).over(so_far(PIECE, self.order)), "_carried")
         rows = self.rows.join(carried, list(PIECE), "left").withColumn(name, running).drop("_carried")
@@ -96,25 +102,27 @@ def cut_timelines(rows: DataFrame, order: Sequence[str]) -> Timelines:
     busy = skew.busiest(products)
     if not busy:
         # Every later window, join and grouping on these rows then shares this one shuffle.
-        return Timelines(rows.repartition("product_id").withColumn("piece", F.lit(UNCUT)), order, None)
+        uncut = {"piece": F.lit(UNCUT)}
+        return Timelines(rows.repartition("product_id").withColumns(uncut), rows.withColumns(uncut), order, None)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     burst_size = max(skew.BUSY_IN_SAMPLE, sum(product.seen for product in busy) / partitions)
+    has_copies = False
     if any(product.densest >= burst_size for product in busy):
         bursts = sample.join(minutes.filter(F.col("seen") >= burst_size), list(PIECE), "left_semi")
+        has_copies = not bursts.groupBy(*PIECE, *order).count().filter(F.col("count") >= skew.BUSY_IN_SAMPLE).isEmpty()
         rows = _cut_bursts(rows, bursts, order, min(partitions * _CUTS_PER_PARTITION, _MOST_CUTS))
     named = []
     if len(busy) < skew.MOST_NAMED or busy[-1].seen < _HUGE_IN_SAMPLE:
         named = [product.product_id for product in busy]
         rows = rows.withColumn("piece", F.when(F.col("product_id").isin(named), F.col("piece")).otherwise(UNCUT))
-    return Timelines(rows, order, rows.filter(F.col("piece") != UNCUT).select(*PIECE).distinct(), named)
+    # No cut can part the copies of one row, so each task merges its own before any shuffle.
+    merged = rows.dropDuplicates([*PIECE, *order]) if has_copies else rows
+    return Timelines(merged, rows, order, rows.filter(F.col("piece") != UNCUT).select(*PIECE).distinct(), named)
 
 
 def _cut_bursts(rows: DataFrame, bursts: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Subdivide the pieces of which ``bursts`` holds sampled rows, at a random choice of those rows."""
-    if not bursts.groupBy(*PIECE, *order).count().filter(F.col("count") >= skew.BUSY_IN_SAMPLE).isEmpty():
-        # No cut can part the copies of one row, so each task merges its own before any shuffle.
-        rows = rows.dropDuplicates([*PIECE, *order])
     position = F.struct(*order)
     chosen = bursts.orderBy(F.xxhash64(*order)).limit(most_cuts).groupBy(*PIECE)
     cuts = chosen.agg(F.sort_array(F.slice(F.collect_list(position), 1, 2**_BURST_BITS - 1)).alias("_cuts"))

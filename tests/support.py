@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -113,6 +114,18 @@ def final_plan(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all jobs together have read so far."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def spoil(files: Iterable[Path]) -> int:
     """Make files unreadable without changing their size or time, so that a job fails if it opens one. Counts them."""
     states = {file: file.stat() for file in files}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelftally.functions.labels import LOW_STOCK, OUT_OF_STOCK
 from shelftally.jobs import document_migration
-from shelftally.jobs.document_load import upsert_documents
+from shelftally.jobs.document_load import DOCUMENTS, polled_documents, upsert_documents
 from shelftally.jobs.document_migration import migrate_documents
 from shelftally.jobs.range_reports import report_range
 from shelftally.operators.filters import DateRange
@@ -23,8 +23,10 @@ from tests.support import (
     assert_same_rows,
     at,
     bucket_files,
+    counting_reads,
     export_lines,
     final_plan,
+    frame,
     poll,
     response,
     spoil,
@@ -79,6 +81,20 @@ def test_streamed_documents_equal_brute_force(deliver, any_cut):
     assert_same_rows(output.read("product_documents").drop("last_seq"), new_documents(punctual_polls(feed)))
 
 
+def test_a_batch_of_documents_is_read_three_times_whatever_its_rows(spark, tmp_path, any_cut):
+    feed = awkward_feed(23)
+    unusable = [poll(-2, "2030-01-01", product_id=None), poll(-1, "2030-01-01", stock=None)]
+    copies = punctual_polls(feed)[:1] * 500
+    batch, reads = counting_reads(frame(spark, "observations", unusable + feed + copies))
+    folder = TableFolder(spark, tmp_path)
+    folder.ensure(DOCUMENTS)
+    for polls in (batch, frame(spark, "observations", [])):
+        folder.publish({DOCUMENTS: polled_documents(folder, polls, skip_late=True)})
+        assert_same_rows(folder.read(DOCUMENTS), new_documents(punctual_polls(feed)))
+    # Cutting a burst draws the sample four more times.
+    assert reads.value <= (3 if any_cut == "whole" else 7) * len(unusable + feed + copies)
+
+
 def test_a_tie_in_time_is_settled_by_position_across_batches(deliver, tmp_path):
     landing = write_tables(tmp_path / "landing", category_urls=[{"line_no": 1, "line": "https://shop.example/tea"}])
     output = deliver(
