Share scans between the steps of an update of changed rows

Symptom: each run of changed_rows_update scanned its polls seven times, and scanned and shuffled the touched documents twice to compare them.
Evidence: 14 scans of the observations made 25.5M of 28,230,992 rows read; five scans a run needed only the product ids or each product's first and last poll.
Fix: one pass stores at most two closing polls per product for those five steps, and the comparison joins the stored documents as they are, so Spark reuses their shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1482 -> 1110 s, shuffle 6.39 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.55 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 479 -> 470 MB; at 6 GB of input CPU 6685 -> 4272 s, shuffle 41.28 -> 39.46 GB, spill 0.00 -> 0.00 GB, read 33.82 -> 21.42 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 872 -> 1120 MB; with hot keys, at 1 GB of input CPU 1254 -> 1216 s, shuffle 6.24 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 3.48 GB, longest task 7 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -13,10 +13,10 @@ from pyspark.sql.types import ArrayType
 
 from shelftally.jobs.document_load import DOCUMENTS
 from shelftally.jobs.warehouse_export import WAREHOUSE, write_export
-from shelftally.operators.daily import FEED_ORDER, usable
-from shelftally.operators.documents import document_updates, updated_documents
+from shelftally.operators.daily import FEED_ORDER, closing_polls, feed_timelines, usable
+from shelftally.operators.documents import Polls, document_updates, updated_documents
 from shelftally.operators.filters import ALL_TIME, DateRange
-from shelftally.operators.frames import having_keys, stack
+from shelftally.operators.frames import broadcast_if_short, having_keys, stack
 from shelftally.operators.upserts import dated, row_changes, upsert_products
 from shelftally.operators.warehouse import exported_rows
 from shelftally.session import concurrently
@@ -73,23 +73,26 @@ def apply_polls(polls: DataFrame, tables: str, store: str | None = None, warehou
         return stored.with_rows(changed.select("row.*"), key)
 
     def update_products() -> None:
-        named = usable(polls, [])
-        stored = open_buckets(folders["products"], "products", named.select("product_id"))
-        before = having_keys(stored.rows, named.select("product_id"))
-        after = upsert_products(before, dated(named), FEED_ORDER)
+        stored = open_buckets(folders["products"], "products", closing.select("product_id"))
+        before = having_keys(stored.rows, closing.select("product_id"))
+        # A new product is created at its first poll, of which only the time matters.
+        opening = closing.filter("first_seen < observed_at").withColumn("observed_at", F.col("first_seen"))
+        after = upsert_products(before, dated(stack(opening, closing)), FEED_ORDER)
         folders["products"].write({"products": rewritten("products", after, before)})
 
     def exported(stored: Buckets, projected: DataFrame) -> Change:
         return rewritten(WAREHOUSE, exported_rows(projected), stored.rows)
 
     def update_documents_and_warehouse() -> None:
-        stored = open_buckets(folders[DOCUMENTS], DOCUMENTS, usable(polls).select("product_id"))
-        updates = saved(document_updates(stored.rows, polls))
-        before = having_keys(stored.rows, updates.select("mongo_id"))
+        stored = open_buckets(folders[DOCUMENTS], DOCUMENTS, usable(closing).select("product_id"))
+        updates = saved(document_updates(stored.rows, Polls(feed_timelines(polls), usable(closing))))
+        before = stored.rows.join(broadcast_if_short(updates.select("mongo_id")), "mongo_id", "left_semi")
         folders[DOCUMENTS].write({DOCUMENTS: rewritten(DOCUMENTS, updated_documents(before, updates), before)})
         write_export(folders[DOCUMENTS], folders[WAREHOUSE], exported)
 
     with discarding_saved(spark):
+        # Only the daily histories need every poll. All other steps share this one pass over them.
+        closing = saved(closing_polls(polls))
         concurrently(spark, {"flat": update_products, "nested": update_documents_and_warehouse})
         # The warehouse's folder comes last, as it counts the runs.
         for folder in reversed(dict.fromkeys(reversed(folders.values()))):

@@ -13,6 +13,7 @@ from shelftally.functions.measures import total
 from shelftally.functions.periods import day_of
 from shelftally.operators.frames import latest, stack
 from shelftally.operators.timelines import PIECE, Timelines, cut_timelines
+from shelftally.sources.schemas import SCHEMAS
 
 FEED_ORDER = ("observed_at", "seq")
 PRODUCT_DAY = ("product_id", "date")
@@ -37,6 +38,16 @@ def usable(observations: DataFrame, readings: Sequence[str] = READINGS) -> DataF
     return observations.filter(" AND ".join(f"{column} IS NOT NULL" for column in ("product_id", *readings)))
 
 
+def closing_polls(observations: DataFrame) -> DataFrame:
+    """Each product's last poll with all readings, and its last without, each with the ``first_seen`` time of its kind.
+
+    These at most two rows tell a product's latest state both to loads that need the readings and to those that don't.
+    """
+    named = usable(observations, []).select(*SCHEMAS["observations"].names)
+    kinds = named.withColumn("complete", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in READINGS)))
+    return latest(kinds, ["product_id", "complete"], FEED_ORDER, first_seen=F.min("observed_at")).drop("complete")
+
+
 def feed_timelines(observations: DataFrame, readings: Sequence[str] = READINGS) -> Timelines:
     """The usable observations of the feed, ready for ordered work."""
     return cut_timelines(usable(observations, readings), FEED_ORDER)

@@ -127,9 +127,11 @@ def row_changes(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
 
     Nulls agree with each other, nested values compare whole, and an inserted row has no changed columns.
     """
-    row, old = F.col("row"), F.col("old")
-    sides = after.select(key, F.struct("*").alias("row")), before.select(key, F.struct("*").alias("old"))
-    differing = (F.when(old.isNotNull() & ~row[name].eqNullSafe(old[name]), name) for name in sorted(after.columns))
-    changes = sides[0].join(sides[1], key, "left").withColumn("changed_columns", F.array_compact(F.array(*differing)))
-    action = F.when(old.isNull(), "inserted").otherwise("updated").alias("action")
-    return changes.filter(old.isNull() | (F.size("changed_columns") > 0)).select("row", action, "changed_columns")
+    row, old, is_new = F.col("row"), F.col("old"), F.isnull(F.col("old")[key])
+    # ``before`` is joined as it is, so that an ``after`` that was made from it can share its scan and shuffle.
+    joined = after.alias("after").join(before.alias("before"), F.col(f"after.{key}") == F.col(f"before.{key}"), "left")
+    pairs = joined.select(F.struct("after.*").alias("row"), F.struct("before.*").alias("old"))
+    differing = (F.when(~is_new & ~row[name].eqNullSafe(old[name]), name) for name in sorted(after.columns))
+    changes = pairs.withColumn("changed_columns", F.array_compact(F.array(*differing)))
+    action = F.when(is_new, "inserted").otherwise("updated").alias("action")
+    return changes.filter(is_new | (F.size("changed_columns") > 0)).select("row", action, "changed_columns")

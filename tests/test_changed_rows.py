@@ -11,7 +11,7 @@ from shelftally.jobs.maintenance import partition_tables
 from shelftally.jobs.warehouse_export import WAREHOUSE, export_documents
 from shelftally.sources.buckets import open_buckets
 from shelftally.sources.tables import TableFolder
-from tests.support import bucket_files, frame, poll, spoil, values, write_tables
+from tests.support import at, bucket_files, counting_reads, frame, poll, spoil, values, write_tables
 
 
 def polls(count: int, moment: str = "2026-01-15 10:00", stock: int = 5) -> list[dict]:
@@ -46,6 +46,30 @@ def test_one_product_reads_and_writes_one_bucket_and_a_repeat_writes_nothing(spa
     assert set(tmp_path.rglob("*.parquet")) == written
 
 
+def test_a_run_reads_its_polls_three_times_and_incomplete_ones_reach_only_the_products(spark, tmp_path):
+    feed = [
+        poll(1, "2026-01-15 08:00", sold=None, price=1),
+        poll(2, "2026-01-15 09:00", stock=7, price=2),
+        poll(3, "2026-01-15 10:00", stock=5, price=3, original_price=4),
+        poll(4, "2026-01-15 11:00", stock=None, price=4),
+        poll(5, "2026-01-15 12:00", sold=None, product_id="incomplete"),
+        poll(6, "2026-01-15 13:00", product_id=None),
+    ] * 2
+    observations, reads = counting_reads(frame(spark, "observations", feed))
+    assert values(apply_polls(observations, tmp_path), "table_name", "price", "stock_quantity") == [
+        (DOCUMENTS, 3.0, 5.0),
+        ("products", None, 0.0),
+        ("products", 4.0, None),
+        (WAREHOUSE, 3.0, 5.0),
+    ]
+    assert values(TableFolder(spark, tmp_path).read("products"), "product_id", "created_at", "updated_at") == [
+        ("a", at("2026-01-15 08:00"), at("2026-01-15 11:00")),
+        ("incomplete", at("2026-01-15 12:00"), at("2026-01-15 12:00")),
+    ]
+    assert apply_polls(frame(spark, "observations", []), tmp_path).isEmpty()
+    assert reads.value == 3 * len(feed)
+
+
 def test_a_stop_between_folders_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     folders, publish = [str(tmp_path / name) for name in ("flat", "store", "warehouse")], TableFolder.publish
     feed = frame(spark, "observations", [*polls(2), poll(9, "2026-01-15", product_id="unpriced")])

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from shelftally.functions.listing_rules import read_leniently
 from shelftally.operators import frames
-from shelftally.operators.documents import apply_observations, document_updates
+from shelftally.operators.documents import apply_observations, document_updates, updated_documents
 from shelftally.operators.filters import DateRange
 from shelftally.operators.listings import gate_responses, gate_stored, parse_responses
 from shelftally.operators.skew import join_products
+from shelftally.operators.upserts import row_changes
 from shelftally.operators.warehouse import merge_documents, project_documents
 from shelftally.plans.index import named_queries
 from shelftally.plans.sql_files import load_sql
@@ -62,6 +63,14 @@ def test_documents_are_updated_from_two_scans_and_untouched_ones_are_not_shuffle
     assert "Exchange hashpartitioning" not in untouched
 
 
+def test_documents_are_updated_and_compared_from_one_scan(spark, shop, plan_of):
+    stored, observations = read(spark, shop, "product_documents", "observations")
+    updates = saved(document_updates(stored, observations))
+    before = stored.join(frames.broadcast_if_short(updates.select("mongo_id")), "mongo_id", "left_semi")
+    changes = row_changes(updated_documents(before, updates), before, "mongo_id")
+    assert plan_of(changes).count("product_documents.parquet") == 1
+
+
 def test_the_warehouse_merge_neither_sorts_nor_shuffles_nested_rows(spark, shop, plan_of):
     stored, warehouse = read(spark, shop, "product_documents", "warehouse_products")
     plan = plan_of(merge_documents(warehouse, saved(project_documents(stored))))
