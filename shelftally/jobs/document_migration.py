@@ -58,7 +58,8 @@ def migrate_lines(folder: TableFolder, export: DataFrame, run_time: datetime | N
         F.count_if(~is_line).alias("entries"),
         F.max("line_no").alias("last_line"),
     )
-    with staged(unnested) as records:
+    # Each table is cut from the records by their stage and reason, and so reads only its own.
+    with staged(unnested, apart_by=["stage", "reason"]) as records:
         read = Counter(source.get)
         if not read["lines"]:
             return _stamped(migration.run_log(folder.spark, 0, 0, Counter()), run_no, now).limit(0)

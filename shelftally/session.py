@@ -4,9 +4,10 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -41,6 +42,16 @@ def counting_session(spark: SparkSession) -> SparkSession:
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), _PUSHED_COUNTS)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a twin of their session that has further settings. The session itself stays as it is."""
+    spark, view = rows.sparkSession, f"shelftally_{uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings)).table(view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def concurrently(spark: SparkSession, calls: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Make independent calls at once, so that their Spark jobs share the cluster. Waits for all, even if one raises."""
     with ThreadPoolExecutor(max(len(calls), 1)) as pool:

@@ -2,7 +2,7 @@
 
 import atexit
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -11,8 +11,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelftally.session import with_settings
+
 _SAVED: ContextVar[list[str]] = ContextVar("saved", default=[])
 
+# A task keeps a file open for each of a few partitions, instead of sorting all its rows by partition. With these row
+# groups, eight such files buffer no more than one does by default.
+_UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "16", "parquet.block.size": str(16 * 2**20)}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -153,10 +159,17 @@ def discarding_saved(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``saved``, for the length of a block."""
+def staged(rows: DataFrame, apart_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like ``saved``, for the length of a block.
+
+    Rows are kept ``apart_by`` any columns with a handful of values, so that a filter on those opens no other file.
+    """
     with short_lived_folder(rows.sparkSession, "staged") as path:
-        yield _write_and_read(rows, path)
+        if apart_by:
+            with_settings(rows, _UNSORTED_PARTITIONS).write.partitionBy(*apart_by).parquet(path)
+            yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+        else:
+            yield _write_and_read(rows, path)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import hashlib
 import json
 from datetime import date
+from pathlib import Path
 
 from shelftally.functions.cleaning import LARGEST_NUMBER
+from shelftally.jobs import document_migration
 from shelftally.jobs.dashboards import refresh_sales_page
 from shelftally.jobs.document_migration import LOG, migrate_documents
 from shelftally.operators import migration
@@ -103,6 +105,27 @@ def test_each_run_replaces_the_tables_and_adds_to_the_log(spark, tmp_path):
     assert values(folder.read(LOG).dropna(), "run_no", "status") == [(1, "PARTIAL"), (2, "SUCCESS")]
 
 
+def test_records_are_staged_apart_by_kind_and_odd_ones_reach_their_tables(spark, tmp_path, monkeypatch):
+    history_outputs, staged_in = document_migration.history_outputs, set()
+
+    def watched(records):
+        staged_in.update("/".join(Path(file).parts[-3:-1]) for file in records.inputFiles())
+        return history_outputs(records)
+
+    monkeypatch.setattr(document_migration, "history_outputs", watched)
+    entries = [{"date": "2025-09-05"}, None, {"date": "someday"}, {}]
+    document = {"id": "a", "stock_history": entries, "price_history": entries}
+    lines = export_lines(document, document, {"id": "b", "stock_history": None, "price_history": []}, '{"id": "cut')
+    folder = write_tables(tmp_path, document_export=lines)
+    counts = "total_processed", "products_stored", "stock_records", "price_records", "errors"
+    assert values(migrate_documents(spark, folder, folder), *counts) == [(4, 2, 2, 2, 9)]
+    undated = [(history, reason) for history in migration.HISTORIES for reason in ("invalid_date", "missing_date")]
+    rejects = TableFolder(spark, folder).read("migration_rejects")
+    assert values(rejects, "stage", "reason") == sorted([("document", "not_object"), *undated * 2])
+    assert len(staged_in) == 8 and "stage=document/reason=not_object" in staged_in
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_migrated_tables_feed_the_sales_page(spark, tmp_path):
     sold = {"id": "a", "category": "tea", "price": "50 ₫", "stock_history": [{"date": "2025-9-5", "decreased": 2}] * 2}
     folder = write_tables(tmp_path, document_export=export_lines(sold))
