@@ -61,16 +61,19 @@ def write_sales_page(
     )
     sold, daily = page.read("product_sales"), page.read("daily_revenue")
     kpis = sales.sales_kpis(sold, page.read("category_list"), category, band)
-    analysis, sellers = sales.category_analysis(sold), rankings.best_sellers(sold)
     page.write(
         {
-            "sales_headline": _headline(kpis, daily, sellers),
             "top_category_revenue": sales.top_categories_with_other(daily, grain),
             "sales_trend": sales.sales_trend(daily, dates, ["day"]),
-            "best_sellers": sellers,
+            "best_sellers": rankings.best_sellers(sold),
             "price_segments": segments.segment_report(sold, page.read("segment_model")),
-            "category_analysis": analysis,
-            "category_overview": sales.category_overview(analysis),
+            "category_analysis": sales.category_analysis(sold),
+        }
+    )
+    page.write(
+        {
+            "sales_headline": _headline(kpis, daily, page.read("best_sellers")),
+            "category_overview": sales.category_overview(page.read("category_analysis")),
         }
     )
 

@@ -9,7 +9,7 @@ from shelftally.functions.cleaning import LARGEST_NUMBER
 from shelftally.jobs import document_migration
 from shelftally.jobs.dashboards import refresh_sales_page
 from shelftally.jobs.document_migration import LOG, migrate_documents
-from shelftally.operators import migration
+from shelftally.operators import migration, rankings, sales
 from shelftally.operators.filters import DateRange
 from shelftally.sources.tables import TableFolder
 from tests.support import at, export_lines, frame, values, write_tables
@@ -126,6 +126,29 @@ def test_records_are_staged_apart_by_kind_and_odd_ones_reach_their_tables(spark,
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_the_sales_page_sums_up_its_written_reports_instead_of_making_them_again(spark, tmp_path, monkeypatch):
+    sources = {}
+
+    def watch(module, name):
+        report = getattr(module, name)
+
+        def watched(rows):
+            sources[name] = {Path(file).parts[-3] for file in rows.inputFiles()}
+            return report(rows)
+
+        monkeypatch.setattr(module, name, watched)
+
+    watch(rankings, "seller_coverage")
+    watch(sales, "category_overview")
+    products = [{"product_id": "a", "category": "tea", "price": 5}, {"product_id": "blank"}]
+    sold = [{"id": 1, "product_id": "a", "date": at("2025-09-05"), "stock_decreased": 2}] * 2
+    folder, page = write_tables(tmp_path, products=products, stock_history=sold, price_history=[]), tmp_path / "page"
+    headline = refresh_sales_page(spark, folder, page, DateRange(date(2025, 9, 1), date(2025, 9, 30)))
+    assert values(headline, "sellers_with_sales", "sellers_without_sales") == [(1, 1)]
+    assert TableFolder(spark, page).read("category_overview").collect() == [(1, 20, 20.0)]
+    assert sources == {"seller_coverage": {"best_sellers"}, "category_overview": {"category_analysis"}}
+
+
 def test_migrated_tables_feed_the_sales_page(spark, tmp_path):
     sold = {"id": "a", "category": "tea", "price": "50 ₫", "stock_history": [{"date": "2025-9-5", "decreased": 2}] * 2}
     folder = write_tables(tmp_path, document_export=export_lines(sold))
