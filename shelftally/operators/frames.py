@@ -117,7 +117,9 @@ def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     # Saving the sorted rows fixes their places, which a recomputation would draw afresh.
     places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = saved(rows.orderBy(*order).withColumns(places))
-    return placed.join(_block_shifts(placed, "_part"), "_part").select(*rows.columns, _number(name))
+    # Once the shifts are stored, Spark knows how few they are, and doesn't shuffle the rows again to join them.
+    shifts = saved(_block_shifts(placed, "_part"))
+    return placed.join(shifts, "_part").select(*rows.columns, _number(name))
 
 
 def _block_shifts(placed: DataFrame, block: str) -> DataFrame:

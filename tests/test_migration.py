@@ -12,7 +12,7 @@ from shelftally.jobs.document_migration import LOG, migrate_documents
 from shelftally.operators import migration, rankings, sales
 from shelftally.operators.filters import DateRange
 from shelftally.sources.tables import TableFolder
-from tests.support import at, export_lines, frame, values, write_tables
+from tests.support import at, export_lines, final_plan, frame, values, write_tables
 
 
 def parse(spark, *documents: object):
@@ -156,3 +156,13 @@ def test_migrated_tables_feed_the_sales_page(spark, tmp_path):
     headline = refresh_sales_page(spark, folder, tmp_path / "page", DateRange(date(2025, 9, 1), date(2025, 9, 30)))
     assert values(headline, "total_revenue", "top_categories") == [(200, "tea")]
     assert len(set(values(TableFolder(spark, tmp_path / "page").read("stock_history_list"), "id"))) == 2
+
+
+def test_exported_lines_get_their_numbers_without_a_second_shuffle(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = [None, None, "0", *map(str, range(2000))]
+    store = frame(spark, "product_documents", [{"mongo_id": key} for key in ids])
+    lines = migration.export_lines(store).selectExpr("line_no", "get_json_object(doc, '$._id') AS mongo_id")
+    assert "Exchange hashpartitioning" not in final_plan(lines, capsys)
+    assert sorted(lines.collect()) == list(enumerate([None, None, *sorted(ids[2:])], start=1))
+    assert migration.export_lines(store.limit(0)).isEmpty()
