@@ -13,9 +13,9 @@ from pyspark.sql.types import StructField
 
 from shelftally.functions.measures import fall, or_zero, rise
 from shelftally.functions.periods import period_label
-from shelftally.operators import frames
+from shelftally.operators import frames, skew
 from shelftally.operators.daily import DAILY_VALUES, FEED_ORDER, after, daily_history, on_time, usable
-from shelftally.operators.timelines import PIECE, Timelines, cut_timelines
+from shelftally.operators.timelines import Timelines, cut_timelines
 from shelftally.sources.files import saved
 
 _POLLED_FIELDS = (
@@ -47,15 +47,15 @@ class Polls:
 def prepare_polls(observations: DataFrame, order: Sequence[str] = FEED_ORDER, skip_late: bool = False) -> Polls:
     """The usable observations, ready to be applied. ``skip_late`` ignores those that arrived out of order.
 
-    Finding those takes a summary of each piece. It is stored with the piece's last poll, so that the same pass also
-    tells which products were polled and what their latest state is.
+    That is what streams do, and every scan of their batches decodes all columns. So one pass stores which products
+    were polled, their latest state, and the sample that finds the busy ones.
     """
-    polls = cut_timelines(usable(observations), order)
+    polls = usable(observations)
     if not skip_late:
-        return Polls(polls, usable(observations))
-    fields = polls.as_read.select(*PIECE, *_POLLED_FIELDS, *order)
-    closing = saved(frames.latest(fields, PIECE, order, first_seq=F.min("seq")))
-    return Polls(on_time(polls, closing.selectExpr(*PIECE, "first_seq AS seq")), closing)
+        return Polls(cut_timelines(polls, order), polls)
+    fields = skew.with_draw(polls.select("product_id", *_POLLED_FIELDS, *order))
+    closing = saved(frames.latest(fields, ["product_id", skew.DRAW], order))
+    return Polls(on_time(cut_timelines(polls, order, drawn=closing)), closing)
 
 
 def apply_observations(

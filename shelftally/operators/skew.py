@@ -15,10 +15,26 @@ BUSY_IN_SAMPLE = 20
 # Only this many of the busiest products are named. No other can hold more than a thousandth of the rows.
 MOST_NAMED = 1_000
 
+DRAW = "_draw"
+
 
 def sampled(rows: DataFrame) -> DataFrame:
-    """A sample in which a busy product has at least ``BUSY_IN_SAMPLE`` rows."""
-    return rows.sample(min(BUSY_IN_SAMPLE / BUSY_ROWS, 1.0), seed=0)
+    """A sample in which a busy product has at least ``BUSY_IN_SAMPLE`` rows: those with a ``DRAW``, if one was made."""
+    if DRAW in rows.columns:
+        return rows.filter(F.isnotnull(DRAW))
+    return rows.sample(_sampled_share(), seed=0)
+
+
+def with_draw(rows: DataFrame) -> DataFrame:
+    """Add a ``DRAW``, which numbers the rows of a sample and is null in all others.
+
+    A summary that is also grouped by it keeps each of those rows, so that the sample needs no scan of its own.
+    """
+    return rows.withColumn(DRAW, F.when(F.rand(seed=0) < _sampled_share(), F.monotonically_increasing_id()))
+
+
+def _sampled_share() -> float:
+    return min(BUSY_IN_SAMPLE / BUSY_ROWS, 1.0)
 
 
 def busiest(products: DataFrame) -> list[Row]:

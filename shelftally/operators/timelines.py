@@ -36,11 +36,9 @@ class Timelines:
 
     ``order`` names a timestamp column and then the columns that break its ties. ``cut_pieces`` lists the
     pieces of the busy products, and is ``None`` if no product is busy. ``busy`` names them, unless all are cut.
-    ``as_read`` has all given rows with their pieces before any shuffle, for summaries that each task reduces first.
     """
 
     rows: DataFrame
-    as_read: DataFrame
     order: Sequence[str]
     cut_pieces: DataFrame | None
     busy: Sequence[str] = ()
@@ -65,13 +63,10 @@ class Timelines:
         salted = per_product.join(self.cut_pieces, "product_id", "left").fillna({"piece": UNCUT})
         return replace(self, rows=self.rows.join(salted, list(PIECE), "left"))
 
-    def with_running_max(
-        self, name: str, value: Column, backwards: bool = False, summary: DataFrame | None = None
-    ) -> "Timelines":
+    def with_running_max(self, name: str, value: Column, backwards: bool = False) -> "Timelines":
         """Add the greatest ``value`` among the product's earlier rows, or its later ones; null if there is none.
 
         With a struct that starts with the order columns, that is the nearest earlier row that has a value.
-        A stored ``summary``, in which each piece has the same greatest value as in the rows, saves a scan of those.
         """
         direction = F.desc if backwards else F.asc
 
@@ -82,28 +77,28 @@ class Timelines:
             return replace(self, rows=self.rows.withColumn(name, F.max(value).over(so_far(["product_id"], self.order))))
         # Naming the busy products lets this second scan skip the row groups without them.
         is_cut = F.col("product_id").isin(self.busy) if self.busy else F.lit(True)
-        source = self.rows if summary is None else summary
-        peaks = source.filter(is_cut).groupBy(*PIECE).agg(F.max(value).alias("peak"))
+        peaks = self.rows.filter(is_cut).groupBy(*PIECE).agg(F.max(value).alias("peak"))
         carried = peaks.select(*PIECE, F.max("peak").over(so_far(["product_id"], ["piece"])).alias("_carried"))
         running = F.greatest(F.max(value).over(so_far(PIECE, self.order)), "_carried")
         rows = self.rows.join(carried, list(PIECE), "left").withColumn(name, running).drop("_carried")
         return replace(self, rows=rows)
 
 
-def cut_timelines(rows: DataFrame, order: Sequence[str]) -> Timelines:
+def cut_timelines(rows: DataFrame, order: Sequence[str], drawn: DataFrame | None = None) -> Timelines:
     """Cut the timelines of busy products into pieces. Runs a small job to find them.
 
     Rows of a product that are equal in ``order`` must be copies of each other; some copies may be dropped.
+    Given a stored summary that has kept the rows ``drawn`` by ``skew.with_draw``, that job reads only the summary.
     """
-    rows = rows.withColumn("piece", minute_number(order[0]))
-    sample = skew.sampled(rows.select(*PIECE, *order))
+    minute = minute_number(order[0])
+    rows = rows.withColumn("piece", minute)
+    sample = skew.sampled(rows if drawn is None else drawn.withColumn("piece", minute)).select(*PIECE, *order)
     minutes = sample.groupBy(*PIECE).agg(F.count("*").alias("seen"))
     products = minutes.groupBy("product_id").agg(F.sum("seen").alias("seen"), F.max("seen").alias("densest"))
     busy = skew.busiest(products)
     if not busy:
         # Every later window, join and grouping on these rows then shares this one shuffle.
-        uncut = {"piece": F.lit(UNCUT)}
-        return Timelines(rows.repartition("product_id").withColumns(uncut), rows.withColumns(uncut), order, None)
+        return Timelines(rows.repartition("product_id").withColumn("piece", F.lit(UNCUT)), order, None)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     burst_size = max(skew.BUSY_IN_SAMPLE, sum(product.seen for product in busy) / partitions)
@@ -118,7 +113,7 @@ def cut_timelines(rows: DataFrame, order: Sequence[str]) -> Timelines:
         rows = rows.withColumn("piece", F.when(F.col("product_id").isin(named), F.col("piece")).otherwise(UNCUT))
     # No cut can part the copies of one row, so each task merges its own before any shuffle.
     merged = rows.dropDuplicates([*PIECE, *order]) if has_copies else rows
-    return Timelines(merged, rows, order, rows.filter(F.col("piece") != UNCUT).select(*PIECE).distinct(), named)
+    return Timelines(merged, order, rows.filter(F.col("piece") != UNCUT).select(*PIECE).distinct(), named)
 
 
 def _cut_bursts(rows: DataFrame, bursts: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:

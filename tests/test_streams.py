@@ -81,7 +81,7 @@ def test_streamed_documents_equal_brute_force(deliver, any_cut):
     assert_same_rows(output.read("product_documents").drop("last_seq"), new_documents(punctual_polls(feed)))
 
 
-def test_a_batch_of_documents_is_read_three_times_whatever_its_rows(spark, tmp_path, any_cut):
+def test_a_batch_of_documents_is_read_twice_and_once_more_for_busy_products(spark, tmp_path, any_cut):
     feed = awkward_feed(23)
     unusable = [poll(-2, "2030-01-01", product_id=None), poll(-1, "2030-01-01", stock=None)]
     copies = punctual_polls(feed)[:1] * 500
@@ -91,8 +91,7 @@ def test_a_batch_of_documents_is_read_three_times_whatever_its_rows(spark, tmp_p
     for polls in (batch, frame(spark, "observations", [])):
         folder.publish({DOCUMENTS: polled_documents(folder, polls, skip_late=True)})
         assert_same_rows(folder.read(DOCUMENTS), new_documents(punctual_polls(feed)))
-    # Cutting a burst draws the sample four more times.
-    assert reads.value <= (3 if any_cut == "whole" else 7) * len(unusable + feed + copies)
+    assert reads.value <= (2 if any_cut == "whole" else 3) * len(unusable + feed + copies)
 
 
 def test_a_tie_in_time_is_settled_by_position_across_batches(deliver, tmp_path):
